@@ -1,0 +1,45 @@
+"""Joins that Spark can split when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Up to this many values are written into the plan as a list instead of being joined.
+_MAX_LISTED = 256
+
+
+def barrier(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a step that the optimizer does not look through.
+
+    Filters and column pruning stop here, so several readers of the rows in one plan share all the
+    shuffles before this point.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
+def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate that has one row per key, even if one key has most of the rows.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
+    aggregate is already partitioned by its key, so Spark would skip that shuffle and leave the hot
+    key to one task. The barrier hides the partitioning; a small aggregate is still broadcast.
+    """
+    return rows.join(barrier(per_key), on if isinstance(on, str) else list(on), how)
+
+
+def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that equal some wanted row in all the columns that `wanted` has."""
+    return lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
+
+
+def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
+    """Add whether each row's value is among the distinct `members`, which have one column of the rows.
+
+    A short list becomes a condition that can reach the scan; a longer one is joined.
+    """
+    (column,) = members.columns
+    listed = members.take(_MAX_LISTED + 1)
+    if len(listed) <= _MAX_LISTED:
+        return rows.withColumn(flag, F.col(column).isin([member[0] for member in listed]))
+    return rows.join(members.withColumn(flag, F.lit(True)), column, "left").fillna(False, [flag])
