@@ -40,5 +40,6 @@ def rejected_rows(checked: DataFrame) -> DataFrame:
 
 
 def new_accounts(accounts: DataFrame, valid: DataFrame) -> DataFrame:
-    """The first valid row of each id that the accounts table lacks."""
-    return keep_first(valid, ["id"], ["feed_no"]).join(accounts.select("id"), "id", "anti").select(*ACCOUNT)
+    """The first valid row of each id that the accounts table lacks in either case."""
+    stored = accounts.selectExpr("lower(id) AS id")
+    return keep_first(valid, ["id"], ["feed_no"]).join(stored, "id", "anti").select(*ACCOUNT)

@@ -55,8 +55,8 @@ class Journal:
     def ledger(self) -> Ledger:
         """The ledger as it stands now."""
         return Ledger(
-            POSTED_KEYS.merge(self._key_versions()).drop("seq"),
-            POSTED_TRANSACTIONS.merge(self._transaction_versions()).drop("seq"),
+            POSTED_KEYS.merge(self._key_versions()).select(*model.IDEMPOTENCY_KEY),
+            POSTED_TRANSACTIONS.merge(self._transaction_versions()).select(*model.TRANSACTION),
             self._with_posted(self.extract.lines),
         )
 

@@ -90,7 +90,7 @@ class Replica:
 
     def _store(self, topic: Topic, batch: DataFrame, table: Table, rows: DataFrame, change: Transaction) -> None:
         for sink in self.sinks:
-            sink(table.name, rows.drop(*ARRIVAL))
+            sink(table.name, table.merge(rows).drop(*ARRIVAL))
         change.upsert(table, rows)
         change.upsert(quarantine_of(table), unusable(batch))
         if self.run_no is not None:

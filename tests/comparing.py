@@ -3,11 +3,14 @@
 import math
 from collections.abc import Iterable
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from counterfoil.plans.catalog import Job, equivalent_sql
 from counterfoil.sources.extract import TABLES
 
 
@@ -27,11 +30,22 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: pa.Table | Iterable[tuple]) -> None:
+def files_of(stored: DataFrame) -> list[tuple[str, list[dict]]]:
+    """The name and the rows, as they lie there, of each file behind a stored table."""
+    return [(name, pq.ParquetFile(urlparse(name).path).read().to_pylist()) for name in stored.inputFiles()]
+
+
+def assert_matches_sql(spark: SparkSession, job: Job, data_dir: str, *arguments: object) -> list[tuple]:
+    """Run a job, compare it with the SQL beside it, and return its rows."""
+    result, expected = job(spark, data_dir, *arguments), run_sql(data_dir, equivalent_sql(job))
+    assert result.columns == expected.column_names
+    rows = rows_of(result)
+    assert_same_rows(rows, rows_of(expected))
+    return rows
+
+
+def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows equally often in any order. Only floating-point numbers may differ, by rounding."""
-    if isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
-        expected = rows_of(expected)
     found = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
     wanted = sorted(expected, key=_sort_key)
     for got, want in zip(found, wanted, strict=False):
