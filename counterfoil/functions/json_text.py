@@ -1,4 +1,4 @@
-"""Strict JSON reading.
+"""Strict reading of JSON objects whose shape is known.
 
 Spark's parsers are lenient: by default they take single quotes and NaN, and they always stop at the
 end of the first value without looking at what follows. So a text is parsed inside a frame, as the
@@ -6,51 +6,31 @@ first of two array elements. The parser reaches the second one, an end mark, onl
 exactly one complete value.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ALLOW_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+END_MARK = '{"end_of_text":true}'
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "fault",
-}
-_END_MARK = '{"end_of_text":true}'
+_STRICT = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"""
 
 
-def is_json(text: str) -> Column:
-    """Whether the text is exactly one JSON value of any kind; false for null."""
-    framed = _parse_framed(text, "string")
-    return F.exists(
-        F.array(framed),
-        lambda frame: _is_clean_pair(frame) & F.get(frame["items"], 1).eqNullSafe(_END_MARK),
-    )
+def with_once(rows: DataFrame, name: str, costly: str) -> DataFrame:
+    """Add a column so that it is computed once, instead of again in every filter that mentions it."""
+    return rows.selectExpr("*", f"explode(array({costly})) AS {name}")
 
 
-def parse_object(text: str, fields: str) -> Column:
-    """Read a JSON object into a struct of `fields`; null unless the text is exactly one object.
+def with_object(rows: DataFrame, name: str, text: str, fields: str) -> DataFrame:
+    """Add a struct of the named `fields` of a JSON object; null unless the text is exactly one object.
 
     A member of the wrong type is null and spoils nothing else. Spark reports such a member like a
     syntax error, so only texts with either fault are parsed a second time, to tell which it was.
     """
-
-    def unframe(frame: Column) -> Column:
-        clean = _is_clean_pair(frame) & F.get(frame["items"], 1)["end_of_text"]
-        return F.when(clean | is_json(text), F.get(frame["items"], 0))
-
-    framed = _parse_framed(text, f"struct<{fields}, end_of_text boolean>")
-    return F.transform(F.array(framed), unframe)[0]
-
-
-def parse_variant(text: str) -> Column:
-    """Read any JSON value as a variant; null unless the text is exactly one value.
-
-    A name repeated within an object is refused unless the session has `ALLOW_REPEATED_NAMES` set.
-    """
-    framed = f"try_parse_json(concat('[', {text}, ',{_END_MARK}]'))"
-    complete = "variant_get(frame, '$[1].end_of_text') IS NOT NULL AND variant_get(frame, '$[2]') IS NULL"
-    return F.expr(f"transform(array({framed}), frame -> if({complete}, variant_get(frame, '$[0]'), NULL))[0]")
+    parsed = with_once(rows, "frame", _parse_framed(text, f"struct<{fields}, end_of_text boolean>"))
+    flawless = "frame.fault IS NULL AND size(frame.items) = 2 AND get(frame.items, 1).end_of_text"
+    well_formed = f"slice({_parse_framed(text, 'string')}.items, 2, 2) = array('{END_MARK}')"
+    accepted = f"CASE WHEN {flawless} THEN true WHEN {well_formed} THEN true END"
+    return with_once(parsed, name, f"if({accepted}, get(frame.items, 0), NULL)").drop("frame")
 
 
 def last_members(members: str) -> Column:
@@ -63,15 +43,6 @@ def last_members(members: str) -> Column:
     )
 
 
-def once(costly: Column) -> Column:
-    """Select a value so that it is computed once, instead of again in every filter that mentions it."""
-    return F.explode(F.array(costly))
-
-
-def _parse_framed(text: str, item_type: str) -> Column:
-    framed = F.expr(f"""concat('{{"items":[', {text}, ',{_END_MARK}]}}')""")
-    return F.from_json(framed, f"items array<{item_type}>, fault string", _STRICT)
-
-
-def _is_clean_pair(frame: Column) -> Column:
-    return frame["fault"].isNull() & F.array_size(frame["items"]).eqNullSafe(2)
+def _parse_framed(text: str, item_type: str) -> str:
+    framed = f"""concat('{{"items":[', {text}, ',{END_MARK}]}}')"""
+    return f"from_json({framed}, 'items array<{item_type}>, fault string', {_STRICT})"

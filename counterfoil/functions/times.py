@@ -11,9 +11,6 @@ HOUR = timedelta(hours=1)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-# An ISO-8601 date and time with a zone. Seconds, and minutes of the zone, may be left out.
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
-
 
 def micros(value: datetime | timedelta) -> int:
     """The microseconds in a duration, or from the epoch to a time that has a zone."""
@@ -71,15 +68,5 @@ def year_bounds(year: int) -> tuple[datetime, datetime]:
     return datetime(year, 1, 1, tzinfo=UTC), datetime(year + 1, 1, 1, tzinfo=UTC)
 
 
-def parse_instant(text: str) -> Column:
-    """Read ISO-8601 text with a zone; anything else, or an impossible time, gives null.
-
-    A bare cast would also take dates, years and local times, and read them in the session's zone.
-    """
-    with_seconds = f"if(substr({text}, 17, 1) = ':', {text}, overlay({text} PLACING ':00' FROM 17 FOR 0))"
-    instant = f"try_cast(replace({with_seconds}, ',', '.') AS timestamp)"
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_ISO_INSTANT}' THEN {instant} END")
-
-
 def _date_sql(time: str) -> str:
     return f"date_from_unix_date(cast(floor(unix_seconds({time}) / 86400) AS int))"

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 # Up to this many values are written into the plan as a list instead of being joined.
 _MAX_LISTED = 256
 
@@ -19,13 +21,17 @@ def barrier(rows: DataFrame) -> DataFrame:
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate that has one row per key, even if one key has most of the rows.
+    """Join rows to a table or aggregate that has one row per key, even if one key has most of the rows.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
-    aggregate is already partitioned by its key, so Spark would skip that shuffle and leave the hot
-    key to one task. The barrier hides the partitioning; a small aggregate is still broadcast.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and, unless
+    it is forced, nothing afterwards relies on the join's partitioning. An aggregate by the key on either
+    end would leave the hot key to one task, so the partitioning is hidden from it. A small side is
+    still broadcast.
     """
-    return rows.join(barrier(per_key), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    joined = rows.join(_hide_partitioning(per_key, keys[0]), keys, how)
+    forced = rows.sparkSession.conf.get(FORCE_SKEW_SPLIT) == "true"
+    return joined if forced else _hide_partitioning(joined, keys[0])
 
 
 def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -43,3 +49,7 @@ def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     if len(listed) <= _MAX_LISTED:
         return rows.withColumn(flag, F.col(column).isin([member[0] for member in listed]))
     return rows.join(members.withColumn(flag, F.lit(True)), column, "left").fillna(False, [flag])
+
+
+def _hide_partitioning(rows: DataFrame, key: str) -> DataFrame:
+    return rows.selectExpr(f"explode(array({key})) AS {key}", f"* EXCEPT ({key})")

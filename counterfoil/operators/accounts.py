@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterfoil.functions.times import parse_instant
+from counterfoil.functions.parsing import parse_instant
 from counterfoil.model import ACCOUNT, FEED_ACCOUNT
 from counterfoil.operators.core.versions import keep_first
 from counterfoil.operators.rules import ACCOUNT_RULES, faults, list_reasons
@@ -16,7 +16,7 @@ def check_feed(feed: DataFrame, loaded_at: datetime) -> DataFrame:
 
     Ids are stored in lower case, and a missing time defaults to `loaded_at`. Nothing is trimmed.
     """
-    timed = feed.withColumn("given_at", parse_instant("created_at"))
+    timed = feed.withColumn("given_at", F.expr(parse_instant("created_at")))
     found = faults(ACCOUNT_RULES) | {"created_at_form": F.expr("created_at IS NOT NULL AND given_at IS NULL")}
     account = F.struct(
         F.when(~found["id_form"], F.lower("id")).alias("id"),

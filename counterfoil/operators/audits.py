@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from counterfoil.functions.identifiers import translate
 from counterfoil.functions.money import total
+from counterfoil.joins import barrier, lookup
 from counterfoil.model import KEY_STATUS, Ledger
-from counterfoil.operators.core.joins import barrier, lookup
 from counterfoil.operators.ledger import distinct_rows, flag_suspense, latest_statuses, transactions_now
 from counterfoil.operators.posting.requests import key_owners
+from counterfoil.operators.rules import STORED_RULES, faults, list_reasons
+
+_ROW_NAME = ("table_name", "key_text", "key_time")
 
 # Money that a pending transaction has taken from its source, and which should now sit in suspense.
 _PAID_IN = "amount < 0 AND NOT on_suspense"
@@ -20,20 +23,17 @@ _PAID_IN = "amount < 0 AND NOT on_suspense"
 
 def primary_key_violations(accounts: DataFrame, ledger: Ledger) -> DataFrame:
     """The keys that more than one row has, in each of the four tables."""
-    no_time = "cast(NULL AS timestamp)"
-    keys = {
-        "accounts": accounts.selectExpr("id", no_time),
-        "idempotency_keys": ledger.keys.selectExpr("key_value", no_time),
-        "ledger_transactions": ledger.transactions.select("id", "created_at"),
-        "ledger_lines": ledger.lines.select("id", "created_at"),
-    }
-    named = _stack(rows.select(F.lit(name), "*") for name, rows in keys.items())
-    return (
-        named.toDF("table_name", "key_text", "key_time")
-        .groupBy("table_name", "key_text", "key_time")
-        .agg(F.expr("count(*) AS copies"))
-        .where("copies > 1")
+    keys = _stack(rows.select(*_ROW_NAME) for rows in _named_rows(accounts, ledger).values())
+    return keys.groupBy(*_ROW_NAME).agg(F.expr("count(*) AS copies")).where("copies > 1")
+
+
+def column_rule_violations(accounts: DataFrame, ledger: Ledger) -> DataFrame:
+    """The rows with a malformed id, overlong text, or an unknown type or status, and all their `reasons`."""
+    judged = _stack(
+        rows.select(*_ROW_NAME, list_reasons(faults(STORED_RULES[table])).alias("reasons"))
+        for table, rows in _named_rows(accounts, ledger).items()
     )
+    return judged.where("reasons != ''").distinct()
 
 
 def relationship_violations(accounts: DataFrame, ledger: Ledger) -> DataFrame:
@@ -106,24 +106,27 @@ def key_status_audit(keys: DataFrame, transactions: DataFrame, as_of: datetime)
 
 
 def suspense_reconciliation(accounts: DataFrame, transactions: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per currency, the money in suspense against the money that pending transactions have paid in."""
-    pending = transactions_now(transactions, "PENDING")
+    """Per currency, the money in suspense against the money that pending transactions have paid in.
+
+    Only the lines that enter a sum are shuffled. All others just show that their currency exists.
+    """
+    flagged = flag_suspense(lines, accounts)
+    pending = transactions_now(transactions, "PENDING").select("transaction_id")
+    paid_in = lookup(flagged.where(_PAID_IN), pending, "transaction_id", "left_semi")
+    counted = distinct_rows(flagged.where("on_suspense").unionByName(paid_in), "currency", "amount", "on_suspense")
     return (
-        lookup(_flagged_lines(accounts, lines), pending, "transaction_id", "left")
+        counted.unionByName(lines.select("currency"), allowMissingColumns=True)
         .groupBy("currency")
-        .agg(
-            total(where="on_suspense").alias("suspense_balance"),
-            total("-amount", where=f"opened_at IS NOT NULL AND {_PAID_IN}").alias("pending_total"),
-        )
+        .agg(total(where="on_suspense").alias("suspense_balance"), total("-amount", _PAID_IN).alias("pending_total"))
         .selectExpr("*", "suspense_balance - pending_total AS difference", "difference != 0 AS critical")
     )
 
 
 def suspense_breaks(accounts: DataFrame, transactions: DataFrame, lines: DataFrame) -> DataFrame:
     """The transactions that make up the differences of `suspense_reconciliation`."""
+    relevant = flag_suspense(lines, accounts).where("on_suspense OR amount < 0")
     positions = (
-        _flagged_lines(accounts, lines)
-        .where("on_suspense OR amount < 0")
+        distinct_rows(relevant, "transaction_id", "currency", "amount", "on_suspense")
         .groupBy("transaction_id", "currency")
         .agg(total(where="on_suspense").alias("in_suspense"), total("-amount", _PAID_IN).alias("paid_in"))
     )
@@ -141,8 +144,18 @@ def suspense_breaks(accounts: DataFrame, transactions: DataFrame, lines: DataFra
     )
 
 
-def _flagged_lines(accounts: DataFrame, lines: DataFrame) -> DataFrame:
-    return flag_suspense(distinct_rows(lines, "transaction_id", "account_id", "currency", "amount"), accounts)
+def _named_rows(accounts: DataFrame, ledger: Ledger) -> dict[str, DataFrame]:
+    """The four tables, with each row's table and primary key in the same three columns."""
+    tables = [
+        ("accounts", accounts, "id", "NULL"),
+        ("idempotency_keys", ledger.keys, "key_value", "NULL"),
+        ("ledger_transactions", ledger.transactions, "id", "created_at"),
+        ("ledger_lines", ledger.lines, "id", "created_at"),
+    ]
+    return {
+        name: rows.selectExpr("*", f"'{name}' AS table_name", f"{text} AS key_text", f"timestamp({time}) AS key_time")
+        for name, rows, text, time in tables
+    }
 
 
 def _stack(parts: Iterable[DataFrame]) -> DataFrame:

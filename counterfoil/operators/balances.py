@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from counterfoil.functions.money import total
 from counterfoil.functions.times import month_start, utc_date
+from counterfoil.joins import restrict
 from counterfoil.model import GATEWAY_ACCOUNT, TOTAL
-from counterfoil.operators.core.joins import restrict
 from counterfoil.operators.core.slices import Slices, sums_as_of
 from counterfoil.operators.core.versions import combine
 from counterfoil.operators.ledger import distinct_rows

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterfoil import model
-from counterfoil.functions.json_text import last_members, once, parse_object
-from counterfoil.functions.money import parse_amount
-from counterfoil.functions.times import parse_instant
+from counterfoil.functions.json_text import last_members, with_object, with_once
+from counterfoil.functions.parsing import parse_amount, parse_instant
 from counterfoil.operators.changes.topics import RECORD_KEY, Topic
 
 QUARANTINED_RECORD = model.CHANGE_RECORD | {"reason": "string"}
@@ -20,7 +19,7 @@ _ROW = "envelope.payload.after"
 
 def open_envelopes(records: DataFrame, payload_fields: str) -> DataFrame:
     """Add the `envelope`, with the named fields of its `payload`; null unless the value is a JSON object."""
-    return records.select("*", once(parse_object(_TEXT, f"payload struct<{payload_fields}>")).alias("envelope"))
+    return with_object(records, "envelope", _TEXT, f"payload struct<{payload_fields}>")
 
 
 def decode(records: DataFrame, topic: Topic, needs_lsn: bool = False) -> DataFrame:
@@ -32,8 +31,8 @@ def decode(records: DataFrame, topic: Topic, needs_lsn: bool = False) -> DataFra
     opened = open_envelopes(
         records.where(F.col("topic") == topic.name), f"after struct<{row_fields}>, source struct<lsn bigint>"
     )
-    typed = F.struct(*[_typed(name, kind).alias(name) for name, kind in topic.columns.items()])
-    judged = opened.select("*", once(typed).alias("typed")).withColumn("reason", _reason(topic, needs_lsn))
+    typed = ", ".join(f"{_typed(name, kind)} AS {name}" for name, kind in topic.columns.items())
+    judged = with_once(opened, "typed", f"struct({typed})").withColumn("reason", _reason(topic, needs_lsn))
     return judged.selectExpr(
         *RECORD_KEY,
         "logged_at",
@@ -61,7 +60,7 @@ def row_fields(records: DataFrame) -> DataFrame:
     return opened.select(*RECORD_KEY, "logged_at", last_members(_ROW).alias("fields"))
 
 
-def _typed(name: str, kind: str) -> Column:
+def _typed(name: str, kind: str) -> str:
     text = f"{_ROW}.{name}"
     if kind == "timestamp":
         return parse_instant(text)
@@ -70,7 +69,7 @@ def _typed(name: str, kind: str) -> Column:
         # The variant reader keeps all its digits, so such an amount is read again.
         exact = f"try_variant_get(try_parse_json({_TEXT}), '$.payload.after.{name}', 'string')"
         return parse_amount(f"if(contains({text}, 'E'), coalesce({exact}, {text}), {text})")
-    return F.expr(text)
+    return text
 
 
 def _reason(topic: Topic, needs_lsn: bool) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from counterfoil import model
 from counterfoil.functions.times import utc_date
 from counterfoil.operators.changes.decoding import decode, open_envelopes, row_fields, usable
-from counterfoil.operators.changes.replica import first_arrivals
+from counterfoil.operators.changes.replica import first_arrivals, reporting_lines, settled_versions
 from counterfoil.operators.changes.topics import ARRIVAL, LINES, RECORD_KEY, TOPICS, TRANSACTIONS
 from counterfoil.operators.core.percentiles import OCCURRENCES, count_values, percentiles
 from counterfoil.operators.core.slices import Slices
@@ -112,6 +112,27 @@ def illegal_transitions(records: DataFrame) -> DataFrame:
     )
 
 
+def incomplete_settlements(records: DataFrame) -> DataFrame:
+    """The transactions that were settled on one topic before all their lines had arrived on the other.
+
+    In between, the reporting view showed only part of such a payment.
+    """
+    settlements = settled_versions(decode(records, TRANSACTIONS)).groupBy(F.expr("id AS transaction_id"))
+    lines = first_arrivals(reporting_lines(decode(records, LINES)).select(*model.ROW_KEY, "transaction_id", *ARRIVAL))
+    return (
+        lines.groupBy("transaction_id")
+        .agg(F.expr("max(logged_at) AS complete_at"))
+        .join(settlements.agg(F.expr("min(logged_at) AS settled_at")), "transaction_id")
+        .where("complete_at > settled_at")
+        .selectExpr(
+            "transaction_id",
+            "settled_at",
+            "complete_at",
+            "unix_millis(complete_at) - unix_millis(settled_at) AS incomplete_ms",
+        )
+    )
+
+
 def compare_with_source(records: DataFrame, lines: DataFrame) -> DataFrame:
     """The key of each line in the ledger or on its topic, with one of the `VERDICTS` on the replica."""
     content = "struct(transaction_id, account_id, amount, currency)"

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 
 from counterfoil.operators.changes.decoding import QUARANTINED_RECORD, decode, unusable
 from counterfoil.operators.changes.topics import TOPICS, Topic
-from counterfoil.operators.core.versions import drop_copies
 from counterfoil.sources.layout import Partitioning, Table
 from counterfoil.sources.warehouse import Warehouse
 
-_BY_VERDICT = Partitioning("verdict", "if(reason IS NULL, 'usable', 'quarantine')")
+_BY_VERDICT = Partitioning("verdict", "if(reason IS NULL, 'usable', 'quarantine')", few=True)
 
 
 class LoadedTopics(NamedTuple):
@@ -24,7 +23,7 @@ class LoadedTopics(NamedTuple):
 def decoded_table(topic: Topic) -> Table:
     """A topic's records: typed rows in the partition `usable`, original bytes and reasons in `quarantine`."""
     columns = topic.columns | {"lsn": "bigint"} | QUARANTINED_RECORD
-    return Table(f"decoded_{topic.table}", columns, _BY_VERDICT, merge=drop_copies)
+    return Table(f"decoded_{topic.table}", columns, _BY_VERDICT)
 
 
 def load_topics(records: DataFrame, warehouse: Warehouse) -> LoadedTopics:
@@ -32,8 +31,7 @@ def load_topics(records: DataFrame, warehouse: Warehouse) -> LoadedTopics:
     tables = [decoded_table(topic) for topic in TOPICS]
     with warehouse.transaction() as change:
         for topic, table in zip(TOPICS, tables, strict=True):
-            change.drop_partitions(table, ["usable", "quarantine"])
-            change.append(table, decode(records, topic))
+            change.replace(table, decode(records, topic).distinct())
     lines, transactions = (warehouse.read(table, ["usable"]) for table in tables)
     bad_lines, bad_transactions = (unusable(warehouse.read(table, ["quarantine"])) for table in tables)
     return LoadedTopics(lines, transactions, bad_lines.union(bad_transactions))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterfoil import model
-from counterfoil.operators.changes.topics import PUBLISHED_SCHEMA, TOPIC_PARTITIONS, TOPICS, TRANSACTIONS, Topic
+from counterfoil.operators.changes.topics import PUBLISHED_SCHEMA, TOPICS, TOPIC_PARTITIONS, TRANSACTIONS, Topic
 from counterfoil.operators.core.versions import keep_last
 
 # The fields of `row_data`, in the order of the log: those of both published tables.
@@ -33,7 +33,9 @@ def route_log(log: DataFrame, topics: tuple[Topic, ...] = TOPICS) -> DataFrame:
 
 def as_changes(rows: DataFrame, topic: Topic, op: str, lsn: str = "NULL") -> DataFrame:
     """A change of one kind for each row of a published table; `lsn` names the column that orders them."""
-    fields = [f"cast({name if name in topic.columns else 'NULL'} AS {kind}) {name}" for name, kind in _ROW_FIELDS.items()]
+    fields = [
+        name if name in topic.columns else f"cast(NULL AS {kind}) AS {name}" for name, kind in _ROW_FIELDS.items()
+    ]
     return rows.select(
         F.lit(topic.name).alias("topic"),
         F.lit(op).alias("op"),

@@ -33,7 +33,7 @@ def _latest_and_count(versions: DataFrame) -> DataFrame:
 
 
 REPORTING_LINES = Table(
-    "ledger_lines", model.LINE | ARRIVAL, BY_MONTH, ("created_at", "transaction_id"), first_arrivals
+    "reporting_lines", model.LINE | ARRIVAL, BY_MONTH, ("created_at", "transaction_id"), first_arrivals
 )
 SETTLED_TRANSACTIONS = Table(
     "transactions_settled", _SETTLED | ARRIVAL, BY_MONTH, ("id",), _last_arrivals_by_month

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterfoil.operators.core.joins import barrier, lookup
+from counterfoil.joins import barrier, lookup
 from counterfoil.operators.core.slices import slice_rows
 from counterfoil.sources.scratch import materialize
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterfoil.operators.core.joins import barrier, lookup
+from counterfoil.joins import barrier, lookup
 from counterfoil.operators.fraud.graph import flagged_users, transfers
 from counterfoil.sources.scratch import materialize
 

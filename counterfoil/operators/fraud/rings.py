@@ -6,8 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from counterfoil.joins import barrier, lookup, restrict
+from counterfoil.operators.balances import balances
 from counterfoil.operators.core.components import linked_groups
-from counterfoil.operators.core.joins import barrier, lookup
 from counterfoil.operators.core.versions import combine
 from counterfoil.operators.fraud.graph import (
     ALL_ENTITIES,
@@ -85,20 +86,36 @@ def fraud_distance(users: DataFrame, links: DataFrame) -> DataFrame:
     """How many shared entities separate each reachable user from the nearest flagged one, and who that is.
 
     A breadth-first search from all flagged users at once. Each hop reduces the frontier to one row
-    per entity before it moves on to that entity's users, so users are never paired.
+    per entity before it moves on to that entity's users, so users are never paired. Once the frontier
+    is small enough to broadcast, the graph is only scanned and no longer shuffled.
     """
     shared = materialize(_with_sharing(uses(links)).drop("users"))
     levels = [flagged_users(users).selectExpr("user_id", "user_id AS nearest_flagged_id")]
     while True:
-        entities = combine(shared.join(levels[-1], "user_id").drop("user_id"), nearest_flagged_id="min")
-        reached = combine(lookup(shared, entities, "entity").drop("entity"), nearest_flagged_id="min")
+        entities = materialize(combine(shared.join(levels[-1], "user_id").drop("user_id"), nearest_flagged_id="min"))
+        reached = combine(shared.join(entities, "entity").drop("entity"), nearest_flagged_id="min")
         # Ties run both ways, so anyone reached again belongs to one of the last two levels.
         frontier = materialize(reached.join(reduce(DataFrame.union, levels[-2:]), "user_id", "anti"))
         if frontier.isEmpty():
             break
         levels.append(frontier)
-    numbered = [level.selectExpr("user_id", f"{hops} AS hops", "nearest_flagged_id") for hops, level in enumerate(levels)]
-    return reduce(DataFrame.union, numbered)
+    numbered = [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
+    return reduce(DataFrame.union, numbered).select("user_id", "hops", "nearest_flagged_id")
+
+
+def exposure(users: DataFrame, distances: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per number of `hops` and currency, the wallets that hold money and how much could be frozen there.
+
+    A shared wallet counts once, at its nearest owner's distance.
+    """
+    owned = distances.join(users.where("account_id IS NOT NULL"), "user_id")
+    wallets = barrier(combine(owned.select("account_id", "hops"), hops="min"))
+    funded = balances(restrict(lines, wallets.select("account_id"))).where("balance > 0")
+    return (
+        funded.join(wallets, "account_id")
+        .groupBy("hops", "currency")
+        .agg(F.expr("count(*) AS wallets"), F.expr("sum(balance) AS balance"))
+    )
 
 
 def _with_sharing(used: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterfoil.functions.times import week_start
-from counterfoil.operators.core.joins import barrier
+from counterfoil.joins import barrier
 from counterfoil.operators.core.slices import SLICE, Slices
 from counterfoil.operators.fraud.graph import logins
 

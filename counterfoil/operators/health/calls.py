@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from counterfoil.functions.identifiers import translate
 from counterfoil.functions.times import MINUTE, period_number, period_start, truncate, utc_date
-from counterfoil.operators.core.joins import barrier
+from counterfoil.joins import barrier
 from counterfoil.operators.core.percentiles import OCCURRENCES, count_values, percentiles
 from counterfoil.operators.core.slices import Slices
 from counterfoil.operators.core.versions import combine

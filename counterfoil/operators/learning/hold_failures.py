@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterfoil.functions.money import total
-from counterfoil.operators.core.joins import lookup, restrict
+from counterfoil.joins import lookup, restrict
 from counterfoil.operators.learning.classifier import fit_probability
 from counterfoil.operators.ledger import flag_suspense, latest_statuses
 from counterfoil.sources.scratch import materialize

@@ -7,8 +7,8 @@ agree in id and time are copies; an id's present status is that of its latest ro
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from counterfoil.joins import flag_members
 from counterfoil.model import ROW_KEY
-from counterfoil.operators.core.joins import flag_members
 
 
 def distinct_rows(table: DataFrame, *columns: str) -> DataFrame:

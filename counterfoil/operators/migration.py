@@ -9,10 +9,27 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from counterfoil.functions.times import utc_date
+from counterfoil.model import ROW_KEY
+from counterfoil.operators.ledger import distinct_rows
 from counterfoil.sources.layout import Table
 from counterfoil.sources.warehouse import CheckFailedError, Warehouse
 
 
+def daily_coverage(rows: DataFrame, column: str, placeholder: object) -> DataFrame:
+    """Per day of creation, how many rows their writers gave a real value in a new column.
+
+    While writers still leave it out, a backfill is never finished and requiring the column would refuse them.
+    """
+    filled = (F.col(column) != F.lit(placeholder)).alias("filled")
+    return (
+        distinct_rows(rows.select(*ROW_KEY, filled), "filled")
+        .groupBy(utc_date("created_at").alias("created_on"))
+        .agg(F.expr("count(*) AS row_count"), F.expr("count_if(filled) AS filled_rows"))
+        .selectExpr("*", "filled_rows / row_count AS share", "filled_rows = row_count AS complete")
+    )
+
+
 @dataclass(frozen=True)
 class ColumnMigration:
     """A new column of a partitioned table, and the `placeholder` that older rows get in it."""

@@ -22,9 +22,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from counterfoil.joins import lookup, restrict
 from counterfoil.model import GATEWAY_ACCOUNT, LEDGER_CURRENCY, TOTAL
 from counterfoil.operators.core.components import linked_groups
-from counterfoil.operators.core.joins import lookup, restrict
 from counterfoil.operators.core.slices import SLICE, Slices, slice_rows, sums_as_of
 from counterfoil.operators.posting.entries import CLOSES, OPENS, WELL_FORMED, as_entries, from_hold
 from counterfoil.operators.posting.holds import IS_INTACT
@@ -87,6 +87,8 @@ def judge_commands(
         if undecided > waiting.count() / 2:
             steps.append(materialize(_replay_first_slices(materialize(_fold_in(steps[-1], slices)))))
         waiting = materialize(_fold_in(steps[-1], slices))
+        if waiting.isEmpty():
+            break
 
     decided = [step.where("outcome IS NOT NULL").select(*malformed.columns) for step in steps]
     return reduce(DataFrame.union, decided, malformed)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from counterfoil.functions.identifiers import derived_uuid, translate
 from counterfoil.functions.money import total
+from counterfoil.joins import restrict
 from counterfoil.model import AMOUNT, FEE_ACCOUNT, KEY_LIFETIME, KEY_STATUS, LEDGER_CURRENCY, STATUS_AFTER
-from counterfoil.operators.core.joins import restrict
 from counterfoil.operators.core.versions import keep_first
 
 OPENS = "kind IN ('transfer', 'hold')"

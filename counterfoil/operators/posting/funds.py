@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterfoil.functions.money import total
+from counterfoil.joins import barrier, lookup
 from counterfoil.model import GATEWAY_ACCOUNT, TOTAL
-from counterfoil.operators.core.joins import barrier, lookup
 from counterfoil.operators.core.slices import IS_SLICED, SLICE, Slices
 from counterfoil.operators.posting.entries import OPENS
 from counterfoil.sources.scratch import materialize

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterfoil.operators.core.joins import barrier, lookup
+from counterfoil.joins import barrier, lookup
 from counterfoil.operators.core.versions import keep_first
 from counterfoil.operators.ledger import distinct_rows, transactions_now
 from counterfoil.operators.posting.entries import CLOSES, WELL_FORMED, as_entries, from_hold

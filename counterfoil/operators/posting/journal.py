@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from counterfoil import model
 from counterfoil.functions.identifiers import translate
+from counterfoil.joins import lookup, restrict
 from counterfoil.model import Ledger
 from counterfoil.operators.balances import balances, sum_lines
-from counterfoil.operators.core.joins import lookup, restrict
 from counterfoil.operators.core.versions import combine, keep_last
 from counterfoil.operators.ledger import latest_status_is
 from counterfoil.operators.posting import entries, holds
@@ -22,6 +22,8 @@ from counterfoil.sources.layout import Table
 from counterfoil.sources.scratch import materialize
 from counterfoil.sources.warehouse import Transaction, Warehouse
 
+_SPENDABLE = f"currency = '{model.LEDGER_CURRENCY}'"
+
 # Every posted row records the command that wrote it; of two versions of a row, the later command's wins.
 _SEQ = {"seq": "bigint"}
 _COMMAND = _SEQ | {"kind": "string"}
@@ -60,6 +62,17 @@ class Journal:
             self._with_posted(self.extract.lines),
         )
 
+    def keep_running_tables(self) -> None:
+        """Prepare for many small batches, so that none of them has to read the extract's lines.
+
+        The lines are read once, into a table of balances that every posting keeps current from then on,
+        and a table of the few lines that a settle or fail could still ask for.
+        """
+        resolved = latest_status_is(self.extract.transactions, "PENDING").where("NOT matches")
+        unresolved = lookup(self.extract.lines, resolved.select("transaction_id"), "transaction_id", "anti")
+        opening = spendable_balances(self._with_posted(self.extract.lines))
+        self.warehouse.create((BALANCES, opening), (UNRESOLVED_LINES, unresolved))
+
     def open_transactions(self, commands: DataFrame, kind: str, charge_fees: bool = False) -> None:
         """Post the transfers or the holds among commands that are known to be funded, once per key."""
         with self.warehouse.transaction() as change:
@@ -76,11 +89,12 @@ class Journal:
 
     def apply(self, commands: DataFrame, change: Transaction) -> None:
         """Judge the commands that have no outcome yet, and add outcomes and postings to a transaction."""
-        commands = commands.join(self.warehouse.lookup(OUTCOMES, commands, ["seq"]), "seq", "anti")
+        if self.warehouse.has(OUTCOMES):
+            commands = materialize(commands.join(self.warehouse.lookup(OUTCOMES, commands, ["seq"]), "seq", "anti"))
         requests = commands.where(entries.OPENS)
         used_keys = restrict(self._key_versions(), requests.selectExpr("idempotency_key AS key_value"))
         position = Position(
-            balances=self.balances(requests.selectExpr("source_id AS account_id")),
+            balances=self._balances(requests.selectExpr("source_id AS account_id")),
             used_keys=used_keys.select("key_value").distinct(),
             statuses=self._statuses(commands),
             movements=self._movements(commands.where(entries.CLOSES)),
@@ -90,10 +104,6 @@ class Journal:
         change.append(OUTCOMES, judged)
         self._post(change, accepted.where(entries.OPENS), accepted.where(entries.CLOSES))
 
-    def balances(self, accounts: DataFrame) -> DataFrame:
-        """The spendable balance of each `account_id` that has lines."""
-        return spendable_balances(self._with_posted(self.extract.lines), accounts)
-
     def _post(
         self, change: Transaction, opening: DataFrame | None = None, closing: DataFrame | None = None
     ) -> None:
@@ -106,13 +116,18 @@ class Journal:
             closed = _closed_transactions(_union(self._transaction_versions(), *transactions), closing)
             transactions.append(closed)
             keys.append(_keys_of_closed(_union(self._key_versions(), *keys), closed))
-        self._post_lines(change, entries.lines_of(_union(opening, closing)))
+        lines = entries.lines_of(_union(opening, closing))
+        change.require_none(entries.unbalanced_commands(lines), "Each command's lines must sum to zero")
+        change.append(POSTED_LINES, lines)
         change.append(POSTED_TRANSACTIONS, _union(*transactions))
         change.append(POSTED_KEYS, _union(*keys))
+        if self.warehouse.has(BALANCES):
+            change.append(BALANCES, sum_lines(lines.where(_SPENDABLE)))
 
-    def _post_lines(self, change: Transaction, lines: DataFrame) -> None:
-        change.require_none(entries.unbalanced_commands(lines), "Each command's lines must sum to zero")
-        change.append(POSTED_LINES, lines)
+    def _balances(self, accounts: DataFrame) -> DataFrame:
+        if self.warehouse.has(BALANCES):
+            return self.warehouse.lookup(BALANCES, accounts, ["account_id"])
+        return spendable_balances(self._with_posted(self.extract.lines), accounts)
 
     def _statuses(self, commands: DataFrame) -> DataFrame:
         versions = self._transaction_versions().selectExpr("id transaction_id", "status", "created_at", "seq")
@@ -120,52 +135,22 @@ class Journal:
         return keep_last(named, ["transaction_id"], ["created_at", "seq"]).select("transaction_id", "status")
 
     def _movements(self, commands: DataFrame) -> DataFrame:
-        lines = self._with_posted(self._extracted_hold_lines())
-        return holds.movements(restrict(lines, commands.selectExpr("tx_id AS transaction_id")))
-
-    def _extracted_hold_lines(self) -> DataFrame:
-        return self.extract.lines
+        lines = self.warehouse.read(UNRESOLVED_LINES) if self.warehouse.has(UNRESOLVED_LINES) else self.extract.lines
+        return holds.movements(restrict(self._with_posted(lines), commands.selectExpr("tx_id AS transaction_id")))
 
     def _with_posted(self, lines: DataFrame) -> DataFrame:
         return lines.unionByName(self.warehouse.read(POSTED_LINES).select(*model.LINE))
 
     def _transaction_versions(self) -> DataFrame:
-        return self.warehouse.read(POSTED_TRANSACTIONS).unionByName(self.extract.transactions, True)
+        return self.warehouse.read(POSTED_TRANSACTIONS).unionByName(self.extract.transactions, allowMissingColumns=True)
 
     def _key_versions(self) -> DataFrame:
-        return self.warehouse.read(POSTED_KEYS).unionByName(self.extract.keys, True)
-
-
-class RunningJournal(Journal):
-    """A journal for many small batches, none of which should have to read the extract's lines.
-
-    They are read once, into a table of balances that every posting then keeps current, and a table of
-    the few lines that a settle or fail could still ask for.
-    """
-
-    def __init__(self, extract: Ledger, warehouse: Warehouse):
-        super().__init__(extract, warehouse)
-        resolved = latest_status_is(extract.transactions, "PENDING").where("NOT matches")
-        warehouse.create(
-            (BALANCES, spendable_balances(extract.lines)),
-            (UNRESOLVED_LINES, lookup(extract.lines, resolved.select("transaction_id"), "transaction_id", "anti")),
-        )
-
-    def balances(self, accounts: DataFrame) -> DataFrame:
-        """The spendable balance of each `account_id` that has lines."""
-        return self.warehouse.lookup(BALANCES, accounts, ["account_id"])
-
-    def _extracted_hold_lines(self) -> DataFrame:
-        return self.warehouse.read(UNRESOLVED_LINES)
-
-    def _post_lines(self, change: Transaction, lines: DataFrame) -> None:
-        super()._post_lines(change, lines)
-        change.append(BALANCES, sum_lines(lines.where(F.col("currency") == model.LEDGER_CURRENCY)))
+        return self.warehouse.read(POSTED_KEYS).unionByName(self.extract.keys, allowMissingColumns=True)
 
 
 def spendable_balances(lines: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
     """Balances in the currency that commands move, of all accounts or of each given `account_id`."""
-    spendable = lines.where(F.col("currency") == model.LEDGER_CURRENCY)
+    spendable = lines.where(_SPENDABLE)
     return balances(spendable if accounts is None else restrict(spendable, accounts))
 
 
@@ -173,7 +158,7 @@ def _closed_transactions(versions: DataFrame, closing: DataFrame) -> DataFrame:
     """The latest row of each closed transaction, with its new status."""
     status = translate("kind", model.STATUS_AFTER).alias("status")
     verdicts = closing.select(F.expr("tx_id AS id"), status, *_COMMAND)
-    return keep_last(versions.drop("status", *_COMMAND).join(verdicts, "id"), ["id"], ["created_at"])
+    return keep_last(lookup(versions.drop("status", *_COMMAND), verdicts, "id"), ["id"], ["created_at"])
 
 
 def _keys_of_closed(versions: DataFrame, closed: DataFrame) -> DataFrame:

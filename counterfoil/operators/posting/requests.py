@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterfoil.operators.core.joins import lookup, restrict
+from counterfoil.joins import lookup, restrict
 from counterfoil.operators.core.versions import keep_first
 from counterfoil.operators.posting.entries import OPENS
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterfoil.functions.identifiers import translate
+from counterfoil.joins import barrier, lookup, restrict
 from counterfoil.model import IDEMPOTENCY_KEY, ROW_KEY, STATUS_AFTER
-from counterfoil.operators.core.joins import barrier, restrict
 from counterfoil.operators.core.slices import Slices
 from counterfoil.operators.core.versions import keep_first
 from counterfoil.operators.ledger import latest_statuses
@@ -62,7 +62,7 @@ def keys_after(keys: DataFrame, transactions: DataFrame, commands: DataFrame) ->
         )
     )
     in_process = keys.where("status = 'PROCESSING'").selectExpr("key_value AS idempotency_key")
-    stored_waits = transactions.join(in_process, "idempotency_key", "left_semi").selectExpr(
+    stored_waits = lookup(transactions, in_process, "idempotency_key", "left_semi").selectExpr(
         "idempotency_key", "id AS tx_id", f"{_BEFORE_ALL_COMMANDS}L AS seq"
     )
     new_waits = creators.where("kind = 'hold' AND tx_id IS NOT NULL").select(*stored_waits.columns)

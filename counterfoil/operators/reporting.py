@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from counterfoil.functions.money import total
 from counterfoil.functions.times import MILLISECOND, truncate, utc_date, within
-from counterfoil.operators.core.joins import barrier, lookup, restrict
+from counterfoil.joins import barrier, lookup, restrict
 from counterfoil.operators.ledger import distinct_rows, flag_account_type, flag_suspense, settled_ids
 
 SETTLED_VIEW = "v_reporting_settled"

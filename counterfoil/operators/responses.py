@@ -7,20 +7,13 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from counterfoil.functions.json_text import ALLOW_REPEATED_NAMES, once, parse_variant
+from counterfoil.functions.json_paths import DOCUMENT, integer_at, number_at, string_at, value_at, with_document
 from counterfoil.operators.core.versions import combine
 
-# How to read a variant as each type; null if it is not suitable.
-_AS_CODE = r"""if(schema_of_variant({0}) = 'BIGINT' OR to_json({0}) RLIKE r'\A"\d+"\z', try_cast({0} AS int), NULL)"""
-_AS_TEXT = "if(schema_of_variant({0}) = 'STRING', string({0}), NULL)"
-_AS_NUMBER = "if(schema_of_variant({0}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)', try_cast({0} AS double), NULL)"
-
-# Each field's type, and the places where providers put it, in order of preference.
-_FIELDS = {
-    "code": (_AS_CODE, ("code", "data.code", "error.code")),
-    "provider": (_AS_TEXT, ("provider", "data.provider.name", "attempts[0].provider")),
-    "latency_ms": (_AS_NUMBER, ("latency_ms", "attempts[0].latency_ms")),
-}
+# Where providers put each field, in order of preference.
+_CODE_PATHS = (".code", ".data.code", ".error.code")
+_PROVIDER_PATHS = (".provider", ".data.provider.name", ".attempts[0].provider")
+_LATENCY_PATHS = (".latency_ms", ".attempts[0].latency_ms")
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
 _PROFILE = pa.schema(
@@ -29,26 +22,15 @@ _PROFILE = pa.schema(
 
 
 def extract_fields(keys: DataFrame) -> DataFrame:
-    """The typed fields of each stored response, next to the response itself.
-
-    JSON allows an object to repeat a name, so this turns on the session setting that lets variants
-    do the same. The last value counts.
-    """
-    keys.sparkSession.conf.set(ALLOW_REPEATED_NAMES, "true")
-    fields = []
-    for name, (read, paths) in _FIELDS.items():
-        candidates = [read.format(f"variant_get(document, '$.{path}')") for path in paths]
-        fields.append(f"coalesce({', '.join(candidates)}) AS {name}")
-    return (
-        keys.where("response_payload IS NOT NULL")
-        .select("key_value", "response_payload", once(parse_variant("response_payload")).alias("document"))
-        .selectExpr(
-            "key_value",
-            "document IS NOT NULL AS parsed",
-            *fields,
-            "array_size(try_variant_get(document, '$.attempts', 'array<variant>')) AS attempt_count",
-            "response_payload",
-        )
+    """The typed fields of each stored response, next to the response itself."""
+    return with_document(keys.where("response_payload IS NOT NULL"), "response_payload").selectExpr(
+        "key_value",
+        f"{DOCUMENT} IS NOT NULL AS parsed",
+        f"coalesce({', '.join(map(_code_at, _CODE_PATHS))}) AS code",
+        f"coalesce({', '.join(map(string_at, _PROVIDER_PATHS))}) AS provider",
+        f"coalesce({', '.join(map(number_at, _LATENCY_PATHS))}) AS latency_ms",
+        f"array_size({value_at('.attempts', 'array<struct<>>')}) AS attempt_count",
+        "response_payload",
     )
 
 
@@ -65,6 +47,12 @@ def shape_profile(keys: DataFrame) -> DataFrame:
     return combine(counts, documents="sum", occurrences="sum")
 
 
+def _code_at(path: str) -> str:
+    """An integer, or a string of digits, that fits 32 bits."""
+    digits = rf"regexp_substr({string_at(path)}, r'\A\d+\z')"
+    return f"coalesce(try_cast({integer_at(path)} AS int), try_cast({digits} AS int))"
+
+
 def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
     for batch in batches:

@@ -7,21 +7,40 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from counterfoil.functions.identifiers import is_uuid
+from counterfoil.model import KEY_STATUS
 
 
 @dataclass(frozen=True)
 class TextRule:
-    """Limits on a required text column. Lengths count Unicode code points."""
+    """Limits on a text column. Lengths count Unicode code points."""
 
-    max_length: int | None = None
+    required: bool = True
     uuid: bool = False
+    max_length: int | None = None
+    known_values: tuple[str, ...] = ()
+
+
+_ID = TextRule(uuid=True)
+_CURRENCY = TextRule(max_length=3)
 
+# What the accounts table accepts. It takes any text as a type, though only these four mean something.
+ACCOUNT_RULES = {"id": _ID, "name": TextRule(max_length=255), "type": TextRule(max_length=50), "currency": _CURRENCY}
+ACCOUNT_TYPES = ("USER_WALLET", "SUSPENSE", "SYSTEM_FEES", "SYSTEM_GATEWAY")
 
-ACCOUNT_RULES = {
-    "id": TextRule(uuid=True),
-    "name": TextRule(max_length=255),
-    "type": TextRule(max_length=50),
-    "currency": TextRule(max_length=3),
+# What stored rows should look like. Reports pass over a type or status they do not know without a word.
+STORED_RULES = {
+    "accounts": ACCOUNT_RULES | {"type": TextRule(known_values=ACCOUNT_TYPES)},
+    "idempotency_keys": {
+        "key_value": TextRule(max_length=255),
+        "status": TextRule(known_values=tuple(KEY_STATUS.values())),
+    },
+    "ledger_transactions": {
+        "id": _ID,
+        "idempotency_key": TextRule(required=False, max_length=255),
+        "status": TextRule(known_values=tuple(KEY_STATUS)),
+        "settlement_batch_id": TextRule(required=False, uuid=True),
+    },
+    "ledger_lines": {"id": _ID, "transaction_id": _ID, "account_id": _ID, "currency": _CURRENCY},
 }
 
 
@@ -29,11 +48,14 @@ def faults(rules: Mapping[str, TextRule]) -> dict[str, Column]:
     """The name and condition of each way to break the rules, in column order."""
     found = {}
     for column, rule in rules.items():
-        found[f"{column}_null"] = F.isnull(column)
+        if rule.required:
+            found[f"{column}_null"] = F.isnull(column)
         if rule.uuid:
             found[f"{column}_form"] = ~is_uuid(column)
         if rule.max_length is not None:
             found[f"{column}_length"] = F.length(column) > rule.max_length
+        if rule.known_values:
+            found[f"{column}_unknown"] = ~F.col(column).isin(*rule.known_values)
     return found
 
 

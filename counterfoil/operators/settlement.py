@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from counterfoil.functions.money import total
 from counterfoil.functions.times import HOUR, micros, period_number, period_start, utc_month
-from counterfoil.operators.core.joins import lookup
+from counterfoil.joins import lookup
 from counterfoil.operators.core.percentiles import OCCURRENCES, count_values, percentiles
 from counterfoil.operators.core.slices import Slices
 from counterfoil.operators.core.versions import combine

@@ -19,6 +19,11 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.primary_key_violations(read_table(spark, data_dir, "accounts"), read_ledger(spark, data_dir))
 
 
+def column_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows with malformed ids, overlong text, or types and statuses that reports would pass over."""
+    return audits.column_rule_violations(read_table(spark, data_dir, "accounts"), read_ledger(spark, data_dir))
+
+
 def relationship_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broken references between keys, transactions, lines and accounts."""
     return audits.relationship_violations(read_table(spark, data_dir, "accounts"), read_ledger(spark, data_dir))

@@ -52,6 +52,12 @@ def fraud_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return rings.fraud_distance(*read_tables(spark, data_dir, *_GRAPH))
 
 
+def fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much money lies in the wallets at each distance from known fraud, to decide how far to freeze."""
+    users, links, lines = read_tables(spark, data_dir, *_GRAPH, "ledger_lines")
+    return rings.exposure(users, rings.fraud_distance(users, links), lines)
+
+
 def trace_fraud_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone whom flagged users' money could have reached through later transfers, and how early."""
     return money_trails.trace_transfers(*read_tables(spark, data_dir, *_GRAPH))

@@ -7,7 +7,7 @@ from counterfoil import model
 from counterfoil.functions.identifiers import translate
 from counterfoil.operators.changes import inspection
 from counterfoil.operators.core.versions import drop_copies
-from counterfoil.operators.migration import ColumnMigration
+from counterfoil.operators.migration import ColumnMigration, daily_coverage
 from counterfoil.sources.extract import read_table
 from counterfoil.sources.layout import BY_YEAR, Table
 from counterfoil.sources.scratch import materialize, scratch_scope
@@ -32,6 +32,11 @@ def migrate_settlement_batch(spark: SparkSession, data_dir: str, work_dir: str |
     return migration.warehouse.read(TRANSACTIONS)
 
 
+def dual_write_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily share of transactions whose writers filled the new column, to see when to require it."""
+    return daily_coverage(read_table(spark, data_dir, "ledger_transactions"), NEW_COLUMN, NO_BATCH)
+
+
 def resume_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """A restart drill: stop the backfill after one year, finish it in a second run, and report per year."""
     first = _migration(spark, data_dir, work_dir)

@@ -5,14 +5,7 @@ from pyspark.sql import functions as F
 
 from counterfoil import model
 from counterfoil.operators.posting import funds, holds, requests, statuses
-from counterfoil.operators.posting.journal import (
-    BALANCES,
-    OUTCOMES,
-    POSTED_LINES,
-    Journal,
-    RunningJournal,
-    spendable_balances,
-)
+from counterfoil.operators.posting.journal import BALANCES, OUTCOMES, POSTED_LINES, Journal, spendable_balances
 from counterfoil.sources.extract import read_ledger, read_table, read_tables
 from counterfoil.sources.inbox import Inbox
 from counterfoil.sources.layout import BY_YEAR, Table
@@ -40,7 +33,8 @@ def stream_apply_commands(
 
     The stream stops after each batch and resumes from its saved progress for the next.
     """
-    journal = RunningJournal(read_ledger(spark, data_dir), Warehouse(spark, work_dir))
+    journal = _journal(spark, data_dir, work_dir)
+    journal.keep_running_tables()
     inbox = Inbox(spark, journal.warehouse.folder.path("command_inbox"), model.COMMAND)
     for name, batch in split_backlog(_commands(spark, data_dir), batches).items():
         inbox.deliver(name, batch)

@@ -1,5 +1,6 @@
 """Jobs that publish the ledger's changes, replicate them for reporting, and check the result."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +43,7 @@ PUBLISHED_RECORDS = Table(
         "msg_key": "string",
         "partition_no": "int",
     },
-    Partitioning("topic_name", "topic"),
-    # A snapshot read has no lsn, and nulls sort first.
-    sort_by=(*model.ROW_KEY, "lsn"),
+    Partitioning("topic_name", "topic", few=True),
 )
 MERGED_TRANSACTIONS = Table("merged_transactions", model.TRANSACTION | {"last_lsn": "bigint"}, BY_YEAR)
 REPLICA_BREAKS = Table("replica_breaks", {"id": "string", "created_at": "timestamp", "verdict": "string"})
@@ -103,11 +102,22 @@ def route_changes(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 
 def publish_snapshot_then_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Start change capture: publish every stored row as a snapshot read, then the changes logged since."""
+    """Start change capture: publish every stored row as a snapshot read, then the changes logged since.
+
+    Each topic's folders are listed in that order and the changes are sorted by lsn. So the records of
+    one row follow each other rightly, and the snapshot, which is far larger, needs no sorting.
+    """
     transactions, lines, log = read_tables(spark, data_dir, "ledger_transactions", "ledger_lines", "wal_changes")
     snapshot = publishing.snapshot(transactions, TRANSACTIONS).union(publishing.snapshot(lines, LINES))
-    records = publishing.encode(snapshot.union(publishing.route_log(log).distinct())).select("*", "row_data.*")
-    return Warehouse(spark, work_dir).overwrite(PUBLISHED_RECORDS, records).drop("msg_key", "partition_no")
+    first, then = (
+        publishing.encode(changes).select("*", "row_data.*")
+        for changes in (snapshot, publishing.route_log(log).distinct())
+    )
+    warehouse = Warehouse(spark, work_dir)
+    with warehouse.transaction() as change:
+        change.replace(PUBLISHED_RECORDS, first)
+        change.append(replace(PUBLISHED_RECORDS, sort_by=("lsn",)), then)
+    return warehouse.read(PUBLISHED_RECORDS).drop("msg_key", "partition_no")
 
 
 def merge_log_into_snapshot(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -158,3 +168,8 @@ def capture_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_transition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status changes on the topic that break the rule that only a pending transaction may end."""
     return inspection.illegal_transitions(read_table(spark, data_dir, "change_records"))
+
+
+def incomplete_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that the reporting view showed only in part for a while, because one topic ran ahead."""
+    return inspection.incomplete_settlements(read_table(spark, data_dir, "change_records"))

@@ -53,7 +53,8 @@ def write_monthly_sorted(spark: SparkSession, data_dir: str, work_dir: str | Non
         written.groupBy(BY_MONTH.value(), "currency")
         .agg(total().alias("net_amount"), *_extent("line_count"))
         .join(received, group)
-        .selectExpr(*group, "line_count", "received - line_count AS repeats_removed", "net_amount", "first_at", "last_at")
+        .withColumn("repeats_removed", F.expr("received - line_count"))
+        .select(*group, "line_count", "repeats_removed", "net_amount", "first_at", "last_at")
     )
 
 

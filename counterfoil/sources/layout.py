@@ -12,11 +12,15 @@ from counterfoil.model import Columns
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Files are grouped in folders `<name>=<value>`, where the value is derived from one column."""
+    """Files are grouped in folders `<name>=<value>`, where the value is derived from `source`.
+
+    With only `few` values, every task can write to all of them and still make large files.
+    """
 
     name: str
     source: str
     derive: Callable[[str], Column] = F.expr
+    few: bool = False
 
     def value(self) -> Column:
         """The partition of each row."""
@@ -39,7 +43,7 @@ class Table:
     merge: Callable[[DataFrame], DataFrame] | None = None
 
 
-BY_YEAR = Partitioning("created_year", "created_at", utc_year)
+BY_YEAR = Partitioning("created_year", "created_at", utc_year, few=True)
 BY_MONTH = Partitioning("created_month", "created_at", utc_month)
 
 
@@ -50,14 +54,14 @@ def by_tier(current_year: int) -> Partitioning:
         month = F.substring(month_start(time).cast("string"), 1, len("yyyy-MM"))
         return F.when(utc_year(time) == current_year, month).otherwise(utc_year(time).cast("string"))
 
-    return Partitioning("partition_name", "created_at", name_of)
+    return Partitioning("partition_name", "created_at", name_of, few=True)
 
 
 def write_files(rows: DataFrame, table: Table, path: str) -> None:
     """Write rows to a new folder in the table's layout.
 
-    Each task gets few partitions, which keeps files large, and a big partition is spread over many
-    tasks: by ranges of the sort key if there is one, and otherwise by Spark's adaptive rebalancing.
+    Rows are shuffled only for a sort key or for many partitions. Either way a big partition is spread
+    over many tasks: by ranges of the sort key, or by Spark's adaptive rebalancing.
     """
     folders = [table.partitioning.name] if table.partitioning else []
     if table.partitioning:
@@ -65,6 +69,6 @@ def write_files(rows: DataFrame, table: Table, path: str) -> None:
     if table.sort_by:
         order = [*folders, *table.sort_by]
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    elif folders:
+    elif folders and not table.partitioning.few:
         rows = rows.hint("rebalance", *folders)
     rows.write.partitionBy(*folders).parquet(path)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterfoil.concurrency import side_by_side
+from counterfoil.joins import restrict
 from counterfoil.model import Columns, ddl
 from counterfoil.sources.folders import Folder
 from counterfoil.sources.layout import Table, write_files
@@ -99,8 +100,7 @@ class Warehouse:
             else:
                 spans = spans.count().collect()
             partitions = [span[0] for span in spans]
-        keys = probes.select(*on).distinct()
-        return self._read(table, partitions, lambda rows: rows.where(nearby).join(keys, list(on), "left_semi"))
+        return self._read(table, partitions, lambda rows: restrict(rows.where(nearby), probes.select(*on)))
 
     @contextmanager
     def transaction(self, batch: tuple[str, int] | None = None) -> Iterator["Transaction"]:

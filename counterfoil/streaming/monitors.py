@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterfoil.functions.times import utc_date
+from counterfoil.joins import lookup
 from counterfoil.model import ROW_KEY
 from counterfoil.operators.changes.decoding import decode, usable
 from counterfoil.operators.changes.topics import TRANSACTIONS
-from counterfoil.operators.core.joins import lookup
 from counterfoil.operators.core.versions import combine
 from counterfoil.operators.fraud.sharing import address_visits, crowded_addresses
 from counterfoil.operators.health.alerts import lock_episodes, lock_readings

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from counterfoil import model
 from counterfoil.functions.money import total
+from counterfoil.joins import lookup
 from counterfoil.operators.balances import BALANCE_KEY, sum_lines
 from counterfoil.operators.changes.decoding import decode
 from counterfoil.operators.changes.replica import REPORTING_LINES, first_arrivals, reporting_lines, settled_versions
 from counterfoil.operators.changes.topics import LINES, TRANSACTIONS
-from counterfoil.operators.core.joins import lookup
 from counterfoil.operators.core.versions import combine, drop_copies
-from counterfoil.operators.ledger import distinct_rows
 from counterfoil.sources.layout import BY_MONTH, Partitioning, Table
 from counterfoil.sources.scratch import materialize
 from counterfoil.sources.warehouse import Transaction, Warehouse
@@ -71,7 +70,7 @@ def balances_job(lines: DataFrame, warehouse: Warehouse) -> StreamJob:
 
     def store(batch: DataFrame, change: Transaction) -> None:
         seen = warehouse.lookup(SEEN_LINES, batch, model.ROW_KEY)
-        fresh = materialize(distinct_rows(batch.join(seen, list(model.ROW_KEY), "anti"), *BALANCE_KEY, "amount"))
+        fresh = materialize(batch.dropDuplicates(seen.columns).join(seen, seen.columns, "anti"))
         change.append(SEEN_LINES, fresh)
         change.upsert(BALANCES, sum_lines(fresh))
 

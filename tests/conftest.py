@@ -50,16 +50,19 @@ def work_dir(tmp_path: Path) -> str:
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
     """Changes session settings for one test."""
-    changed = set()
+    before = {}
 
     def change(values: dict) -> None:
-        changed.update(values)
         for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

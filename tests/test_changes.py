@@ -14,18 +14,8 @@ from counterfoil.operators.changes.topics import LINES, TOPICS, TRANSACTIONS
 from counterfoil.plans.migration.jobs import change_schema_drift, read_mixed_versions
 from counterfoil.plans.replication import jobs
 from counterfoil.sources.connectors import from_kafka, kafka_options, to_kafka
-from tests.building import (
-    NOON,
-    at,
-    envelope,
-    frame,
-    line_fields,
-    line_record,
-    read_rows,
-    record,
-    status_record,
-    transaction,
-)
+from counterfoil.sources.warehouse import Warehouse
+from tests.building import NOON, at, envelope, frame, line_fields, read_rows, record, status_record, transaction
 from tests.comparing import assert_matches_sql, assert_same_rows, files_of, rows_of
 
 
@@ -99,9 +89,10 @@ def test_published_records_decode_to_their_rows_and_keep_their_order(spark, samp
         row = tuple(None if text is None else readers.get(name, str)(text) for name, text in after.items())
         found.append((topic, op, lsn, row))
     assert len(found) == len(expected) and set(found) == set(expected)
-    for _, rows in files_of(published):
-        order = [(row["id"], row["created_at"], row["lsn"] or 0) for row in rows if row["id"] and row["created_at"]]
-        assert order == sorted(order)
+    files = sorted(files_of(published))
+    for folders in Warehouse(spark, work_dir).state(jobs.PUBLISHED_RECORDS).folders.values():
+        order = [row["lsn"] or 0 for folder in folders for name, rows in files if folder in name for row in rows]
+        assert order == sorted(order) and order[0] == 0 < order[-1]
 
 
 def test_routing_keeps_the_changes_of_a_row_in_one_partition(spark, sample_dir):

@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from counterfoil.joins import FORCE_SKEW_SPLIT, flag_members, lookup
 from counterfoil.operators.core.components import connected_components, linked_groups
-from counterfoil.operators.core.joins import flag_members, lookup
 from counterfoil.operators.core.percentiles import count_values, percentiles
 from counterfoil.operators.core.slices import SLICE, Slices, sums_as_of
 from tests.building import frame
@@ -102,9 +102,11 @@ def test_members_who_share_nothing_form_no_group(spark):
     assert linked_groups(links, "member", "thing").isEmpty()
 
 
-def test_a_lookup_lets_spark_split_the_hot_key(spark, settings):
+@pytest.mark.parametrize("forced", ["true", "false"])
+def test_a_lookup_between_aggregates_lets_spark_split_the_hot_key(spark, settings, forced):
     settings(
         {
+            FORCE_SKEW_SPLIT: forced,
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -112,8 +114,8 @@ def test_a_lookup_lets_spark_split_the_hot_key(spark, settings):
         }
     )
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS name", "md5(string(id)) AS text")
-    joined = lookup(rows, rows.groupBy("name").count(), "name").agg(F.max("text"), F.max("count"))
-    assert joined.collect()[0][1] == 20_000
+    joined = lookup(rows, rows.groupBy("name").count(), "name").distinct().agg(F.count("text"), F.max("count"))
+    assert joined.collect()[0] == (60_000, 20_000)
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 

@@ -1,10 +1,13 @@
 from datetime import date
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from counterfoil.functions import times
 from counterfoil.functions.identifiers import is_uuid
-from counterfoil.functions.json_text import is_json, parse_object, parse_variant
-from counterfoil.functions.money import parse_amount
+from counterfoil.functions.json_paths import DOCUMENT, integer_at, number_at, string_at, with_document
+from counterfoil.functions.json_text import with_object
+from counterfoil.functions.parsing import parse_amount, parse_instant
 from tests.building import MICROSECOND, frame, utc
 from tests.comparing import rows_of
 
@@ -13,6 +16,11 @@ def evaluate(spark, expression, texts):
     return dict(rows_of(frame(spark, {"text": "string"}, [(text,) for text in texts]).select("text", expression)))
 
 
+def pick(spark, texts, *expressions):
+    rows = frame(spark, {"text": "string"}, [(text,) for text in texts])
+    return rows_of(with_document(rows, "text").selectExpr("text", *expressions))
+
+
 def test_only_real_times_with_a_zone_are_read(spark):
     expected = {
         "2026-03-01T10:02:03.123456Z": utc(2026, 3, 1, 10, 2, 3, 123456),
@@ -24,7 +32,7 @@ def test_only_real_times_with_a_zone_are_read(spark):
     unreadable = ["2026-03-01T10:02:03", "2026-03-01", "2026", "2026-02-29T00:00:00Z", "2026-03-01T25:00:00Z"]
     unreadable += ["2026-03-01T10:02:03Z\n", " 2026-03-01T10:02:03Z", "now", "", None]
     expected |= dict.fromkeys(unreadable)
-    assert evaluate(spark, times.parse_instant("text"), expected) == expected
+    assert evaluate(spark, F.expr(parse_instant("text")), expected) == expected
 
 
 def test_amounts_round_half_away_from_zero_and_must_fit(spark):
@@ -32,7 +40,7 @@ def test_amounts_round_half_away_from_zero_and_must_fit(spark):
     readable["999999999999999.99994"] = "999999999999999.9999"
     expected = {text: Decimal(value) for text, value in readable.items()}
     expected |= dict.fromkeys(["999999999999999.99995", "1e999", "12,500.00", " 1", "1\n", "", "NaN", "١٢", None])
-    assert evaluate(spark, parse_amount("text"), expected) == expected
+    assert evaluate(spark, F.expr(parse_amount("text")), expected) == expected
 
 
 def test_the_calendar_is_utc_on_both_sides_of_the_epoch(spark):
@@ -59,8 +67,7 @@ def test_json_must_be_exactly_one_standard_value(spark):
     # Deliberately corrupted text, made up for this test.
     invalid = ["", " ", "{", "{} x", "{}{}", "1,2", "{}]}", "{}]", "{'a':1}", "[1,]", "NaN", "01", '"a\nb"', None]
     expected = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
-    assert evaluate(spark, is_json("text"), expected) == expected
-    assert evaluate(spark, parse_variant("text").isNotNull(), expected) == expected
+    assert dict(pick(spark, expected, f"{DOCUMENT} IS NOT NULL")) == expected
 
 
 def test_a_member_of_the_wrong_type_spoils_no_other(spark):
@@ -71,7 +78,19 @@ def test_a_member_of_the_wrong_type_spoils_no_other(spark):
         '{"n": one, "s": "x"}': None,
         '{"n": 1} trailing': None,
         '[{"n": 1}]': None,
+        '{"n": 1}]}': None,
+        '{"n": 1}, {}': None,
+        '{"n": NaN}': None,
+        '{"skipped": [1,], "n": 1}': None,
+        '{"skipped": {"a": x}, "n": 1}': None,
         "null": None,
     }
-    parsed = evaluate(spark, parse_object("text", "n bigint, s string"), expected)
-    assert {text: value and {name: value[name] for name in "ns"} for text, value in parsed.items()} == expected
+    texts = frame(spark, {"text": "string"}, [(text,) for text in expected])
+    parsed = with_object(texts, "parsed", "text", "n bigint, s string")
+    assert dict(rows_of(parsed.select("text", F.col("parsed").dropFields("end_of_text")))) == expected
+
+
+def test_typed_accessors_convert_nothing(spark):
+    expected = [("7", None, 7, 7.0), ("7.0", None, None, 7.0), ("7e0", None, None, 7.0), ('"7"', "7", None, None)]
+    expected += [(text, None, None, None) for text in ("true", "null", "[7]")] + [(str(2**63), None, None, 2.0**63)]
+    assert pick(spark, [row[0] for row in expected], string_at(""), integer_at(""), number_at("")) == expected

@@ -22,11 +22,14 @@ def troubled_night(spark, tmp_path_factory):
         slowest = [50.0, 100.0, 250.0, 251.0, 900.0][minute // 4 % 5]
         for _ in range(1500 if minute == -30 else 40):
             duration = chance.choice([*NOT_MEASURED, -1.0, 0.0, 10.0, chance.uniform(0, 50), *[slowest] * 5])
-            kind, committed = chance.choice(["read", "write", "write", "READ", None]), chance.choice([True, False, None])
-            calls.append((len(calls), at(MIDNIGHT + 60 * minute + chance.choice([0, 59.999999])), "db", kind, duration, committed))
+            kind = chance.choice(["read", "write", "write", "READ", None])
+            committed = chance.choice([True, False, None])
+            time = at(MIDNIGHT + 60 * minute + chance.choice([0, 59.999999]))
+            calls.append((len(calls), time, "db", kind, duration, committed))
     for scrape in range(900):
         seconds, level = MIDNIGHT + 15 * (scrape - 450), math.isqrt(scrape % 150 * 2) % 4
-        slow = {"wait_event_type": "Lock", "relation": "transactions", "wait_ms": chance.choice([*NOT_MEASURED, 500.0, 501.0])}
+        wait_ms = chance.choice([*NOT_MEASURED, 500.0, 501.0])
+        slow = {"wait_event_type": "Lock", "relation": "transactions", "wait_ms": wait_ms}
         measures = {
             "applied_at": at(seconds - [0.5, 5, 5.000001, -1][level]),
             "connections_active": [90, 80, 91, 79][level],

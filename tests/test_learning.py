@@ -28,11 +28,13 @@ def test_fraud_scores_rank_held_out_users_without_seeing_their_labels(spark, sam
 
 
 def test_hold_scores_rank_later_holds_without_seeing_how_they_ended(spark, sample_dir, extract):
-    tables = {name: read_rows(sample_dir("sf0.1"), name) for name in ("accounts", "ledger_transactions", "ledger_lines")}
+    names = ("accounts", "ledger_transactions", "ledger_lines")
+    tables = {name: read_rows(sample_dir("sf0.1"), name) for name in names}
     latest = {row["id"]: row for row in sorted(tables["ledger_transactions"], key=lambda row: row["created_at"])}
     scores = dict(rows_of(jobs.hold_failure_scores(spark, sample_dir("sf0.1"))))
     suspense = {row["id"] for row in tables["accounts"] if row["type"] == "SUSPENSE"}
-    holds = {row["transaction_id"] for row in tables["ledger_lines"] if row["account_id"] in suspense and row["amount"] > 0}
+    credits = [row for row in tables["ledger_lines"] if row["amount"] > 0]
+    holds = {row["transaction_id"] for row in credits if row["account_id"] in suspense}
     assert set(scores) == {tx for tx in holds & set(latest) if latest[tx]["created_at"] >= jobs.HOLD_TRAINING_END}
     failed = {tx_id: {"FAILED": True, "SETTLED": False}.get(row["status"]) for tx_id, row in latest.items()}
     assert area_under_curve(scores, failed) >= 0.68

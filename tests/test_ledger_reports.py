@@ -55,6 +55,7 @@ def damaged_ledger(spark, tmp_path_factory):
         "monthly_account_statements",
         "trial_balance",
         "first_overdrafts",
+        "column_rule_violations",
         "relationship_violations",
         "unbalanced_transactions",
         "key_status_audit",

@@ -38,10 +38,12 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, plan_of, n
     assert unread not in plan
 
 
-def test_a_record_is_parsed_in_one_place_after_the_topic_filter(spark, sample_dir, plan_of):
+def test_a_sound_record_is_parsed_once_after_the_topic_filter(spark, sample_dir, plan_of):
     records = read_table(spark, sample_dir("sf0.001"), "change_records")
     plan = plan_of(usable(decode(records, LINES)).where("amount > 0 AND currency = 'VND'"))
-    assert sum("from_json" in step for step in plan.splitlines()) == 1
+    typed_parse, recheck = [step for step in plan.splitlines() if "from_json" in step]
+    assert typed_parse.count("from_json") == recheck.count("from_json") == 1
+    assert recheck.index(".fault") < recheck.index("from_json")
     assert f"EqualTo(topic,{LINES.name})" in plan and "msg_key" not in plan
 
 

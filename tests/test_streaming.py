@@ -132,7 +132,7 @@ def test_lines_are_shown_and_stored_by_month_in_order(spark, sample_dir, capsys)
 def test_a_second_start_adds_nothing_and_other_sinks_get_each_batch(spark, extract, work_dir, tmp_path):
     records = [line_record(1), line_record(2), record(LINES, 3, None), status_record(1, "t", "SETTLED")]
     stream = stream_table(spark, extract(change_records=records + records), "change_records")
-    targets = {name: {"path": str(tmp_path / name)} for name in ("ledger_lines", "transactions_settled")}
+    targets = {name: {"path": str(tmp_path / name)} for name in ("reporting_lines", "transactions_settled")}
     replica = Replica(Warehouse(spark, work_dir), sinks=[format_sink("json", targets)])
     replica.replicate(stream, stream)
     version = replica.warehouse.version
