@@ -12,6 +12,7 @@ from counterfoil.model import GATEWAY_ACCOUNT, TOTAL
 from counterfoil.operators.core.slices import Slices, sums_as_of
 from counterfoil.operators.core.versions import combine
 from counterfoil.operators.ledger import distinct_rows
+from counterfoil.sources.scratch import materialize
 
 BALANCE_KEY = ("account_id", "currency")
 
@@ -41,6 +42,7 @@ def account_balances(accounts: DataFrame, lines: DataFrame) -> DataFrame:
 
 def balances_at(lines: DataFrame, probes: DataFrame) -> DataFrame:
     """Add to each probe the `balance` of its `account_id` and `currency` at its `created_at`, inclusive."""
+    probes = materialize(probes)
     place = [*BALANCE_KEY, "created_at"]
     slices = Slices.plan(lines.select(place).union(probes.select(place)), BALANCE_KEY, "created_at")
     movements = _postings(restrict(lines, probes.select(*BALANCE_KEY))).select(*place, "amount")

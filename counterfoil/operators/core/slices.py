@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterfoil.joins import barrier
 from counterfoil.sources.scratch import cached
 
 SLICE = "_slice"
@@ -123,7 +124,7 @@ class Slices:
 
     def _with_carry(self, rows: DataFrame, own: list[str], carried: list[str]) -> DataFrame:
         """Join each row to what `carried` makes of the per-slice aggregates `own`."""
-        sliced = self.assign(rows)
+        sliced = self.assign(barrier(rows))
         slice_key = [*self.keys, SLICE]
         carry = sliced.where(IS_SLICED).groupBy(*slice_key).agg(*map(F.expr, own))
         return sliced.join(F.broadcast(carry.selectExpr(*slice_key, *carried)), slice_key, "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from counterfoil.joins import barrier, lookup, restrict
 from counterfoil.operators.balances import balances
 from counterfoil.operators.core.components import linked_groups
-from counterfoil.operators.core.versions import combine
+from counterfoil.operators.core.versions import combine, keep_last
 from counterfoil.operators.fraud.graph import (
     ALL_ENTITIES,
     ENTITY_ID,
@@ -22,53 +22,57 @@ from counterfoil.sources.scratch import materialize
 
 
 class Ties(NamedTuple):
-    """A standard of evidence: sharing an entity of these types that has at most `max_users` users."""
+    """A standard of evidence: sharing an entity of these types that has at most `max_users` users.
+
+    If ties are not `chained`, a user belongs only with the one entity they share with the most others.
+    """
 
     name: str
     entity_types: tuple[str, ...]
     max_users: int
+    chained: bool = True
 
 
-# Ever stricter standards. The first leaves out carrier addresses and kiosks.
+# Ever stricter standards. The first leaves out carrier addresses and kiosks; the last always gives small groups.
 CLOSER_TIES = (
     Ties("uncrowded", ALL_ENTITIES, 10),
     Ties("personal", PERSONAL_ENTITIES, 5),
-    Ties("cards", ("Card",), 5),
+    Ties("single_entity", PERSONAL_ENTITIES, 5, chained=False),
 )
 
+_GROUP = ("group_id", "group_users", "group_flagged")
+
 
 def fraud_rings(users: DataFrame, links: DataFrame) -> DataFrame:
     """Every user and entity of each ring, with the ring's id, number of users and number of flagged users."""
     used = materialize(uses(links))
     members = materialize(_ring_members(users, used))
-    ring = ["group_id", "group_users", "group_flagged"]
-    entities = used.join(members, "user_id").select("entity", *ring).distinct()
+    entities = used.join(members, "user_id").select("entity", *_GROUP).distinct()
     return (
-        members.selectExpr("'User'", "string(user_id)", *ring)
-        .union(entities.selectExpr(ENTITY_TYPE, ENTITY_ID, *ring))
+        members.selectExpr("'User'", "string(user_id)", *_GROUP)
+        .union(entities.selectExpr(ENTITY_TYPE, ENTITY_ID, *_GROUP))
         .toDF("node_type", "node_id", "ring_id", "ring_users", "ring_flagged")
     )
 
 
 def ring_communities(
-    users: DataFrame, links: DataFrame, max_users: int = 25, standards: tuple[Ties, ...] = CLOSER_TIES
+    users: DataFrame, links: DataFrame, max_users: int, standards: tuple[Ties, ...] = CLOSER_TIES
 ) -> DataFrame:
-    """Every user of a ring, in exactly one community, and the kind of `ties` that hold it together.
+    """Every user of a ring in exactly one community of at most `max_users`, and the `ties` that hold it together.
 
-    A ring of up to `max_users` is one community. A larger one is regrouped by ever closer ties, and
-    a part is left alone as soon as it is small enough. Only a part that holds together even under
-    the last standard stays oversized.
+    A small ring is one community. A larger one is regrouped by ever closer ties, and a part is left
+    alone as soon as it is small enough. Bystanders on a carrier's address end up in communities
+    without a flagged user.
     """
     shared = materialize(_with_sharing(uses(links)))
     groups = materialize(_ring_members(users, shared).selectExpr("*", "group_id ring_id", "group_users ring_users"))
     finished, ties = [], "any"
     for standard in standards:
-        oversized = groups.where(f"group_users > {max_users}").drop("group_id", "group_users", "group_flagged")
+        oversized = groups.where(f"group_users > {max_users}").drop(*_GROUP)
         if oversized.isEmpty():
             break
         finished.append(groups.where(f"group_users <= {max_users}").withColumn("ties", F.lit(ties)))
-        close = shared.where(F.expr(ENTITY_TYPE).isin(*standard.entity_types)).where(f"users <= {standard.max_users}")
-        parts = linked_groups(close.join(oversized, "user_id", "left_semi"), "user_id", "entity")
+        parts = _regroup(shared.join(oversized, "user_id", "left_semi"), standard, max_users)
         groups, ties = materialize(_describe_groups(oversized.join(parts, "user_id", "left"))), standard.name
     return reduce(DataFrame.unionByName, finished, groups.withColumn("ties", F.lit(ties))).selectExpr(
         "user_id",
@@ -130,9 +134,19 @@ def _ring_members(users: DataFrame, used: DataFrame) -> DataFrame:
     return _describe_groups(members).where("group_flagged > 0")
 
 
+def _regroup(shared: DataFrame, ties: Ties, max_users: int) -> DataFrame:
+    """The `component` of each user who has a tie of this standard."""
+    close = shared.where(F.expr(ENTITY_TYPE).isin(*ties.entity_types))
+    close = close.where(f"users <= {min(ties.max_users, max_users)}")
+    if ties.chained:
+        return linked_groups(close, "user_id", "entity")
+    return keep_last(close, ["user_id"], ["users", "entity"]).selectExpr("user_id", "entity AS component")
+
+
 def _describe_groups(members: DataFrame) -> DataFrame:
     """Replace each member's `component`, null for someone alone, by its least user and its head counts."""
-    members = barrier(members.withColumn("component", F.coalesce("component", "user_id")))
+    alone = F.col("user_id").cast(members.schema["component"].dataType)
+    members = barrier(members.withColumn("component", F.coalesce("component", alone)))
     groups = members.groupBy("component").agg(
         F.expr("min(user_id) AS group_id"),
         F.expr("count(*) AS group_users"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterfoil.functions.money import total
-from counterfoil.joins import lookup, restrict
+from counterfoil.joins import lookup
 from counterfoil.operators.learning.classifier import fit_probability
 from counterfoil.operators.ledger import flag_suspense, latest_statuses
 from counterfoil.sources.scratch import materialize
@@ -23,13 +23,13 @@ def placed_holds(accounts: DataFrame, transactions: DataFrame, lines: DataFrame)
 
     If the payment into suspense came only after other lines, the account and amount are null.
     """
-    flagged = flag_suspense(lines, accounts)
-    held = "on_suspense AND amount > 0"
-    credit = f"min(if({held}, struct(created_at, id, account_id, amount, currency), NULL))"
+    first_lines = lines.groupBy("transaction_id").agg(F.expr("min(created_at) AS placed_at"))
     return (
-        restrict(flagged, flagged.where(held).select("transaction_id"))
+        flag_suspense(lines, accounts)
+        .where("on_suspense AND amount > 0")
         .groupBy("transaction_id")
-        .agg(F.expr("min(created_at) AS placed_at"), F.expr(f"{credit} AS credit"))
+        .agg(F.expr("min(struct(created_at, id, account_id, amount, currency)) AS credit"))
+        .join(first_lines, "transaction_id")
         .withColumn("credit", F.expr("if(credit.created_at = placed_at, credit, NULL)"))
         .join(latest_statuses(transactions), "transaction_id")
         .selectExpr("* EXCEPT (credit)", "credit.account_id AS suspense_id", "credit.amount", "credit.currency")

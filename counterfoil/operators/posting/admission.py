@@ -61,14 +61,17 @@ class Position(NamedTuple):
 
     balances: DataFrame  # account_id, balance
     used_keys: DataFrame  # key_value
-    statuses: DataFrame  # transaction_id, status
+    transactions: DataFrame  # transaction_id, status, stored_row
     movements: DataFrame  # as from holds.movements
 
 
 def judge_commands(
     commands: DataFrame, position: Position, exempt: tuple[str, ...] = (GATEWAY_ACCOUNT,)
 ) -> DataFrame:
-    """Every command as an entry with its `outcome`. Accepted entries say in full what they move."""
+    """Every command as an entry with its `outcome`. Accepted entries say in full what they move.
+
+    An entry that names a stored, pending transaction also gets that transaction's `stored_row`.
+    """
     entries = as_entries(commands.where(WELL_FORMED))
     malformed = as_entries(commands.where(f"NOT {WELL_FORMED}")).withColumn("outcome", F.lit("INVALID_ARGUMENT"))
     waiting = materialize(_with_facts(entries, position, exempt))
@@ -90,17 +93,18 @@ def judge_commands(
         if waiting.isEmpty():
             break
 
-    decided = [step.where("outcome IS NOT NULL").select(*malformed.columns) for step in steps]
-    return reduce(DataFrame.union, decided, malformed)
+    decided = [step.where("outcome IS NOT NULL").select(*malformed.columns, "stored_row") for step in steps]
+    return reduce(DataFrame.union, decided).unionByName(malformed, allowMissingColumns=True)
 
 
 def _with_facts(entries: DataFrame, position: Position, exempt: tuple[str, ...]) -> DataFrame:
-    stored = position.statuses.join(position.movements, "transaction_id", "full").selectExpr(
+    stored = position.transactions.join(position.movements, "transaction_id", "full").selectExpr(
         "transaction_id AS tx_id",
         "CASE WHEN status = 'PENDING' THEN 'PENDING' WHEN status IS NOT NULL THEN 'CLOSED' END AS tx_state",
         # Stray lines under an unused id would spoil a hold that is opened under it.
         f"if(status IS NULL, credit_lines + debit_lines > 0, ({IS_INTACT}) IS NOT TRUE) AS broken",
         "if(status = 'PENDING', hold, NULL) AS hold",
+        "if(status = 'PENDING', stored_row, NULL) AS stored_row",
     )
     keys = position.used_keys.selectExpr("key_value AS idempotency_key", "true AS key_used")
     known = from_hold(lookup(entries, stored, "tx_id", "left"))

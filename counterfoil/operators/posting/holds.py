@@ -52,7 +52,10 @@ def first_resolutions(commands: DataFrame) -> DataFrame:
     return keep_first(as_entries(commands.where(f"{CLOSES} AND {WELL_FORMED}")), ["tx_id"], ["seq"])
 
 
-def closing_entries(resolutions: DataFrame, statuses: DataFrame, stored: DataFrame) -> DataFrame:
-    """Complete those `first_resolutions` whose hold is pending and intact among the stored `movements`."""
-    pending = statuses.where("status = 'PENDING'").join(stored.where(IS_INTACT), "transaction_id")
-    return from_hold(resolutions.join(pending.selectExpr("transaction_id AS tx_id", "hold"), "tx_id"))
+def closing_entries(resolutions: DataFrame, transactions: DataFrame, moved: DataFrame) -> DataFrame:
+    """Complete those `first_resolutions` whose transaction is pending and whose `movements` are intact.
+
+    Each also gets its transaction's `stored_row`.
+    """
+    pending = transactions.where("status = 'PENDING'").join(moved.where(IS_INTACT), "transaction_id")
+    return from_hold(resolutions.join(pending.selectExpr("transaction_id AS tx_id", "hold", "stored_row"), "tx_id"))

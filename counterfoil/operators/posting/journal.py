@@ -22,6 +22,7 @@ from counterfoil.sources.layout import Table
 from counterfoil.sources.scratch import materialize
 from counterfoil.sources.warehouse import Transaction, Warehouse
 
+_TRANSACTION_ROW = f"struct({', '.join(model.TRANSACTION)})"
 _SPENDABLE = f"currency = '{model.LEDGER_CURRENCY}'"
 
 # Every posted row records the command that wrote it; of two versions of a row, the later command's wins.
@@ -84,7 +85,7 @@ class Journal:
         with self.warehouse.transaction() as change:
             named = commands.where(F.col("kind") == kind)
             resolutions = holds.first_resolutions(commands).where(F.col("kind") == kind)
-            closing = holds.closing_entries(resolutions, self._statuses(named), self._movements(named))
+            closing = holds.closing_entries(resolutions, self._named_transactions(named), self._movements(named))
             self._post(change, closing=materialize(closing))
 
     def apply(self, commands: DataFrame, change: Transaction) -> None:
@@ -96,7 +97,7 @@ class Journal:
         position = Position(
             balances=self._balances(requests.selectExpr("source_id AS account_id")),
             used_keys=used_keys.select("key_value").distinct(),
-            statuses=self._statuses(commands),
+            transactions=self._named_transactions(commands),
             movements=self._movements(commands.where(entries.CLOSES)),
         )
         judged = judge_commands(commands, position)
@@ -108,19 +109,17 @@ class Journal:
         self, change: Transaction, opening: DataFrame | None = None, closing: DataFrame | None = None
     ) -> None:
         """Add the lines, transactions and keys of accepted entries to a transaction."""
-        transactions, keys = [], []
+        opened = closed = new_keys = closed_keys = None
         if opening is not None:
-            transactions.append(entries.transactions_of(opening))
-            keys.append(entries.keys_of(opening))
+            opened, new_keys = entries.transactions_of(opening), entries.keys_of(opening)
         if closing is not None:
-            closed = _closed_transactions(_union(self._transaction_versions(), *transactions), closing)
-            transactions.append(closed)
-            keys.append(_keys_of_closed(_union(self._key_versions(), *keys), closed))
+            closed = _closed_transactions(closing, opened)
+            closed_keys = _keys_of_closed(_union(self._key_versions(), new_keys), closed)
         lines = entries.lines_of(_union(opening, closing))
         change.require_none(entries.unbalanced_commands(lines), "Each command's lines must sum to zero")
         change.append(POSTED_LINES, lines)
-        change.append(POSTED_TRANSACTIONS, _union(*transactions))
-        change.append(POSTED_KEYS, _union(*keys))
+        change.append(POSTED_TRANSACTIONS, _union(opened, closed))
+        change.append(POSTED_KEYS, _union(new_keys, closed_keys))
         if self.warehouse.has(BALANCES):
             change.append(BALANCES, sum_lines(lines.where(_SPENDABLE)))
 
@@ -129,10 +128,11 @@ class Journal:
             return self.warehouse.lookup(BALANCES, accounts, ["account_id"])
         return spendable_balances(self._with_posted(self.extract.lines), accounts)
 
-    def _statuses(self, commands: DataFrame) -> DataFrame:
-        versions = self._transaction_versions().selectExpr("id transaction_id", "status", "created_at", "seq")
-        named = restrict(versions, commands.selectExpr("tx_id AS transaction_id"))
-        return keep_last(named, ["transaction_id"], ["created_at", "seq"]).select("transaction_id", "status")
+    def _named_transactions(self, commands: DataFrame) -> DataFrame:
+        """The `status` and whole `stored_row` of the latest row of each transaction that a command names."""
+        versions = restrict(self._transaction_versions(), commands.selectExpr("tx_id AS id"))
+        latest = keep_last(versions, ["id"], ["created_at", "seq"])
+        return latest.selectExpr("id AS transaction_id", "status", f"{_TRANSACTION_ROW} AS stored_row")
 
     def _movements(self, commands: DataFrame) -> DataFrame:
         lines = self.warehouse.read(UNRESOLVED_LINES) if self.warehouse.has(UNRESOLVED_LINES) else self.extract.lines
@@ -154,11 +154,12 @@ def spendable_balances(lines: DataFrame, accounts: DataFrame | None = None) -> D
     return balances(spendable if accounts is None else restrict(spendable, accounts))
 
 
-def _closed_transactions(versions: DataFrame, closing: DataFrame) -> DataFrame:
-    """The latest row of each closed transaction, with its new status."""
-    status = translate("kind", model.STATUS_AFTER).alias("status")
-    verdicts = closing.select(F.expr("tx_id AS id"), status, *_COMMAND)
-    return keep_last(lookup(versions.drop("status", *_COMMAND), verdicts, "id"), ["id"], ["created_at"])
+def _closed_transactions(closing: DataFrame, opened: DataFrame | None) -> DataFrame:
+    """Each closed transaction's row, which was stored or has just been opened, with its new status."""
+    if opened is not None:
+        new_rows = opened.selectExpr("id AS tx_id", f"{_TRANSACTION_ROW} AS new_row")
+        closing = closing.join(new_rows, "tx_id", "left").withColumn("stored_row", F.coalesce("stored_row", "new_row"))
+    return closing.select("stored_row.*", *_COMMAND).withColumn("status", translate("kind", model.STATUS_AFTER))
 
 
 def _keys_of_closed(versions: DataFrame, closed: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rings.fraud_rings(*read_tables(spark, data_dir, *_GRAPH))
 
 
-def ring_communities(spark: SparkSession, data_dir: str, max_users: int = 25) -> DataFrame:
+def ring_communities(spark: SparkSession, data_dir: str, max_users: int = 50) -> DataFrame:
     """Split rings that carrier addresses and kiosks glue together into groups an investigator can work on."""
     return rings.ring_communities(*read_tables(spark, data_dir, *_GRAPH), max_users)
 

@@ -30,9 +30,9 @@ def settled_transactions_in_range(
 
 def settled_lines_view(spark: SparkSession, data_dir: str, view: str = reporting.SETTLED_VIEW) -> DataFrame:
     """Publish the view of every stored line that belongs to a settled transaction."""
-    settled = reporting.settled_lines(*read_tables(spark, data_dir, *_PAYMENTS))
-    reporting.as_reporting_view(settled).createOrReplaceTempView(view)
-    return spark.table(view)
+    settled = reporting.as_reporting_view(reporting.settled_lines(*read_tables(spark, data_dir, *_PAYMENTS)))
+    settled.createOrReplaceTempView(view)
+    return settled
 
 
 def settled_report(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:

@@ -49,6 +49,15 @@ def console_sink(table: str, rows: DataFrame) -> None:
     rows.show(truncate=False)
 
 
+def kafka_sink(brokers: str) -> Sink:
+    """Send encoded changes to the topics and partitions that they name, at least once."""
+
+    def send(_: str, records: DataFrame) -> None:
+        to_kafka(records).write.format("kafka").option("kafka.bootstrap.servers", brokers).save()
+
+    return send
+
+
 def format_sink(format_name: str, options_by_table: Mapping[str, Mapping[str, str]]) -> Sink:
     """Append each batch through any Spark data source, such as `jdbc`.
 

@@ -57,9 +57,6 @@ class Warehouse:
         self._version = 0
         self._tables: dict[str, TableState] = {}
         self._batches: dict[str, int] = {}
-        names = [name for name in self.folder.children(_MANIFESTS) if name.endswith(".json")]
-        if names:
-            self._load(int(max(names).removesuffix(".json")))
 
     @property
     def version(self) -> int:
@@ -184,9 +181,16 @@ class Warehouse:
                 raise ConflictError("Another writer published at the same moment") from taken
 
     def _catch_up(self) -> None:
+        """Load the newest manifest. Their numbers have no gaps, so it is found without listing them."""
         with self._lock:
-            while self.folder.exists(_manifest_name(self._version + 1)):
-                self._load(self._version + 1)
+            newest, stride = self._version, 1
+            while stride:
+                if self.folder.exists(_manifest_name(newest + stride)):
+                    newest, stride = newest + stride, 2 * stride
+                else:
+                    stride //= 2
+            if newest > self._version:
+                self._load(newest)
 
     def _load(self, version: int) -> None:
         manifest = json.loads(self.folder.read_text(_manifest_name(version)))

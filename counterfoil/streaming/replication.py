@@ -76,8 +76,9 @@ class Replica:
         Joining on read lets the streams advance independently, and lets a hold take any time to settle.
         """
         lines, settled = self.warehouse.read(REPORTING_LINES), self.warehouse.read(SETTLED_TRANSACTIONS)
-        as_reporting_view(only_settled(lines, settled)).createOrReplaceTempView(name)
-        return self.warehouse.spark.table(name)
+        view = as_reporting_view(only_settled(lines, settled))
+        view.createOrReplaceTempView(name)
+        return view
 
     def intake(self) -> DataFrame:
         """Per recorded run, topic and partition, how many distinct offsets it took, and their range."""

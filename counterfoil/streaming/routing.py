@@ -1,10 +1,13 @@
 """Route the database's log to topics."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from counterfoil.model import LOG_CHANGE
-from counterfoil.operators.changes.publishing import partition_of_row, route_log
+from counterfoil.operators.changes.publishing import encode, partition_of_row, route_log
 from counterfoil.operators.core.versions import drop_copies
+from counterfoil.sources.connectors import Sink
 from counterfoil.sources.layout import Partitioning, Table
 from counterfoil.sources.warehouse import Transaction, Warehouse
 from counterfoil.streaming.runner import StreamJob
@@ -18,10 +21,15 @@ ROUTED_CHANGES = Table(
 )
 
 
-def routing_job(log: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """File each change to a published table under its topic and partition, in commit order."""
+def routing_job(log: DataFrame, warehouse: Warehouse, sinks: Sequence[Sink] = ()) -> StreamJob:
+    """File each change to a published table under its topic and partition, in commit order.
+
+    The `sinks` get the same changes as JSON records, with those of each row in order.
+    """
 
     def store(batch: DataFrame, change: Transaction) -> None:
+        for sink in sinks:
+            sink(ROUTED_CHANGES.name, encode(batch.distinct()).repartition("msg_key").sortWithinPartitions("lsn"))
         change.upsert(ROUTED_CHANGES, batch)
 
     return StreamJob(ROUTED_CHANGES.name, warehouse, route_log(log).select("*", partition_of_row()), store)

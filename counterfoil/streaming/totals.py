@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from counterfoil import model
 from counterfoil.functions.money import total
-from counterfoil.joins import lookup
+from counterfoil.joins import lookup, restrict
 from counterfoil.operators.balances import BALANCE_KEY, sum_lines
 from counterfoil.operators.changes.decoding import decode
 from counterfoil.operators.changes.replica import REPORTING_LINES, first_arrivals, reporting_lines, settled_versions
@@ -34,6 +34,7 @@ def _net_totals(totals: DataFrame) -> DataFrame:
 
 _ACCOUNT = dict.fromkeys(BALANCE_KEY, "string")
 _WEIGHTED_LINE = REPORTING_LINES.columns | {"weight": "bigint"}
+_WEIGHTED_AMOUNT = f"cast(amount * int(weight) AS {model.TOTAL})"
 
 SEEN_LINES = Table("seen_lines", {"id": "string", "created_at": "timestamp"}, BY_MONTH)
 BALANCES = Table(
@@ -96,7 +97,7 @@ def settled_totals_job(records: DataFrame, warehouse: Warehouse) -> StreamJob:
             counted.select(
                 *BALANCE_KEY,
                 BY_MONTH.value(),
-                F.expr(f"cast(amount * int(weight) AS {model.TOTAL}) AS net_amount"),
+                F.expr(f"{_WEIGHTED_AMOUNT} AS net_amount"),
                 F.expr("weight AS line_count"),
             ),
         )
@@ -108,18 +109,24 @@ def settled_totals_job(records: DataFrame, warehouse: Warehouse) -> StreamJob:
 
 
 def zero_sum_job(records: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Keep an alert open for each transaction whose lines so far do not sum to zero."""
+    """Keep an alert open for each transaction whose lines so far do not sum to zero.
+
+    A transaction without an alert sums to zero, so the alerts and the batch alone tell which are off.
+    Earlier lines are looked up only for those.
+    """
+    payment = ["transaction_id", "currency"]
 
     def store(batch: DataFrame, change: Transaction) -> None:
         revised = _line_revisions(warehouse, WATCHED_LINES, batch)
-        current = _net_weights(warehouse.lookup(WATCHED_LINES, revised, ["transaction_id"]).unionByName(revised))
-        alerts = current.groupBy("transaction_id", "currency").agg(
-            total().alias("net_amount"), F.expr("count(*) AS line_count"), F.expr("max(created_at) last_line_at")
+        shifts = combine(revised.selectExpr(*payment, f"{_WEIGHTED_AMOUNT} AS shift"), shift="sum")
+        compared = warehouse.read(ZERO_SUM_ALERTS).join(shifts, payment, "full")
+        off = compared.where("coalesce(net_amount, 0) + shift != 0").select(*payment)
+        lines = _net_weights(warehouse.lookup(WATCHED_LINES, off, payment).unionByName(restrict(revised, off)))
+        alerts = lines.groupBy(*payment).agg(
+            total().alias("net_amount"), F.expr("count(*) AS line_count"), F.expr("max(created_at) AS last_line_at")
         )
-        touched = revised.select("transaction_id").distinct()
-        untouched = warehouse.read(ZERO_SUM_ALERTS).join(touched, "transaction_id", "anti")
         change.append(WATCHED_LINES, revised)
-        change.replace(ZERO_SUM_ALERTS, alerts.where("net_amount != 0").unionByName(untouched))
+        change.replace(ZERO_SUM_ALERTS, alerts.unionByName(compared.where("shift IS NULL").drop("shift")))
 
     return StreamJob(ZERO_SUM_ALERTS.name, warehouse, reporting_lines(decode(records, LINES)), store)
 

@@ -14,7 +14,10 @@ from counterfoil.operators.changes.topics import LINES, TOPICS, TRANSACTIONS
 from counterfoil.plans.migration.jobs import change_schema_drift, read_mixed_versions
 from counterfoil.plans.replication import jobs
 from counterfoil.sources.connectors import from_kafka, kafka_options, to_kafka
+from counterfoil.sources.extract import stream_table
 from counterfoil.sources.warehouse import Warehouse
+from counterfoil.streaming.routing import routing_job
+from counterfoil.streaming.runner import run
 from tests.building import NOON, at, envelope, frame, line_fields, read_rows, record, status_record, transaction
 from tests.comparing import assert_matches_sql, assert_same_rows, files_of, rows_of
 
@@ -169,3 +172,21 @@ def test_kafka_columns_map_to_records_and_back(spark):
     assert rows_of(to_kafka(records)) == [("t", 2, b"k", b"v")]
     options = kafka_options("broker.example:9092", [LINES.name])
     assert (options["startingOffsets"], options["failOnDataLoss"]) == ("earliest", "false")
+
+
+def test_routed_changes_reach_other_sinks_as_records_that_decode(spark, sample_dir, work_dir):
+    sent = []
+
+    def broker(_, records):
+        sent.extend(records.toArrow().to_pylist())
+
+    run(routing_job(stream_table(spark, sample_dir("sf0.001"), "wal_changes"), Warehouse(spark, work_dir), [broker]))
+    records = [record(LINES, offset, row["msg_value"]) | {"topic": row["topic"]} for offset, row in enumerate(sent)]
+    expected = [
+        (lsn, *[change["row_data"][name] for name in model.LINE])
+        for lsn, (topic, change) in published_log(sample_dir("sf0.001")).items()
+        if topic is LINES and change["op"] != "d"
+    ]
+    decoded = usable(decode(frame(spark, model.CHANGE_RECORD, records), LINES))
+    assert expected
+    assert_same_rows(decoded.select("lsn", *model.LINE), expected)

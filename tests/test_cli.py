@@ -1,21 +1,37 @@
 import pytest
 
-from counterfoil.cli import main
+from counterfoil import cli
 from counterfoil.plans.catalog import all_jobs
-from tests.building import NOON, at, line
+from counterfoil.sources.extract import stream_table
+from counterfoil.sources.warehouse import Warehouse
+from counterfoil.streaming.monitors import PENDING_GAUGE
+from counterfoil.streaming.replication import Replica
+from counterfoil.streaming.runner import run
+from tests.building import NOON, at, line, line_record, status_record
 from tests.comparing import rows_of
 
 
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
-        main(["--help"])
+        cli.main(["--help"])
     listing = capsys.readouterr().out
     assert all(name in listing for name in all_jobs())
 
 
 def test_a_job_takes_its_options_and_shows_or_writes_its_result(spark, extract, tmp_path, capsys):
     data_dir = extract(ledger_lines=[line("t", "wallet", 5, NOON), line("t", "wallet", 7, at(1))])
-    main(["balances_as_of", data_dir, "--as-of", "2026-10-28T12:00", "--output", str(tmp_path / "result")])
+    cli.main(["balances_as_of", data_dir, "--as-of", "2026-10-28T12:00", "--output", str(tmp_path / "result")])
     assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [("wallet", "VND", 5, 1, NOON)]
-    main(["balances_as_of", data_dir, "--as-of", "2027-01-01"])
+    cli.main(["balances_as_of", data_dir, "--as-of", "2027-01-01"])
     assert "12.0000" in capsys.readouterr().out
+
+
+def test_following_the_broker_feeds_the_replica_and_the_gauge(spark, extract, work_dir, monkeypatch):
+    records = [line_record(1), status_record(1, "t", "SETTLED"), status_record(2, "open", "PENDING")]
+    data_dir = extract(change_records=records)
+    monkeypatch.setattr(cli, "read_kafka", lambda *_: stream_table(spark, data_dir, "change_records"))
+    monkeypatch.setattr(cli, "run", lambda *jobs, every: run(*jobs))
+    cli.main(["follow", "broker.example:9092", work_dir])
+    warehouse = Warehouse(spark, work_dir)
+    assert Replica(warehouse).publish_view().count() == 1
+    assert rows_of(warehouse.read(PENDING_GAUGE).select("pending_count")) == [(1,)]

@@ -78,3 +78,10 @@ def test_communities_undo_the_glue_and_keep_every_ring_member(spark, extract):
         (0, 24, 20, 4, 0, "personal"): set(gangs[2]),
         (50, 2, 50, 2, 1, "any"): {50, 51},
     } | {(0, 24, number, 1, 0, "uncrowded"): {number} for number in range(100, 112)}
+
+
+def test_an_endless_chain_of_devices_falls_into_its_cells(spark, extract):
+    links = [use(3 * cell + member, f"phone{cell}") for cell in range(10) for member in range(4)]
+    found = jobs.ring_communities(spark, extract(app_users=[user(0, True)], user_links=links), max_users=8)
+    expected = [(number, min(number - number % 3, 27), "single_entity") for number in range(31)]
+    assert_same_rows(found.select("user_id", "community_id", "ties"), expected)

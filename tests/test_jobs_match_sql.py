@@ -1,5 +1,7 @@
 """Every job that has SQL beside it returns what that SQL returns on the sample extract."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from counterfoil.plans.catalog import all_jobs, equivalent_sql
@@ -8,7 +10,15 @@ from tests.comparing import assert_matches_sql
 JOBS_WITH_SQL = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 
 
-@pytest.mark.parametrize("job", JOBS_WITH_SQL.values(), ids=JOBS_WITH_SQL)
-def test_job_matches_its_sql(spark, sample_dir, job):
-    rows = assert_matches_sql(spark, job, sample_dir("sf0.01"))
-    assert rows, "an empty result proves nothing"
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir):
+    """Starts the selected comparisons a few at a time, since each job leaves most cores idle on so little data."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(assert_matches_sql, spark, JOBS_WITH_SQL[name], sample_dir("sf0.01")) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", JOBS_WITH_SQL)
+def test_job_matches_its_sql(comparisons, name):
+    assert comparisons[name].result(), "an empty result proves nothing"

@@ -101,3 +101,10 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
     cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
     assert shared_folder(cluster) == "hdfs:///shared/counterfoil"
+
+
+def test_a_new_reader_finds_the_newest_of_many_versions(spark, warehouse, work_dir):
+    for batch_id in range(13):
+        with warehouse.transaction(("stream", batch_id)):
+            assert Warehouse(spark, work_dir).version == batch_id
+    assert warehouse.has_applied("stream", 12) and not warehouse.has_applied("stream", 13)
