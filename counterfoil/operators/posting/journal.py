@@ -118,6 +118,7 @@ class Journal:
         lines = entries.lines_of(_union(opening, closing))
         change.require_none(entries.unbalanced_commands(lines), "Each command's lines must sum to zero")
         change.append(POSTED_LINES, lines)
+        # These two tables keep the last version of each key, so appending a version upserts it.
         change.append(POSTED_TRANSACTIONS, _union(opened, closed))
         change.append(POSTED_KEYS, _union(new_keys, closed_keys))
         if self.warehouse.has(BALANCES):

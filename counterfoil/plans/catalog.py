@@ -28,10 +28,10 @@ def all_jobs() -> dict[str, Job]:
 def equivalent_sql(job: Job) -> str | None:
     """DuckDB SQL that gives the job's default result from views of the extract's tables, if there is any.
 
-    `${name}` in a file stands for the common table expressions in `name.sql` of this folder.
+    `${name}` in a file stands for the common table expressions in `shared_sql/name.sql`.
     """
     file = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
     if not file.is_file():
         return None
-    shared = resources.files(plans)
+    shared = resources.files(plans) / "shared_sql"
     return re.sub(r"\$\{(\w+)\}", lambda name: (shared / f"{name[1]}.sql").read_text(), file.read_text())

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from counterfoil import model
 from counterfoil.functions.identifiers import translate
 from counterfoil.operators.changes import inspection
-from counterfoil.operators.core.versions import drop_copies
 from counterfoil.operators.migration import ColumnMigration, daily_coverage
 from counterfoil.sources.extract import read_table
 from counterfoil.sources.layout import BY_YEAR, Table
-from counterfoil.sources.scratch import materialize, scratch_scope
+from counterfoil.sources.scratch import materialize
 from counterfoil.sources.warehouse import Warehouse
 
 NEW_COLUMN = "settlement_batch_id"
@@ -21,7 +20,6 @@ TRANSACTIONS = Table("migrated_transactions", model.ORIGINAL_TRANSACTION, BY_YEA
 TRANSACTION_RECORDS = Table(
     "transaction_records",
     {"partition_no": "int", "log_offset": "bigint", "id": "string", "status": "string", "has_column": "boolean"},
-    merge=drop_copies,
 )
 
 
@@ -78,12 +76,12 @@ def rollback_settlement_batch(spark: SparkSession, data_dir: str, work_dir: str
 def read_mixed_versions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store records from before and after the column appeared in one table, and read both shapes together."""
     warehouse = Warehouse(spark, work_dir)
-    with scratch_scope(spark):
+    with warehouse.transaction() as change:
         records = materialize(inspection.transaction_shapes(read_table(spark, data_dir, "change_records"), NEW_COLUMN))
-        with warehouse.transaction() as change:
-            change.append(TRANSACTION_RECORDS, records.where("NOT has_column").drop(NEW_COLUMN))
-            change.alter(TRANSACTION_RECORDS, columns=TRANSACTION_RECORDS.columns | {NEW_COLUMN: "string"})
-            change.append(TRANSACTION_RECORDS, records.where("has_column"))
+        change.alter(TRANSACTION_RECORDS, columns=TRANSACTION_RECORDS.columns)
+        change.replace(TRANSACTION_RECORDS, records.where("NOT has_column"))
+        change.alter(TRANSACTION_RECORDS, columns=TRANSACTION_RECORDS.columns | {NEW_COLUMN: "string"})
+        change.append(TRANSACTION_RECORDS, records.where("has_column"))
     return warehouse.read(TRANSACTION_RECORDS)
 
 

@@ -1,6 +1,7 @@
 """An extract: a folder with one Parquet file or folder, `<table>.parquet`, per input table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from counterfoil import model
 
@@ -42,6 +43,11 @@ def read_ledger(spark: SparkSession, data_dir: str) -> model.Ledger:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Read one table as a stream: the files it has now, then each file that is added."""
-    reader = spark.readStream.schema(model.ddl(TABLES[name])).option("maxBytesPerTrigger", batch_bytes)
+    reader = file_stream(spark, TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the path of a single file, but accepts a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def file_stream(spark: SparkSession, columns: model.Columns) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips one that is dated over a week back."""
+    return spark.readStream.schema(model.ddl(columns)).option("maxFileAge", "36500d")

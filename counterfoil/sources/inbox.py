@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from counterfoil.model import Columns, ddl
+from counterfoil.model import Columns
+from counterfoil.sources.extract import file_stream
 from counterfoil.sources.folders import Folder
 
 
@@ -22,5 +23,4 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         """All deliveries, as a stream."""
-        reader = self._spark.readStream.schema(ddl(self._columns)).option("recursiveFileLookup", True)
-        return reader.parquet(self._folder.root)
+        return file_stream(self._spark, self._columns).option("recursiveFileLookup", True).parquet(self._folder.root)

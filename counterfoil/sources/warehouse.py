@@ -127,18 +127,23 @@ class Warehouse:
                 if not self.has(table):
                     change.replace(table, rows)
 
-    def compact(self, table: Table, min_folders: int = 1) -> list[str]:
-        """Rewrite each partition that is unmerged or scattered as one merged folder; returns their names."""
+    def compact(self, table: Table, at_folders: int | None = None) -> list[str]:
+        """Rewrite each partition that is unmerged or scattered as one merged folder; returns their names.
+
+        With `at_folders`, as streams use it, only partitions with that many folders are rewritten, and
+        their large old folders are spared. So a row is rewritten only a few times as its partition grows.
+        """
         with self.transaction() as change:
             state = self.state(table)
-            due = [
-                name
-                for name, folders in state.folders.items()
-                if len(folders) >= min_folders and (len(folders) > 1 or name in state.unmerged)
-            ]
-            if due:
-                change.replace(table, self.read(table, due), due)
-        return due
+            if at_folders is None:
+                due = {name: paths for name, paths in state.folders.items() if paths[1:] or name in state.unmerged}
+            else:
+                due = {name: self._small(paths) for name, paths in state.folders.items() if len(paths) >= at_folders}
+            if rewritten := [path for paths in due.values() for path in paths]:
+                change.drop_folders(table, rewritten)
+                write = change.upsert if table.merge else change.append
+                write(table, self._scan(state, rewritten))
+        return list(due)
 
     def unreferenced_folders(self, table: Table) -> list[str]:
         """Folders of replaced or failed writes, for a retention job to remove while nothing runs."""
@@ -156,8 +161,7 @@ class Warehouse:
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
         def scan(names: set[str]) -> DataFrame:
-            paths = [self.folder.path(path) for name in sorted(names) for path in state.folders[name]]
-            return pick(self.spark.read.schema(ddl(state.columns)).parquet(*paths))
+            return pick(self._scan(state, [path for name in sorted(names) for path in state.folders[name]]))
 
         unmerged = wanted & set(state.unmerged)
         if not unmerged:
@@ -167,6 +171,14 @@ class Warehouse:
             rows = rows.unionByName(scan(wanted - unmerged))
         return rows.select(*state.columns)
 
+    def _scan(self, state: TableState, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(ddl(state.columns)).parquet(*map(self.folder.path, paths))
+
+    def _small(self, paths: list[str]) -> list[str]:
+        """The folders from the oldest one on that is no larger than all later ones together."""
+        sizes = [self.folder.size(path) for path in paths]
+        return next((paths[start:] for start, size in enumerate(sizes) if size <= sum(sizes[start + 1 :])), paths)
+
     def _publish(self, before: dict, after: dict[str, TableState], batches: dict[str, int]) -> None:
         with self._lock:
             self._catch_up()
@@ -217,7 +229,7 @@ class Transaction:
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Merge rows into a keyed table. Only these rows are written; readers finish the merge."""
-        self._write(table, table.merge(rows.select(*table.columns)), merged=True)
+        self._write(table, table.merge(_conform(rows, table, self._state(table))), merged=True)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[object] | None = None) -> None:
         """Put rows, at most one per key, in place of the whole table or of some partitions."""
@@ -226,9 +238,14 @@ class Transaction:
 
     def drop_partitions(self, table: Table, partitions: Iterable[object]) -> None:
         """Take partitions out of the table."""
-        state = self._state(table)
-        for name in map(str, partitions):
-            state.folders.pop(name, None)
+        folders = self._state(table).folders
+        self.drop_folders(table, [path for name in partitions for path in folders.get(str(name), [])])
+
+    def drop_folders(self, table: Table, paths: Iterable[str]) -> None:
+        """Take folders out of the table. Their files stay, for readers that are still at work."""
+        state, dropped = self._state(table), set(paths)
+        kept = {name: [path for path in own if path not in dropped] for name, own in state.folders.items()}
+        state.folders = {name: own for name, own in kept.items() if own}
         state.unmerged = [name for name in state.unmerged if name in state.folders]
 
     def alter(self, table: Table, columns: Columns | None = None, required: list[str] | None = None) -> None:

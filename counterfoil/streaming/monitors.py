@@ -84,9 +84,9 @@ def pending_gauge_job(records: DataFrame, warehouse: Warehouse, clock: Clock = w
 
     statuses = usable(decode(records, TRANSACTIONS)).where("status IN ('PENDING', 'SETTLED', 'FAILED')")
     # An idle stream runs no batches, and the gauge would freeze just when the workers have stalled.
-    heartbeat = records.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    heartbeat = records.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
     events = statuses.selectExpr(*ROW_KEY, "status != 'PENDING' AS ended").unionByName(
-        heartbeat.selectExpr("true AS ended"), allowMissingColumns=True
+        heartbeat.load().selectExpr("true AS ended"), allowMissingColumns=True
     )
     return StreamJob(PENDING_GAUGE.name, warehouse, combine(events, ended="bool_or"), store)
 

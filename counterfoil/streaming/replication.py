@@ -1,5 +1,6 @@
 """Replicate the two change topics into the reporting tables."""
 
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -32,19 +33,24 @@ MIRRORED_TRANSACTIONS = Table(
     merge=partial(keep_last, keys=model.ROW_KEY, order=["lsn", *ARRIVAL]),
 )
 
+# Keeps one stream from publishing a view that it read before the other stream's last commit.
+_VIEW_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Replica:
     """The reporting copy of the ledger, fed by one stream per topic.
 
     The streams keep no state and never read what they wrote: each batch is appended, and the tables'
-    merge rules hide redelivered rows. Every batch also goes to the `sinks`. With a `run_no`, the
-    offsets that this run takes in are recorded for `intake`.
+    merge rules hide redelivered rows. Every batch also goes to the `sinks`, repeats included. A
+    `live_view` is published anew after each batch. With a `run_no`, the offsets that this run takes in
+    are recorded for `intake`.
     """
 
     warehouse: Warehouse
     sinks: Sequence[Sink] = ()
     clock: Clock = wall_clock
+    live_view: str | None = None
     run_no: int | None = None
 
     def lines_job(self, records: DataFrame) -> StreamJob:
@@ -53,7 +59,7 @@ class Replica:
         def store(batch: DataFrame, change: Transaction) -> None:
             self._store(LINES, batch, REPORTING_LINES, reporting_lines(batch), change)
 
-        return StreamJob(REPORTING_LINES.name, self.warehouse, decode(records, LINES), store)
+        return StreamJob(REPORTING_LINES.name, self.warehouse, decode(records, LINES), store, self._refresh_view)
 
     def settled_job(self, records: DataFrame) -> StreamJob:
         """The stream that replicates settled transactions, stamped with the time of processing."""
@@ -61,7 +67,8 @@ class Replica:
         def store(batch: DataFrame, change: Transaction) -> None:
             self._store(TRANSACTIONS, batch, SETTLED_TRANSACTIONS, settled_versions(batch, self.clock()), change)
 
-        return StreamJob(SETTLED_TRANSACTIONS.name, self.warehouse, decode(records, TRANSACTIONS), store)
+        decoded = decode(records, TRANSACTIONS)
+        return StreamJob(SETTLED_TRANSACTIONS.name, self.warehouse, decoded, store, self._refresh_view)
 
     def replicate(self, lines: DataFrame, transactions: DataFrame, every: timedelta | None = None) -> None:
         """Create both tables if they are absent, and run both streams of records side by side."""
@@ -89,9 +96,14 @@ class Replica:
             F.expr("max(64 * block + length(bin(offsets)) - 1) AS last_offset"),
         )
 
+    def _refresh_view(self) -> None:
+        if self.live_view:
+            with _VIEW_LOCK:
+                self.publish_view(self.live_view)
+
     def _store(self, topic: Topic, batch: DataFrame, table: Table, rows: DataFrame, change: Transaction) -> None:
         for sink in self.sinks:
-            sink(table.name, table.merge(rows).drop(*ARRIVAL))
+            sink(table.name, rows.drop(*ARRIVAL))
         change.upsert(table, rows)
         change.upsert(quarantine_of(table), unusable(batch))
         if self.run_no is not None:

@@ -14,7 +14,7 @@ from counterfoil.sources.warehouse import Transaction, Warehouse
 
 Clock = Callable[[], datetime]
 
-# Each batch adds a folder to the partitions it touches; at this many they are merged into one.
+# Each batch adds a folder to the partitions it touches; at this many the small ones are merged.
 COMPACT_AT_FOLDERS = 64
 
 # State that is never evicted must not live on the heap.
@@ -43,6 +43,7 @@ class StreamJob:
     warehouse: Warehouse
     rows: DataFrame
     store: Callable[[DataFrame, Transaction], None]
+    after_commit: Callable[[], None] | None = None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch together with its number, unless that number has been stored already."""
@@ -55,6 +56,8 @@ class StreamJob:
                 self.store(batch, change)
         for table in change.tables.values():
             self.warehouse.compact(table, COMPACT_AT_FOLDERS)
+        if self.after_commit:
+            self.after_commit()
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Resume from the saved progress; take a batch `every` so often, or else catch up and stop."""

@@ -43,11 +43,12 @@ def frame(spark: SparkSession, columns: Columns, rows: Iterable[dict | tuple]) -
     return spark.createDataFrame(arrow_table(columns, rows))
 
 
-def add_file(data_dir: str | Path, table: str, rows: Iterable[dict | tuple]) -> None:
+def add_file(data_dir: str | Path, table: str, rows: Iterable[dict | tuple]) -> Path:
     """Add one more file to a table of an extract."""
-    folder = Path(data_dir, f"{table}.parquet")
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(TABLES[table], rows), folder / f"{uuid4().hex}.parquet")
+    file = Path(data_dir, f"{table}.parquet", f"{uuid4().hex}.parquet")
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(TABLES[table], rows), file)
+    return file
 
 
 def write_extract(folder: Path, tables: Mapping[str, Iterable]) -> str:

@@ -1,5 +1,6 @@
 """Streams give the same result whatever the arrival order, batch boundaries and restarts."""
 
+import os
 import random
 import time
 from datetime import timedelta
@@ -133,15 +134,14 @@ def test_a_second_start_adds_nothing_and_other_sinks_get_each_batch(spark, extra
     records = [line_record(1), line_record(2), record(LINES, 3, None), status_record(1, "t", "SETTLED")]
     stream = stream_table(spark, extract(change_records=records + records), "change_records")
     targets = {name: {"path": str(tmp_path / name)} for name in ("reporting_lines", "transactions_settled")}
-    replica = Replica(Warehouse(spark, work_dir), sinks=[format_sink("json", targets)])
+    replica = Replica(Warehouse(spark, work_dir), sinks=[format_sink("json", targets)], live_view="live_lines")
     replica.replicate(stream, stream)
     version = replica.warehouse.version
     replica.replicate(stream, stream)
-    replica.publish_view()
     assert replica.warehouse.version == version
-    assert rows_of(spark.sql("SELECT * FROM v_reporting_settled")) == [("t", "a", 1, "VND", NOON, "SETTLED")]
+    assert rows_of(spark.sql("SELECT * FROM live_lines")) == [("t", "a", 1, "VND", NOON, "SETTLED")]
     assert rows_of(replica.warehouse.read(quarantine_of(REPORTING_LINES)).select("reason")) == [("TOMBSTONE",)]
-    assert [spark.read.json(target["path"]).count() for target in targets.values()] == [1, 1]
+    assert [spark.read.json(target["path"]).count() for target in targets.values()] == [4, 2]
 
 
 def test_the_last_settled_record_of_each_month_wins(spark, extract, work_dir):
@@ -177,3 +177,10 @@ def test_the_gauge_advances_with_the_clock_when_no_record_arrives(spark, extract
     finally:
         query.stop()
     assert warehouse.read(PENDING_GAUGE).count() >= 4
+
+
+def test_a_file_that_is_copied_in_with_its_old_date_is_not_skipped(spark, extract, work_dir):
+    data_dir = extract(ledger_lines=[line("t", "a", 1)])
+    JOBS["stream_account_balances"](spark, data_dir, work_dir)
+    os.utime(add_file(data_dir, "ledger_lines", [line("t", "a", 2)]), (0, 0))
+    assert rows_of(JOBS["stream_account_balances"](spark, data_dir, work_dir)) == [("a", "VND", 3, 2, NOON)]

@@ -108,3 +108,14 @@ def test_a_new_reader_finds_the_newest_of_many_versions(spark, warehouse, work_d
         with warehouse.transaction(("stream", batch_id)):
             assert Warehouse(spark, work_dir).version == batch_id
     assert warehouse.has_applied("stream", 12) and not warehouse.has_applied("stream", 13)
+
+
+def test_routine_compaction_spares_a_large_old_folder(spark, warehouse, rows):
+    many = [(f"id-{number}", NEW[1], number) for number in range(5000)]
+    for batch in (frame(spark, COLUMNS, [*many, (*NEW, 10)]), rows, rows):
+        with warehouse.transaction() as change:
+            change.upsert(SUMMED, batch)
+    large = warehouse.state(SUMMED).folders["2025"][0]
+    assert warehouse.compact(SUMMED, at_folders=3) == ["2025"]
+    assert warehouse.state(SUMMED).folders["2025"][:-1] == [large]
+    assert_same_rows(warehouse.read(SUMMED), [*many, (*OLD, 2), (*NEW, 16)])
