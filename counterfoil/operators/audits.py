@@ -37,7 +37,7 @@ def column_rule_violations(accounts: DataFrame, ledger: Ledger) -> DataFrame:
 
 
 def relationship_violations(accounts: DataFrame, ledger: Ledger) -> DataFrame:
-    """References that lead nowhere, transactions without lines, and keys used by several transactions."""
+    """Ids that lead nowhere, transactions without lines, and keys used by several transactions."""
     lines = barrier(distinct_rows(ledger.lines, "transaction_id", "account_id"))
     transactions = barrier(distinct_rows(ledger.transactions, "idempotency_key"))
 
@@ -57,7 +57,7 @@ def relationship_violations(accounts: DataFrame, ledger: Ledger) -> DataFrame:
             "coalesce(row_count, stored) AS row_count",
         )
     )
-    unknown_accounts = rows_per(lines, "account_id").join(accounts.selectExpr("id subject"), "subject", "anti")
+    unknown_accounts = rows_per(lines, "account_id").join(accounts.selectExpr("id AS subject"), "subject", "anti")
     keyed = transactions.where("idempotency_key IS NOT NULL")
     unknown_keys = keyed.join(ledger.keys.select("key_value"), F.expr("idempotency_key = key_value"), "anti")
     keyless = unknown_keys.union(transactions.where("idempotency_key IS NULL"))
@@ -85,7 +85,7 @@ def unbalanced_transactions(lines: DataFrame) -> DataFrame:
             F.expr("count(DISTINCT account_id) AS account_count"),
         )
         .where("net_amount != 0 OR account_count < 2")
-        .selectExpr("*", "if(net_amount != 0, 'NOT_ZERO', 'ONE_ACCOUNT') reason", "net_amount != 0 blocking")
+        .selectExpr("*", "if(net_amount != 0, 'NOT_ZERO', 'ONE_ACCOUNT') AS reason", "net_amount != 0 AS blocking")
     )
 
 

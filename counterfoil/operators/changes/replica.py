@@ -32,9 +32,10 @@ def _latest_and_count(versions: DataFrame) -> DataFrame:
     return merged.select("id", "latest.*", "versions")
 
 
-REPORTING_LINES = Table(
-    "reporting_lines", model.LINE | ARRIVAL, BY_MONTH, ("created_at", "transaction_id"), first_arrivals
-)
+# The id comes last so that even one huge transaction can be split over many files.
+LINE_ORDER = ("created_at", "transaction_id", "id")
+
+REPORTING_LINES = Table("reporting_lines", model.LINE | ARRIVAL, BY_MONTH, LINE_ORDER, first_arrivals)
 SETTLED_TRANSACTIONS = Table(
     "transactions_settled", _SETTLED | ARRIVAL, BY_MONTH, ("id",), _last_arrivals_by_month
 )
@@ -43,7 +44,7 @@ SETTLED_VERSIONS = Table(
     "settled_versions",
     _SETTLED | {"partition_no": "int", "log_offset": "bigint", "versions": "bigint"},
     BY_MONTH,
-    ("id",),
+    ("id", "log_offset"),
     _latest_and_count,
 )
 

@@ -58,7 +58,7 @@ class Slices:
                 .groupBy("_group")
                 .agg(F.expr(f"sort_array(collect_list({order})) AS seen"))
                 .where(f"size(seen) > {step}")
-                .selectExpr("_group", f"array_distinct(filter(seen, (x, i) -> (i + 1) % {step} = 0)) _cuts")
+                .selectExpr("_group", f"array_distinct(filter(seen, (x, i) -> (i + 1) % {step} = 0)) AS _cuts")
                 .toArrow()
             )
         if not cuts.num_rows:
@@ -79,9 +79,10 @@ class Slices:
         for power in reversed(range(self.most_cuts.bit_length())):
             passed = f"get(_cuts, _below + {2**power - 1}) < {self.order}"
             placed = placed.withColumn("_below", F.expr(f"_below + if({passed}, {2**power}, 0)"))
+        # The explode keeps a filter on the slice from being rewritten into one huge expression of all steps.
         return placed.selectExpr(
             *rows.columns,
-            f"2 * _below + if(get(_cuts, _below) = {self.order}, 1, 0) AS {SLICE}",
+            f"explode(array(2 * _below + if(get(_cuts, _below) = {self.order}, 1, 0))) AS {SLICE}",
             f"_cuts IS NOT NULL AS {IS_SLICED}",
         )
 
@@ -106,10 +107,10 @@ class Slices:
             carried.append(f"sum({name}) OVER ({across}) - if({on_cut}, 0, {name}) AS _carried_{name}")
             inside = f"sum({value}) OVER ({self._window(SLICE, '_salt')})"
             added.append(f"coalesce(_carried_{name}, 0) + if({on_cut}, 0, {inside}) AS {name}")
-        for name, value in sums.items() if with_totals else ():
-            carried.append(f"sum({name}) OVER ({self._whole(order=SLICE)}) AS _total_{name}")
-            inside = f"sum({value}) OVER ({self._whole(SLICE, '_salt')})"
-            added.append(f"coalesce(_total_{name}, {inside}) AS {name}_total")
+            if with_totals:
+                carried.append(f"sum({name}) OVER ({self._whole(order=SLICE)}) AS _total_{name}")
+                uncut_total = f"sum({value}) OVER ({self._whole(SLICE, '_salt')})"
+                added.append(f"coalesce(_total_{name}, {uncut_total}) AS {name}_total")
         salt = F.expr(f"if({on_cut}, xxhash64({', '.join(rows.columns)}), 0)")
         return self._with_carry(rows, own, carried).withColumn("_salt", salt).selectExpr(*rows.columns, *added)
 

@@ -55,7 +55,7 @@ def transfer_cycles(users: DataFrame, links: DataFrame) -> DataFrame:
     circles = outgoing.join(incoming, "pivot_id").join(
         payments, F.expr("sender = y.id AND receiver = z.id"), "left_semi"
     )
-    turns = [f"struct({a}.id user_a, {b}.id user_b, {c}.id user_c)" for a, b, c in ("xyz", "yzx", "zxy")]
+    turns = [f"struct({a}.id AS user_a, {b}.id AS user_b, {c}.id AS user_c)" for a, b, c in ("xyz", "yzx", "zxy")]
     return circles.selectExpr(
         f"least({', '.join(turns)}) AS circle", "x.flagged + y.flagged + z.flagged AS flagged"
     ).select("circle.*", "flagged")

@@ -21,7 +21,7 @@ def fraud_neighbours(users: DataFrame, links: DataFrame) -> DataFrame:
     """
     shared = materialize(_shared_uses(users, links))
     suspects = shared.where("NOT is_fraud")
-    direct = suspects.where("flagged > 0").selectExpr("user_id", f"{ENTITY_TYPE} via_type", f"{ENTITY_ID} via_id")
+    direct = suspects.where("flagged > 0").selectExpr("user_id", ENTITY_TYPE, ENTITY_ID)
 
     # A user passes suspicion on through an entity if another of their entities has another, flagged user.
     exposes = "flagged > int(is_fraud IS TRUE)"
@@ -29,7 +29,7 @@ def fraud_neighbours(users: DataFrame, links: DataFrame) -> DataFrame:
     bridges = lookup(shared, exposure, "user_id").where(f"exposures > int({exposes}) AND cleared > 0")
     indirect = _meetings(suspects, bridges).selectExpr("user_id", "'User'", "string(middle_id)").distinct()
 
-    found = direct.union(indirect).join(users.select("user_id", "email"), "user_id")
+    found = direct.union(indirect).toDF("user_id", "via_type", "via_id").join(users, "user_id")
     return found.selectExpr("user_id AS suspect_id", "email", "via_type", "via_id")
 
 
@@ -72,7 +72,9 @@ def _shared_uses(users: DataFrame, links: DataFrame) -> DataFrame:
     """Each use with its user's flag, and how many `users`, `flagged` and `cleared` its entity has."""
     labelled = barrier(uses(links, PERSONAL_ENTITIES).join(users.select("user_id", "is_fraud"), "user_id", "left"))
     crowds = labelled.groupBy("entity").agg(
-        F.expr("count(*) AS users"), F.expr("count_if(is_fraud) flagged"), F.expr("count_if(NOT is_fraud) cleared")
+        F.expr("count(*) AS users"),
+        F.expr("count_if(is_fraud) AS flagged"),
+        F.expr("count_if(NOT is_fraud) AS cleared"),
     )
     return lookup(labelled, crowds.where("users > 1"), "entity")
 
@@ -100,12 +102,10 @@ def _hub_bits(tainted: DataFrame) -> dict[str, int]:
 
 
 def _neighbours_off_hubs(contenders: DataFrame, flagged: DataFrame, ordinary_uses: DataFrame) -> DataFrame:
-    """A row for each flagged user whom a contender meets on an ordinary entity and on no hub."""
-    others = ordinary_uses.join(flagged, "user_id").selectExpr("entity", "user_id other_id", "hubs other_hubs")
+    """How many flagged users each contender meets on an ordinary entity and on no hub."""
+    others = ordinary_uses.join(flagged, "user_id").selectExpr("entity", "user_id AS other_id", "hubs AS other_hubs")
     met = ordinary_uses.join(contenders, "user_id").join(others, "entity").where("hubs & other_hubs = 0")
-    return met.select("user_id", "shared_entities", "other_id").distinct().selectExpr(
-        "user_id", "shared_entities", "1L AS neighbours"
-    )
+    return met.groupBy("user_id", "shared_entities").agg(F.expr("count(DISTINCT other_id) AS neighbours"))
 
 
 def _neighbours_on_hubs(contenders: DataFrame, flagged: DataFrame, hub_count: int) -> DataFrame:

@@ -65,7 +65,8 @@ def ring_communities(
     without a flagged user.
     """
     shared = materialize(_with_sharing(uses(links)))
-    groups = materialize(_ring_members(users, shared).selectExpr("*", "group_id ring_id", "group_users ring_users"))
+    rings = _ring_members(users, shared)
+    groups = materialize(rings.selectExpr("*", "group_id AS ring_id", "group_users AS ring_users"))
     finished, ties = [], "any"
     for standard in standards:
         oversized = groups.where(f"group_users > {max_users}").drop(*_GROUP)

@@ -24,7 +24,7 @@ def minute_latency(calls: DataFrame, fractions: Mapping[str, float] = LATENCY_PE
     timed = calls.where(IS_TIMED).select("query_id", truncate("ts", MINUTE).alias(group[0]), "kind", "duration_ms")
     counts = count_values(timed.distinct(), group, "duration_ms")
     slices = Slices.plan(timed, group, "duration_ms")
-    return percentiles(counts, slices, fractions, f"sum({OCCURRENCES}) calls").select(*group, "calls", *fractions)
+    return percentiles(counts, slices, fractions, f"sum({OCCURRENCES}) AS calls").select(*group, "calls", *fractions)
 
 
 def latency_against_targets(calls: DataFrame) -> DataFrame:

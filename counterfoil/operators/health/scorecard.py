@@ -38,7 +38,7 @@ def scorecard(calls: DataFrame, samples: DataFrame) -> DataFrame:
 
 def _score(rows: DataFrame, key: Sequence[str], passes: Mapping[str, str]) -> DataFrame:
     verdicts = [F.expr(f"{condition} AS {name}") for name, condition in passes.items()]
-    scores = [f"struct('{name}' objective, count({name}) observed, count_if({name}) good)" for name in passes]
+    scores = [f"struct('{name}' AS objective, count({name}) AS observed, count_if({name}) AS good)" for name in passes]
     return (
         rows.select(*key, utc_date("ts").alias("measured_on"), *verdicts)
         .distinct()

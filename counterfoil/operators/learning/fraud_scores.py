@@ -41,7 +41,9 @@ def _circles(labels: DataFrame, links: DataFrame) -> DataFrame:
     """
     labelled = barrier(uses(links).join(labels, "user_id", "left"))
     crowds = labelled.groupBy("entity").agg(
-        F.expr("count(*) - 1 AS others"), F.expr("count_if(label) flagged"), F.expr("count_if(NOT label) cleared")
+        F.expr("count(*) - 1 AS others"),
+        F.expr("count_if(label) AS flagged"),
+        F.expr("count_if(NOT label) AS cleared"),
     )
     entities = lookup(labelled, crowds.where("others > 0"), "entity").selectExpr(
         "user_id",

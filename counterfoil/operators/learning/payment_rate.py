@@ -25,7 +25,7 @@ def hourly_baseline(
     """
     first, stop = micros(start) // micros(HOUR), micros(end) // micros(HOUR)
     relevant = transactions.where(within("created_at", start - timedelta(weeks=rhythm_weeks), end))
-    counted = distinct_rows(relevant).select(period_number("created_at", HOUR).alias("hour"), F.expr("1L actual"))
+    counted = distinct_rows(relevant).select(period_number("created_at", HOUR).alias("hour"), F.expr("1L AS actual"))
     calendar = transactions.sparkSession.range(first, stop).selectExpr("id AS hour", "0L AS actual")
     hours = materialize(combine(counted.union(calendar), actual="sum"))
 

@@ -174,9 +174,9 @@ def _replay_first_slices(waiting: DataFrame) -> DataFrame:
     accounts = waiting.selectExpr("seq", "explode(array(debit_id, credit_id)) AS name")
     accounts = restrict(accounts, waiting.where("balance IS NOT NULL").selectExpr("debit_id AS name"))
     names = waiting.selectExpr("seq", "explode(array(tx_id, idempotency_key)) AS name").dropna()
-    groups = linked_groups(names.unionByName(accounts).selectExpr("seq", "xxhash64(name) name"), "seq", "name")
+    groups = linked_groups(names.unionByName(accounts).selectExpr("seq", "xxhash64(name) AS name"), "seq", "name")
 
-    grouped = waiting.join(groups, "seq", "left").selectExpr(*waiting.columns, "coalesce(component, seq) group")
+    grouped = waiting.join(groups, "seq", "left").selectExpr(*waiting.columns, "coalesce(component, seq) AS group")
     sliced = Slices.plan(groups.toDF("seq", "group"), ["group"], "seq").assign(grouped)
     replayed = replay_in_order(sliced.where(f"{SLICE} <= 1").select(*grouped.columns))
     return replayed.unionByName(sliced.where(f"{SLICE} > 1").select(*waiting.columns), allowMissingColumns=True)

@@ -25,19 +25,22 @@ from counterfoil.sources.warehouse import Transaction, Warehouse
 _TRANSACTION_ROW = f"struct({', '.join(model.TRANSACTION)})"
 _SPENDABLE = f"currency = '{model.LEDGER_CURRENCY}'"
 
-# Every posted row records the command that wrote it; of two versions of a row, the later command's wins.
-_SEQ = {"seq": "bigint"}
-_COMMAND = _SEQ | {"kind": "string"}
+# Every posted row records the command that wrote it. Of two versions of a transaction or key, that of the
+# later posting wins, and within a posting that of the later command.
+_COMMAND = {"seq": "bigint", "kind": "string"}
+_VERSION = {"posting_no": "bigint", "seq": "bigint"}
 
-OUTCOMES = Table("outcomes", _SEQ | {"outcome": "string"})
+OUTCOMES = Table("outcomes", {"seq": "bigint", "outcome": "string"})
 POSTED_LINES = Table("posted_lines", model.LINE | _COMMAND | {"leg": "string", "status": "string"})
 POSTED_TRANSACTIONS = Table(
     "posted_transactions",
-    model.TRANSACTION | _COMMAND,
-    merge=partial(keep_last, keys=model.ROW_KEY, order=["seq"]),
+    model.TRANSACTION | _COMMAND | _VERSION,
+    merge=partial(keep_last, keys=model.ROW_KEY, order=list(_VERSION)),
 )
 POSTED_KEYS = Table(
-    "posted_keys", model.IDEMPOTENCY_KEY | _SEQ, merge=partial(keep_last, keys=["key_value"], order=["seq"])
+    "posted_keys",
+    model.IDEMPOTENCY_KEY | _VERSION,
+    merge=partial(keep_last, keys=["key_value"], order=list(_VERSION)),
 )
 
 BALANCES = Table(
@@ -105,22 +108,21 @@ class Journal:
         change.append(OUTCOMES, judged)
         self._post(change, accepted.where(entries.OPENS), accepted.where(entries.CLOSES))
 
-    def _post(
-        self, change: Transaction, opening: DataFrame | None = None, closing: DataFrame | None = None
-    ) -> None:
+    def _post(self, change: Transaction, opening: DataFrame | None = None, closing: DataFrame | None = None) -> None:
         """Add the lines, transactions and keys of accepted entries to a transaction."""
         opened = closed = new_keys = closed_keys = None
         if opening is not None:
             opened, new_keys = entries.transactions_of(opening), entries.keys_of(opening)
         if closing is not None:
             closed = _closed_transactions(closing, opened)
-            closed_keys = _keys_of_closed(_union(self._key_versions(), new_keys), closed)
+            closed_keys = _keys_of_closed(_union(self._key_versions().drop("posting_no"), new_keys), closed)
         lines = entries.lines_of(_union(opening, closing))
         change.require_none(entries.unbalanced_commands(lines), "Each command's lines must sum to zero")
         change.append(POSTED_LINES, lines)
         # These two tables keep the last version of each key, so appending a version upserts it.
-        change.append(POSTED_TRANSACTIONS, _union(opened, closed))
-        change.append(POSTED_KEYS, _union(new_keys, closed_keys))
+        posting_no = F.lit(self.warehouse.version)
+        change.append(POSTED_TRANSACTIONS, _union(opened, closed).withColumn("posting_no", posting_no))
+        change.append(POSTED_KEYS, _union(new_keys, closed_keys).withColumn("posting_no", posting_no))
         if self.warehouse.has(BALANCES):
             change.append(BALANCES, sum_lines(lines.where(_SPENDABLE)))
 
@@ -132,7 +134,7 @@ class Journal:
     def _named_transactions(self, commands: DataFrame) -> DataFrame:
         """The `status` and whole `stored_row` of the latest row of each transaction that a command names."""
         versions = restrict(self._transaction_versions(), commands.selectExpr("tx_id AS id"))
-        latest = keep_last(versions, ["id"], ["created_at", "seq"])
+        latest = keep_last(versions, ["id"], ["created_at", *_VERSION])
         return latest.selectExpr("id AS transaction_id", "status", f"{_TRANSACTION_ROW} AS stored_row")
 
     def _movements(self, commands: DataFrame) -> DataFrame:
@@ -166,7 +168,7 @@ def _closed_transactions(closing: DataFrame, opened: DataFrame | None) -> DataFr
 def _keys_of_closed(versions: DataFrame, closed: DataFrame) -> DataFrame:
     """Each closed transaction's own key with its new status, whichever key the command carried."""
     status = translate("status", model.KEY_STATUS).alias("status")
-    verdicts = POSTED_KEYS.merge(closed.select(F.expr("idempotency_key AS key_value"), status, "seq"))
+    verdicts = keep_last(closed.select(F.expr("idempotency_key AS key_value"), status, "seq"), ["key_value"], ["seq"])
     return versions.drop("status", "seq").join(verdicts, "key_value")
 
 

@@ -18,9 +18,9 @@ def transactions_in_range(transactions: DataFrame, status: str, start: datetime,
     return transactions.where((F.col("status") == status) & within("created_at", start, end))
 
 
-def only_settled(lines: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The lines whose transaction has a settled row. Several such rows never multiply a line."""
-    return restrict(lines, settled_ids(transactions))
+def only_settled(rows: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The rows whose `transaction_id` is settled. An id that is settled twice multiplies nothing."""
+    return restrict(rows, settled_ids(transactions))
 
 
 def settled_lines(lines: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def payment_flows(lines: DataFrame, transactions: DataFrame) -> DataFrame:
     """
     payment = ["transaction_id", "currency"]
     nets = barrier(
-        settled_lines(lines, transactions)
+        distinct_rows(lines, *payment, "account_id", "amount")
         .groupBy(*payment, "account_id")
         .agg(total().alias("net"), F.expr("max(created_at) AS paid_at"))
     )
@@ -88,7 +88,7 @@ def payment_flows(lines: DataFrame, transactions: DataFrame) -> DataFrame:
         .where("payers = 1")
     )
     return (
-        lookup(nets.where("net > 0"), payers.drop("payers"), payment)
+        lookup(nets.where("net > 0"), only_settled(payers.drop("payers"), transactions), payment)
         .groupBy("payer_id", F.expr("account_id AS payee_id"), "currency")
         .agg(F.expr("count(*) AS payments"), F.expr("sum(net) AS amount"), F.expr("max(paid_at) AS last_paid_at"))
     )

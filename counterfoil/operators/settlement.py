@@ -127,7 +127,7 @@ def _first_hour_after(time: str) -> Column:
 def _running_total(steps: DataFrame, first: int, last: int) -> DataFrame:
     """The sum of all steps up to each hour. A step also opens each later block, so blocks stand alone."""
     block = f"(hour - {first}) div {_HOURS_PER_BLOCK}"
-    hours = steps.sparkSession.range(first, last + 1).toDF("hour").selectExpr(f"{block} block", "hour", "0L step")
+    hours = steps.sparkSession.range(first, last + 1).toDF("hour").selectExpr(f"{block} AS block", "hour", "0L AS step")
     carried = steps.selectExpr(
         "*", f"explode(sequence({block}, {(last - first) // _HOURS_PER_BLOCK})) AS block"
     ).selectExpr("block", f"greatest(hour, {first} + block * {_HOURS_PER_BLOCK}) AS hour", "step")

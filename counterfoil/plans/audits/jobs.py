@@ -25,7 +25,7 @@ def column_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relationship_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Broken references between keys, transactions, lines and accounts."""
+    """Broken links between keys, transactions, lines and accounts."""
     return audits.relationship_violations(read_table(spark, data_dir, "accounts"), read_ledger(spark, data_dir))
 
 

@@ -21,7 +21,7 @@ def fraud_user_scores(spark: SparkSession, data_dir: str, holdout: int = 5) -> D
     that their scores show how well it works.
     """
     users, links = read_tables(spark, data_dir, "app_users", "user_links")
-    return fraud_scores(users.selectExpr("user_id", f"if(user_id % {holdout} != 0, is_fraud, NULL) label"), links)
+    return fraud_scores(users.selectExpr("user_id", f"if(user_id % {holdout} != 0, is_fraud, NULL) AS label"), links)
 
 
 def hold_failure_scores(spark: SparkSession, data_dir: str, cutoff: datetime = HOLD_TRAINING_END) -> DataFrame:

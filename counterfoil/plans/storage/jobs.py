@@ -10,6 +10,7 @@ from counterfoil import model
 from counterfoil.functions.money import total
 from counterfoil.functions.times import MILLISECOND, truncate, within, year_bounds
 from counterfoil.operators.archiving import archive_years
+from counterfoil.operators.changes.replica import LINE_ORDER
 from counterfoil.plans import EXTRACTED_AT
 from counterfoil.sources.extract import read_table
 from counterfoil.sources.layout import BY_MONTH, BY_YEAR, Table, by_tier
@@ -21,7 +22,7 @@ YEARLY_TABLES = (
     Table("ledger_transactions", model.TRANSACTION, BY_YEAR),
     Table("ledger_lines", model.LINE, BY_YEAR),
 )
-MONTHLY_LINES = Table("monthly_lines", model.LINE, BY_MONTH, sort_by=("created_at", "transaction_id"))
+MONTHLY_LINES = Table("monthly_lines", model.LINE, BY_MONTH, sort_by=LINE_ORDER)
 
 
 def write_yearly_partitions(
@@ -91,4 +92,8 @@ def archive_old_partitions(
 
 
 def _extent(count_name: str) -> list[Column]:
-    return [F.expr(f"count(*) AS {count_name}"), F.expr("min(created_at) first_at"), F.expr("max(created_at) last_at")]
+    return [
+        F.expr(f"count(*) AS {count_name}"),
+        F.expr("min(created_at) AS first_at"),
+        F.expr("max(created_at) AS last_at"),
+    ]

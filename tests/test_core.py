@@ -52,6 +52,15 @@ def test_only_oversized_groups_are_cut_and_their_slices_are_even(spark, events,
     assert max(size for number, size in Counter(numbers).items() if number % 2 == 0) < 200
 
 
+def test_the_number_of_slices_is_bounded_and_plans_stay_small(spark, slice_at):
+    slice_at(1)
+    rows = spark.range(200_000).selectExpr("'hot' AS name", "id AS place")
+    slices = Slices.plan(rows, ["name"], "place")
+    assert 45_000 < slices.most_cuts < 55_000
+    assert slices.assign(rows).where(f"{SLICE} = 1").count() == 1
+    assert slices.running_sums(rows, rank="1").where("rank != place + 1").isEmpty()
+
+
 def test_running_sums_and_totals(spark, events, slices):
     summed = slices.running_sums(frame(spark, EVENT, events), with_totals=True, running="value")
     expected = [(*row, sum_up_to(events, row[1], row[2]), sum_up_to(events, row[1], 10**10)) for row in events]

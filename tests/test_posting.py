@@ -213,6 +213,15 @@ def test_each_stored_hold_is_closed_once(spark, sample_dir, work_dir, job, kind,
     assert_same_rows(job(spark, sample_dir("sf0.01"), work_dir), rows)
 
 
+def test_a_later_posting_closes_a_hold_even_under_a_lower_seq(spark, extract, work_dir):
+    data_dir = extract(payment_commands=in_order([settle("t", "b"), hold("t", "a", 5)]))
+    jobs.post_holds(spark, data_dir, work_dir)
+    assert jobs.settle_holds(spark, data_dir, work_dir).count() == 2
+    ledger = Journal(read_ledger(spark, data_dir), Warehouse(spark, work_dir)).ledger()
+    assert rows_of(ledger.transactions.select("status")) == [("SETTLED",)]
+    assert rows_of(ledger.keys.select("status")) == [("COMPLETED",)]
+
+
 def test_a_fee_that_does_not_fit_leaves_the_key_free_and_line_ids_repeat(spark, extract):
     requests = [
         transfer("t", "a", "b", LARGEST_AMOUNT, fee=Decimal("0.0001")),
