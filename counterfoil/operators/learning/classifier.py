@@ -7,9 +7,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_PENALTY = 0.001
 
-def fit_probability(training: DataFrame, features: Sequence[str], penalty: float) -> Column:
-    """Learn the boolean `label` from finite numeric features, and return its probability as an expression.
+
+def fit_probability(training: DataFrame, features: Sequence[str]) -> Column:
+    """Learn the boolean `label` from finite features of similar scale, and return its probability as an expression.
 
     Training rows are read several times. If they lack one of the labels there is nothing to tell
     apart, and everyone gets the smoothed share of true labels.
@@ -18,8 +20,9 @@ def fit_probability(training: DataFrame, features: Sequence[str], penalty: float
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-    learner = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4)
+    # Features are not standardized: that would blow up one that barely varies, and any leak in it.
+    learner = LogisticRegression(regParam=_PENALTY, standardization=False, maxIter=30, tol=1e-4)
     model = learner.fit(vectors.selectExpr("features", "double(label) AS label"))
     terms = [f"{weight:.17e} * {name}" for name, weight in zip(features, model.coefficients, strict=True)]
     # Rounding hides the last digits, which vary with the order in which tasks add up their gradients.
-    return F.expr(f"round(1 / (1 + exp(-({model.intercept:.17e} + {' + '.join(terms)}))), 9)")
+    return F.expr(f"round(1 / (1 + exp(-({model.intercept:.17e} + {' + '.join(terms)}))), 6)")

@@ -30,7 +30,7 @@ def fraud_scores(users: DataFrame, links: DataFrame) -> DataFrame:
     company = _circles(users.where("label IS NOT NULL"), links).groupBy("user_id")
     measured = company.agg(*[F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()])
     features = materialize(users.join(measured, "user_id", "left").fillna(0.0, list(aggregates)))
-    probability = fit_probability(features.where("label IS NOT NULL"), list(aggregates), penalty=0.01)
+    probability = fit_probability(features.where("label IS NOT NULL"), list(aggregates))
     return features.where("label IS NULL").select("user_id", probability.alias("score"))
 
 

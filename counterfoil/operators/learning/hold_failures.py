@@ -56,7 +56,7 @@ def failure_scores(holds: DataFrame, cutoff: datetime) -> DataFrame:
     described = lookup(lookup(holds, records, "suspense_id", "left"), usual, "currency", "left").selectExpr(
         "*", *[f"{value} AS {name}" for name, value in features.items()]
     )
-    probability = fit_probability(described.where(is_training), list(features), penalty=0.002)
+    probability = fit_probability(described.where(is_training), list(features))
     scored = described.where(F.col("opened_at") >= cutoff)
     return scored.select(*holds.drop("label").columns, probability.alias("score"))
 
@@ -70,6 +70,6 @@ def expected_refunds(scored: DataFrame) -> DataFrame:
             F.expr("count(*) AS holds"),
             total().alias("held_amount"),
             F.expr("sum(score) AS expected_failures"),
-            total("amount * cast(score AS decimal(10, 9))").alias("expected_refund"),
+            total("amount * cast(score AS decimal(7, 6))").alias("expected_refund"),
         )
     )

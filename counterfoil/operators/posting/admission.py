@@ -2,11 +2,12 @@
 
 A rejection ripples: it withholds another account's credit, leaves a key free and orphans a later
 settle. Yet most outcomes are certain whatever happens to the commands before them, for instance when
-an account covers all its debits with no credit at all. So the work alternates between two steps.
+an account covers all its debits with no credit at all. So the work narrows down in three steps.
 
-1. Windows and joins decide every command whose outcome is certain.
-2. What remains falls into groups that share no account, key or transaction. The groups are replayed
-   side by side, each in order and at most one slice at a time.
+1. Windows and joins decide every command whose outcome is certain, again while that halves the rest.
+2. What remains falls into groups that share no account, key or transaction. Those that fit a task are
+   replayed side by side, each in order.
+3. Larger groups are cut into an earlier and a later half, and each half starts again at step 1.
 
 After each step the accepted commands are folded into the facts that the undecided ones carry:
 
@@ -16,7 +17,6 @@ After each step the accepted commands are folded into the facts that the undecid
 - `broken`: whether stored lines make its transaction's hold impossible to release.
 """
 
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from counterfoil.joins import lookup, restrict
 from counterfoil.model import GATEWAY_ACCOUNT, LEDGER_CURRENCY, TOTAL
 from counterfoil.operators.core.components import linked_groups
-from counterfoil.operators.core.slices import SLICE, Slices, slice_rows, sums_as_of
+from counterfoil.operators.core.slices import Slices, slice_rows, sums_as_of
 from counterfoil.operators.posting.entries import CLOSES, OPENS, WELL_FORMED, as_entries, from_hold
 from counterfoil.operators.posting.holds import IS_INTACT
 from counterfoil.operators.posting.replay import replay_in_order
@@ -75,26 +75,35 @@ def judge_commands(
     entries = as_entries(commands.where(WELL_FORMED))
     malformed = as_entries(commands.where(f"NOT {WELL_FORMED}")).withColumn("outcome", F.lit("INVALID_ARGUMENT"))
     waiting = materialize(_with_facts(entries, position, exempt))
-    one_task = slice_rows(commands.sparkSession)
-
-    steps = []
-    while True:
-        slices = Slices.plan(_changes(waiting), ["debit_id"], "seq")
-        steps.append(materialize(_decide_certain(waiting, slices)))
-        undecided = steps[-1].where("outcome IS NULL").count()
-        if undecided == 0:
-            break
-        if undecided <= one_task:
-            steps.append(materialize(replay_in_order(_fold_in(steps[-1], slices).withColumn("group", F.lit(0)))))
-            break
-        if undecided > waiting.count() / 2:
-            steps.append(materialize(_replay_first_slices(materialize(_fold_in(steps[-1], slices)))))
-        waiting = materialize(_fold_in(steps[-1], slices))
-        if waiting.isEmpty():
-            break
-
-    decided = [step.where("outcome IS NOT NULL").select(*malformed.columns, "stored_row") for step in steps]
-    return reduce(DataFrame.union, decided).unionByName(malformed, allowMissingColumns=True)
+    judged = _judge(waiting, Slices.plan(_changes(waiting), ["debit_id"], "seq"))
+    return judged.select(*malformed.columns, "stored_row").unionByName(malformed, allowMissingColumns=True)
+
+
+def _judge(waiting: DataFrame, slices: Slices) -> DataFrame:
+    """Give an outcome to entries whose facts include every earlier command that is not among them."""
+    step = materialize(_decide_certain(waiting, slices))
+    total, undecided = step.agg(F.expr("count(*)"), F.expr("count_if(outcome IS NULL)")).first()
+    if undecided == 0:
+        return step
+    decided = step.where("outcome IS NOT NULL")
+    rest = _fold_in(decided, step.where("outcome IS NULL").drop("outcome"), slices)
+    if undecided <= slice_rows(waiting.sparkSession):
+        return decided.unionByName(materialize(replay_in_order(rest.withColumn("group", F.lit(0)))))
+    judge_rest = _judge if undecided <= total / 2 else _judge_by_groups
+    return decided.unionByName(judge_rest(materialize(rest), slices))
+
+
+def _judge_by_groups(waiting: DataFrame, slices: Slices) -> DataFrame:
+    grouped = materialize(_with_groups(waiting))
+    fits = f"group_size <= {slice_rows(waiting.sparkSession)}"
+    replayed = materialize(replay_in_order(grouped.where(fits).drop("group_size")))
+    oversized = grouped.where(f"NOT {fits}").select(*waiting.columns)
+    (middle,) = oversized.agg(F.percentile_approx("seq", 0.5)).first()
+    if middle is None:
+        return replayed
+    earlier = materialize(_judge(oversized.where(F.col("seq") <= middle), slices))
+    later = _judge(materialize(_fold_in(earlier, oversized.where(F.col("seq") > middle), slices)), slices)
+    return replayed.unionByName(earlier).unionByName(later)
 
 
 def _with_facts(entries: DataFrame, position: Position, exempt: tuple[str, ...]) -> DataFrame:
@@ -146,10 +155,9 @@ def _decide_certain(waiting: DataFrame, slices: Slices) -> DataFrame:
     return bounded.selectExpr(*waiting.columns, _CERTAIN_OUTCOME)
 
 
-def _fold_in(step: DataFrame, slices: Slices) -> DataFrame:
-    """The commands that a step left undecided, with facts that include the earlier ones it accepted."""
-    accepted = step.where("outcome = 'ACCEPTED'")
-    waiting = step.where("outcome IS NULL").drop("outcome")
+def _fold_in(decided: DataFrame, waiting: DataFrame, slices: Slices) -> DataFrame:
+    """Bring the facts of waiting entries up to date with the earlier ones among those just decided."""
+    accepted = decided.where("outcome = 'ACCEPTED'")
     by_key = accepted.where(OPENS).selectExpr("idempotency_key", "seq AS key_taken_at")
     by_transaction = accepted.groupBy("tx_id").agg(
         F.expr("min(if(kind = 'hold', seq, NULL)) AS held_at"),
@@ -168,15 +176,15 @@ def _fold_in(step: DataFrame, slices: Slices) -> DataFrame:
     return from_hold(informed.withColumns(updates)).select(*waiting.columns)
 
 
-def _replay_first_slices(waiting: DataFrame) -> DataFrame:
-    """Replay each independent group of commands, or only its first slice if it is too large for a task."""
+def _with_groups(waiting: DataFrame) -> DataFrame:
+    """Add the `group` of entries that could affect one another, and its `group_size`."""
     # An account ties commands together only if one of them still depends on its balance.
     accounts = waiting.selectExpr("seq", "explode(array(debit_id, credit_id)) AS name")
     accounts = restrict(accounts, waiting.where("balance IS NOT NULL").selectExpr("debit_id AS name"))
     names = waiting.selectExpr("seq", "explode(array(tx_id, idempotency_key)) AS name").dropna()
     groups = linked_groups(names.unionByName(accounts).selectExpr("seq", "xxhash64(name) AS name"), "seq", "name")
 
-    grouped = waiting.join(groups, "seq", "left").selectExpr(*waiting.columns, "coalesce(component, seq) AS group")
-    sliced = Slices.plan(groups.toDF("seq", "group"), ["group"], "seq").assign(grouped)
-    replayed = replay_in_order(sliced.where(f"{SLICE} <= 1").select(*grouped.columns))
-    return replayed.unionByName(sliced.where(f"{SLICE} > 1").select(*waiting.columns), allowMissingColumns=True)
+    sized = lookup(groups, groups.groupBy("component").agg(F.expr("count(*) AS members")), "component")
+    return waiting.join(sized, "seq", "left").selectExpr(
+        *waiting.columns, "coalesce(component, seq) AS group", "coalesce(members, 1) AS group_size"
+    )

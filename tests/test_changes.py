@@ -18,10 +18,40 @@ from counterfoil.sources.extract import stream_table
 from counterfoil.sources.warehouse import Warehouse
 from counterfoil.streaming.routing import routing_job
 from counterfoil.streaming.runner import run
-from tests.building import NOON, at, envelope, frame, line_fields, read_rows, record, status_record, transaction
+from tests.building import (
+    NOON,
+    at,
+    envelope,
+    frame,
+    line,
+    line_fields,
+    read_rows,
+    record,
+    status_record,
+    transaction,
+    utc,
+)
 from tests.comparing import assert_matches_sql, assert_same_rows, files_of, rows_of
 
 
+def logged(lsn, op, row, table="transactions_2026", schema="operation"):
+    return {"lsn": lsn, "committed_at": NOON, "schema_name": schema, "table_name": table, "op": op, "row_data": row}
+
+
+@pytest.fixture(params=["sample", "odd rows"])
+def data_dir(request, sample_dir, extract):
+    if request.param == "sample":
+        return sample_dir("sf0.01")
+    notes = [None, "", "null", 'said "ok" \\ left\n\t', "🍜\u0000"]
+    transactions = [transaction("t", " ", at(number / 1e6), description=note) for number, note in enumerate(notes)]
+    lines = [line("t", "a", amount, utc(1969, 12, 31)) for amount in ("0", "-0.5", "0.0001", "999999999999999.9999")]
+    log = [logged(100 - lsn, "u", row) for lsn, row in enumerate(transactions * 3)]
+    log += [logged(lsn, "c", row, "ledger_lines") for lsn, row in enumerate(lines, start=1)]
+    log += [logged(10, "d", {"id": "t", "created_at": NOON}), logged(11, "c", {}, "ledger_lines_2024")]
+    log += [logged(12, "c", lines[0], "ledger_lines_202"), logged(13, "c", lines[0], "ledger_lines", "Operation")]
+    return extract(ledger_transactions=transactions * 2, ledger_lines=lines * 2, wal_changes=log * 2)
+
+
 def published_log(data_dir):
     """Each distinct change to a published table, by its lsn, with its topic."""
     return {
@@ -69,8 +99,7 @@ def test_values_that_are_no_strings_count_as_their_text(spark):
     assert rows_of(found) == [("17", "t", "a", Decimal("123456789012345.6790"), "VND", NOON, None)]
 
 
-def test_published_records_decode_to_their_rows_and_keep_their_order(spark, sample_dir, work_dir):
-    data_dir = sample_dir("sf0.01")
+def test_published_records_decode_to_their_rows_and_keep_their_order(spark, data_dir, work_dir):
     expected = [
         (topic.name, "r", None, row)
         for topic, table in ((LINES, "ledger_lines"), (TRANSACTIONS, "ledger_transactions"))
@@ -98,11 +127,11 @@ def test_published_records_decode_to_their_rows_and_keep_their_order(spark, samp
         assert order == sorted(order) and order[0] == 0 < order[-1]
 
 
-def test_routing_keeps_the_changes_of_a_row_in_one_partition(spark, sample_dir):
-    routed = rows_of(jobs.route_changes(spark, sample_dir("sf0.01")))
+def test_routing_keeps_the_changes_of_a_row_in_one_partition(spark, data_dir):
+    routed = rows_of(jobs.route_changes(spark, data_dir))
     expected = [
         (lsn, topic.name, change["op"], change["row_data"]["id"], change["row_data"]["created_at"])
-        for lsn, (topic, change) in published_log(sample_dir("sf0.01")).items()
+        for lsn, (topic, change) in published_log(data_dir).items()
     ]
     assert_same_rows([row[:2] + row[3:] for row in routed], expected)
     partitions = defaultdict(set)
@@ -112,19 +141,16 @@ def test_routing_keeps_the_changes_of_a_row_in_one_partition(spark, sample_dir):
 
 
 def test_the_last_logged_change_of_a_row_decides(spark, extract):
-    def change(lsn, op, row, table="transactions_2026", schema="operation"):
-        return {"lsn": lsn, "committed_at": NOON, "schema_name": schema, "table_name": table, "op": op, "row_data": row}
-
     log = [
-        change(3, "c", transaction("revived", "FAILED"), table="transactions"),
-        change(2, "d", {"id": "revived", "created_at": NOON}),
-        change(4, "d", {"id": "deleted", "created_at": NOON}),
-        change(5, "u", transaction("unseen", "SETTLED")),
-        change(6, "u", transaction("kept", "FAILED"), table="transactions_2025_old"),
-        change(7, "u", transaction("kept", "FAILED"), table="transactions\n"),
-        change(8, "u", transaction("kept", "FAILED"), schema="staging"),
-        change(9, "t", transaction("kept", "FAILED")),
-        change(10, "c", transaction(None, "FAILED")),
+        logged(3, "c", transaction("revived", "FAILED"), table="transactions"),
+        logged(2, "d", {"id": "revived", "created_at": NOON}),
+        logged(4, "d", {"id": "deleted", "created_at": NOON}),
+        logged(5, "u", transaction("unseen", "SETTLED")),
+        logged(6, "u", transaction("kept", "FAILED"), table="transactions_2025_old"),
+        logged(7, "u", transaction("kept", "FAILED"), table="transactions\n"),
+        logged(8, "u", transaction("kept", "FAILED"), schema="staging"),
+        logged(9, "t", transaction("kept", "FAILED")),
+        logged(10, "c", transaction(None, "FAILED")),
     ]
     stored = [transaction(name, "PENDING", description="note") for name in ("kept", "kept", "revived", "deleted")]
     merged = jobs.merge_log_into_snapshot(spark, extract(ledger_transactions=stored, wal_changes=log + log))

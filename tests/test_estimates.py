@@ -1,20 +1,36 @@
 """Sketches stay within their promised distance of the exact answers."""
 
+import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import timedelta
 
+import pytest
+
 from counterfoil.plans.balances.jobs import active_accounts_approx, hot_accounts_approx
 from counterfoil.plans.health.jobs import latency_percentiles_approx
-from tests.building import add_file, line, read_rows
+from tests.building import MICROSECOND, add_file, line, read_rows, utc
 from tests.comparing import assert_matches_sql, rows_of
 
 
-def test_active_accounts_are_close_on_every_day(spark, sample_dir):
+@pytest.fixture(params=["sample", "odd rows"])
+def data_dir(request, sample_dir, extract):
+    if request.param == "sample":
+        return sample_dir("sf0.1")
+    midnight = utc(2026, 3, 1)
+    times = [midnight - MICROSECOND, midnight, midnight + timedelta(days=29), midnight + timedelta(days=30)]
+    lines = [line("t", f"{name}{day}", 0, time) for day, time in enumerate(times) for name in ("", " ", *"aAbBcC")]
+    durations = [None, math.nan, math.inf, -1.0, 0.0, 1e300, *[5.0] * 20, *map(float, range(50))]
+    kinds = ["read", "write", "Read", None]
+    calls = [(n, times[n % 3], "db", kinds[n % 4], duration, None) for n, duration in enumerate(durations * 5)]
+    return extract(ledger_lines=lines * 2, query_log=calls + calls[:1] * 200 + calls[4:5] * 200)
+
+
+def test_active_accounts_are_close_on_every_day(spark, data_dir):
     active = defaultdict(set)
-    for row in read_rows(sample_dir("sf0.1"), "ledger_lines"):
+    for row in read_rows(data_dir, "ledger_lines"):
         active[row["created_at"].date()].add(row["account_id"])
-    estimates = rows_of(active_accounts_approx(spark, sample_dir("sf0.1")))
+    estimates = rows_of(active_accounts_approx(spark, data_dir))
     assert sorted(day for day, *_ in estimates) == sorted(active)
     for day, daily, trailing in estimates:
         recent = set().union(*[active.get(day - timedelta(days=back), ()) for back in range(30)])
@@ -30,12 +46,13 @@ def test_an_account_with_exactly_one_percent_is_found_among_many(spark, extract)
     assert assert_matches_sql(spark, hot_accounts_approx, data_dir) == [("just hot", 40, 4000)]
 
 
-def test_latency_estimates_are_real_durations_of_nearly_the_right_rank(spark, sample_dir):
+def test_latency_estimates_are_real_durations_of_nearly_the_right_rank(spark, data_dir):
     durations = defaultdict(list)
-    for call in {row["query_id"]: row for row in read_rows(sample_dir("sf0.1"), "query_log")}.values():
-        if call["kind"] in ("read", "write") and call["duration_ms"] is not None and call["duration_ms"] >= 0:
-            durations[call["server_name"], call["kind"], call["ts"].date()].append(call["duration_ms"])
-    estimates = rows_of(latency_percentiles_approx(spark, sample_dir("sf0.1")))
+    for call in {row["query_id"]: row for row in read_rows(data_dir, "query_log")}.values():
+        duration = call["duration_ms"]
+        if call["kind"] in ("read", "write") and duration is not None and 0 <= duration < math.inf:
+            durations[call["server_name"], call["kind"], call["ts"].date()].append(duration)
+    estimates = rows_of(latency_percentiles_approx(spark, data_dir))
     assert sorted(row[:3] for row in estimates) == sorted(durations)
     for *group, calls, p50, p95, p99 in estimates:
         values = sorted(durations[tuple(group)])

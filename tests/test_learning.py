@@ -1,10 +1,12 @@
 """Models are judged on what was held out from them, and must not peek at it."""
 
+from datetime import timedelta
+
 import numpy as np
 import pytest
 
 from counterfoil.plans.forecasts import jobs
-from tests.building import NOON, account, payment, read_rows, transaction, use, user
+from tests.building import NOON, account, line, payment, read_rows, sent, transaction, use, user, utc
 from tests.comparing import rows_of
 
 
@@ -77,3 +79,37 @@ def test_without_both_labels_everyone_gets_the_base_rate(spark, extract):
     )
     assert rows_of(jobs.fraud_user_scores(spark, data_dir)) == [(3, 0.25)]
     assert rows_of(jobs.expected_refunds(spark, data_dir)) == [("suspense", "VND", 1, 9, 0.5, 4.5)]
+
+
+def test_held_out_gang_members_outrank_households_despite_a_shared_carrier(spark, extract):
+    labels = {number: number // 4 % 3 == 0 for number in range(400)}
+    links = [use(number, f"phone{number // 4}") for number in labels] * 2
+    links += [use(number, "192.0.2.1", "IPAddress", None) for number in range(450)]
+    links += [use(1, None), sent(1, 1), sent(2, None), sent(3, 999)]
+    users = [user(*pair) for pair in labels.items()] + [user(-1, None)]
+    scores = dict(rows_of(jobs.fraud_user_scores(spark, extract(app_users=users, user_links=links))))
+    assert 0 < scores.pop(-1) < 1
+    assert area_under_curve(scores, labels) == 1
+
+
+def test_holds_on_an_unreliable_account_score_higher_and_odd_ones_still_score(spark, extract):
+    failed = {f"t{number}": number % 3 == 0 for number in range(200)}
+    transactions, lines = [transaction(name, "REVERSED") for name in ("unheard of", "credited late")], []
+    for number, (tx_id, fails) in enumerate(failed.items()):
+        time = utc(2026, 1 if number < 100 else 6, 1, number % 5)
+        transactions += [transaction(tx_id, "FAILED" if fails else "SETTLED", time)] * 2
+        lines += payment(tx_id, "a", "flaky" if fails else "steady", 1 + number % 7, time) * 2
+    lines += payment("unheard of", "a", "new", 10**15 - 1, NOON, "XXX") + payment("not stored", "a", "flaky", 1)
+    lines += [line("credited late", "a", -1), line("credited late", "flaky", 1, utc(2027, 1, 1))]
+    accounts = [account(name, "SUSPENSE") for name in ("flaky", "steady", "new")]
+    data_dir = extract(accounts=accounts, ledger_transactions=transactions, ledger_lines=lines)
+    scores = dict(rows_of(jobs.hold_failure_scores(spark, data_dir)))
+    assert scores.pop("unheard of") == scores.pop("credited late")
+    assert len(scores) == 100 and area_under_curve(scores, failed) == 1
+
+
+def test_the_baseline_finds_a_weekly_rush_in_a_short_history(spark, extract):
+    rushes = [utc(2026, 8, 7, 23, 59, 59) + timedelta(weeks=week) for week in range(13)]
+    rows = [transaction(f"t{number}", "", time) for time in [*rushes, utc(1999, 1, 1)] for number in range(300)]
+    for _, expected, actual in rows_of(jobs.payment_rate_baseline(spark, extract(ledger_transactions=rows * 2))):
+        assert expected == pytest.approx(actual, rel=0.1, abs=0.2)

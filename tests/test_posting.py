@@ -13,7 +13,20 @@ from counterfoil.plans.end_to_end.jobs import post_replicate_report
 from counterfoil.plans.posting import jobs
 from counterfoil.sources.extract import read_ledger
 from counterfoil.sources.warehouse import CheckFailedError, Warehouse
-from tests.building import at, fail, hold, in_order, key, line, payment, read_rows, settle, transaction, transfer
+from tests.building import (
+    account,
+    at,
+    fail,
+    hold,
+    in_order,
+    key,
+    line,
+    payment,
+    read_rows,
+    settle,
+    transaction,
+    transfer,
+)
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.serial_ledger import SerialLedger, is_valid
 
@@ -151,8 +164,9 @@ def test_streamed_commands_match_a_serial_run_and_resume(spark, extract, work_di
     assert_same_rows(jobs.stream_apply_commands(spark, data_dir, work_dir, batches=1), expected)
 
 
-def test_the_whole_platform_reports_the_settled_lines_of_a_serial_run(spark, sample_dir):
-    data_dir = sample_dir("sf0.001")
+def test_the_whole_platform_reports_the_settled_lines_of_a_serial_run(spark, extract):
+    accounts = [account("0-a"), account("0-suspense", "SUSPENSE"), account("idle")]
+    data_dir = extract(accounts=accounts, **tangled_tables(seed=6, size=1000, families=50))
     serial = SerialLedger(data_dir)
     serial.run_all()
     settled = {row["id"] for row in serial.transactions if row["status"] == "SETTLED"}
