@@ -1,6 +1,4 @@
-"""UUIDs, and translation between fixed sets of codes."""
-
-from collections.abc import Mapping
+"""Checking and deriving UUIDs."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,9 +15,3 @@ def derived_uuid(*parts: str) -> Column:
     """A name-based (version 3) UUID, so that a retried task or a rerun gives a row the same id."""
     digest = F.expr(f"md5(concat_ws(':', {', '.join(f'cast({part} AS string)' for part in parts)}))")
     return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
-
-
-def translate(code: str, meanings: Mapping) -> Column:
-    """What a code stands for in a short fixed mapping, or null."""
-    entries = [F.lit(item) for pair in meanings.items() for item in pair]
-    return F.try_element_at(F.create_map(*entries), F.expr(code)) if entries else F.lit(None)

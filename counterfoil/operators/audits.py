@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterfoil.functions.identifiers import translate
+from counterfoil.functions.codes import translate
 from counterfoil.functions.money import total
 from counterfoil.joins import barrier, lookup
 from counterfoil.model import KEY_STATUS, Ledger

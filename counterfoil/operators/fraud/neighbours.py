@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterfoil.functions.identifiers import translate
+from counterfoil.functions.codes import translate
 from counterfoil.joins import barrier, lookup
 from counterfoil.operators.core.slices import slice_rows
 from counterfoil.operators.fraud.graph import ENTITY_ID, ENTITY_TYPE, PERSONAL_ENTITIES, uses

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterfoil.functions.identifiers import translate
+from counterfoil.functions.codes import translate
 from counterfoil.functions.times import MINUTE, period_number, period_start, truncate, utc_date
 from counterfoil.joins import barrier
 from counterfoil.operators.core.percentiles import OCCURRENCES, count_values, percentiles

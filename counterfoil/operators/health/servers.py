@@ -6,7 +6,7 @@ Each sample is reduced to its measures before copies are removed, so session lis
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterfoil.functions.identifiers import translate
+from counterfoil.functions.codes import translate
 from counterfoil.functions.times import HOUR, truncate
 from counterfoil.operators.core.percentiles import OCCURRENCES, count_values, percentiles
 from counterfoil.operators.core.slices import Slices

@@ -1,6 +1,6 @@
 """Introduce a required column without taking its table offline, or take it back.
 
-The steps are add, backfill and require; their inverses are relax, undo_backfill and drop. Each one
+The steps are add, backfill and require; their inverses are relax, undo_backfill and roll_back. Each one
 publishes atomically and does nothing if it has been done, so a migration can be rerun from the start.
 """
 
@@ -46,11 +46,6 @@ class ColumnMigration:
         self.backfill()
         self.require()
 
-    def roll_back(self) -> None:
-        """Restore the table's old shape, from whichever step was reached."""
-        self.relax()
-        self.drop()
-
     def add(self) -> None:
         """Add the column last, as nullable. No file is rewritten; older rows read as null."""
         with self.warehouse.transaction() as change:
@@ -110,8 +105,12 @@ class ColumnMigration:
         if partitions := [partition for partition, _ in self._partitions_with(self._is_placeholder())]:
             self._rewrite(partitions, F.when(~self._is_placeholder(), F.col(self.column)))
 
-    def drop(self) -> None:
-        """Rewrite the table without the column, so that adding it again brings no old values back."""
+    def roll_back(self) -> None:
+        """Restore the table's old shape, from whichever step was reached.
+
+        The files are rewritten, so that adding the column again brings no old values back.
+        """
+        self.relax()
         with self.warehouse.transaction() as change:
             columns = dict(self.warehouse.state(self.table).columns)
             if columns.pop(self.column, None):

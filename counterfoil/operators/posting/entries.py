@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterfoil.functions.identifiers import derived_uuid, translate
+from counterfoil.functions.codes import translate
+from counterfoil.functions.identifiers import derived_uuid
 from counterfoil.functions.money import total
 from counterfoil.joins import restrict
 from counterfoil.model import AMOUNT, FEE_ACCOUNT, KEY_LIFETIME, KEY_STATUS, LEDGER_CURRENCY, STATUS_AFTER

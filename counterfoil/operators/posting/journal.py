@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterfoil import model
-from counterfoil.functions.identifiers import translate
+from counterfoil.functions.codes import translate
 from counterfoil.joins import lookup, restrict
 from counterfoil.model import Ledger
 from counterfoil.operators.balances import balances, sum_lines

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterfoil import model
-from counterfoil.functions.identifiers import translate
+from counterfoil.functions.codes import translate
 from counterfoil.operators.changes import inspection
 from counterfoil.operators.migration import ColumnMigration, daily_coverage
 from counterfoil.sources.extract import read_table

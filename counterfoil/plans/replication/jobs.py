@@ -1,6 +1,6 @@
 """Jobs that publish the ledger's changes, replicate them for reporting, and check the result."""
 
-from dataclasses import replace
+import dataclasses
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,7 +116,7 @@ def publish_snapshot_then_changes(spark: SparkSession, data_dir: str, work_dir:
     warehouse = Warehouse(spark, work_dir)
     with warehouse.transaction() as change:
         change.replace(PUBLISHED_RECORDS, first)
-        change.append(replace(PUBLISHED_RECORDS, sort_by=("lsn",)), then)
+        change.append(dataclasses.replace(PUBLISHED_RECORDS, sort_by=("lsn",)), then)
     return warehouse.read(PUBLISHED_RECORDS).drop("msg_key", "partition_no")
 
 

@@ -8,7 +8,7 @@ removed, so a reader is not disturbed by a writer, and a failed write is simply
 
 import json
 import threading
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
@@ -56,7 +56,7 @@ class Warehouse:
         self._lock = threading.RLock()
         self._version = 0
         self._tables: dict[str, TableState] = {}
-        self._batches: dict[str, int] = {}
+        self._batches: dict[str, str] = {}
 
     @property
     def version(self) -> int:
@@ -69,10 +69,10 @@ class Warehouse:
         self._catch_up()
         return table.name in self._tables
 
-    def has_applied(self, writer: str, batch_id: int) -> bool:
-        """Whether a transaction was committed for this batch of a stream, or for a later one."""
+    def last_batch(self, stream: str) -> str | None:
+        """The label of the last batch that a stream has published here."""
         self._catch_up()
-        return self._batches.get(writer, -1) >= batch_id
+        return self._batches.get(stream)
 
     def state(self, table: Table) -> TableState:
         """The table's present columns, rules and folders."""
@@ -100,19 +100,19 @@ class Warehouse:
         return self._read(table, partitions, lambda rows: restrict(rows.where(nearby), probes.select(*on)))
 
     @contextmanager
-    def transaction(self, batch: tuple[str, int] | None = None) -> Iterator["Transaction"]:
+    def transaction(self, batches: Mapping[str, str] | None = None) -> Iterator["Transaction"]:
         """Gather changes in a block, then write them side by side and publish them in one step.
 
-        `batch`, a stream's name and batch number, is recorded in the same step; see `has_applied`.
+        `batches` gives streams a new `last_batch` in the same step.
         """
         self._catch_up()
         before = self._tables
-        change = Transaction(self.folder, before, batch[1] if batch else None)
+        change = Transaction(self.folder, before)
         with scratch_scope(self.spark):
             yield change
             after = change.perform(self.spark)
-        if after or batch:
-            self._publish(before, after, dict([batch] if batch else []))
+        if after or batches:
+            self._publish(before, after, dict(batches or {}))
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table's content, and return the table as written."""
@@ -179,7 +179,7 @@ class Warehouse:
         sizes = [self.folder.size(path) for path in paths]
         return next((paths[start:] for start, size in enumerate(sizes) if size <= sum(sizes[start + 1 :])), paths)
 
-    def _publish(self, before: dict, after: dict[str, TableState], batches: dict[str, int]) -> None:
+    def _publish(self, before: dict[str, TableState], after: dict[str, TableState], batches: dict[str, str]) -> None:
         with self._lock:
             self._catch_up()
             for name in after:
@@ -214,8 +214,7 @@ class Warehouse:
 class Transaction:
     """Changes to several tables, gathered inside `Warehouse.transaction`."""
 
-    def __init__(self, folder: Folder, before: dict[str, TableState], batch_id: int | None):
-        self.batch_id = batch_id
+    def __init__(self, folder: Folder, before: dict[str, TableState]):
         self.tables: dict[str, Table] = {}
         self._folder = folder
         self._before = before

@@ -78,7 +78,7 @@ def pending_gauge_job(records: DataFrame, warehouse: Warehouse, clock: Clock = w
         unchanged = warehouse.read(PENDING_TRANSACTIONS).join(batch, list(ROW_KEY), "anti")
         pending = batch.where("NOT ended").select(*ROW_KEY).union(unchanged)
         now = clock()
-        reading = {"reading_no": F.lit(change.batch_id), "measured_at": F.lit(now)}
+        reading = {"reading_no": F.lit(warehouse.version), "measured_at": F.lit(now)}
         change.replace(PENDING_TRANSACTIONS, pending)
         change.append(PENDING_GAUGE, pending_gauge(pending, now).withColumns(reading))
 

@@ -46,13 +46,17 @@ class StreamJob:
     after_commit: Callable[[], None] | None = None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch together with its number, unless that number has been stored already."""
+        """Store a batch together with its label, unless it is the last one delivered again.
+
+        The label includes the query's id, because a stream whose progress was lost counts from 0 again.
+        """
+        label = f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
         with cached(batch):
             # Even a repeated batch is read in full, because that is what commits Spark's own state.
             batch.count()
-            if self.warehouse.has_applied(self.name, batch_id):
+            if self.warehouse.last_batch(self.name) == label:
                 return
-            with self.warehouse.transaction((self.name, batch_id)) as change:
+            with self.warehouse.transaction({self.name: label}) as change:
                 self.store(batch, change)
         for table in change.tables.values():
             self.warehouse.compact(table, COMPACT_AT_FOLDERS)

@@ -160,7 +160,7 @@ def test_streamed_commands_match_a_serial_run_and_resume(spark, extract, work_di
     serial.run_all()
     expected = [(name, serial.balances[name], lines) for name, lines in serial.line_counts.items()]
     assert_same_rows(jobs.stream_apply_commands(spark, data_dir, work_dir), expected)
-    assert Warehouse(spark, work_dir).has_applied("commands", 2)
+    assert Warehouse(spark, work_dir).last_batch("commands").endswith("/2")
     assert_same_rows(jobs.stream_apply_commands(spark, data_dir, work_dir, batches=1), expected)
 
 

@@ -13,6 +13,7 @@ def test_each_field_takes_the_first_suitable_value(spark, extract):
         '{"latency_ms": "3", "attempts": [{"provider": "p", "latency_ms": 0.1}, null]}': (True, None, "p", 0.1, 2),
         '{"Code": 1, "data": [{"code": 1}], "attempts": {"provider": "p"}}': (True, None, None, None, None),
         '{"attempts": []}': (True, None, None, None, 0),
+        '{"attempts": [1, "a", [], true]}': (True, None, None, None, 4),
         '[{"code": 1}]': (True, None, None, None, None),
         "null": (True, None, None, None, None),
         '{"code": 1} and more': (False, None, None, None, None),

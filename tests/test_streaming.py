@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 import time
 from datetime import timedelta
 
@@ -108,6 +109,14 @@ def test_a_batch_delivered_again_after_a_crash_changes_nothing(spark, extract, w
     assert Warehouse(spark, work_dir).version == 1
 
 
+def test_tables_restored_without_their_progress_miss_and_double_nothing(spark, extract, work_dir, tmp_path):
+    data_dir = extract(ledger_lines=[line("t", "a", 1)])
+    JOBS["stream_account_balances"](spark, data_dir, work_dir)
+    restored = shutil.copytree(work_dir, tmp_path / "restored", ignore=shutil.ignore_patterns("progress"))
+    add_file(data_dir, "ledger_lines", [line("t", "a", 2)])
+    assert rows_of(JOBS["stream_account_balances"](spark, data_dir, str(restored))) == [("a", "VND", 3, 2, NOON)]
+
+
 def test_a_backlog_is_taken_in_batches_and_compacted(spark, extract, work_dir, monkeypatch):
     monkeypatch.setattr(runner, "COMPACT_AT_FOLDERS", 2)
     repeated = line("t", "a", 5)
@@ -115,7 +124,7 @@ def test_a_backlog_is_taken_in_batches_and_compacted(spark, extract, work_dir, m
     add_file(data_dir, "ledger_lines", [repeated, line("t", "a", 2, utc(2020, 1, 1))])
     warehouse = Warehouse(spark, work_dir)
     runner.run(balances_job(stream_table(spark, data_dir, "ledger_lines", batch_bytes=1), warehouse))
-    assert warehouse.has_applied(BALANCES.name, 1)
+    assert warehouse.last_batch(BALANCES.name).endswith("/1")
     assert rows_of(warehouse.read(BALANCES)) == [("a", "VND", 7, 2, NOON)]
     assert [len(folders) for folders in warehouse.state(BALANCES).folders.values()] == [1]
 
@@ -172,7 +181,7 @@ def test_the_gauge_advances_with_the_clock_when_no_record_arrives(spark, extract
     query = pending_gauge_job(records, warehouse).start(every=timedelta(milliseconds=100))
     try:
         deadline = time.monotonic() + 120
-        while query.isActive and not warehouse.has_applied(PENDING_GAUGE.name, 3) and time.monotonic() < deadline:
+        while query.isActive and warehouse.version < 4 and time.monotonic() < deadline:
             time.sleep(0.1)
     finally:
         query.stop()

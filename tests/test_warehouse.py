@@ -38,10 +38,10 @@ def test_an_unwritten_table_is_empty_and_typed(warehouse):
 
 
 def test_one_failed_write_publishes_no_table(warehouse, rows):
-    with pytest.raises(PySparkException), warehouse.transaction(("stream", 0)) as change:
+    with pytest.raises(PySparkException), warehouse.transaction({"stream": "0"}) as change:
         change.append(PLAIN, rows)
         change.append(SUMMED, rows.repartition(1).withColumn("count", F.raise_error("broken")))
-    assert not warehouse.has(PLAIN) and not warehouse.has_applied("stream", 0)
+    assert not warehouse.has(PLAIN) and warehouse.last_batch("stream") is None
     assert len(warehouse.unreferenced_folders(PLAIN)) == 1
 
 
@@ -105,9 +105,9 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_new_reader_finds_the_newest_of_many_versions(spark, warehouse, work_dir):
     for batch_id in range(13):
-        with warehouse.transaction(("stream", batch_id)):
+        with warehouse.transaction({"stream": str(batch_id)}):
             assert Warehouse(spark, work_dir).version == batch_id
-    assert warehouse.has_applied("stream", 12) and not warehouse.has_applied("stream", 13)
+    assert warehouse.last_batch("stream") == "12"
 
 
 def test_routine_compaction_spares_a_large_old_folder(spark, warehouse, rows):
