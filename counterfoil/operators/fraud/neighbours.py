@@ -17,20 +17,23 @@ _MAX_HUBS = 63
 def fraud_neighbours(users: DataFrame, links: DataFrame) -> DataFrame:
     """Each cleared user with every entity, or user in between, that ties them to a flagged user.
 
-    Flagged users are only ever counted per entity. The one join of users with users yields result rows.
+    Flagged users are only ever counted per entity. Users are joined with users only to yield result rows.
     """
-    shared = materialize(_shared_uses(users, links))
-    suspects = shared.where("NOT is_fraud")
-    direct = suspects.where("flagged > 0").selectExpr("user_id", ENTITY_TYPE, ENTITY_ID)
-
+    shared = barrier(_shared_uses(users, links))
     # A user passes suspicion on through an entity if another of their entities has another, flagged user.
-    exposes = "flagged > int(is_fraud IS TRUE)"
-    exposure = shared.where(exposes).groupBy("user_id").agg(F.expr("count(*) AS exposures"))
-    bridges = lookup(shared, exposure, "user_id").where(f"exposures > int({exposes}) AND cleared > 0")
-    indirect = _meetings(suspects, bridges).selectExpr("user_id", "'User'", "string(middle_id)").distinct()
-
-    found = direct.union(indirect).toDF("user_id", "via_type", "via_id").join(users, "user_id")
-    return found.selectExpr("user_id AS suspect_id", "email", "via_type", "via_id")
+    exposes = "int(flagged > int(is_fraud IS TRUE))"
+    habits = shared.groupBy("user_id").agg(F.expr(f"sum({exposes}) AS exposures"), F.expr("count(*) > 1 AS several"))
+    shared = materialize(lookup(shared, habits.join(users.select("user_id", "email"), "user_id", "left"), "user_id"))
+    suspects = shared.where("NOT is_fraud")
+    meetings = _meetings(suspects, shared.where(f"exposures > {exposes} AND cleared > 0"))
+
+    # Two users can meet twice only if both share several entities, so most meetings need no shuffle.
+    return (
+        suspects.where("flagged > 0")
+        .selectExpr("user_id AS suspect_id", "email", f"{ENTITY_TYPE} AS via_type", f"{ENTITY_ID} AS via_id")
+        .union(meetings.where("NOT may_repeat").drop("may_repeat"))
+        .union(meetings.where("may_repeat").drop("may_repeat").distinct())
+    )
 
 
 def review_queue(users: DataFrame, links: DataFrame, size: int = 50) -> DataFrame:
@@ -87,11 +90,17 @@ def _meetings(suspects: DataFrame, bridges: DataFrame) -> DataFrame:
     """
     spark = suspects.sparkSession
     lanes = f"least(cleared, ceil(double(users) * cleared / {slice_rows(spark)}))"
-    dealt = suspects.selectExpr("entity", f"pmod(xxhash64(user_id), {lanes}) AS lane", "user_id")
-    copies = bridges.selectExpr("entity", f"explode(sequence(0, {lanes} - 1)) AS lane", "user_id AS middle_id")
+    dealt = suspects.selectExpr("entity", f"pmod(xxhash64(user_id), {lanes}) AS lane", "user_id", "email", "several")
+    copies = bridges.selectExpr(
+        "entity", f"explode(sequence(0, {lanes} - 1)) AS lane", "user_id AS middle_id", "several AS middle_several"
+    )
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt, copies = (side.repartition(tasks, "entity", "lane") for side in (dealt, copies))
-    return dealt.join(copies, ["entity", "lane"]).where("user_id != middle_id")
+    return (
+        dealt.join(copies, ["entity", "lane"])
+        .where("user_id != middle_id")
+        .selectExpr("user_id", "email", "'User'", "string(middle_id)", "several AND middle_several AS may_repeat")
+    )
 
 
 def _hub_bits(tainted: DataFrame) -> dict[str, int]:

@@ -76,6 +76,27 @@ def tangled_tables(seed, size, families):
     }
 
 
+def test_a_deposit_a_paid_bill_and_a_refund_from_command_to_report(spark, extract, work_dir):
+    commands = [
+        transfer("deposit", GATEWAY_ACCOUNT, "a", 500_000),
+        hold("bill", "a", 200_000),
+        settle("bill", "b"),
+        hold("ticket", "a", 300_000),
+        fail("ticket"),
+        transfer("too much", "a", "b", 999_000_000),
+    ]
+    data_dir = extract(payment_commands=in_order(commands))
+    report = post_replicate_report(spark, data_dir, work_dir).select("account_id", "net_amount", "line_count")
+    assert_same_rows(report, [(GATEWAY_ACCOUNT, -500_000, 1), ("a", 300_000, 2), ("b", 200_000, 1), ("suspense", 0, 2)])
+
+    ledger = Journal(read_ledger(spark, data_dir), Warehouse(spark, work_dir)).ledger()
+    assert ledger.lines.count() == 10
+    assert_same_rows(
+        ledger.transactions.select("id", "status"), [("deposit", "SETTLED"), ("bill", "SETTLED"), ("ticket", "FAILED")]
+    )
+    assert_same_rows(ledger.keys.select("status"), [("COMPLETED",), ("COMPLETED",), ("FAILED",)])
+
+
 def test_each_rule_of_admission(spark, extract, work_dir):
     cases = [
         (transfer("deposit", GATEWAY_ACCOUNT, "a", 500_000), "ACCEPTED"),
