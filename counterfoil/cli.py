@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from counterfoil.operators.changes.topics import LINES, TRANSACTIONS
 from counterfoil.plans.catalog import Job, all_jobs
 from counterfoil.session import build_session
-from counterfoil.sources.connectors import console_sink, read_kafka
+from counterfoil.sources.connectors import console_sink, format_sink, read_kafka
 from counterfoil.sources.warehouse import Warehouse
 from counterfoil.streaming.monitors import pending_gauge_job
 from counterfoil.streaming.replication import Replica
@@ -33,8 +33,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
-def _follow(spark: SparkSession, brokers: str, work_dir: str, every: float, show: bool) -> None:
-    replica = Replica(Warehouse(spark, work_dir), sinks=[console_sink] if show else [])
+def _follow(
+    spark: SparkSession, brokers: str, work_dir: str, every: float, show: bool, forward: str | None, option: list
+) -> None:
+    sinks = [console_sink] if show else []
+    if forward:
+        sinks.append(format_sink(forward, dict(option)))
+    replica = Replica(Warehouse(spark, work_dir), sinks)
     run(
         replica.lines_job(read_kafka(spark, brokers, LINES.name)),
         replica.settled_job(read_kafka(spark, brokers, TRANSACTIONS.name)),
@@ -44,15 +49,14 @@ def _follow(spark: SparkSession, brokers: str, work_dir: str, every: float, show
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="counterfoil", description="Jobs for a double-entry payment ledger.")
+    parser = argparse.ArgumentParser(
+        prog="counterfoil",
+        description="Jobs for a double-entry payment ledger.",
+        epilog="@FILE reads arguments from a file, one per line, which keeps passwords off the command line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-
-    follow = commands.add_parser("follow", help="Keep the replica and the stuck-pending gauge current from Kafka.")
-    follow.add_argument("brokers", help="Kafka bootstrap servers")
-    follow.add_argument("work_dir", help="folder for the tables and the saved progress")
-    follow.add_argument("--every", type=float, default=15, help="seconds between batches (default: 15)")
-    follow.add_argument("--show", action="store_true", help="print the first rows of each batch")
-
+    _add_follow_arguments(commands.add_parser("follow", help="Keep the replica and its gauge current from Kafka."))
     for name, job in all_jobs().items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
@@ -60,6 +64,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_follow_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("brokers", help="Kafka bootstrap servers")
+    parser.add_argument("work_dir", help="folder for the tables and the saved progress")
+    parser.add_argument("--every", type=float, default=15, help="seconds between batches (default: 15)")
+    parser.add_argument("--show", action="store_true", help="print the first rows of each batch")
+    parser.add_argument("--forward", metavar="FORMAT", help="also append each batch through this Spark data source")
+    parser.add_argument(
+        "--option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="an option of that data source; {table} stands for the table's name",
+    )
+
+
 def _add_job_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
     """Offer each of the job's optional parameters as an option of the same type."""
     parser.add_argument("data_dir", help="folder with one <table>.parquet per input table")

@@ -35,7 +35,7 @@ def _latest_and_count(versions: DataFrame) -> DataFrame:
 # The id comes last so that even one huge transaction can be split over many files.
 LINE_ORDER = ("created_at", "transaction_id", "id")
 
-REPORTING_LINES = Table("reporting_lines", model.LINE | ARRIVAL, BY_MONTH, LINE_ORDER, first_arrivals)
+REPORTING_LINES = Table("ledger_lines", model.LINE | ARRIVAL, BY_MONTH, LINE_ORDER, first_arrivals)
 SETTLED_TRANSACTIONS = Table(
     "transactions_settled", _SETTLED | ARRIVAL, BY_MONTH, ("id",), _last_arrivals_by_month
 )

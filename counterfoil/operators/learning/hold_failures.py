@@ -43,7 +43,8 @@ def failure_scores(holds: DataFrame, cutoff: datetime) -> DataFrame:
     and the time of day.
     """
     holds = materialize(holds).withColumn("label", F.expr("status = 'FAILED'"))
-    is_training = F.expr("status IN ('FAILED', 'SETTLED')") & (F.greatest("opened_at", "placed_at") < cutoff)
+    is_resolved = F.expr("status IN ('FAILED', 'SETTLED') AND amount IS NOT NULL")
+    is_training = is_resolved & (F.greatest("opened_at", "placed_at") < cutoff)
     training = holds.where(is_training)
     base_rate = training.agg(F.expr("(count_if(label) + 1) / (count(*) + 2)")).first()[0]
 

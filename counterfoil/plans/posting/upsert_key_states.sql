@@ -9,7 +9,8 @@ all_keys AS (
     SELECT idempotency_key, if(kind = 'hold', 'PROCESSING', 'COMPLETED'), ts, ts + INTERVAL 1 HOUR FROM creators
 ),
 owners AS (
-    SELECT idempotency_key AS key_value, id AS tx_id, NULL::BIGINT AS since FROM ledger_transactions
+    SELECT idempotency_key AS key_value, id AS tx_id, NULL::BIGINT AS since
+    FROM ledger_transactions WHERE idempotency_key IN (SELECT k.key_value FROM idempotency_keys k)
     UNION ALL
     SELECT idempotency_key, tx_id, seq FROM creators
 ),

@@ -18,10 +18,11 @@ from counterfoil.sources.warehouse import Warehouse
 
 ARCHIVE_CUTOFF = datetime(2025, 7, 1, tzinfo=UTC)
 
-YEARLY_TABLES = (
-    Table("ledger_transactions", model.TRANSACTION, BY_YEAR),
-    Table("ledger_lines", model.LINE, BY_YEAR),
-)
+# The yearly copy of each table of the extract.
+YEARLY_TABLES = {
+    "ledger_transactions": Table("yearly_transactions", model.TRANSACTION, BY_YEAR),
+    "ledger_lines": Table("yearly_lines", model.LINE, BY_YEAR),
+}
 MONTHLY_LINES = Table("monthly_lines", model.LINE, BY_MONTH, sort_by=LINE_ORDER)
 
 
@@ -31,16 +32,14 @@ def write_yearly_partitions(
     """Store transactions and lines by year, quarantining rows outside the years that have a partition."""
     warehouse = Warehouse(spark, work_dir)
     covered = within("created_at", year_bounds(first_year)[0], year_bounds(last_year)[1])
-    routes = [(table.name, table, True) for table in YEARLY_TABLES]
-    routes += [(table.name, Table(f"{table.name}_rejected", table.columns), False) for table in YEARLY_TABLES]
+    rejects = {source: Table(f"{table.name}_rejected", table.columns) for source, table in YEARLY_TABLES.items()}
     with warehouse.transaction() as change:
-        for source, target, stored in routes:
-            change.replace(target, read_table(spark, data_dir, source).where(covered == stored).distinct())
-    written = [
-        warehouse.read(target).select(F.lit(source).alias("table_name"), F.lit(stored).alias("stored"), "created_at")
-        for source, target, stored in routes
-    ]
-    return reduce(DataFrame.union, written).groupBy("table_name", BY_YEAR.value(), "stored").agg(*_extent("row_count"))
+        for source, table in YEARLY_TABLES.items():
+            rows = read_table(spark, data_dir, source).distinct()
+            change.replace(table, rows.where(covered))
+            change.replace(rejects[source], rows.where(~covered))
+    written = _times(warehouse, YEARLY_TABLES, stored=True).union(_times(warehouse, rejects, stored=False))
+    return written.groupBy("table_name", BY_YEAR.value(), "stored").agg(*_extent("row_count"))
 
 
 def write_monthly_sorted(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -80,15 +79,20 @@ def archive_old_partitions(
     """Move the years that lie wholly before a cutoff to an archive, and count what each tier holds."""
     live = Warehouse(spark, work_dir)
     archive = Warehouse(spark, archive_dir or live.folder.path("archive"))
-    live.create(*[(table, read_table(spark, data_dir, table.name).distinct()) for table in YEARLY_TABLES])
-    archive_years(live, archive, YEARLY_TABLES, cutoff)
-    stored = [
-        warehouse.read(table).select(F.lit(table.name).alias("table_name"), F.lit(tier).alias("tier"), "created_at")
-        for table in YEARLY_TABLES
-        for tier, warehouse in (("live", live), ("archive", archive))
-    ]
+    live.create(*[(table, read_table(spark, data_dir, source).distinct()) for source, table in YEARLY_TABLES.items()])
+    archive_years(live, archive, list(YEARLY_TABLES.values()), cutoff)
+    written = _times(live, YEARLY_TABLES, tier="live").union(_times(archive, YEARLY_TABLES, tier="archive"))
     partitions = F.count_distinct(BY_YEAR.value()).alias("partition_count")
-    return reduce(DataFrame.union, stored).groupBy("table_name", "tier").agg(partitions, *_extent("row_count"))
+    return written.groupBy("table_name", "tier").agg(partitions, *_extent("row_count"))
+
+
+def _times(warehouse: Warehouse, tables: dict[str, Table], **labels: object) -> DataFrame:
+    """The `created_at` of every stored row, with the `table_name` it came from and constant labels."""
+    parts = [
+        warehouse.read(table).select("created_at", F.lit(source).alias("table_name"))
+        for source, table in tables.items()
+    ]
+    return reduce(DataFrame.union, parts).withColumns({name: F.lit(value) for name, value in labels.items()})
 
 
 def _extent(count_name: str) -> list[Column]:

@@ -58,13 +58,14 @@ def kafka_sink(brokers: str) -> Sink:
     return send
 
 
-def format_sink(format_name: str, options_by_table: Mapping[str, Mapping[str, str]]) -> Sink:
-    """Append each batch through any Spark data source, such as `jdbc`.
+def format_sink(format_name: str, options: Mapping[str, str]) -> Sink:
+    """Append each batch through any Spark data source. `{table}` in an option stands for the table's name.
 
     Such a sink is outside the warehouse's transaction, so after a crash it may get a batch twice.
     """
 
     def append(table: str, rows: DataFrame) -> None:
-        rows.write.format(format_name).options(**options_by_table[table]).mode("append").save()
+        filled = {name: value.replace("{table}", table) for name, value in options.items()}
+        rows.write.format(format_name).options(**filled).mode("append").save()
 
     return append

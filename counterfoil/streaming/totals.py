@@ -1,7 +1,7 @@
 """Running totals of ledger lines: balances, settled amounts, and transactions that do not sum to zero.
 
-Each job remembers the lines it has counted in a table partitioned by month. A batch looks only at the
-stretches of time that it touches, and writes only what it changes.
+Each job remembers the lines it has counted in a table that is ordered by time. To find its repeats, a
+batch reads only the stretches of time that it touches, and it writes only what it changes.
 """
 
 from functools import partial
@@ -33,17 +33,18 @@ def _net_totals(totals: DataFrame) -> DataFrame:
 
 
 _ACCOUNT = dict.fromkeys(BALANCE_KEY, "string")
+_BY_TIME = ("created_at", "id")
 _WEIGHTED_LINE = REPORTING_LINES.columns | {"weight": "bigint"}
 _WEIGHTED_AMOUNT = f"cast(amount * int(weight) AS {model.TOTAL})"
 
-SEEN_LINES = Table("seen_lines", {"id": "string", "created_at": "timestamp"}, BY_MONTH)
+SEEN_LINES = Table("seen_lines", {"id": "string", "created_at": "timestamp"}, BY_MONTH, _BY_TIME)
 BALANCES = Table(
     "account_balances",
     _ACCOUNT | {"balance": model.TOTAL, "line_count": "bigint", "last_line_at": "timestamp"},
     merge=partial(combine, balance="sum", line_count="sum", last_line_at="max"),
 )
 
-REPORTED_LINES = Table("reported_lines", _WEIGHTED_LINE, BY_MONTH, merge=_net_weights)
+REPORTED_LINES = Table("reported_lines", _WEIGHTED_LINE, BY_MONTH, _BY_TIME, merge=_net_weights)
 WAITING_LINES = Table("waiting_lines", _WEIGHTED_LINE, merge=_net_weights)
 SETTLED_IDS = Table("settled_ids", {"transaction_id": "string"}, merge=drop_copies)
 SETTLED_TOTALS = Table(
@@ -53,7 +54,7 @@ SETTLED_TOTALS = Table(
     merge=_net_totals,
 )
 
-WATCHED_LINES = Table("watched_lines", _WEIGHTED_LINE, BY_MONTH, merge=_net_weights)
+WATCHED_LINES = Table("watched_lines", _WEIGHTED_LINE, BY_MONTH, _BY_TIME, merge=_net_weights)
 ZERO_SUM_ALERTS = Table(
     "zero_sum_alerts",
     {
@@ -84,7 +85,7 @@ def settled_totals_job(records: DataFrame, warehouse: Warehouse) -> StreamJob:
     def store(batch: DataFrame, change: Transaction) -> None:
         announced = batch.where("id IS NULL").select("transaction_id")
         revised = _line_revisions(warehouse, REPORTED_LINES, batch.where("id IS NOT NULL"))
-        settled = announced.union(warehouse.lookup(SETTLED_IDS, revised, ["transaction_id"])).distinct()
+        settled = materialize(announced.union(warehouse.lookup(SETTLED_IDS, revised, ["transaction_id"])).distinct())
         released = warehouse.lookup(WAITING_LINES, announced, ["transaction_id"])
         counted = lookup(revised, settled, "transaction_id", "left_semi").unionByName(released)
         waiting = lookup(revised, settled, "transaction_id", "anti").unionByName(_taken_back(released))

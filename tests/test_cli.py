@@ -26,12 +26,14 @@ def test_a_job_takes_its_options_and_shows_or_writes_its_result(spark, extract,
     assert "12.0000" in capsys.readouterr().out
 
 
-def test_following_the_broker_feeds_the_replica_and_the_gauge(spark, extract, work_dir, monkeypatch):
+def test_following_the_broker_feeds_the_replica_and_the_gauge(spark, extract, work_dir, tmp_path, monkeypatch):
     records = [line_record(1), status_record(1, "t", "SETTLED"), status_record(2, "open", "PENDING")]
     data_dir = extract(change_records=records)
     monkeypatch.setattr(cli, "read_kafka", lambda *_: stream_table(spark, data_dir, "change_records"))
     monkeypatch.setattr(cli, "run", lambda *jobs, every: run(*jobs))
-    cli.main(["follow", "broker.example:9092", work_dir])
+    forwarding = ["--forward", "orc", "--option", "path", str(tmp_path / "{table}")]
+    cli.main(["follow", "broker.example:9092", work_dir, *forwarding])
+    assert rows_of(spark.read.orc(str(tmp_path / "ledger_lines"))) == [("l", "t", "a", 1, "VND", NOON)]
     warehouse = Warehouse(spark, work_dir)
     assert Replica(warehouse).publish_view().count() == 1
     assert rows_of(warehouse.read(PENDING_GAUGE).select("pending_count")) == [(1,)]

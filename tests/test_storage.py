@@ -29,7 +29,7 @@ def test_rows_on_year_boundaries_are_stored_once_however_often_a_job_runs(spark,
 
 
 def test_archiving_survives_a_stop_and_takes_in_late_rows(spark, tmp_path, monkeypatch):
-    table = jobs.YEARLY_TABLES[1]
+    table = jobs.YEARLY_TABLES["ledger_lines"]
     live, archive = Warehouse(spark, str(tmp_path / "live")), Warehouse(spark, str(tmp_path / "archive"))
     live.create((table, frame(spark, LINE, [line("t", "a", year, utc(year, 3, 1)) for year in (2024, 2025)])))
 

@@ -142,15 +142,16 @@ def test_lines_are_shown_and_stored_by_month_in_order(spark, sample_dir, capsys)
 def test_a_second_start_adds_nothing_and_other_sinks_get_each_batch(spark, extract, work_dir, tmp_path):
     records = [line_record(1), line_record(2), record(LINES, 3, None), status_record(1, "t", "SETTLED")]
     stream = stream_table(spark, extract(change_records=records + records), "change_records")
-    targets = {name: {"path": str(tmp_path / name)} for name in ("reporting_lines", "transactions_settled")}
-    replica = Replica(Warehouse(spark, work_dir), sinks=[format_sink("json", targets)], live_view="live_lines")
+    sink = format_sink("json", {"path": str(tmp_path / "{table}")})
+    replica = Replica(Warehouse(spark, work_dir), sinks=[sink], live_view="live_lines")
     replica.replicate(stream, stream)
     version = replica.warehouse.version
     replica.replicate(stream, stream)
     assert replica.warehouse.version == version
     assert rows_of(spark.sql("SELECT * FROM live_lines")) == [("t", "a", 1, "VND", NOON, "SETTLED")]
     assert rows_of(replica.warehouse.read(quarantine_of(REPORTING_LINES)).select("reason")) == [("TOMBSTONE",)]
-    assert [spark.read.json(target["path"]).count() for target in targets.values()] == [4, 2]
+    assert spark.read.json(str(tmp_path / "ledger_lines")).count() == 4
+    assert spark.read.json(str(tmp_path / "transactions_settled")).count() == 2
 
 
 def test_the_last_settled_record_of_each_month_wins(spark, extract, work_dir):
