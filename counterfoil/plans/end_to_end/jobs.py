@@ -1,6 +1,9 @@
-"""The job that runs every stage in turn."""
+"""Jobs that run several stages in turn."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from counterfoil import model
 from counterfoil.operators.changes import publishing
@@ -8,8 +11,9 @@ from counterfoil.operators.changes.topics import LINES, TRANSACTIONS
 from counterfoil.operators.posting.entries import CLOSES, OPENS
 from counterfoil.operators.posting.journal import POSTED_LINES, POSTED_TRANSACTIONS, Journal
 from counterfoil.operators.reporting import net_by_account
-from counterfoil.sources.extract import read_ledger, read_table
+from counterfoil.sources.extract import LEDGER_TABLES, read_ledger, read_table, write_tables
 from counterfoil.sources.inbox import Inbox
+from counterfoil.sources.scratch import new_folder
 from counterfoil.sources.warehouse import Warehouse
 from counterfoil.streaming.replication import Replica
 
@@ -20,10 +24,7 @@ def post_replicate_report(spark: SparkSession, data_dir: str, work_dir: str | No
     The stored ledger is published first as a snapshot, so that a stored hold which a command settles
     is reported with all its lines. Accounts that the accounts table lacks have no type.
     """
-    journal = Journal(read_ledger(spark, data_dir), Warehouse(spark, work_dir))
-    with journal.warehouse.transaction() as change:
-        journal.apply(read_table(spark, data_dir, "payment_commands"), change)
-
+    journal = _post_commands(spark, data_dir, work_dir)
     topics = Inbox(spark, journal.warehouse.folder.path("change_inbox"), model.CHANGE_RECORD)
     _publish(journal, topics)
 
@@ -35,6 +36,32 @@ def post_replicate_report(spark: SparkSession, data_dir: str, work_dir: str | No
     return report.select("account_id", "currency", "account_type", "net_amount", "line_count")
 
 
+def roll_ledger_forward(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, next_dir: str | None = None
+) -> DataFrame:
+    """Post the commands and write the resulting ledger as the next extract, on which any other job can run.
+
+    Returns each written table's number of rows. The new extract has no repeated rows.
+    """
+    keys, transactions, lines = _post_commands(spark, data_dir, work_dir).ledger()
+    tables = dict(zip(LEDGER_TABLES, (keys, transactions, lines.distinct()), strict=True))
+    tables["accounts"] = read_table(spark, data_dir, "accounts")
+    next_dir = next_dir or new_folder(spark, "extract")
+    write_tables(spark, next_dir, tables)
+    counts = [
+        read_table(spark, next_dir, name).select(F.lit(name).alias("table_name"), F.expr("count(*) AS row_count"))
+        for name in tables
+    ]
+    return reduce(DataFrame.union, counts)
+
+
+def _post_commands(spark: SparkSession, data_dir: str, work_dir: str | None) -> Journal:
+    journal = Journal(read_ledger(spark, data_dir), Warehouse(spark, work_dir))
+    with journal.warehouse.transaction() as change:
+        journal.apply(read_table(spark, data_dir, "payment_commands"), change)
+    return journal
+
+
 def _publish(journal: Journal, topics: Inbox) -> None:
     """Deliver the snapshot once, and the journal whenever it has grown. Consumers ignore repeated rows."""
     stored, posted = journal.extract, journal.warehouse

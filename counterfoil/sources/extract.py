@@ -1,9 +1,13 @@
 """An extract: a folder with one Parquet file or folder, `<table>.parquet`, per input table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from counterfoil import model
+from counterfoil.concurrency import side_by_side
+from counterfoil.sources.folders import Folder
 
 TABLES = {
     "accounts": model.ACCOUNT,
@@ -20,6 +24,9 @@ TABLES = {
     "server_samples": model.SERVER_SAMPLE,
 }
 
+# The tables of a `model.Ledger`, in its order.
+LEDGER_TABLES = ("idempotency_keys", "ledger_transactions", "ledger_lines")
+
 # A backlog is taken in batches of about this size, so that a failure repeats only one of them.
 BATCH_BYTES = 256 * 2**30
 
@@ -36,13 +43,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_ledger(spark: SparkSession, data_dir: str) -> model.Ledger:
     """Read the tables that posting works on."""
-    return model.Ledger(
-        *read_tables(spark, data_dir, "idempotency_keys", "ledger_transactions", "ledger_lines")
-    )
+    return model.Ledger(*read_tables(spark, data_dir, *LEDGER_TABLES))
+
+
+def write_tables(spark: SparkSession, data_dir: str, tables: dict[str, DataFrame]) -> None:
+    """Write tables of a new extract. Fails rather than replace one that exists."""
+    writers = {name: rows.select(*TABLES[name]).write for name, rows in tables.items()}
+    side_by_side(spark, [partial(writer.parquet, f"{data_dir}/{name}.parquet") for name, writer in writers.items()])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Read one table as a stream: the files it has now, then each file that is added."""
+    if not Folder(spark, data_dir).exists(f"{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir}/{name}.parquet")
     reader = file_stream(spark, TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the path of a single file, but accepts a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

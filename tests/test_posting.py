@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from counterfoil.model import FEE_ACCOUNT, GATEWAY_ACCOUNT, IDEMPOTENCY_KEY, TRANSACTION
 from counterfoil.operators.posting import entries
 from counterfoil.operators.posting.journal import Journal
-from counterfoil.plans.end_to_end.jobs import post_replicate_report
+from counterfoil.plans.end_to_end.jobs import post_replicate_report, roll_ledger_forward
 from counterfoil.plans.posting import jobs
 from counterfoil.sources.extract import read_ledger
 from counterfoil.sources.warehouse import CheckFailedError, Warehouse
 from tests.building import (
     account,
+    add_file,
     at,
     fail,
     hold,
@@ -201,6 +202,24 @@ def test_the_whole_platform_reports_the_settled_lines_of_a_serial_run(spark, ext
     assert_same_rows(post_replicate_report(spark, data_dir), expected)
 
 
+def test_posting_goes_on_from_a_rolled_forward_extract(spark, extract, tmp_path):
+    tables = tangled_tables(seed=7, size=1200, families=40)
+    commands, next_dir = tables.pop("payment_commands"), str(tmp_path / "next")
+    serial = SerialLedger(extract(payment_commands=commands, **tables))
+    for command in serial.commands[:600]:
+        serial.run(command)
+    counts = roll_ledger_forward(spark, extract(payment_commands=commands[:600], **tables), next_dir=next_dir)
+    assert dict(rows_of(counts)) == {
+        "accounts": 0,
+        "idempotency_keys": len(serial.keys),
+        "ledger_transactions": len(serial.transactions),
+        "ledger_lines": len(serial.all_lines()),
+    }
+    add_file(next_dir, "payment_commands", commands[600:])
+    later = [(command["seq"], serial.run(command)) for command in serial.commands[600:]]
+    assert_same_rows(jobs.apply_commands(spark, next_dir), later)
+
+
 def assert_posted(result, expected):
     """Compare posted lines, whose ids only have to be different UUIDs; returns them with the ids."""
     rows = rows_of(result)
@@ -296,4 +315,6 @@ def test_a_busy_source_that_runs_dry_admits_only_what_fits(spark, extract, slice
 )
 def test_keys_and_statuses_under_tangled_commands(spark, extract, slice_at, job):
     slice_at(4)
-    assert assert_matches_sql(spark, job, extract(**tangled_tables(seed=5, size=800, families=40)))
+    tables = tangled_tables(seed=5, size=800, families=40)
+    tables["ledger_transactions"] += [transaction(f"{n}-2", "PENDING", idempotency_key=f"{n}-k9") for n in range(40)]
+    assert assert_matches_sql(spark, job, extract(**tables))

@@ -194,3 +194,8 @@ def test_a_file_that_is_copied_in_with_its_old_date_is_not_skipped(spark, extrac
     JOBS["stream_account_balances"](spark, data_dir, work_dir)
     os.utime(add_file(data_dir, "ledger_lines", [line("t", "a", 2)]), (0, 0))
     assert rows_of(JOBS["stream_account_balances"](spark, data_dir, work_dir)) == [("a", "VND", 3, 2, NOON)]
+
+
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_table(spark, str(tmp_path), "ledger_lines")
