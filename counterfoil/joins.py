@@ -1,6 +1,6 @@
 """Joins that Spark can split when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 # Up to this many values are written into the plan as a list instead of being joined.
 _MAX_LISTED = 256
+# Up to this many ids, some tens of megabytes, are broadcast.
+_MAX_BROADCAST_KEYS = 500_000
 
 
 def barrier(rows: DataFrame) -> DataFrame:
@@ -39,6 +41,17 @@ def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
 
 
+def prefilter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A transform that acts like `restrict` if the wanted keys are few enough to broadcast, and else does nothing.
+
+    It saves work ahead of an exact join, where a shuffle of its own would cost more than it saves.
+    """
+    keys = wanted.distinct()
+    if keys.count() > _MAX_BROADCAST_KEYS:
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     """Add whether each row's value is among the distinct `members`, which have one column of the rows.
 

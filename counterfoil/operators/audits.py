@@ -11,15 +11,12 @@ from counterfoil.functions.codes import translate
 from counterfoil.functions.money import total
 from counterfoil.joins import barrier, lookup
 from counterfoil.model import KEY_STATUS, Ledger
-from counterfoil.operators.ledger import distinct_rows, flag_suspense, latest_statuses, transactions_now
+from counterfoil.operators.ledger import distinct_rows, flag_suspense, latest_statuses, pending_with_lines
 from counterfoil.operators.posting.requests import key_owners
 from counterfoil.operators.rules import STORED_RULES, faults, list_reasons
 
 _ROW_NAME = ("table_name", "key_text", "key_time")
 
-# Money that a pending transaction has taken from its source, and which should now sit in suspense.
-_PAID_IN = "amount < 0 AND NOT on_suspense"
-
 
 def primary_key_violations(accounts: DataFrame, ledger: Ledger) -> DataFrame:
     """The keys that more than one row has, in each of the four tables."""
@@ -106,41 +103,39 @@ def key_status_audit(keys: DataFrame, transactions: DataFrame, as_of: datetime)
 
 
 def suspense_reconciliation(accounts: DataFrame, transactions: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per currency, the money in suspense against the money that pending transactions have paid in.
-
-    Only the lines that enter a sum are shuffled. All others just show that their currency exists.
-    """
-    flagged = flag_suspense(lines, accounts)
-    pending = transactions_now(transactions, "PENDING").select("transaction_id")
-    paid_in = lookup(flagged.where(_PAID_IN), pending, "transaction_id", "left_semi")
-    counted = distinct_rows(flagged.where("on_suspense").unionByName(paid_in), "currency", "amount", "on_suspense")
+    """For each currency of the ledger, the money in suspense against what pending transactions have paid in."""
     return (
-        counted.unionByName(lines.select("currency"), allowMissingColumns=True)
+        _suspense_claims(accounts, transactions, lines)
+        .unionByName(lines.select("currency"), allowMissingColumns=True)
         .groupBy("currency")
-        .agg(total(where="on_suspense").alias("suspense_balance"), total("-amount", _PAID_IN).alias("pending_total"))
+        .agg(total("in_suspense").alias("suspense_balance"), total("expected").alias("pending_total"))
         .selectExpr("*", "suspense_balance - pending_total AS difference", "difference != 0 AS critical")
     )
 
 
 def suspense_breaks(accounts: DataFrame, transactions: DataFrame, lines: DataFrame) -> DataFrame:
     """The transactions that make up the differences of `suspense_reconciliation`."""
-    relevant = flag_suspense(lines, accounts).where("on_suspense OR amount < 0")
-    positions = (
-        distinct_rows(relevant, "transaction_id", "currency", "amount", "on_suspense")
-        .groupBy("transaction_id", "currency")
-        .agg(total(where="on_suspense").alias("in_suspense"), total("-amount", _PAID_IN).alias("paid_in"))
-    )
     return (
-        lookup(positions, latest_statuses(transactions).drop("opened_at"), "transaction_id", "left")
-        .selectExpr(
-            "transaction_id",
-            "currency",
-            "status",
-            "in_suspense",
-            "if(status = 'PENDING', paid_in, 0) AS expected",
-            "in_suspense - expected AS difference",
-        )
+        _suspense_claims(accounts, transactions, lines)
+        .groupBy("transaction_id", "currency")
+        .agg(total("in_suspense").alias("in_suspense"), total("expected").alias("expected"))
+        .withColumn("difference", F.expr("in_suspense - expected"))
         .where("difference != 0")
+        .transform(lookup, latest_statuses(transactions), "transaction_id", "left")
+        .select("transaction_id", "currency", "status", "in_suspense", "expected", "difference")
+    )
+
+
+def _suspense_claims(accounts: DataFrame, transactions: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines that put money `in_suspense`, and debits of pending transactions by which it is `expected` there."""
+    flagged = flag_suspense(lines, accounts)
+    _, paid_in = pending_with_lines(transactions, flagged.where("amount < 0 AND NOT on_suspense"))
+    claims = flagged.where("on_suspense").unionByName(paid_in.drop("opened_at"))
+    return distinct_rows(claims, "transaction_id", "currency", "amount", "on_suspense").selectExpr(
+        "transaction_id",
+        "currency",
+        "if(on_suspense, amount, 0) AS in_suspense",
+        "if(on_suspense, 0, -amount) AS expected",
     )
 
 

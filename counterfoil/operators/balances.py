@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from counterfoil.functions.money import total
 from counterfoil.functions.times import month_start, utc_date
-from counterfoil.joins import restrict
+from counterfoil.joins import prefilter
 from counterfoil.model import GATEWAY_ACCOUNT, TOTAL
 from counterfoil.operators.core.slices import Slices, sums_as_of
 from counterfoil.operators.core.versions import combine
@@ -45,7 +45,7 @@ def balances_at(lines: DataFrame, probes: DataFrame) -> DataFrame:
     probes = materialize(probes)
     place = [*BALANCE_KEY, "created_at"]
     slices = Slices.plan(lines.select(place).union(probes.select(place)), BALANCE_KEY, "created_at")
-    movements = _postings(restrict(lines, probes.select(*BALANCE_KEY))).select(*place, "amount")
+    movements = _postings(lines.transform(prefilter(probes.select(*BALANCE_KEY)))).select(*place, "amount")
     return sums_as_of(probes, movements, slices, balance=f"cast(amount AS {TOTAL})")
 
 

@@ -92,21 +92,38 @@ class Slices:
         Rows that are equal in the order get the same sum. Values must not be null. With `with_totals`,
         the sum over the whole group is added as `<name>_total`.
         """
-        if self.cuts is None:
-            added = [f"sum({value}) OVER ({self._window()}) AS {name}" for name, value in sums.items()]
+        if self.cuts is not None:
+            return self._carried_sums(rows, sums, with_totals)
+        added = []
+        for name, value in sums.items():
+            added.append(f"sum({value}) OVER ({self._window()}) AS {name}")
             if with_totals:
-                added += [f"sum({value}) OVER ({self._whole()}) AS {name}_total" for name, value in sums.items()]
-            return rows.selectExpr("*", *added)
+                added.append(f"sum({value}) OVER ({self._whole()}) AS {name}_total")
+        return rows.selectExpr("*", *added)
+
+    def previous(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        """Add the value of the group's row before this one. Places must be unique and values not null."""
+        if self.cuts is None:
+            return rows.selectExpr("*", f"lag({value}) OVER ({self._window()}) AS {name}")
+        own = f"max_by({value}, {self.order}) AS _last"
+        carried = f"lag(_last) OVER ({self._window(order=SLICE)}) AS _carried"
+        added = f"coalesce(lag({value}) OVER ({self._window(SLICE)}), _carried) AS {name}"
+        return self._with_carry(rows, [own], [carried]).selectExpr(*rows.columns, added)
 
+    def _carried_sums(self, rows: DataFrame, sums: dict[str, str], with_totals: bool) -> DataFrame:
+        """A row's sum is that of all earlier slices plus that of its own slice so far.
+
+        Rows on a cut point all have the same sum and take it whole from the carry. So they need not
+        meet in one task, and are salted apart.
+        """
         on_cut = f"{SLICE} % 2 = 1"
-        across = self._window(order=SLICE)
+        over_slices, within_slice = self._window(order=SLICE), self._window(SLICE, "_salt")
         own, carried, added = [], [], []
         for name, value in sums.items():
             own.append(f"sum({value}) AS {name}")
-            # Rows on a cut point take their whole sum from the carry, so they need not meet in a task.
-            carried.append(f"sum({name}) OVER ({across}) - if({on_cut}, 0, {name}) AS _carried_{name}")
-            inside = f"sum({value}) OVER ({self._window(SLICE, '_salt')})"
-            added.append(f"coalesce(_carried_{name}, 0) + if({on_cut}, 0, {inside}) AS {name}")
+            carried.append(f"sum({name}) OVER ({over_slices}) - if({on_cut}, 0, {name}) AS _carried_{name}")
+            so_far = f"if({on_cut}, 0, sum({value}) OVER ({within_slice}))"
+            added.append(f"coalesce(_carried_{name}, 0) + {so_far} AS {name}")
             if with_totals:
                 carried.append(f"sum({name}) OVER ({self._whole(order=SLICE)}) AS _total_{name}")
                 uncut_total = f"sum({value}) OVER ({self._whole(SLICE, '_salt')})"
@@ -114,15 +131,6 @@ class Slices:
         salt = F.expr(f"if({on_cut}, xxhash64({', '.join(rows.columns)}), 0)")
         return self._with_carry(rows, own, carried).withColumn("_salt", salt).selectExpr(*rows.columns, *added)
 
-    def previous(self, rows: DataFrame, value: str, name: str) -> DataFrame:
-        """Add the value of the group's row before this one. Places must be unique and values not null."""
-        if self.cuts is None:
-            return rows.selectExpr("*", f"lag({value}) OVER ({self._window()}) AS {name}")
-        own = f"max_by({value}, {self.order}) AS _last"
-        carried = f"lag(_last) OVER ({self._window(order=SLICE)}) AS _carried"
-        added = f"coalesce(lag({value}) OVER ({self._window(SLICE)}), _carried) AS {name}"
-        return self._with_carry(rows, [own], [carried]).selectExpr(*rows.columns, added)
-
     def _with_carry(self, rows: DataFrame, own: list[str], carried: list[str]) -> DataFrame:
         """Join each row to what `carried` makes of the per-slice aggregates `own`."""
         sliced = self.assign(barrier(rows))

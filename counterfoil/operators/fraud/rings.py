@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterfoil.joins import barrier, lookup, restrict
+from counterfoil.joins import barrier, lookup, prefilter
 from counterfoil.operators.balances import balances
 from counterfoil.operators.core.components import linked_groups
 from counterfoil.operators.core.versions import combine, keep_last
@@ -114,8 +114,8 @@ def exposure(users: DataFrame, distances: DataFrame, lines: DataFrame) -> DataFr
     A shared wallet counts once, at its nearest owner's distance.
     """
     owned = distances.join(users.where("account_id IS NOT NULL"), "user_id")
-    wallets = barrier(combine(owned.select("account_id", "hops"), hops="min"))
-    funded = balances(restrict(lines, wallets.select("account_id"))).where("balance > 0")
+    wallets = materialize(combine(owned.select("account_id", "hops"), hops="min"))
+    funded = balances(lines.transform(prefilter(wallets.select("account_id")))).where("balance > 0")
     return (
         funded.join(wallets, "account_id")
         .groupBy("hops", "currency")

@@ -7,7 +7,7 @@ agree in id and time are copies; an id's present status is that of its latest ro
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from counterfoil.joins import flag_members
+from counterfoil.joins import barrier, flag_members, lookup, prefilter
 from counterfoil.model import ROW_KEY
 
 
@@ -34,6 +34,17 @@ def transactions_now(transactions: DataFrame, status: str) -> DataFrame:
     return latest_status_is(transactions, status).where("matches").drop("matches")
 
 
+def pending_with_lines(transactions: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The transactions that are pending now, and those of the lines that belong to them, with `opened_at`.
+
+    In a sound ledger few rows say PENDING, and then neither table is shuffled.
+    """
+    named = transactions.withColumn("transaction_id", F.col("id"))
+    ever_pending = prefilter(named.where("status = 'PENDING'").select("transaction_id"))
+    pending = barrier(transactions_now(named.transform(ever_pending), "PENDING"))
+    return pending, lookup(lines.transform(ever_pending), pending, "transaction_id")
+
+
 def settled_ids(transactions: DataFrame) -> DataFrame:
     """The `transaction_id` of every row that is settled."""
     return transactions.where("status = 'SETTLED'").selectExpr("id AS transaction_id")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterfoil.joins import barrier, lookup
 from counterfoil.operators.core.versions import keep_first
-from counterfoil.operators.ledger import distinct_rows, transactions_now
+from counterfoil.operators.ledger import distinct_rows, pending_with_lines
 from counterfoil.operators.posting.entries import CLOSES, WELL_FORMED, as_entries, from_hold
 
 # Only a hold with exactly one line on each side says plainly what to release.
@@ -35,9 +34,8 @@ def movements(lines: DataFrame) -> DataFrame:
 
 def hold_legs(transactions: DataFrame, lines: DataFrame) -> DataFrame:
     """Each pending transaction's source, suspense account and amount; null where a line is missing."""
-    pending = barrier(transactions_now(transactions, "PENDING").select("transaction_id"))
-    found = movements(lookup(lines, pending, "transaction_id", "left_semi"))
-    return pending.join(found, "transaction_id", "left").selectExpr(
+    pending, their_lines = pending_with_lines(transactions, lines)
+    return pending.join(movements(their_lines), "transaction_id", "left").selectExpr(
         "transaction_id",
         "hold.debit_id AS source_id",
         "hold.credit_id AS suspense_id",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from counterfoil import model
 from counterfoil.functions.codes import translate
-from counterfoil.joins import lookup, restrict
+from counterfoil.joins import lookup, prefilter, restrict
 from counterfoil.model import Ledger
 from counterfoil.operators.balances import balances, sum_lines
 from counterfoil.operators.core.versions import combine, keep_last
@@ -152,9 +152,9 @@ class Journal:
 
 
 def spendable_balances(lines: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
-    """Balances in the currency that commands move, of all accounts or of each given `account_id`."""
+    """Balances in the currency that commands move, of all accounts or at least of each given `account_id`."""
     spendable = lines.where(_SPENDABLE)
-    return balances(spendable if accounts is None else restrict(spendable, accounts))
+    return balances(spendable if accounts is None else spendable.transform(prefilter(accounts)))
 
 
 def _closed_transactions(closing: DataFrame, opened: DataFrame | None) -> DataFrame:

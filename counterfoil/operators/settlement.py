@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from counterfoil.functions.money import total
 from counterfoil.functions.times import HOUR, micros, period_number, period_start, utc_month
-from counterfoil.joins import lookup
 from counterfoil.operators.core.percentiles import OCCURRENCES, count_values, percentiles
 from counterfoil.operators.core.slices import Slices
 from counterfoil.operators.core.versions import combine
-from counterfoil.operators.ledger import distinct_rows, flag_suspense, latest_status_is, transactions_now
+from counterfoil.operators.ledger import (
+    distinct_rows,
+    flag_suspense,
+    latest_status_is,
+    pending_with_lines,
+    transactions_now,
+)
 from counterfoil.sources.scratch import materialize
 
 # Targets: 99% of internal payments settle within a second, and of external ones within five minutes.
@@ -65,8 +70,7 @@ def stuck_history(transactions: DataFrame, lines: DataFrame, start: datetime, en
 
 def hold_aging(accounts: DataFrame, transactions: DataFrame, lines: DataFrame, as_of: datetime) -> DataFrame:
     """The money that pending transactions have in each suspense account, by how long they have waited."""
-    held = flag_suspense(lines, accounts).where("on_suspense")
-    held = distinct_rows(held, "transaction_id", "account_id", "currency", "amount")
+    _, held = pending_with_lines(transactions, flag_suspense(lines, accounts).where("on_suspense"))
     opened_at = F.col("opened_at")
     age_band = (
         F.when(opened_at > as_of - EXTERNAL_TARGET, "on_target")
@@ -74,7 +78,7 @@ def hold_aging(accounts: DataFrame, transactions: DataFrame, lines: DataFrame, a
         .otherwise("stuck")
     )
     return (
-        lookup(held, transactions_now(transactions, "PENDING"), "transaction_id")
+        distinct_rows(held, "transaction_id", "opened_at", "account_id", "currency", "amount")
         .groupBy(F.expr("account_id AS suspense_id"), "currency", age_band.alias("age_band"))
         .agg(
             F.expr("count(DISTINCT transaction_id) AS holds"),

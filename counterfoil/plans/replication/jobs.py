@@ -17,7 +17,7 @@ from counterfoil.operators.changes.replica import (
     settled_versions,
 )
 from counterfoil.operators.changes.topics import ARRIVAL, LINES, TRANSACTIONS
-from counterfoil.sources.connectors import console_sink
+from counterfoil.sources.connectors import console_sink, kafka_sink
 from counterfoil.sources.extract import read_table, read_tables, stream_table
 from counterfoil.sources.inbox import Inbox
 from counterfoil.sources.layout import BY_MONTH, BY_YEAR, Partitioning, Table
@@ -93,10 +93,12 @@ def stream_transaction_upsert(spark: SparkSession, data_dir: str, work_dir: str
     return warehouse.read(MIRRORED_TRANSACTIONS).select(*model.ROW_KEY, *values, "lsn")
 
 
-def route_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Route the stream of the database's log to the topics of the two published tables."""
+def route_changes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, brokers: str | None = None
+) -> DataFrame:
+    """Route the stream of the database's log to the two published topics, on Kafka too if given `brokers`."""
     warehouse = Warehouse(spark, work_dir)
-    run(routing_job(stream_table(spark, data_dir, "wal_changes"), warehouse))
+    run(routing_job(stream_table(spark, data_dir, "wal_changes"), warehouse, [kafka_sink(brokers)] if brokers else []))
     routed = warehouse.read(ROUTED_CHANGES)
     return routed.select("lsn", "topic", "partition_no", "op", "row_data.id", "row_data.created_at")
 

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from counterfoil.joins import FORCE_SKEW_SPLIT, flag_members, lookup
+from counterfoil import joins
+from counterfoil.joins import FORCE_SKEW_SPLIT, flag_members, lookup, prefilter
 from counterfoil.operators.core.components import connected_components, linked_groups
 from counterfoil.operators.core.percentiles import count_values, percentiles
 from counterfoil.operators.core.slices import SLICE, Slices, sums_as_of
@@ -132,3 +133,9 @@ def test_a_lookup_between_aggregates_lets_spark_split_the_hot_key(spark, setting
 def test_members_are_flagged_whether_listed_or_joined(spark, members):
     flagged = flag_members(spark.range(1200), spark.range(members), "member")
     assert_same_rows(flagged, [(number, number < members) for number in range(1200)])
+
+
+def test_rows_are_prefiltered_only_by_keys_that_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_KEYS", 3)
+    assert spark.range(10).transform(prefilter(spark.range(3).union(spark.range(3)))).count() == 3
+    assert spark.range(10).transform(prefilter(spark.range(4))).count() == 10
