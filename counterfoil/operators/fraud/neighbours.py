@@ -64,6 +64,7 @@ def review_queue(users: DataFrame, links: DataFrame, size: int = 50) -> DataFram
         counts = counts.unionByName(_neighbours_on_hubs(contenders, flagged, len(hubs)))
     totals = counts.groupBy("user_id", "shared_entities").agg(F.expr("sum(neighbours) AS flagged_neighbours"))
     best = totals.orderBy(F.desc("flagged_neighbours"), F.desc("shared_entities"), "user_id").limit(size)
+    # From here on there are at most `size` rows.
     rank = "struct(-flagged_neighbours, -shared_entities, user_id, flagged_neighbours, shared_entities)"
     placed = best.agg(F.expr(f"sort_array(collect_list({rank})) AS queue")).selectExpr("posexplode(queue)")
     return users.join(F.broadcast(placed), F.expr("user_id = col.user_id")).selectExpr(

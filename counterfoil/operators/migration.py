@@ -121,6 +121,7 @@ class ColumnMigration:
         return F.col(self.column) == F.lit(self.placeholder)
 
     def _partitions_with(self, condition: Column) -> list[tuple[object, int]]:
+        """The partitions that have such rows, oldest first, and how many each has."""
         rows = self.warehouse.read(self.table).where(condition)
         return sorted(map(tuple, rows.groupBy(self.table.partitioning.value()).count().collect()))
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterfoil.joins import lookup, restrict
-from counterfoil.model import GATEWAY_ACCOUNT, LEDGER_CURRENCY, TOTAL
+from counterfoil.model import LEDGER_CURRENCY, TOTAL
 from counterfoil.operators.core.components import linked_groups
 from counterfoil.operators.core.slices import Slices, slice_rows, sums_as_of
 from counterfoil.operators.posting.entries import CLOSES, OPENS, WELL_FORMED, as_entries, from_hold
@@ -65,9 +65,7 @@ class Position(NamedTuple):
     movements: DataFrame  # as from holds.movements
 
 
-def judge_commands(
-    commands: DataFrame, position: Position, exempt: tuple[str, ...] = (GATEWAY_ACCOUNT,)
-) -> DataFrame:
+def judge_commands(commands: DataFrame, position: Position, exempt: tuple[str, ...]) -> DataFrame:
     """Every command as an entry with its `outcome`. Accepted entries say in full what they move.
 
     An entry that names a stored, pending transaction also gets that transaction's `stored_row`.
@@ -88,6 +86,7 @@ def _judge(waiting: DataFrame, slices: Slices) -> DataFrame:
     decided = step.where("outcome IS NOT NULL")
     rest = _fold_in(decided, step.where("outcome IS NULL").drop("outcome"), slices)
     if undecided <= slice_rows(waiting.sparkSession):
+        # So few are left that one task replays them faster than their groups could be found.
         return decided.unionByName(materialize(replay_in_order(rest.withColumn("group", F.lit(0)))))
     judge_rest = _judge if undecided <= total / 2 else _judge_by_groups
     return decided.unionByName(judge_rest(materialize(rest), slices))

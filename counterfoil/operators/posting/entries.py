@@ -7,7 +7,7 @@ from counterfoil.functions.codes import translate
 from counterfoil.functions.identifiers import derived_uuid
 from counterfoil.functions.money import total
 from counterfoil.joins import restrict
-from counterfoil.model import AMOUNT, FEE_ACCOUNT, KEY_LIFETIME, KEY_STATUS, LEDGER_CURRENCY, STATUS_AFTER
+from counterfoil.model import AMOUNT, KEY_LIFETIME, KEY_STATUS, LEDGER_CURRENCY, STATUS_AFTER
 from counterfoil.operators.core.versions import keep_first
 
 OPENS = "kind IN ('transfer', 'hold')"
@@ -67,7 +67,7 @@ def opening_entries(commands: DataFrame, kind: str, keys: DataFrame, charge_fees
     return keep_first(entries, ["idempotency_key"], ["seq"]).join(used, "idempotency_key", "anti")
 
 
-def lines_of(entries: DataFrame, fee_account: str = FEE_ACCOUNT) -> DataFrame:
+def lines_of(entries: DataFrame, fee_account: str) -> DataFrame:
     """A debit and a credit line per entry, and a third line for a fee, which the debited account pays."""
 
     def leg(name: str, account: Column, amount: str) -> Column:

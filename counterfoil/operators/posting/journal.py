@@ -4,6 +4,7 @@ The extract is never copied or changed. New lines, and new versions of transacti
 warehouse in one transaction, and the present ledger is the extract read together with them.
 """
 
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -51,12 +52,17 @@ BALANCES = Table(
 UNRESOLVED_LINES = Table("unresolved_lines", model.LINE)
 
 
+@dataclass(frozen=True)
 class Journal:
-    """Posts commands on top of an extracted ledger. Posting the same commands again changes nothing."""
+    """Posts commands on top of an extracted ledger. Posting the same commands again changes nothing.
 
-    def __init__(self, extract: Ledger, warehouse: Warehouse):
-        self.extract = extract
-        self.warehouse = warehouse
+    The `exempt` accounts may go negative, and fees are paid to the `fee_account`.
+    """
+
+    extract: Ledger
+    warehouse: Warehouse
+    exempt: tuple[str, ...] = (model.GATEWAY_ACCOUNT,)
+    fee_account: str = model.FEE_ACCOUNT
 
     def ledger(self) -> Ledger:
         """The ledger as it stands now."""
@@ -103,7 +109,7 @@ class Journal:
             transactions=self._named_transactions(commands),
             movements=self._movements(commands.where(entries.CLOSES)),
         )
-        judged = judge_commands(commands, position)
+        judged = judge_commands(commands, position, self.exempt)
         accepted = judged.where("outcome = 'ACCEPTED'")
         change.append(OUTCOMES, judged)
         self._post(change, accepted.where(entries.OPENS), accepted.where(entries.CLOSES))
@@ -116,7 +122,7 @@ class Journal:
         if closing is not None:
             closed = _closed_transactions(closing, opened)
             closed_keys = _keys_of_closed(_union(self._key_versions().drop("posting_no"), new_keys), closed)
-        lines = entries.lines_of(_union(opening, closing))
+        lines = entries.lines_of(_union(opening, closing), self.fee_account)
         change.require_none(entries.unbalanced_commands(lines), "Each command's lines must sum to zero")
         change.append(POSTED_LINES, lines)
         # These two tables keep the last version of each key, so appending a version upserts it.

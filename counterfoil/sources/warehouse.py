@@ -88,15 +88,9 @@ class Warehouse:
 
         Rows are picked before they are merged, and partitions that no probe falls in are not opened.
         """
-        layout, partitions, nearby = table.partitioning, None, F.lit(True)
-        if layout and layout.source in on and self.state(table).folders:
-            spans = probes.groupBy(layout.value())
-            if table.columns[layout.source] == "timestamp":
-                spans = spans.agg(*[bound(F.unix_micros(layout.source)) for bound in (F.min, F.max)]).collect()
-                nearby = _within_spans(layout.source, spans)
-            else:
-                spans = spans.count().collect()
-            partitions = [span[0] for span in spans]
+        partitions, nearby = None, "true"
+        if table.partitioning and table.partitioning.source in on and self.state(table).folders:
+            partitions, nearby = _whereabouts(table, probes)
         return self._read(table, partitions, lambda rows: restrict(rows.where(nearby), probes.select(*on)))
 
     @contextmanager
@@ -305,10 +299,17 @@ def _conform(rows: DataFrame, table: Table, state: TableState) -> DataFrame:
     return rows.selectExpr(*selected)
 
 
-def _within_spans(time: str, spans: list) -> str:
-    """A filter on the probes' time range in each partition, which lets Parquet skip row groups."""
-    ranges = [f"{time} BETWEEN timestamp_micros({low}) AND timestamp_micros({high})" for _, low, high in spans]
-    return " OR ".join(ranges) or "false"
+def _whereabouts(table: Table, probes: DataFrame) -> tuple[list, str]:
+    """The partitions that probes fall in, and a filter on their time range in each, which skips row groups.
+
+    One row per partition is collected.
+    """
+    source, by_partition = table.partitioning.source, probes.groupBy(table.partitioning.value())
+    if table.columns[source] != "timestamp":
+        return [partition for partition, _ in by_partition.count().collect()], "true"
+    spans = by_partition.agg(F.min(F.unix_micros(source)), F.max(F.unix_micros(source))).collect()
+    ranges = [f"{source} BETWEEN timestamp_micros({low}) AND timestamp_micros({high})" for _, low, high in spans]
+    return [partition for partition, *_ in spans], " OR ".join(ranges) or "false"
 
 
 def _manifest_name(version: int) -> str:

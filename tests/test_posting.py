@@ -291,7 +291,7 @@ def test_a_fee_that_does_not_fit_leaves_the_key_free_and_line_ids_repeat(spark,
 
 def test_unbalanced_lines_publish_nothing(spark, extract, work_dir, monkeypatch):
     balanced = entries.lines_of
-    monkeypatch.setattr(entries, "lines_of", lambda rows: balanced(rows).withColumn("amount", F.abs("amount")))
+    monkeypatch.setattr(entries, "lines_of", lambda *given: balanced(*given).withColumn("amount", F.abs("amount")))
     with pytest.raises(CheckFailedError, match="sum to zero"):
         jobs.post_transfers(spark, extract(payment_commands=in_order([transfer("t", "a", "b", 1)])), work_dir)
     assert Warehouse(spark, work_dir).version == 0
