@@ -5,6 +5,7 @@ from tests.comparing import assert_same_rows
 
 KNOWN, NEW = (f"{letter * 8}-0000-4000-8000-000000000000" for letter in "ab")
 
+# Feed rows made up for these tests, some of them deliberately faulty.
 FEED = [
     (1, KNOWN.upper(), "impostor", "SUSPENSE", "USD", None),
     (2, NEW, "🍜" * 256, "t" * 51, " VND", "2026-02-30T00:00:00Z"),

@@ -42,6 +42,7 @@ def logged(lsn, op, row, table="transactions_2026", schema="operation"):
 def data_dir(request, sample_dir, extract):
     if request.param == "sample":
         return sample_dir("sf0.01")
+    # Awkward payment notes, made up for these tests.
     notes = [None, "", "null", 'said "ok" \\ left\n\t', "🍜\u0000"]
     transactions = [transaction("t", " ", at(number / 1e6), description=note) for number, note in enumerate(notes)]
     lines = [line("t", "a", amount, utc(1969, 12, 31)) for amount in ("0", "-0.5", "0.0001", "999999999999999.9999")]

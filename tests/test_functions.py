@@ -29,6 +29,7 @@ def test_only_real_times_with_a_zone_are_read(spark):
         "2026-03-01T03:00:00-0230": utc(2026, 3, 1, 5, 30),
         "2024-02-29T03:00+01": utc(2024, 2, 29, 2),
     }
+    # Deliberately faulty times, made up for this test.
     unreadable = ["2026-03-01T10:02:03", "2026-03-01", "2026", "2026-02-29T00:00:00Z", "2026-03-01T25:00:00Z"]
     unreadable += ["2026-03-01T10:02:03Z\n", " 2026-03-01T10:02:03Z", "now", "", None]
     expected |= dict.fromkeys(unreadable)
