@@ -48,7 +48,8 @@ class Folder:
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(self.path(name))
+            failure = FileExistsError if self._system.exists(target) else OSError
+            raise failure(f"Could not create {self.path(name)}")
 
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))

@@ -9,7 +9,7 @@ removed, so a reader is not disturbed by a writer, and a failed write is simply
 import json
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -174,17 +174,17 @@ class Warehouse:
         return next((paths[start:] for start, size in enumerate(sizes) if size <= sum(sizes[start + 1 :])), paths)
 
     def _publish(self, before: dict[str, TableState], after: dict[str, TableState], batches: dict[str, str]) -> None:
+        """Create the next manifest. If another writer takes that number first, build on theirs."""
         with self._lock:
-            self._catch_up()
-            for name in after:
-                if self._tables.get(name) != before.get(name):
-                    raise ConflictError(f"Table {name} was changed by another writer")
-            tables = {name: asdict(state) for name, state in (self._tables | after).items()}
-            manifest = json.dumps({"tables": tables, "batches": self._batches | batches})
-            try:
-                self.folder.create_text(_manifest_name(self._version + 1), manifest)
-            except FileExistsError as taken:
-                raise ConflictError("Another writer published at the same moment") from taken
+            while True:
+                self._catch_up()
+                if changed := [name for name in after if self._tables.get(name) != before.get(name)]:
+                    raise ConflictError(f"Another writer has changed {', '.join(changed)}")
+                tables = {name: asdict(state) for name, state in (self._tables | after).items()}
+                manifest = json.dumps({"tables": tables, "batches": self._batches | batches})
+                with suppress(FileExistsError):
+                    self.folder.create_text(_manifest_name(self._version + 1), manifest)
+                    return
 
     def _catch_up(self) -> None:
         """Load the newest manifest. Their numbers have no gaps, so it is found without listing them."""

@@ -79,6 +79,17 @@ def test_writers_conflict_only_over_the_same_table(spark, warehouse, work_dir, r
     assert_same_rows(warehouse.read(PLAIN), [(*OLD, 1)])
 
 
+def test_a_writer_that_loses_the_race_for_a_version_takes_the_next(spark, warehouse, work_dir, rows, monkeypatch):
+    def after_a_rival(name, text):
+        monkeypatch.undo()
+        Warehouse(spark, work_dir).create((SUMMED, rows.limit(1)))
+        warehouse.folder.create_text(name, text)
+
+    monkeypatch.setattr(warehouse.folder, "create_text", after_a_rival)
+    warehouse.overwrite(PLAIN, rows)
+    assert warehouse.version == 2 and warehouse.has(PLAIN) and warehouse.has(SUMMED)
+
+
 def test_an_inbox_takes_each_delivery_once(spark, work_dir, rows):
     inbox = Inbox(spark, work_dir, COLUMNS)
     inbox.deliver("first", rows)
