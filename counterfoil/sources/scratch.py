@@ -1,9 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that losing an executor loses nothing."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,19 +39,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table has a true size and can be read by column. So the planner can tell
     when a shrinking set of rows has become small enough to broadcast.
     """
-    spark = rows.sparkSession
-    path = f"{_scope_folder.get() or shared_folder(spark)}/step-{uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_step(rows, _current_folder(rows.sparkSession))
+
+
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `materialize`, but later joins and groupings by the key leave these rows where they are.
+
+    A task writes a file for each bucket that it has rows of, so this suits rows that already lie together by key.
+    Spark keeps buckets only for a named table, so one is in the session's catalog for a moment.
+    """
+    spark, name = rows.sparkSession, f"counterfoil_step_{uuid4().hex}"
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=f"{_current_folder(spark)}/{name}")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free everything that is materialized inside the block when the block ends."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free everything that is materialized inside the block when the block ends.
+
+    The block is given a function that materializes a result outside of it, so that the result stays.
+    """
+    keep = partial(_write_step, folder=_current_folder(spark))
     with TemporaryFolder(spark, shared_folder(spark)) as folder:
         token = _scope_folder.set(folder.root)
         try:
-            yield
+            yield keep
         finally:
             _scope_folder.reset(token)
 
@@ -63,3 +79,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or shared_folder(spark)
+
+
+def _write_step(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/step-{uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
