@@ -16,7 +16,7 @@ from counterfoil.llm.pii.detection import find_personal_data, starter_model
 from counterfoil.llm.pii.patterns import PATTERN_KINDS
 from counterfoil.llm.quality_ranker import classify_quality, fit_ranker_to_labels
 from counterfoil.llm.quality_rules import apply_quality_rules
-from counterfoil.llm.tables import read_corpus_table, tokenized, tokenizer_file, training_labels
+from counterfoil.llm.tables import read_corpus_table, tokenizer_file, training_labels, training_tokenization
 from counterfoil.llm.token_files import in_id_order, read_token_files, write_token_files
 from counterfoil.llm.training import is_held_out
 from counterfoil.llm.url_filter import declared_aliases, judge_urls, rule_table
@@ -64,7 +64,7 @@ def store_token_ids(
     """Write the ids of all documents as shards in a new folder, and report what the shards hold."""
     folder = work_dir or new_folder(spark, "tokens")
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    write_token_files(tokenized(in_id_order(docs), tokenizer_dir), folder)
+    write_token_files(in_id_order(docs), folder, training_tokenization(tokenizer_dir))
     return read_token_files(spark, folder, with_ids=False)
 
 
@@ -93,8 +93,8 @@ def pack_documents(
     spark: SparkSession, data_dir: str, max_tokens: int = BestFit.tokens, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The sequence and offset of every piece of every document."""
-    tokens = tokenized(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
-    return pack(cut_pieces(tokens, max_tokens).drop("ids"), BestFit(max_tokens))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return pack(cut_pieces(docs, training_tokenization(tokenizer_dir), max_tokens).drop("ids"), BestFit(max_tokens))
 
 
 def _listed(spans: str) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from counterfoil.llm.columns import boxed
 from counterfoil.llm.ragged import Ragged, offsets_of
 from counterfoil.llm.token_files import checksums
+from counterfoil.llm.tokenizing import Tokenization, map_ids
 from counterfoil.sources.scratch import materialize
 
 
@@ -64,15 +65,17 @@ class BestFit:
         return sequences, offsets
 
 
-def cut_pieces(tokens: DataFrame, max_tokens: int = BestFit.tokens) -> DataFrame:
+def cut_pieces(
+    rows: DataFrame, tokenization: Tokenization | None = None, max_tokens: int = BestFit.tokens
+) -> DataFrame:
     """Cut rows of `doc_id` and `ids` into rows of `doc_id`, `piece`, `start`, `length`, `ids_crc32` and `ids`.
 
-    Only a document with more than `max_tokens` is cut. Its first piece takes the remainder and all others are
-    full. Null or empty ids give no piece. Other columns are dropped.
+    With a tokenization, the ids are made from each row's `text`. Only a document with more than `max_tokens` is cut.
+    Its first piece takes the remainder and all others are full. Null or empty ids give no piece. Other columns
+    are dropped.
     """
     columns = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>"
-    rows = tokens.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
-    return rows.mapInArrow(partial(_cut, max_tokens=max_tokens), columns)
+    return map_ids(rows, tokenization, partial(_cut, max_tokens=max_tokens), columns)
 
 
 def pack(pieces: DataFrame, fit: BestFit = BestFit(), group_pieces: int = 20_000) -> DataFrame:
@@ -118,7 +121,7 @@ def _cut(batches: Iterator[pa.RecordBatch], max_tokens: int) -> Iterator[pa.Reco
         piece = np.arange(len(document)) - offsets_of(counts)[document]
         end = ids.sizes[document] - (counts[document] - 1 - piece) * max_tokens
         start = np.maximum(0, end - max_tokens)
-        pieces = Ragged.of_sizes(ids.values, end - start)
+        pieces = Ragged.of_sizes(ids.values.astype(np.int32, copy=False), end - start)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(document),

@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterfoil.llm.tokenizing import token_ids
+from counterfoil.llm.tokenizing import Tokenization
 from counterfoil.llm.training import is_held_out
 
 END_OF_DOCUMENT = 0
@@ -28,7 +28,6 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
-def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each row's `doc_id` and the `ids` that a model is trained on, which end with `END_OF_DOCUMENT`."""
-    ids = token_ids(tokenizer_file("byte_bpe_50k.json", tokenizer_dir), END_OF_DOCUMENT)
-    return docs.select("doc_id", ids.alias("ids"))
+def training_tokenization(tokenizer_dir: str | None = None) -> Tokenization:
+    """How documents become the ids that a model is trained on, each ending with `END_OF_DOCUMENT`."""
+    return Tokenization.load(tokenizer_file("byte_bpe_50k.json", tokenizer_dir), END_OF_DOCUMENT)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from counterfoil.llm.columns import slices_by_size
 from counterfoil.llm.ragged import Ragged, offsets_of
 from counterfoil.llm.simple8b import decode, encode
+from counterfoil.llm.tokenizing import Tokenization, map_ids
 
 MAGIC = int.from_bytes(b"S8BTOK01", "little")
 
@@ -44,13 +45,15 @@ def in_id_order(docs: DataFrame) -> DataFrame:
     return docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
 
 
-def write_token_files(tokens: DataFrame, folder: str, block_ids: int = 512) -> None:
-    """Write rows of `doc_id` and `ids` in their present order. Fails if the folder has a manifest already.
+def write_token_files(
+    rows: DataFrame, folder: str, tokenization: Tokenization | None = None, block_ids: int = 512
+) -> None:
+    """Write each row's `doc_id` and `ids`, or those of its `text` by a tokenization, in the rows' present order.
 
-    Null ids are stored as no ids, and a null or repeated `doc_id` as it is. No rows give no shards.
+    Null ids are stored as no ids, and a null or repeated `doc_id` as it is. No rows give no shards. Fails if the
+    folder has a manifest already.
     """
-    rows = tokens.select(F.col("doc_id").cast("bigint"), "ids")
-    shards = rows.mapInArrow(partial(_write_shard, folder=folder, block_ids=block_ids), _MANIFEST)
+    shards = map_ids(rows, tokenization, partial(_write_shard, folder=folder, block_ids=block_ids), _MANIFEST)
     shards.write.parquet(f"{folder}/manifest")
 
 

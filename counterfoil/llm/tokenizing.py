@@ -6,13 +6,14 @@ tokenized. Any other tokenizer gets whole texts. The ids are the same either way
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
@@ -35,29 +36,53 @@ _STARTS_WORD = (_BYTES == ord(" "))[:, None] & _IS_NO_SPACE
 _ENDS_WORD = _IS_LETTER[:, None] & _IS_NO_LETTER
 
 
-def token_ids(tokenizer_file: str | Path, end_id: int | None = None, text: str = "text") -> Column:
-    """The ids of a whole text as an array, followed by `end_id` if there is one.
+@dataclass(frozen=True)
+class Tokenization:
+    """A tokenizer's definition, which is sent along with the tasks, and the id that ends each text, if any.
 
-    No special token is added, and their strings in a text are ordinary text. A null text is empty. The file is
-    read here and sent along, so executors need no copy.
+    No special token is added, and their strings in a text are ordinary text. A null text is empty.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    token_bytes = _token_sizes(Tokenizer.from_str(definition))
-
-    @F.arrow_udf("array<int>")
-    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = _load(definition)
-        for texts in batches:
-            for part in text_slices(texts, _BATCH_BYTES):
-                if token_bytes is None:
-                    ids = _encode(tokenizer, texts[part])
-                else:
-                    ids = _encode_by_piece(tokenizer, texts[part], token_bytes)
-                if end_id is not None:
-                    ids = Ragged.of_sizes(np.insert(ids.values, ids.offsets[1:], end_id), ids.sizes + 1)
-                yield ids.to_arrow()
-
-    return tokenize(whole_text(text))
+
+    definition: str
+    token_bytes: np.ndarray | None
+    end_id: int | None
+
+    @classmethod
+    def load(cls, tokenizer_file: str | Path, end_id: int | None = None) -> "Tokenization":
+        """Read a `tokenizer.json`."""
+        definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        return cls(definition, _token_sizes(Tokenizer.from_str(definition)), end_id)
+
+    def id_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn batches of `doc_id` and `text` into batches of `doc_id` and `ids`."""
+        tokenizer = _load(self.definition)
+        for docs in (batch[part] for batch in batches for part in text_slices(batch["text"], _BATCH_BYTES)):
+            if self.token_bytes is None:
+                ids = _encode(tokenizer, docs["text"])
+            else:
+                ids = _encode_by_piece(tokenizer, docs["text"], self.token_bytes)
+            if self.end_id is not None:
+                ids = Ragged.of_sizes(np.insert(ids.values, ids.offsets[1:], self.end_id), ids.sizes + 1)
+            pa.default_memory_pool().release_unused()
+            yield pa.record_batch({"doc_id": docs["doc_id"], "ids": ids.to_arrow()})
+
+
+def tokenize(docs: DataFrame, tokenization: Tokenization) -> DataFrame:
+    """Each row's `doc_id` and the `ids` of its whole text. Other columns are dropped."""
+    return map_ids(docs, tokenization, lambda batches: batches, "doc_id bigint, ids array<int>")
+
+
+def map_ids(rows: DataFrame, tokenization: Tokenization | None, work: Callable, returns: str) -> DataFrame:
+    """What `work` makes of each partition's Arrow batches of `doc_id` and `ids`.
+
+    With a tokenization the rows have a `text` in place of ids. It is tokenized in the process that does the
+    work, so that the ids, which are nearly twice its size, make no round trip through Spark.
+    """
+    doc_id = F.col("doc_id").cast("bigint")
+    if tokenization is None:
+        return rows.select(doc_id, "ids").mapInArrow(work, returns)
+    texts = rows.select(doc_id, whole_text().alias("text"))
+    return texts.mapInArrow(lambda batches: work(tokenization.id_batches(batches)), returns)
 
 
 def _load(definition: str) -> Tokenizer:

@@ -61,7 +61,8 @@ def test_the_job_places_every_token_once_in_few_sequences(spark, corpus, sample_
 def test_groups_are_packed_apart_and_sequences_can_be_assembled(spark):
     rows = [(number, [number] * (1 + number % 23)) for number in range(200)] + [(5, [5, 5])] * 100
     tokens = spark.createDataFrame([*rows, (900, None), (901, [])], "doc_id bigint, ids array<int>")
-    packed = pack(with_clashes(cut_pieces(tokens, 16), "offset", "number", "group"), BestFit(16), group_pieces=100)
+    pieces = with_clashes(cut_pieces(tokens, max_tokens=16), "offset", "number", "group")
+    packed = pack(pieces, BestFit(16), group_pieces=100)
     assert max(sequence_lengths(packed.where("number = 'mine'").collect())) == 16
     sequences = assemble_sequences(packed).collect()
     assert sorted(token for row in sequences for token in row.ids) == sorted(token for _, ids in rows for token in ids)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from counterfoil.llm import jobs, simple8b
 from counterfoil.llm.tables import tokenizer_file
 from counterfoil.llm.token_files import Shard, read_token_files, write_token_files
-from counterfoil.llm.tokenizing import token_ids
+from counterfoil.llm.tokenizing import Tokenization, tokenize
 from tests.llm.texts import ODD_ROWS, as_bytes, bag, documents, library_ids, sample_rows, with_clashes
 
 RUNS = st.tuples(st.integers(0, 63), st.integers(1, 130), st.sampled_from([1, 1, -1]))
@@ -37,8 +37,8 @@ def test_ids_equal_those_of_the_library_on_whole_texts(spark, name):
     pieces = [" ", " ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "a", "the", "'", "'s", "ll", ".", "1", "é", "日", "’"]
     random = np.random.default_rng(0)
     rows = [*ODD_ROWS, *enumerate("".join(random.choice(pieces, 12)) for _ in range(3000))]
-    found = documents(spark, rows).select(token_ids(tokenizer_file(name))).collect()
-    assert [row[0] for row in found] == [library_ids(text, name) for _, text in rows]
+    found = tokenize(documents(spark, rows), Tokenization.load(tokenizer_file(name))).collect()
+    assert [row.ids for row in found] == [library_ids(text, name) for _, text in rows]
 
 
 def test_the_job_stores_documents_in_id_order_across_shards(spark, corpus, sample_dir, settings, work_dir):
