@@ -15,7 +15,7 @@ from counterfoil.llm.packing import cut_pieces, pack
 from counterfoil.llm.pii.detection import redact, starter_model
 from counterfoil.llm.quality_ranker import classify_quality, fit_ranker_to_labels
 from counterfoil.llm.quality_rules import apply_quality_rules
-from counterfoil.llm.tables import read_corpus_table, tokenized, training_labels
+from counterfoil.llm.tables import read_corpus_table, training_labels, training_tokenization
 from counterfoil.sources.scratch import materialize, scratch_scope
 
 
@@ -52,7 +52,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is one piece that has only the end id. `assemble_sequences` joins the pieces up.
     """
-    packed = pack(cut_pieces(tokenized(docs)))
+    packed = pack(cut_pieces(docs, training_tokenization()))
     return packed.select(*packed.drop("ids").columns, "ids")
 
 
