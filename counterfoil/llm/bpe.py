@@ -25,17 +25,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterfoil.llm.columns import boxed, text_slices, whole_text
-from counterfoil.llm.ragged import Ragged, run_starts, string_hashes, utf8_bytes
+from counterfoil.llm.columns import boxed, slices_by_size, text_slices, whole_text
+from counterfoil.llm.ragged import Ragged, offsets_of, run_starts, string_hashes, utf8_bytes
 from counterfoil.llm.varints import pack, pack_rows, unpack, unpack_rows
 from counterfoil.sources.scratch import materialize_bucketed
 
 # How GPT-2 and its relatives cut a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_BATCH_IDS = 2**20
+
 # A row is either a parcel, with a bucket, numbers and words, or part of a layout, with documents and numbers.
 _EXPLODED = "block bigint, bucket int, numbers binary, content binary, doc_ids array<bigint>"
 _EXPLODED_ARROW = pa.schema(
@@ -62,10 +64,10 @@ class Vocabulary:
         lines = map(bytes.split, Path(rank_file).read_bytes().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}, pattern)
 
-    def token_table(self, spark: SparkSession) -> DataFrame:
+    def token_table(self) -> pa.RecordBatch:
         """The `token` bytes of each `id`."""
-        ids, tokens = pa.array(self.ranks.values(), pa.int32()), pa.array(self.ranks.keys(), pa.binary())
-        return spark.createDataFrame(pa.table({"id": ids, "token": tokens}))
+        ids, tokens = pa.array(self.ranks.values(), pa.int32()), pa.array(self.ranks.keys(), pa.large_binary())
+        return pa.record_batch({"id": ids, "token": tokens})
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word: neighbouring parts are joined, lowest rank and then leftmost first.
@@ -96,7 +98,7 @@ class Vocabulary:
         return ids
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 16 * 2**20) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 8 * 2**20) -> DataFrame:
     """For each row its `doc_id`, its token `ids`, and `id_bytes`: the same as little-endian 32-bit integers.
 
     Special tokens are ordinary text. A null or empty text has no ids. Rows with a null or repeated id stay
@@ -119,17 +121,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace the column `ids` with `decoded`, the bytes that they stand for.
 
     Null or empty ids give no bytes, and an id that the vocabulary lacks gives U+FFFD. The token table has the
-    vocabulary's fixed size and is broadcast, so the join moves nothing and keeps each row's tokens in order.
+    vocabulary's fixed size, so it goes to every task and is hash-joined there with a batch's flattened ids.
     """
-    rows = encoded.select(boxed(encoded, ["ids", "decoded"]), "ids")
-    tokens = rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    joined = tokens.join(F.broadcast(vocabulary.token_table(encoded.sparkSession)), "id", "left")
-    missing = F.when(F.col("position").isNull(), F.lit(b"")).otherwise(F.lit("�".encode()))
-    stream = joined.select(
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"),
-        F.coalesce("token", missing).alias("decoded"),
-    )
-    return stream.mapInArrow(_concatenate_tokens, stream.schema).select("row.*", "decoded")
+    rows = encoded.select(boxed(encoded, ["ids", "decoded"]), F.col("ids").cast("array<int>"))
+    join = partial(_join_tokens, table=vocabulary.token_table())
+    return rows.mapInArrow(join, rows.select("row", F.lit(b"").alias("decoded")).schema).select("row.*", "decoded")
 
 
 def _explode_words(
@@ -139,6 +135,7 @@ def _explode_words(
     for batch in batches:
         for part, block in zip(text_slices(batch["text"], block_bytes), block_ids):
             rows = [row | {"block": block} for row in _explode_block(batch[part], pattern, buckets)]
+            pa.default_memory_pool().release_unused()
             yield pa.RecordBatch.from_pylist(rows, _EXPLODED_ARROW)
 
 
@@ -214,23 +211,12 @@ def _join_parcels(parcels: pa.Table) -> pa.ListArray:
     return ids.take(np.argsort(numbers))
 
 
-def _concatenate_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join up the tokens from each one that has a `row` until the next such, also across batches."""
-    open_row, open_bytes = None, []
+def _join_tokens(batches: Iterator[pa.RecordBatch], table: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tokens = utf8_bytes(batch["decoded"])
-        firsts = pc.indices_nonzero(batch["row"].is_valid()).to_numpy()
-        rest, *begun = np.split(tokens.values, tokens.offsets[firsts])
-        open_bytes.append(rest)
-        if begun:
-            rows = batch.take(firsts)
-            if open_row is not None:
-                yield _with_decoded(open_row, [np.concatenate(open_bytes)])
-            yield _with_decoded(rows[:-1], begun[:-1])
-            open_row, open_bytes = rows[-1:], begun[-1:]
-    if open_row is not None:
-        yield _with_decoded(open_row, [np.concatenate(open_bytes)])
-
-
-def _with_decoded(rows: pa.RecordBatch, decoded: list[np.ndarray]) -> pa.RecordBatch:
-    return rows.set_column(1, rows.schema.field(1), pa.array([each.tobytes() for each in decoded], pa.binary()))
+        counts = batch["ids"].value_lengths().fill_null(0).to_numpy()
+        for part in slices_by_size(counts, _BATCH_IDS):
+            matches = pc.index_in(batch["ids"][part].flatten(), table["id"])
+            tokens = utf8_bytes(table["token"].take(matches).fill_null("\N{REPLACEMENT CHARACTER}".encode()))
+            texts = Ragged(tokens.values, tokens.offsets[offsets_of(counts[part])])
+            decoded = pa.array([text.tobytes() for text in texts.rows()], pa.binary())
+            yield pa.record_batch({"row": batch["row"][part], "decoded": decoded})
