@@ -1,4 +1,11 @@
-"""Column expressions, all built from Spark's own functions.
+"""Column expressions, built from Spark's own functions except where its JSON parser gives up.
 
 An argument typed `str` that stands for a value is a column name or any other SQL expression.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# What runs inside Python tasks travels with the task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,25 +4,31 @@ This is slower than `json_text`, but it can tell a string from a number. The acc
 take paths like `.data.code` or `.attempts[0]`.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from counterfoil.functions.json_text import END_MARK, with_once
+from counterfoil.functions.deep_json import dump, load
+from counterfoil.functions.json_text import END_MARK, END_TOKEN, with_once
 
 DOCUMENT = "document"
 
-_ALLOW_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
 
-
-def with_document(rows: DataFrame, text: str) -> DataFrame:
+def with_document(rows: DataFrame, text: str, longest_path: int = 32) -> DataFrame:
     """Add the parsed `DOCUMENT`, which is null unless the text is exactly one JSON value.
 
-    JSON lets an object repeat a name, and the last value counts. Spark has only a session setting to
-    allow that, so this turns it on.
+    Spark refuses some valid JSON: repeated names, deep nesting and very long numbers. So the texts that it
+    refuses get a second opinion in Python, which restates the valid ones as far down as paths will reach.
     """
-    rows.sparkSession.conf.set(_ALLOW_REPEATED_NAMES, "true")
+
+    @F.arrow_udf("string")
+    def restated(texts: pa.Array) -> pa.Array:
+        return pa.array([_restate(each, longest_path + 1) for each in texts.to_pylist()], pa.string())
+
     parsed = with_once(rows, "frame", f"try_parse_json(concat('[', {text}, ',{END_MARK}]'))")
-    complete = "variant_get(frame, '$[1].end_of_text') IS NOT NULL AND variant_get(frame, '$[2]') IS NULL"
-    return with_once(parsed, DOCUMENT, f"if({complete}, frame, NULL)").drop("frame")
+    complete = f"try_variant_get(frame, '$[1].end_of_text', 'string') = '{END_TOKEN}'"
+    parsed = parsed.withColumn("restated", restated(F.expr(f"if({complete}, NULL, {text})")))
+    return with_once(parsed, DOCUMENT, f"if({complete}, frame, try_parse_json(restated))").drop("frame", "restated")
 
 
 def value_at(path: str, kind: str) -> str:
@@ -48,3 +54,10 @@ def number_at(path: str) -> str:
 
 def _type_at(path: str) -> str:
     return f"schema_of_variant({value_at(path, 'variant')})"
+
+
+def _restate(text: str | None, depth: int) -> str | None:
+    try:
+        return None if text is None else f"[{dump(load(text), depth)}]"
+    except ValueError:
+        return None

@@ -6,10 +6,15 @@ first of two array elements. The parser reaches the second one, an end mark, onl
 exactly one complete value.
 """
 
+from collections.abc import Iterable
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-END_MARK = '{"end_of_text":true}'
+# Drawn anew by each process, so that no input can bring its own end mark.
+END_TOKEN = token_hex(8)
+END_MARK = f'{{"end_of_text":"{END_TOKEN}"}}'
 
 _STRICT = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"""
@@ -26,13 +31,23 @@ def with_object(rows: DataFrame, name: str, text: str, fields: str) -> DataFrame
     A member of the wrong type is null and spoils nothing else. Spark reports such a member like a
     syntax error, so only texts with either fault are parsed a second time, to tell which it was.
     """
-    parsed = with_once(rows, "frame", _parse_framed(text, f"struct<{fields}, end_of_text boolean>"))
-    flawless = "frame.fault IS NULL AND size(frame.items) = 2 AND get(frame.items, 1).end_of_text"
+    parsed = with_once(rows, "frame", _parse_framed(text, f"struct<{fields}, end_of_text string>"))
+    flawless = f"frame.fault IS NULL AND size(frame.items) = 2 AND get(frame.items, 1).end_of_text = '{END_TOKEN}'"
     well_formed = f"slice({_parse_framed(text, 'string')}.items, 2, 2) = array('{END_MARK}')"
     accepted = f"CASE WHEN {flawless} THEN true WHEN {well_formed} THEN true END"
     return with_once(parsed, name, f"if({accepted}, get(frame.items, 0), NULL)").drop("frame")
 
 
+def quote_numbers(text: str, names: Iterable[str]) -> str:
+    """JSON text in which members of these names have strings in place of numbers.
+
+    Spark reads a number as text by way of a double, which turns 1.50 into 1.5 and drops digits of an amount.
+    """
+    member = rf'("(?:{"|".join(names)})"\s*+:\s*+)'
+    number = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}])"
+    return f"""regexp_replace({text}, r'{member}{number}', '$1"$2"')"""
+
+
 def last_members(members: str) -> Column:
     """The entries of an object that was read as a map, keeping only the last value of a repeated name."""
     names = f"map_keys({members})"

@@ -4,6 +4,8 @@ from counterfoil.model import AMOUNT
 
 # An ISO-8601 date and time with a zone. Seconds, and minutes of the zone, may be left out.
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# The same in the basic format, which has no dashes and colons.
+_BASIC_INSTANT = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:[.,]\d+)?)?(Z|[+-]\d\d(?:\d\d)?)\z"
 
 # A decimal number without padding or thousands separators.
 _DECIMAL_TEXT = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?\z"
@@ -14,9 +16,11 @@ def parse_instant(text: str) -> str:
 
     A bare cast would also take dates, years and local times, and read them in the session's zone.
     """
-    with_seconds = f"if(substr({text}, 17, 1) = ':', {text}, overlay({text} PLACING ':00' FROM 17 FOR 0))"
-    instant = f"try_cast(replace({with_seconds}, ',', '.') AS timestamp)"
-    return f"CASE WHEN {text} RLIKE r'{_ISO_INSTANT}' THEN {instant} END"
+    extended = f"if(substr({text}, 17, 1) = ':', {text}, overlay({text} PLACING ':00' FROM 17 FOR 0))"
+    basic = f"regexp_replace({text}, r'{_BASIC_INSTANT}', '$1-$2-$3T$4:$5:$6$7')"
+    with_seconds = rf"""CASE WHEN {text} RLIKE r'{_ISO_INSTANT}' THEN {extended}
+        WHEN {text} RLIKE r'{_BASIC_INSTANT}' THEN regexp_replace({basic}, r':(?!\d)', ':00') END"""
+    return f"try_cast(replace({with_seconds}, ',', '.') AS timestamp)"
 
 
 def parse_amount(text: str) -> str:

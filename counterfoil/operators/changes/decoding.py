@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterfoil import model
-from counterfoil.functions.json_text import last_members, with_object, with_once
+from counterfoil.functions.json_text import last_members, quote_numbers, with_object, with_once
 from counterfoil.functions.parsing import parse_amount, parse_instant
 from counterfoil.operators.changes.topics import RECORD_KEY, Topic
 
@@ -17,9 +17,9 @@ _TEXT = "try_validate_utf8(cast(msg_value AS string))"
 _ROW = "envelope.payload.after"
 
 
-def open_envelopes(records: DataFrame, payload_fields: str) -> DataFrame:
+def open_envelopes(records: DataFrame, payload_fields: str, text: str = _TEXT) -> DataFrame:
     """Add the `envelope`, with the named fields of its `payload`; null unless the value is a JSON object."""
-    return with_object(records, "envelope", _TEXT, f"payload struct<{payload_fields}>")
+    return with_object(records, "envelope", text, f"payload struct<{payload_fields}>")
 
 
 def decode(records: DataFrame, topic: Topic, needs_lsn: bool = False) -> DataFrame:
@@ -29,7 +29,9 @@ def decode(records: DataFrame, topic: Topic, needs_lsn: bool = False) -> DataFra
     """
     row_fields = model.ddl(dict.fromkeys(topic.columns, "string"))
     opened = open_envelopes(
-        records.where(F.col("topic") == topic.name), f"after struct<{row_fields}>, source struct<lsn bigint>"
+        records.where(F.col("topic") == topic.name),
+        f"after struct<{row_fields}>, source struct<lsn bigint>",
+        quote_numbers(_TEXT, topic.columns),
     )
     typed = ", ".join(f"{_typed(name, kind)} AS {name}" for name, kind in topic.columns.items())
     judged = with_once(opened, "typed", f"struct({typed})").withColumn("reason", _reason(topic, needs_lsn))
@@ -64,12 +66,7 @@ def _typed(name: str, kind: str) -> str:
     text = f"{_ROW}.{name}"
     if kind == "timestamp":
         return parse_instant(text)
-    if kind == model.AMOUNT:
-        # Read as text, a large JSON number passes through a double and comes out with an exponent.
-        # The variant reader keeps all its digits, so such an amount is read again.
-        exact = f"try_variant_get(try_parse_json({_TEXT}), '$.payload.after.{name}', 'string')"
-        return parse_amount(f"if(contains({text}, 'E'), coalesce({exact}, {text}), {text})")
-    return text
+    return parse_amount(text) if kind == model.AMOUNT else text
 
 
 def _reason(topic: Topic, needs_lsn: bool) -> Column:

@@ -1,12 +1,12 @@
 """Providers' JSON responses, which are stored whole and come in many shapes."""
 
-import json
 from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from counterfoil.functions.deep_json import Number, load
 from counterfoil.functions.json_paths import DOCUMENT, integer_at, number_at, string_at, value_at, with_document
 from counterfoil.operators.core.versions import combine
 
@@ -15,7 +15,7 @@ _CODE_PATHS = (".code", ".data.code", ".error.code")
 _PROVIDER_PATHS = (".provider", ".data.provider.name", ".attempts[0].provider")
 _LATENCY_PATHS = (".latency_ms", ".attempts[0].latency_ms")
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
+_JSON_TYPES = {dict: "object", list: "array", str: "string", Number: "number", bool: "boolean"}
 _PROFILE = pa.schema(
     {"json_path": pa.string(), "json_type": pa.string(), "documents": pa.int64(), "occurrences": pa.int64()}
 )
@@ -54,13 +54,12 @@ def _code_at(path: str) -> str:
 
 
 def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
     for batch in batches:
         documents, occurrences = Counter(), Counter()
         for payload, copies in Counter(batch[0].to_pylist()).items():
             try:
-                document = decoder.decode(payload)
-            except (ValueError, RecursionError):
+                document = load(payload)
+            except ValueError:
                 continue
             for shape, count in Counter(_shapes(document)).items():
                 documents[shape] += copies
@@ -81,7 +80,3 @@ def _shapes(document: object) -> Iterator[tuple[str, str]]:
             unvisited.extend((f"{path}.{name}", member) for name, member in value.items())
         elif isinstance(value, list):
             unvisited.extend((f"{path}[]", element) for element in value)
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")

@@ -1,9 +1,10 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from counterfoil.functions import times
+from counterfoil.functions import deep_json, times
 from counterfoil.functions.identifiers import is_uuid
 from counterfoil.functions.json_paths import DOCUMENT, integer_at, number_at, string_at, with_document
 from counterfoil.functions.json_text import with_object
@@ -27,11 +28,14 @@ def test_only_real_times_with_a_zone_are_read(spark):
         "2026-03-01T10:02:03,9999999Z": utc(2026, 3, 1, 10, 2, 3, 999999),
         "2026-03-01T03:00:00+07:00": utc(2026, 2, 28, 20),
         "2026-03-01T03:00:00-0230": utc(2026, 3, 1, 5, 30),
+        "20261028T120000Z": utc(2026, 10, 28, 12),
+        "20261028T120001,5+0530": utc(2026, 10, 28, 6, 30, 1, 500000),
+        "20261028T1230-02": utc(2026, 10, 28, 14, 30),
         "2024-02-29T03:00+01": utc(2024, 2, 29, 2),
     }
     # Deliberately faulty times, made up for this test.
     unreadable = ["2026-03-01T10:02:03", "2026-03-01", "2026", "2026-02-29T00:00:00Z", "2026-03-01T25:00:00Z"]
-    unreadable += ["2026-03-01T10:02:03Z\n", " 2026-03-01T10:02:03Z", "now", "", None]
+    unreadable += ["2026-03-01T10:02:03Z\n", " 2026-03-01T10:02:03Z", "now", "", None, "20261028T120000"]
     expected |= dict.fromkeys(unreadable)
     assert evaluate(spark, F.expr(parse_instant("text")), expected) == expected
 
@@ -67,6 +71,7 @@ def test_json_must_be_exactly_one_standard_value(spark):
     valid = ["{}", " [1, {}] ", "null", '"text"', "-1.5e3", '{"end_of_text":true}']
     # Deliberately corrupted text, made up for this test.
     invalid = ["", " ", "{", "{} x", "{}{}", "1,2", "{}]}", "{}]", "{'a':1}", "[1,]", "NaN", "01", '"a\nb"', None]
+    invalid += ['1,{"end_of_text":true}]', '1,{"end_of_text":"guess"}]']
     expected = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
     assert dict(pick(spark, expected, f"{DOCUMENT} IS NOT NULL")) == expected
 
@@ -81,6 +86,7 @@ def test_a_member_of_the_wrong_type_spoils_no_other(spark):
         '[{"n": 1}]': None,
         '{"n": 1}]}': None,
         '{"n": 1}, {}': None,
+        '{"n": 1},{"end_of_text":true}]} junk': None,
         '{"n": NaN}': None,
         '{"skipped": [1,], "n": 1}': None,
         '{"skipped": {"a": x}, "n": 1}': None,
@@ -95,3 +101,16 @@ def test_typed_accessors_convert_nothing(spark):
     expected = [("7", None, 7, 7.0), ("7.0", None, None, 7.0), ("7e0", None, None, 7.0), ('"7"', "7", None, None)]
     expected += [(text, None, None, None) for text in ("true", "null", "[7]")] + [(str(2**63), None, None, 2.0**63)]
     assert pick(spark, [row[0] for row in expected], string_at(""), integer_at(""), number_at("")) == expected
+
+
+def test_nesting_changes_neither_what_is_valid_nor_what_it_means():
+    depth = 30_000
+    for text in ['{"a": [1.50, {}, [[]]], "b": "]\\"[", "a": {"c": [null]}}', "[]", " true ", "-0.1e+5"]:
+        value = deep_json.load('{"in":[' * depth + text + "]}" * depth)
+        for _ in range(depth):
+            (value,) = value["in"]
+        assert value == deep_json.load(text)
+    # Deliberately corrupted text, made up for this test.
+    for text in ["[", "]", "1 2", "[1,]", "{[]: 1}", '{"a"}', "[}", '"open', "NaN", "[] []", "\u00a01"]:
+        with pytest.raises(ValueError):
+            deep_json.load("[" * depth + text + "]" * depth)

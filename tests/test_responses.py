@@ -42,3 +42,13 @@ def test_the_profile_counts_values_and_documents_at_any_depth(spark, extract):
         ("$.twice", "string", 2, 2),
     ]
     assert_same_rows(profile, expected + [("$" + "[]" * depth, "array", 1, 1) for depth in range(60)])
+
+
+def test_deep_responses_are_parsed_and_profiled_without_changing_the_session(spark, extract):
+    depth = 12_000
+    deep = f'{{"code": 7, "latency_ms": 0.{"5" * 1500}, "attempts": [{"[" * depth}{"]" * depth}, 2]}}'
+    data_dir = extract(idempotency_keys=[key("deep", payload=deep), key("cut off", payload=deep[:-9])])
+    fields = jobs.extract_response_fields(spark, data_dir).drop("response_payload")
+    assert_same_rows(fields, [("deep", True, 7, None, 5 / 9, 2), ("cut off", False, None, None, None, None)])
+    assert jobs.response_shape_profile(spark, data_dir).where("json_type = 'array'").count() == depth + 1
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
