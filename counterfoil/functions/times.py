@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -15,7 +16,7 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 def micros(value: datetime | timedelta) -> int:
     """The microseconds in a duration, or from the epoch to a time that has a zone."""
     duration = value - _EPOCH if isinstance(value, datetime) else value
-    return duration // timedelta(microseconds=1)
+    return duration // MICROSECOND
 
 
 def truncate(time: str, unit: timedelta) -> Column:
@@ -63,6 +64,14 @@ def within(time: str, start: datetime, end: datetime) -> Column:
     return F.expr(f"{time} >= timestamp_micros({micros(start)}) AND {time} < timestamp_micros({micros(end)})")
 
 
+def period_meets(period: str, start: datetime, end: datetime) -> Column:
+    """False if a year or month, written like 2026, 202609 or 2026-09, lies outside a half-open range; else true."""
+    first, last = (time.astimezone(UTC) for time in (start, end - MICROSECOND))
+    digits = f"replace(string({period}), '-', '')"
+    bounds = f"left('{first.year:04}{first.month:02}', length({digits})) AND '{last.year:04}{last.month:02}'"
+    return F.expr(rf"({digits} RLIKE r'^\d{{4}}(\d\d)?$' AND {digits} NOT BETWEEN {bounds}) IS NOT TRUE")
+
+
 def year_bounds(year: int) -> tuple[datetime, datetime]:
     """The first instants of a UTC year and of the next one."""
     return datetime(year, 1, 1, tzinfo=UTC), datetime(year + 1, 1, 1, tzinfo=UTC)

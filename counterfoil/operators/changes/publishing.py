@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from counterfoil import model
 from counterfoil.operators.changes.topics import PUBLISHED_SCHEMA, TOPICS, TOPIC_PARTITIONS, TRANSACTIONS, Topic
 from counterfoil.operators.core.versions import keep_last
+from counterfoil.sources.inbox import Inbox
 
 # The fields of `row_data`, in the order of the log: those of both published tables.
 _ROW_FIELDS = {
@@ -64,16 +65,29 @@ def encode(changes: DataFrame) -> DataFrame:
     return changes.select("*", partition_of_row(), key.alias("msg_key"), value.alias("msg_value"))
 
 
-def as_records(changes: DataFrame) -> DataFrame:
-    """Encode changes as the records of a topic kept in files, logged now under offsets that have gaps."""
-    return encode(changes).selectExpr(
+def deliver(topics: Inbox, name: str, changes: DataFrame) -> None:
+    """Add changes once to topics that are kept in files. Offsets have gaps, and rise above all earlier ones."""
+    if name in topics.deliveries():
+        return
+    (first_offset,) = topics.read().selectExpr("coalesce(max(log_offset) + 1, 0)").first()
+    records = encode(changes).selectExpr(
         "topic",
         "partition_no",
-        "monotonically_increasing_id() AS log_offset",
+        f"{first_offset} + monotonically_increasing_id() AS log_offset",
         "current_timestamp() AS logged_at",
         "binary(msg_key) AS msg_key",
         "binary(msg_value) AS msg_value",
     )
+    topics.deliver(name, records)
+
+
+def deliver_log(topics: Inbox, changes: DataFrame) -> None:
+    """Deliver, in order, the changes that were logged after those delivered before."""
+    prefix = "log-until-"
+    if ends := [int(name.removeprefix(prefix)) for name in topics.deliveries() if name.startswith(prefix)]:
+        changes = changes.where(F.col("lsn") > max(ends))
+    if (last := changes.agg(F.max("lsn")).first()[0]) is not None:
+        deliver(topics, f"{prefix}{last}", changes.orderBy("lsn"))
 
 
 def merge_log(transactions: DataFrame, log: DataFrame) -> DataFrame:

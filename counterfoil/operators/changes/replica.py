@@ -4,7 +4,6 @@ Reporting keeps times to the millisecond. Deletes never reach it, because a ledg
 """
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +17,10 @@ from counterfoil.sources.layout import BY_MONTH, Table
 
 _SETTLED = {"id": "string", "status": "string", "created_at": "timestamp", "updated_at": "timestamp"}
 
-# Lines are immutable, so the first record of a line stands.
-first_arrivals = partial(keep_first, keys=model.ROW_KEY, order=list(ARRIVAL))
+
+def first_arrivals(lines: DataFrame) -> DataFrame:
+    """Lines are immutable, so the first record of a line stands. A filter on their month passes through."""
+    return keep_first(lines, [name for name in (*model.ROW_KEY, BY_MONTH.name) if name in lines.columns], ARRIVAL)
 
 
 def _last_arrivals_by_month(versions: DataFrame) -> DataFrame:
@@ -35,9 +36,11 @@ def _latest_and_count(versions: DataFrame) -> DataFrame:
 # The id comes last so that even one huge transaction can be split over many files.
 LINE_ORDER = ("created_at", "transaction_id", "id")
 
-REPORTING_LINES = Table("ledger_lines", model.LINE | ARRIVAL, BY_MONTH, LINE_ORDER, first_arrivals)
+REPORTING_LINES = Table(
+    "ledger_lines", model.LINE | ARRIVAL, BY_MONTH, LINE_ORDER, first_arrivals, key=("created_at", "id")
+)
 SETTLED_TRANSACTIONS = Table(
-    "transactions_settled", _SETTLED | ARRIVAL, BY_MONTH, ("id",), _last_arrivals_by_month
+    "transactions_settled", _SETTLED | ARRIVAL, BY_MONTH, ("id",), _last_arrivals_by_month, key=("id",)
 )
 # Every version of each settled transaction; merging keeps the latest and how many it stands for.
 SETTLED_VERSIONS = Table(

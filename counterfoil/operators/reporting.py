@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterfoil.functions.money import total
-from counterfoil.functions.times import MILLISECOND, truncate, utc_date, within
+from counterfoil.functions.times import utc_date, within
 from counterfoil.joins import barrier, lookup, restrict
 from counterfoil.operators.ledger import distinct_rows, flag_account_type, flag_suspense, settled_ids
 
@@ -28,16 +28,10 @@ def settled_lines(lines: DataFrame, transactions: DataFrame) -> DataFrame:
     return distinct_rows(only_settled(lines, transactions), "transaction_id", "account_id", "amount", "currency")
 
 
-def as_reporting_view(settled: DataFrame) -> DataFrame:
+def as_reporting_view(settled: DataFrame, *also: str) -> DataFrame:
     """Settled lines in the shape that reports read. A settled hold keeps its lines on suspense."""
-    return settled.select(
-        "transaction_id",
-        "account_id",
-        "amount",
-        "currency",
-        truncate("created_at", MILLISECOND).alias("ledger_created_at"),
-        F.lit("SETTLED").alias("status"),
-    )
+    columns = ("transaction_id", "account_id", "amount", "currency", "created_at AS ledger_created_at")
+    return settled.selectExpr(*columns, "'SETTLED' AS status", *also)
 
 
 def net_by_account(lines: DataFrame) -> DataFrame:

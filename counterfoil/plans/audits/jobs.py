@@ -9,7 +9,7 @@ from counterfoil.plans import EXTRACTED_AT
 from counterfoil.sources.extract import read_ledger, read_table, read_tables, stream_table
 from counterfoil.sources.warehouse import Warehouse
 from counterfoil.streaming.runner import run
-from counterfoil.streaming.totals import ZERO_SUM_ALERTS, zero_sum_job
+from counterfoil.streaming.totals import open_zero_sum_alerts, zero_sum_job
 
 _BOOKS = ("accounts", "ledger_transactions", "ledger_lines")
 
@@ -58,4 +58,4 @@ def stream_zero_sum_watch(spark: SparkSession, data_dir: str, work_dir: str | No
     """The transactions whose replicated lines, after all that have arrived, do not sum to zero."""
     warehouse = Warehouse(spark, work_dir)
     run(zero_sum_job(stream_table(spark, data_dir, "change_records"), warehouse))
-    return warehouse.read(ZERO_SUM_ALERTS)
+    return open_zero_sum_alerts(warehouse)

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterfoil.functions.times import MICROSECOND
 from counterfoil.model import TOTAL
 from counterfoil.operators import activity, balances
 from counterfoil.plans import EXTRACTED_AT
@@ -36,7 +37,7 @@ def account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balances_as_of(spark: SparkSession, data_dir: str, as_of: datetime = YEAR_START) -> DataFrame:
     """All balances as they stood at one instant, lines at that very instant included."""
-    return balances.balances(read_table(spark, data_dir, "ledger_lines").where(F.col("created_at") <= as_of))
+    return balances.balances(read_table(spark, data_dir, "ledger_lines", end=as_of + MICROSECOND))
 
 
 def balances_at_card_use(spark: SparkSession, data_dir: str) -> DataFrame:

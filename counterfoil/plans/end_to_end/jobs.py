@@ -39,9 +39,10 @@ def post_replicate_report(spark: SparkSession, data_dir: str, work_dir: str | No
 def roll_ledger_forward(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, next_dir: str | None = None
 ) -> DataFrame:
-    """Post the commands and write the resulting ledger as the next extract, on which any other job can run.
+    """Post the commands and write the resulting ledger as the next extract.
 
-    Returns each written table's number of rows. The new extract has no repeated rows.
+    The extract gets the four ledger tables, without repeated rows; add the next commands to post on top of it.
+    It appears whole or not at all, and a retry changes nothing. Returns each table's number of rows.
     """
     keys, transactions, lines = _post_commands(spark, data_dir, work_dir).ledger()
     tables = dict(zip(LEDGER_TABLES, (keys, transactions, lines.distinct()), strict=True))
@@ -66,7 +67,7 @@ def _publish(journal: Journal, topics: Inbox) -> None:
     """Deliver the snapshot once, and the journal whenever it has grown. Consumers ignore repeated rows."""
     stored, posted = journal.extract, journal.warehouse
     snapshot = publishing.as_changes(stored.transactions, TRANSACTIONS, "r")
-    topics.deliver("snapshot", publishing.as_records(snapshot.union(publishing.as_changes(stored.lines, LINES, "r"))))
+    publishing.deliver(topics, "snapshot", snapshot.union(publishing.as_changes(stored.lines, LINES, "r")))
 
     transactions = posted.read(POSTED_TRANSACTIONS)
     changes = (
@@ -74,4 +75,4 @@ def _publish(journal: Journal, topics: Inbox) -> None:
         .union(publishing.as_changes(transactions.where(OPENS), TRANSACTIONS, "c", lsn="seq"))
         .union(publishing.as_changes(transactions.where(CLOSES), TRANSACTIONS, "u", lsn="seq"))
     )
-    topics.deliver(f"journal-{posted.version}", publishing.as_records(changes))
+    publishing.deliver(topics, f"journal-{posted.version}", changes)

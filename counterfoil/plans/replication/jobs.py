@@ -10,6 +10,7 @@ from counterfoil import model
 from counterfoil.operators.changes import inspection, publishing
 from counterfoil.operators.changes.decoding import decode
 from counterfoil.operators.changes.loading import load_topics
+from counterfoil.operators.changes.offsets import as_intake, intake_table, not_taken, summarize_intake
 from counterfoil.operators.changes.replica import (
     REPORTING_LINES,
     SETTLED_TRANSACTIONS,
@@ -54,7 +55,7 @@ def replicate_to_reporting_view(spark: SparkSession, data_dir: str, work_dir: st
     replica = Replica(Warehouse(spark, work_dir))
     records = stream_table(spark, data_dir, "change_records")
     replica.replicate(lines=records, transactions=records)
-    return replica.publish_view()
+    return replica.publish_view().drop(BY_MONTH.name)
 
 
 def stream_ledger_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -74,15 +75,20 @@ def stream_settled_transactions(spark: SparkSession, data_dir: str, work_dir: st
 def resume_replication(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, stopped_at: datetime = STOPPED_AT
 ) -> DataFrame:
-    """A restart drill: stop both streams at one point of the log, resume them, and report what each run took."""
+    """A restart drill: stop both streams at one point of the log, resume them, and report what each run took.
+
+    The second run gets every record whose offset was not taken yet. So does each later start, as part of it.
+    """
     warehouse = Warehouse(spark, work_dir)
-    records = read_table(spark, data_dir, "change_records")
+    records = read_table(spark, data_dir, "change_records").where(F.col("topic").isin(LINES.name, TRANSACTIONS.name))
     inbox = Inbox(spark, warehouse.folder.path("change_inbox"), model.CHANGE_RECORD)
-    before_stop = F.col("logged_at") < stopped_at
-    for run_no, arrivals in enumerate([before_stop, ~before_stop], start=1):
-        inbox.deliver(f"run-{run_no}", records.where(arrivals))
-        Replica(warehouse, run_no=run_no).replicate(lines=inbox.stream(), transactions=inbox.stream())
-    return Replica(warehouse).intake()
+    if len(inbox.deliveries()) <= 1:
+        inbox.deliver("before-stop", records.where(F.col("logged_at") < stopped_at))
+        Replica(warehouse, run_no=1).replicate(lines=inbox.stream(), transactions=inbox.stream())
+    resumed = Replica(warehouse, run_no=2)
+    inbox.deliver(f"restart-{len(inbox.deliveries())}", not_taken(records, resumed.intake()))
+    resumed.replicate(lines=inbox.stream(), transactions=inbox.stream())
+    return summarize_intake(resumed.intake())
 
 
 def stream_transaction_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -103,18 +109,24 @@ def route_changes(
     return routed.select("lsn", "topic", "partition_no", "op", "row_data.id", "row_data.created_at")
 
 
-def publish_snapshot_then_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def publish_snapshot_then_changes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, records_dir: str | None = None
+) -> DataFrame:
     """Start change capture: publish every stored row as a snapshot read, then the changes logged since.
 
     Each topic's folders are listed in that order and the changes are sorted by lsn. So the records of
     one row follow each other rightly, and the snapshot, which is far larger, needs no sorting.
+
+    With a `records_dir`, what is new is also added to the `change_records` there, for the replication jobs to read.
     """
     transactions, lines, log = read_tables(spark, data_dir, "ledger_transactions", "ledger_lines", "wal_changes")
     snapshot = publishing.snapshot(transactions, TRANSACTIONS).union(publishing.snapshot(lines, LINES))
-    first, then = (
-        publishing.encode(changes).select("*", "row_data.*")
-        for changes in (snapshot, publishing.route_log(log).distinct())
-    )
+    logged = publishing.route_log(log).distinct()
+    if records_dir:
+        topics = Inbox(spark, f"{records_dir}/change_records.parquet", model.CHANGE_RECORD)
+        publishing.deliver(topics, "snapshot", snapshot)
+        publishing.deliver_log(topics, logged)
+    first, then = (publishing.encode(changes).select("*", "row_data.*") for changes in (snapshot, logged))
     warehouse = Warehouse(spark, work_dir)
     with warehouse.transaction() as change:
         change.replace(PUBLISHED_RECORDS, first)
@@ -135,12 +147,14 @@ def quarantine_change_records(spark: SparkSession, data_dir: str, work_dir: str
 
 
 def compact_settled_versions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store every settled version by month, then compact each month to its latest version per id."""
-    warehouse = Warehouse(spark, work_dir)
-    if not warehouse.has(SETTLED_VERSIONS):
-        versions = settled_versions(decode(read_table(spark, data_dir, "change_records"), TRANSACTIONS))
-        with warehouse.transaction() as change:
-            change.append(SETTLED_VERSIONS, versions.distinct().withColumn("versions", F.lit(1)))
+    """Store every settled version that is new by month, then compact each month to its latest version per id."""
+    warehouse, intake = Warehouse(spark, work_dir), intake_table(SETTLED_VERSIONS.name)
+    records = read_table(spark, data_dir, "change_records").where(F.col("topic") == TRANSACTIONS.name)
+    with warehouse.transaction() as change:
+        fresh = not_taken(records, warehouse.read(intake))
+        versions = settled_versions(decode(fresh, TRANSACTIONS))
+        change.append(SETTLED_VERSIONS, versions.distinct().withColumn("versions", F.lit(1)))
+        change.upsert(intake, as_intake(fresh, warehouse.version))
     warehouse.compact(SETTLED_VERSIONS)
     return warehouse.read(SETTLED_VERSIONS).select("id", BY_MONTH.value(), "created_at", "updated_at", "versions")
 

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from counterfoil.functions.times import year_bounds
+from counterfoil.functions.times import MILLISECOND, truncate, year_bounds
 from counterfoil.model import ORIGINAL_TRANSACTION
 from counterfoil.operators import reporting
 from counterfoil.operators.changes.loading import load_topics
@@ -24,20 +24,33 @@ def settled_transactions_in_range(
     spark: SparkSession, data_dir: str, start: datetime = HALF_YEAR_START, end: datetime = HALF_YEAR_END
 ) -> DataFrame:
     """The settled transactions created in a half-open range of time."""
-    transactions = read_table(spark, data_dir, "ledger_transactions").select(*ORIGINAL_TRANSACTION)
+    transactions = read_table(spark, data_dir, "ledger_transactions", start, end).select(*ORIGINAL_TRANSACTION)
     return reporting.transactions_in_range(transactions, "SETTLED", start, end).distinct()
 
 
-def settled_lines_view(spark: SparkSession, data_dir: str, view: str = reporting.SETTLED_VIEW) -> DataFrame:
-    """Publish the view of every stored line that belongs to a settled transaction."""
-    settled = reporting.as_reporting_view(reporting.settled_lines(*read_tables(spark, data_dir, *_PAYMENTS)))
+def settled_lines_view(
+    spark: SparkSession,
+    data_dir: str,
+    view: str = reporting.SETTLED_VIEW,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Publish the view of every stored line that belongs to a settled transaction.
+
+    The view's times are cut to milliseconds, so a filter on them cannot reach the scan. To read only the lines
+    of a half-open range, give its `start` and `end`.
+    """
+    lines = read_table(spark, data_dir, "ledger_lines", start, end)
+    settled = reporting.settled_lines(lines, read_table(spark, data_dir, "ledger_transactions"))
+    settled = reporting.as_reporting_view(settled.withColumn("created_at", truncate("created_at", MILLISECOND)))
     settled.createOrReplaceTempView(view)
     return settled
 
 
 def settled_report(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """Net settled amount per account and currency for the transactions created in one year."""
-    return reporting.settled_report(*read_tables(spark, data_dir, *_PAYMENTS), *year_bounds(year))
+    transactions = read_table(spark, data_dir, "ledger_transactions", *year_bounds(year))
+    return reporting.settled_report(read_table(spark, data_dir, "ledger_lines"), transactions, *year_bounds(year))
 
 
 def settled_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,10 @@ def archive_old_partitions(
     """Move the years that lie wholly before a cutoff to an archive, and count what each tier holds."""
     live = Warehouse(spark, work_dir)
     archive = Warehouse(spark, archive_dir or live.folder.path("archive"))
-    live.create(*[(table, read_table(spark, data_dir, source).distinct()) for source, table in YEARLY_TABLES.items()])
+    with live.transaction() as change:
+        for source, table in YEARLY_TABLES.items():
+            stored = live.read(table).select(*model.ROW_KEY).union(archive.read(table).select(*model.ROW_KEY))
+            change.append(table, read_table(spark, data_dir, source).join(stored, stored.columns, "anti").distinct())
     archive_years(live, archive, list(YEARLY_TABLES.values()), cutoff)
     written = _times(live, YEARLY_TABLES, tier="live").union(_times(archive, YEARLY_TABLES, tier="archive"))
     partitions = F.count_distinct(BY_YEAR.value()).alias("partition_count")

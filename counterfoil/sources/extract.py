@@ -1,13 +1,18 @@
 """An extract: a folder with one Parquet file or folder, `<table>.parquet`, per input table."""
 
+import posixpath
+from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from counterfoil import model
 from counterfoil.concurrency import side_by_side
-from counterfoil.sources.folders import Folder
+from counterfoil.functions.times import period_meets, within
+from counterfoil.sources.folders import Folder, TemporaryFolder
+from counterfoil.sources.layout import BY_MONTH, BY_YEAR, TIER_COLUMN, Table, write_files
 
 TABLES = {
     "accounts": model.ACCOUNT,
@@ -27,13 +32,28 @@ TABLES = {
 # The tables of a `model.Ledger`, in its order.
 LEDGER_TABLES = ("idempotency_keys", "ledger_transactions", "ledger_lines")
 
+# Partition columns that are taken to hold the UTC year or month of `created_at`, as the storage jobs write them.
+TIME_PARTITIONS = (BY_YEAR.name, BY_MONTH.name, TIER_COLUMN)
+
 # A backlog is taken in batches of about this size, so that a failure repeats only one of them.
 BATCH_BYTES = 256 * 2**30
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
-    return spark.read.schema(model.ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """Read one table's declared columns, of all rows or of those created from `start` up to but not including `end`.
+
+    The table may be partitioned by anything. Partitions in `TIME_PARTITIONS` outside the range are not opened.
+    """
+    rows = spark.read.schema(model.ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    if start or end:
+        start, end = start or datetime.min.replace(tzinfo=UTC), end or datetime.max.replace(tzinfo=UTC)
+        rows = rows.where(within("created_at", start, end))
+        for partition in TIME_PARTITIONS:
+            if partition in rows.columns:
+                rows = rows.where(period_meets(partition, start, end))
+    return rows.select(*TABLES[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -47,20 +67,45 @@ def read_ledger(spark: SparkSession, data_dir: str) -> model.Ledger:
 
 
 def write_tables(spark: SparkSession, data_dir: str, tables: dict[str, DataFrame]) -> None:
-    """Write tables of a new extract. Fails rather than replace one that exists."""
-    writers = {name: rows.select(*TABLES[name]).write for name, rows in tables.items()}
-    side_by_side(spark, [partial(writer.parquet, f"{data_dir}/{name}.parquet") for name, writer in writers.items()])
+    """Write tables of a new extract, with transactions and lines partitioned by year.
+
+    All are written beside the folder first, so a new extract appears whole or not at all. A table that is there
+    already with the same rows, as after a retry, is left alone. One with other rows raises FileExistsError.
+    """
+    target = Folder(spark, data_dir)
+    missing = {name: rows for name, rows in tables.items() if not target.exists(f"{name}.parquet")}
+    for name in tables.keys() - missing.keys():
+        if _checksum(tables[name], name) != _checksum(read_table(spark, data_dir, name), name):
+            raise FileExistsError(f"{target.path(name)}.parquet exists and has other rows")
+    with TemporaryFolder(spark, posixpath.dirname(target.root) or ".") as staging:
+        draft = staging.path("extract")
+        side_by_side(spark, [partial(_write_table, draft, name, rows) for name, rows in missing.items()])
+        if target.exists(""):
+            for name in missing:
+                staging.hand_over(f"extract/{name}.parquet", target.path(f"{name}.parquet"))
+        else:
+            staging.hand_over("extract", target.root)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Read one table as a stream: the files it has now, then each file that is added."""
-    if not Folder(spark, data_dir).exists(f"{name}.parquet"):
-        raise FileNotFoundError(f"{data_dir}/{name}.parquet")
+    folder, file = Folder(spark, data_dir), f"{name}.parquet"
+    if not folder.exists(file):
+        raise FileNotFoundError(folder.path(file))
     reader = file_stream(spark, TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the path of a single file, but accepts a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(folder.path(f"{{{file}}}" if folder.is_file(file) else file)).select(*TABLES[name])
 
 
 def file_stream(spark: SparkSession, columns: model.Columns) -> DataStreamReader:
     """A reader that takes every new file. By default Spark skips one that is dated over a week back."""
     return spark.readStream.schema(model.ddl(columns)).option("maxFileAge", "36500d")
+
+
+def _write_table(data_dir: str, name: str, rows: DataFrame) -> None:
+    table = Table(name, TABLES[name], BY_YEAR if name in ("ledger_transactions", "ledger_lines") else None)
+    write_files(rows.select(*table.columns), table, f"{data_dir}/{name}.parquet")
+
+
+def _checksum(rows: DataFrame, name: str) -> Row:
+    return rows.agg(F.count("*"), F.sum(F.xxhash64(*TABLES[name]).cast("decimal(38, 0)"))).first()

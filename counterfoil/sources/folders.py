@@ -27,9 +27,9 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._locate(name))]
 
-    def size(self, name: str) -> int:
-        """The bytes in a file or subfolder."""
-        return self._system.getContentSummary(self._locate(name)).getLength()
+    def is_file(self, name: str) -> bool:
+        """Whether an existing name is a file and not a folder."""
+        return self._system.getFileStatus(self._locate(name)).isFile()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -61,6 +61,14 @@ class TemporaryFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
 
+    def hand_over(self, name: str, target: str) -> None:
+        """Give a subfolder a new path, in one step; raises FileExistsError if that path is taken."""
+        path = self._hadoop_path(target)
+        if self._system.exists(path):
+            raise FileExistsError(target)
+        if not self._system.rename(self._locate(name), path):
+            raise OSError(f"Could not create {target}")
+
     def __enter__(self) -> "TemporaryFolder":
         return self
 

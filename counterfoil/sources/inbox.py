@@ -2,25 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from counterfoil.model import Columns
-from counterfoil.sources.extract import file_stream
+from counterfoil.model import Columns, ddl
+from counterfoil.sources.extract import BATCH_BYTES, file_stream
 from counterfoil.sources.folders import Folder
 
+_DELIVERED = ".delivered"
+
 
 class Inbox:
-    """Named deliveries of rows. A stream that starts takes all deliveries it has not seen as one batch."""
+    """Named deliveries of rows. Together they are an ordinary Parquet table, partitioned by `delivery`."""
 
     def __init__(self, spark: SparkSession, root: str, columns: Columns):
         self._spark = spark
         self._folder = Folder(spark, root)
         self._columns = columns
 
+    def deliveries(self) -> list[str]:
+        """The names of the completed deliveries."""
+        return sorted(name[1 : -len(_DELIVERED)] for name in self._folder.children("") if name.endswith(_DELIVERED))
+
     def deliver(self, name: str, rows: DataFrame) -> None:
         """Write a delivery, unless one of that name was completed before."""
-        if not self._folder.exists(f"_{name}.delivered"):
-            rows.select(*self._columns).write.mode("append").parquet(self._folder.path(name))
-            self._folder.create_text(f"_{name}.delivered", "")
+        if not self._folder.exists(f"_{name}{_DELIVERED}"):
+            rows.select(*self._columns).write.mode("append").parquet(self._folder.path(f"delivery={name}"))
+            self._folder.create_text(f"_{name}{_DELIVERED}", "")
+
+    def read(self) -> DataFrame:
+        """All rows delivered so far."""
+        paths = [self._folder.root] if self._folder.exists("") else []
+        return self._spark.read.schema(ddl(self._columns)).parquet(*paths).select(*self._columns)
 
-    def stream(self) -> DataFrame:
-        """All deliveries, as a stream."""
-        return file_stream(self._spark, self._columns).option("recursiveFileLookup", True).parquet(self._folder.root)
+    def stream(self, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+        """All deliveries, as a stream. Without a batch size, a start takes all that it has not seen as one batch."""
+        reader = file_stream(self._spark, self._columns).option("recursiveFileLookup", True)
+        return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(self._folder.root)

@@ -33,7 +33,8 @@ class Table:
 
     `merge` makes it a keyed table: it reduces the rows of each key to at most one, for instance to
     the latest version or to a sum. It must give the same result when applied to parts of the rows
-    first, and all rows of a key must belong to the same partition.
+    first, and all rows of a key must belong to the same partition. A large table also names the `key`
+    columns, so that readers merge only the keys that were written again.
     """
 
     name: str
@@ -41,10 +42,12 @@ class Table:
     partitioning: Partitioning | None = None
     sort_by: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
+    key: tuple[str, ...] = ()
 
 
 BY_YEAR = Partitioning("created_year", "created_at", utc_year, few=True)
 BY_MONTH = Partitioning("created_month", "created_at", utc_month)
+TIER_COLUMN = "partition_name"
 
 
 def by_tier(current_year: int) -> Partitioning:
@@ -54,21 +57,25 @@ def by_tier(current_year: int) -> Partitioning:
         month = F.substring(month_start(time).cast("string"), 1, len("yyyy-MM"))
         return F.when(utc_year(time) == current_year, month).otherwise(utc_year(time).cast("string"))
 
-    return Partitioning("partition_name", "created_at", name_of, few=True)
+    return Partitioning(TIER_COLUMN, "created_at", name_of, few=True)
 
 
-def write_files(rows: DataFrame, table: Table, path: str) -> None:
-    """Write rows to a new folder in the table's layout.
+def write_files(rows: DataFrame, table: Table, path: str, merge: bool = False) -> None:
+    """Write rows to a new folder in the table's layout, and `merge` them on the way if asked.
 
-    Rows are shuffled only for a sort key or for many partitions. Either way a big partition is spread
-    over many tasks: by ranges of the sort key, or by Spark's adaptive rebalancing.
+    Rows are shuffled only to merge, for a sort key or for many partitions. A big partition is always spread
+    over many tasks: by ranges, or by Spark's adaptive rebalancing. Ranges of a table's key serve both the
+    merge and the order, so a sorted table with a key needs one shuffle.
     """
     folders = [table.partitioning.name] if table.partitioning else []
+    in_key_ranges = merge and table.key and table.sort_by
+    if merge:
+        rows = table.merge(rows.repartitionByRange(*table.key) if in_key_ranges else rows).select(*rows.columns)
     if table.partitioning:
         rows = rows.select("*", table.partitioning.value())
     if table.sort_by:
         order = [*folders, *table.sort_by]
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows = (rows if in_key_ranges else rows.repartitionByRange(*order)).sortWithinPartitions(*order)
     elif folders and not table.partitioning.few:
         rows = rows.hint("rebalance", *folders)
     rows.write.partitionBy(*folders).parquet(path)

@@ -1,10 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that losing an executor loses nothing."""
 
 import tempfile
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import cache, partial, wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="counterfoil-"))
-        folder = context.getCheckpointDir()
+        folder = _local_folder()
     return f"{folder.rstrip('/')}/counterfoil"
 
 
@@ -71,6 +70,35 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             _scope_folder.reset(token)
 
 
+def frees_its_steps(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job leave nothing in the shared folder but its result."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        with scratch_scope(spark) as keep:
+            return keep(job(spark, *arguments, **options))
+
+    return run
+
+
+@contextmanager
+def successive_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For a loop: a function that materializes the next state and then frees the one before."""
+    with ExitStack() as latest:
+
+        def advance(rows: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return _write_step(rows, latest.enter_context(TemporaryFolder(spark, shared_folder(spark))).root)
+
+        yield advance
+
+
+def read_together(steps: Sequence[DataFrame]) -> DataFrame:
+    """Materialized tables with the same columns as one scan. A union of many would be slow to plan."""
+    files = [file for step in steps for file in step.inputFiles()]
+    return steps[0].sparkSession.read.schema(steps[0].schema).parquet(*files)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are recomputed."""
@@ -81,6 +109,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@cache
+def _local_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='counterfoil-')}"
+
+
 def _current_folder(spark: SparkSession) -> str:
     return _scope_folder.get() or shared_folder(spark)
 

@@ -15,7 +15,6 @@ from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from counterfoil.concurrency import side_by_side
 from counterfoil.joins import restrict
@@ -26,6 +25,9 @@ from counterfoil.sources.scratch import new_folder, scratch_scope
 
 _MANIFESTS = "_manifests"
 _WHOLE_TABLE = ""
+# Each write is a partition of this column, so that Spark itself finds and prunes the partitions below it.
+_WRITE = "write_id"
+_COMPACTED = "compacted-"
 
 
 class ConflictError(RuntimeError):
@@ -42,7 +44,7 @@ class TableState:
 
     columns: dict[str, str]
     required: list[str] = field(default_factory=list)
-    # The folders of each partition, and the partitions in which a key may still have several rows.
+    # The folders of each partition, and those among them that may repeat a key.
     folders: dict[str, list[str]] = field(default_factory=dict)
     unmerged: list[str] = field(default_factory=list)
 
@@ -79,19 +81,36 @@ class Warehouse:
         self._catch_up()
         return self._tables.get(table.name) or TableState(dict(table.columns))
 
-    def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The table, or some of its partitions, as it stands now; empty if it was never written."""
-        return self._read(table, partitions, lambda rows: rows)
-
-    def lookup(self, table: Table, probes: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The rows that equal one of the probes in the key columns `on`.
+    def versions(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
+        """Every stored row of the table or of some partitions, unmerged, with its partition column."""
+        folders = self.state(table).folders
+        wanted = folders if partitions is None else set(map(str, partitions)) & set(folders)
+        return self._scan(table, [path for name in sorted(wanted) for path in folders[name]])
 
-        Rows are picked before they are merged, and partitions that no probe falls in are not opened.
-        """
-        partitions, nearby = None, "true"
-        if table.partitioning and table.partitioning.source in on and self.state(table).folders:
-            partitions, nearby = _whereabouts(table, probes)
-        return self._read(table, partitions, lambda rows: restrict(rows.where(nearby), probes.select(*on)))
+    def read(self, table: Table, partitions: Iterable[object] | None = None, with_partition: bool = False) -> DataFrame:
+        """The table, or some of its partitions, as it stands now; empty if it was never written."""
+        state = self.state(table)
+        columns = [*state.columns, table.partitioning.name] if with_partition else list(state.columns)
+        wanted = state.folders if partitions is None else set(map(str, partitions)) & set(state.folders)
+        plain, mixed = [], []
+        for name in sorted(wanted):
+            (plain if set(state.folders[name]).isdisjoint(state.unmerged) else mixed).extend(state.folders[name])
+        if not mixed:
+            return self._scan(table, plain).select(*columns)
+        untouched, touched = self._scan(table, plain), self._scan(table, mixed)
+        later = [path for path in mixed if path in state.unmerged]
+        if table.key and later != mixed:
+            key = [*table.key, table.partitioning.name] if table.partitioning else list(table.key)
+            rewritten = self._scan(table, later).select(*key)
+            untouched = untouched.unionByName(touched.join(rewritten, key, "anti"))
+            touched = touched.join(rewritten, key, "semi")
+        return table.merge(touched.select(*columns)).select(*columns).union(untouched.select(*columns))
+
+    def lookup(self, table: Table, probes: DataFrame, on: Sequence[str], where: str = "true") -> DataFrame:
+        """The rows that meet a condition and equal a probe in the key columns `on`, picked before they are merged."""
+        columns = self.state(table).columns
+        found = restrict(self.versions(table).where(where).select(*columns), probes.select(*on))
+        return (table.merge(found) if self.state(table).unmerged else found).select(*columns)
 
     @contextmanager
     def transaction(self, batches: Mapping[str, str] | None = None) -> Iterator["Transaction"]:
@@ -124,19 +143,16 @@ class Warehouse:
     def compact(self, table: Table, at_folders: int | None = None) -> list[str]:
         """Rewrite each partition that is unmerged or scattered as one merged folder; returns their names.
 
-        With `at_folders`, as streams use it, only partitions with that many folders are rewritten, and
-        their large old folders are spared. So a row is rewritten only a few times as its partition grows.
+        With `at_folders`, only folders that were never compacted are rewritten, where a partition has that many.
         """
         with self.transaction() as change:
             state = self.state(table)
-            if at_folders is None:
-                due = {name: paths for name, paths in state.folders.items() if paths[1:] or name in state.unmerged}
-            else:
-                due = {name: self._small(paths) for name, paths in state.folders.items() if len(paths) >= at_folders}
+            due = {name: paths for name, paths in state.folders.items() if paths[1:] or paths[0] in state.unmerged}
+            if at_folders is not None:
+                fresh = {name: [path for path in paths if _COMPACTED not in path] for name, paths in due.items()}
+                due = {name: paths for name, paths in fresh.items() if len(paths) >= at_folders}
             if rewritten := [path for paths in due.values() for path in paths]:
-                change.drop_folders(table, rewritten)
-                write = change.upsert if table.merge else change.append
-                write(table, self._scan(state, rewritten))
+                change.rewrite(table, rewritten, self._scan(table, rewritten))
         return list(due)
 
     def unreferenced_folders(self, table: Table) -> list[str]:
@@ -145,33 +161,15 @@ class Warehouse:
         unused = set(self.folder.children(table.name)) - in_use
         return sorted(self.folder.path(f"{table.name}/{name}") for name in unused)
 
-    def _read(
-        self, table: Table, partitions: Iterable[object] | None, pick: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        state = self.state(table)
-        wanted = set(state.folders) if partitions is None else set(map(str, partitions)) & set(state.folders)
-        if not wanted:
-            nulls = [f"cast(NULL AS {kind}) AS {name}" for name, kind in state.columns.items()]
-            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-
-        def scan(names: set[str]) -> DataFrame:
-            return pick(self._scan(state, [path for name in sorted(names) for path in state.folders[name]]))
-
-        unmerged = wanted & set(state.unmerged)
-        if not unmerged:
-            return scan(wanted).select(*state.columns)
-        rows = table.merge(scan(unmerged))
-        if wanted - unmerged:
-            rows = rows.unionByName(scan(wanted - unmerged))
-        return rows.select(*state.columns)
-
-    def _scan(self, state: TableState, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(ddl(state.columns)).parquet(*map(self.folder.path, paths))
-
-    def _small(self, paths: list[str]) -> list[str]:
-        """The folders from the oldest one on that is no larger than all later ones together."""
-        sizes = [self.folder.size(path) for path in paths]
-        return next((paths[start:] for start, size in enumerate(sizes) if size <= sum(sizes[start + 1 :])), paths)
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+        columns = self.state(table).columns
+        if paths:
+            reader = self.spark.read.schema(ddl(columns | {_WRITE: "string"}))
+            reader = reader.option("basePath", self.folder.path(table.name))
+            return reader.parquet(*map(self.folder.path, paths)).drop(_WRITE)
+        nulls = [f"cast(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
+        empty = self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        return empty.select("*", table.partitioning.value()) if table.partitioning else empty
 
     def _publish(self, before: dict[str, TableState], after: dict[str, TableState], batches: dict[str, str]) -> None:
         """Create the next manifest. If another writer takes that number first, build on theirs."""
@@ -222,13 +220,18 @@ class Transaction:
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Merge rows into a keyed table. Only these rows are written; readers finish the merge."""
-        self._write(table, table.merge(_conform(rows, table, self._state(table))), merged=True)
+        self._write(table, rows, merged=True, merge=True)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[object] | None = None) -> None:
         """Put rows, at most one per key, in place of the whole table or of some partitions."""
         self.drop_partitions(table, list(self._state(table).folders) if partitions is None else partitions)
         self._write(table, rows, merged=True)
 
+    def rewrite(self, table: Table, paths: Iterable[str], rows: DataFrame) -> None:
+        """Put the rows of some folders, merged, in their place."""
+        self.drop_folders(table, paths)
+        self._write(table, rows, merged=True, merge=table.merge is not None, label=_COMPACTED)
+
     def drop_partitions(self, table: Table, partitions: Iterable[object]) -> None:
         """Take partitions out of the table."""
         folders = self._state(table).folders
@@ -239,7 +242,7 @@ class Transaction:
         state, dropped = self._state(table), set(paths)
         kept = {name: [path for path in own if path not in dropped] for name, own in state.folders.items()}
         state.folders = {name: own for name, own in kept.items() if own}
-        state.unmerged = [name for name in state.unmerged if name in state.folders]
+        state.unmerged = [path for path in state.unmerged if path not in dropped]
 
     def alter(self, table: Table, columns: Columns | None = None, required: list[str] | None = None) -> None:
         """Create the table if need be, and set its columns or those of them that refuse nulls."""
@@ -262,8 +265,8 @@ class Transaction:
         for table, path, merged in self._written:
             state = self._after[table.name]
             for name, folder in self._partitions_in(table, path).items():
-                if table.merge and name not in state.unmerged and (name in state.folders or not merged):
-                    state.unmerged.append(name)
+                if table.merge and (name in state.folders or not merged):
+                    state.unmerged.append(folder)
                 state.folders.setdefault(name, []).append(folder)
         return {name: state for name, state in self._after.items() if state != self._before.get(name)}
 
@@ -273,10 +276,10 @@ class Transaction:
             self._after[table.name] = deepcopy(self._before.get(table.name) or TableState(dict(table.columns)))
         return self._after[table.name]
 
-    def _write(self, table: Table, rows: DataFrame, merged: bool) -> None:
-        path = f"{table.name}/{uuid4().hex}"
+    def _write(self, table: Table, rows: DataFrame, merged: bool, merge: bool = False, label: str = "") -> None:
+        path = f"{table.name}/{_WRITE}={label}{uuid4().hex}"
         rows = _conform(rows, table, self._state(table))
-        self._actions.append(lambda: write_files(rows, table, self._folder.path(path)))
+        self._actions.append(lambda: write_files(rows, table, self._folder.path(path), merge))
         self._written.append((table, path, merged))
 
     def _partitions_in(self, table: Table, path: str) -> dict[str, str]:
@@ -299,18 +302,5 @@ def _conform(rows: DataFrame, table: Table, state: TableState) -> DataFrame:
     return rows.selectExpr(*selected)
 
 
-def _whereabouts(table: Table, probes: DataFrame) -> tuple[list, str]:
-    """The partitions that probes fall in, and a filter on their time range in each, which skips row groups.
-
-    One row per partition is collected.
-    """
-    source, by_partition = table.partitioning.source, probes.groupBy(table.partitioning.value())
-    if table.columns[source] != "timestamp":
-        return [partition for partition, _ in by_partition.count().collect()], "true"
-    spans = by_partition.agg(F.min(F.unix_micros(source)), F.max(F.unix_micros(source))).collect()
-    ranges = [f"{source} BETWEEN timestamp_micros({low}) AND timestamp_micros({high})" for _, low, high in spans]
-    return [partition for partition, *_ in spans], " OR ".join(ranges) or "false"
-
-
 def _manifest_name(version: int) -> str:
     return f"{_MANIFESTS}/{version:012d}.json"

@@ -1,5 +1,6 @@
 """Live gauges and alerts: stuck transactions, lock pile-ups and shared network addresses."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from counterfoil.sources.scratch import materialize
 from counterfoil.sources.warehouse import Transaction, Warehouse
 from counterfoil.streaming.runner import Clock, StreamJob, wall_clock
 
+GAUGE_INTERVAL = timedelta(seconds=15)
+
 PENDING_TRANSACTIONS = Table("pending_transactions", {"id": "string", "created_at": "timestamp"})
 PENDING_GAUGE = Table(
     "pending_gauge",
@@ -88,7 +91,8 @@ def pending_gauge_job(records: DataFrame, warehouse: Warehouse, clock: Clock = w
     events = statuses.selectExpr(*ROW_KEY, "status != 'PENDING' AS ended").unionByName(
         heartbeat.load().selectExpr("true AS ended"), allowMissingColumns=True
     )
-    return StreamJob(PENDING_GAUGE.name, warehouse, combine(events, ended="bool_or"), store)
+    ended = combine(events, ended="bool_or")
+    return StreamJob(PENDING_GAUGE.name, warehouse, ended, store, shortest_interval=GAUGE_INTERVAL)
 
 
 def lock_alerts_job(samples: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -117,7 +121,8 @@ def shared_addresses_job(links: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep the table of addresses with too many users in a week, recounting only those that a batch names."""
 
     def store(batch: DataFrame, change: Transaction) -> None:
-        earlier = warehouse.lookup(FIRST_VISITS, batch, list(_WEEKLY_ADDRESS))
+        weeks = [f"DATE '{week}'" for (week,) in batch.select("week_start").distinct().collect()]
+        earlier = warehouse.lookup(FIRST_VISITS, batch, list(_WEEKLY_ADDRESS), f"week IN ({', '.join(weeks) or 'NULL'})")
         change.upsert(FIRST_VISITS, batch)
         change.upsert(SHARED_ADDRESSES, crowded_addresses(FIRST_VISITS.merge(batch.unionByName(earlier))))
 

@@ -7,10 +7,10 @@ from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from counterfoil import model
 from counterfoil.operators.changes.decoding import decode, unusable, usable
+from counterfoil.operators.changes.offsets import as_intake, intake_table
 from counterfoil.operators.changes.replica import (
     REPORTING_LINES,
     SETTLED_TRANSACTIONS,
@@ -19,8 +19,8 @@ from counterfoil.operators.changes.replica import (
     settled_versions,
 )
 from counterfoil.operators.changes.topics import ARRIVAL, LINES, TOPICS, TRANSACTIONS, Topic
-from counterfoil.operators.core.versions import combine, keep_last
-from counterfoil.operators.reporting import SETTLED_VIEW, as_reporting_view, only_settled
+from counterfoil.operators.core.versions import keep_last
+from counterfoil.operators.reporting import SETTLED_VIEW, as_reporting_view
 from counterfoil.sources.connectors import Sink
 from counterfoil.sources.layout import BY_MONTH, Table
 from counterfoil.sources.warehouse import Transaction, Warehouse
@@ -31,6 +31,7 @@ MIRRORED_TRANSACTIONS = Table(
     model.TRANSACTION | {"lsn": "bigint"} | ARRIVAL,
     BY_MONTH,
     merge=partial(keep_last, keys=model.ROW_KEY, order=["lsn", *ARRIVAL]),
+    key=model.ROW_KEY,
 )
 
 # Keeps one stream from publishing a view that it read before the other stream's last commit.
@@ -80,21 +81,19 @@ class Replica:
     def publish_view(self, name: str = SETTLED_VIEW) -> DataFrame:
         """Register and return the view of every settled line in the tables as they stand.
 
-        Joining on read lets the streams advance independently, and lets a hold take any time to settle.
+        Joining on read lets the streams advance independently, and lets a hold take any time to settle. The last
+        column is `created_month`, like 202609; a filter on it opens only those months.
         """
-        lines, settled = self.warehouse.read(REPORTING_LINES), self.warehouse.read(SETTLED_TRANSACTIONS)
-        view = as_reporting_view(only_settled(lines, settled))
+        lines = self.warehouse.read(REPORTING_LINES, with_partition=True)
+        # Any version of an id settles it, so they need no merge. A plain join lets readers' filters through.
+        settled = self.warehouse.versions(SETTLED_TRANSACTIONS).selectExpr("id AS transaction_id")
+        view = as_reporting_view(lines.join(settled, "transaction_id", "semi"), BY_MONTH.name)
         view.createOrReplaceTempView(name)
         return view
 
     def intake(self) -> DataFrame:
-        """Per recorded run, topic and partition, how many distinct offsets it took, and their range."""
-        taken = reduce(DataFrame.union, [self.warehouse.read(_intake_table(topic)) for topic in TOPICS])
-        return taken.groupBy("run_no", "topic", "partition_no").agg(
-            F.expr("sum(bit_count(offsets)) AS records"),
-            F.expr("min(64 * block + instr(reverse(bin(offsets)), '1') - 1) AS first_offset"),
-            F.expr("max(64 * block + length(bin(offsets)) - 1) AS last_offset"),
-        )
+        """The offsets that the recorded runs took in."""
+        return reduce(DataFrame.union, [self.warehouse.read(intake_table(topic.table)) for topic in TOPICS])
 
     def _refresh_view(self) -> None:
         if self.live_view:
@@ -107,9 +106,7 @@ class Replica:
         change.upsert(table, rows)
         change.upsert(quarantine_of(table), unusable(batch))
         if self.run_no is not None:
-            block, bit = "shiftright(log_offset, 6) AS block", "shiftleft(1L, int(log_offset & 63)) AS offsets"
-            taken = batch.selectExpr(f"{self.run_no} AS run_no", "topic", "partition_no", block, bit)
-            change.upsert(_intake_table(topic), taken)
+            change.upsert(intake_table(topic.table), as_intake(batch, self.run_no))
 
 
 def mirror_job(records: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -120,9 +117,3 @@ def mirror_job(records: DataFrame, warehouse: Warehouse) -> StreamJob:
         change.upsert(quarantine_of(MIRRORED_TRANSACTIONS), unusable(batch))
 
     return StreamJob(MIRRORED_TRANSACTIONS.name, warehouse, decode(records, TRANSACTIONS, needs_lsn=True), store)
-
-
-def _intake_table(topic: Topic) -> Table:
-    """The offsets taken in, as one bit each in blocks of 64, so that an offset seen twice counts once."""
-    columns = {"run_no": "int", "topic": "string", "partition_no": "int", "block": "bigint", "offsets": "bigint"}
-    return Table(f"{topic.table}_intake", columns, merge=partial(combine, offsets="bit_or"))

@@ -14,7 +14,7 @@ from counterfoil.sources.warehouse import Transaction, Warehouse
 
 Clock = Callable[[], datetime]
 
-# Each batch adds a folder to the partitions it touches; at this many the small ones are merged.
+# Each batch adds a folder to the partitions it touches; so many of them are rewritten as one.
 COMPACT_AT_FOLDERS = 64
 
 # State that is never evicted must not live on the heap.
@@ -44,6 +44,7 @@ class StreamJob:
     rows: DataFrame
     store: Callable[[DataFrame, Transaction], None]
     after_commit: Callable[[], None] | None = None
+    shortest_interval: timedelta = timedelta()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch together with its label, unless it is the last one delivered again.
@@ -67,7 +68,7 @@ class StreamJob:
         """Resume from the saved progress; take a batch `every` so often, or else catch up and stop."""
         trigger = {"availableNow": True}
         if every is not None:
-            trigger = {"processingTime": f"{every // MILLISECOND} milliseconds"}
+            trigger = {"processingTime": f"{max(every, self.shortest_interval) // MILLISECOND} milliseconds"}
         with _default_settings(self.rows.sparkSession, _STATE_STORE_SETTINGS):
             return (
                 self.rows.writeStream.outputMode("update")

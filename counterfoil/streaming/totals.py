@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterfoil import model
-from counterfoil.functions.money import total
 from counterfoil.joins import lookup, restrict
 from counterfoil.operators.balances import BALANCE_KEY, sum_lines
 from counterfoil.operators.changes.decoding import decode
 from counterfoil.operators.changes.replica import REPORTING_LINES, first_arrivals, reporting_lines, settled_versions
 from counterfoil.operators.changes.topics import LINES, TRANSACTIONS
-from counterfoil.operators.core.versions import combine, drop_copies
+from counterfoil.operators.core.versions import combine
 from counterfoil.sources.layout import BY_MONTH, Partitioning, Table
 from counterfoil.sources.scratch import materialize
 from counterfoil.sources.warehouse import Transaction, Warehouse
@@ -33,6 +32,7 @@ def _net_totals(totals: DataFrame) -> DataFrame:
 
 
 _ACCOUNT = dict.fromkeys(BALANCE_KEY, "string")
+_PAYMENT = ["transaction_id", "currency"]
 _BY_TIME = ("created_at", "id")
 _WEIGHTED_LINE = REPORTING_LINES.columns | {"weight": "bigint"}
 _WEIGHTED_AMOUNT = f"cast(amount * int(weight) AS {model.TOTAL})"
@@ -45,8 +45,7 @@ BALANCES = Table(
 )
 
 REPORTED_LINES = Table("reported_lines", _WEIGHTED_LINE, BY_MONTH, _BY_TIME, merge=_net_weights)
-WAITING_LINES = Table("waiting_lines", _WEIGHTED_LINE, merge=_net_weights)
-SETTLED_IDS = Table("settled_ids", {"transaction_id": "string"}, merge=drop_copies)
+WAITING_LINES = Table("waiting_lines", _WEIGHTED_LINE, BY_MONTH, merge=_net_weights)
 SETTLED_TOTALS = Table(
     "settled_totals",
     _ACCOUNT | {"created_month": "int", "net_amount": model.TOTAL, "line_count": "bigint"},
@@ -55,23 +54,14 @@ SETTLED_TOTALS = Table(
 )
 
 WATCHED_LINES = Table("watched_lines", _WEIGHTED_LINE, BY_MONTH, _BY_TIME, merge=_net_weights)
-ZERO_SUM_ALERTS = Table(
-    "zero_sum_alerts",
-    {
-        "transaction_id": "string",
-        "currency": "string",
-        "net_amount": model.TOTAL,
-        "line_count": "bigint",
-        "last_line_at": "timestamp",
-    },
-)
+ZERO_SUM_ALERTS = Table("zero_sum_alerts", dict.fromkeys(_PAYMENT, "string") | {"net_amount": model.TOTAL})
 
 
 def balances_job(lines: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Add each line to its account's balance once, however much later it comes again."""
 
     def store(batch: DataFrame, change: Transaction) -> None:
-        seen = warehouse.lookup(SEEN_LINES, batch, model.ROW_KEY)
+        seen = _stored_already(warehouse, SEEN_LINES, batch)
         fresh = materialize(batch.dropDuplicates(seen.columns).join(seen, seen.columns, "anti"))
         change.append(SEEN_LINES, fresh)
         change.upsert(BALANCES, sum_lines(fresh))
@@ -80,18 +70,24 @@ def balances_job(lines: DataFrame, warehouse: Warehouse) -> StreamJob:
 
 
 def settled_totals_job(records: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Keep monthly settled totals per account. A line waits in a table until its transaction settles."""
+    """Keep monthly settled totals per account. A line waits in a table until its transaction settles.
+
+    Spark's state store remembers of each transaction whether it has settled and the time of its earliest line.
+    So a batch looks for waiting lines only as far back as its own transactions reach.
+    """
 
     def store(batch: DataFrame, change: Transaction) -> None:
-        announced = batch.where("id IS NULL").select("transaction_id")
-        revised = _line_revisions(warehouse, REPORTED_LINES, batch.where("id IS NOT NULL"))
-        settled = materialize(announced.union(warehouse.lookup(SETTLED_IDS, revised, ["transaction_id"])).distinct())
-        released = warehouse.lookup(WAITING_LINES, announced, ["transaction_id"])
+        settled = batch.where("settled").select("transaction_id")
+        revised = _line_revisions(warehouse, REPORTED_LINES, batch.where("id IS NOT NULL").drop("settled"))
+        released = warehouse.lookup(WAITING_LINES, settled, settled.columns, _since_earliest(batch.where("settled")))
+        # A line that is taken back may belong to a transaction without news. If it is not waiting, that has settled.
+        withdrawn = revised.where("weight < 0")
+        was_counted = withdrawn.join(_stored_already(warehouse, WAITING_LINES, withdrawn), list(model.ROW_KEY), "anti")
+        settled = materialize(settled.union(was_counted.select("transaction_id")).distinct())
         counted = lookup(revised, settled, "transaction_id", "left_semi").unionByName(released)
         waiting = lookup(revised, settled, "transaction_id", "anti").unionByName(_taken_back(released))
 
         change.append(REPORTED_LINES, revised)
-        change.append(SETTLED_IDS, announced)
         change.append(WAITING_LINES, waiting)
         change.upsert(
             SETTLED_TOTALS,
@@ -103,9 +99,12 @@ def settled_totals_job(records: DataFrame, warehouse: Warehouse) -> StreamJob:
             ),
         )
 
-    # One stream carries both topics. A row without a line id announces that its transaction settled.
-    settlements = settled_versions(decode(records, TRANSACTIONS)).selectExpr("id AS transaction_id")
-    both = reporting_lines(decode(records, LINES)).unionByName(settlements, allowMissingColumns=True)
+    lines = reporting_lines(decode(records, LINES))
+    news = lines.selectExpr("transaction_id", "created_at", "false AS settled").union(
+        settled_versions(decode(records, TRANSACTIONS)).selectExpr("id", "NULL", "true")
+    )
+    # Beside its lines, a batch has a row without a line id for each transaction that it brings news of.
+    both = lines.unionByName(combine(news, created_at="min", settled="bool_or"), allowMissingColumns=True)
     return StreamJob(SETTLED_TOTALS.name, warehouse, both, store)
 
 
@@ -113,32 +112,46 @@ def zero_sum_job(records: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep an alert open for each transaction whose lines so far do not sum to zero.
 
     A transaction without an alert sums to zero, so the alerts and the batch alone tell which are off.
-    Earlier lines are looked up only for those.
     """
-    payment = ["transaction_id", "currency"]
 
     def store(batch: DataFrame, change: Transaction) -> None:
         revised = _line_revisions(warehouse, WATCHED_LINES, batch)
-        shifts = combine(revised.selectExpr(*payment, f"{_WEIGHTED_AMOUNT} AS shift"), shift="sum")
-        compared = warehouse.read(ZERO_SUM_ALERTS).join(shifts, payment, "full")
-        off = compared.where("coalesce(net_amount, 0) + shift != 0").select(*payment)
-        lines = _net_weights(warehouse.lookup(WATCHED_LINES, off, payment).unionByName(restrict(revised, off)))
-        alerts = lines.groupBy(*payment).agg(
-            total().alias("net_amount"), F.expr("count(*) AS line_count"), F.expr("max(created_at) AS last_line_at")
-        )
+        shifts = warehouse.read(ZERO_SUM_ALERTS).union(revised.selectExpr(*_PAYMENT, _WEIGHTED_AMOUNT))
         change.append(WATCHED_LINES, revised)
-        change.replace(ZERO_SUM_ALERTS, alerts.unionByName(compared.where("shift IS NULL").drop("shift")))
+        change.replace(ZERO_SUM_ALERTS, combine(shifts, net_amount="sum").where("net_amount != 0"))
 
     return StreamJob(ZERO_SUM_ALERTS.name, warehouse, reporting_lines(decode(records, LINES)), store)
 
 
+def open_zero_sum_alerts(warehouse: Warehouse) -> DataFrame:
+    """The open alerts with the number and the last time of their lines. Only this report searches all lines."""
+    alerts = warehouse.read(ZERO_SUM_ALERTS)
+    lines = warehouse.lookup(WATCHED_LINES, alerts, _PAYMENT).groupBy(*_PAYMENT)
+    return alerts.join(lines.agg(F.expr("count(*) AS line_count"), F.expr("max(created_at) AS last_line_at")), _PAYMENT)
+
+
+def _stored_already(warehouse: Warehouse, table: Table, lines: DataFrame) -> DataFrame:
+    """The stored rows of these lines. Their span of time in each month is collected, to filter the scan by."""
+    spans = []
+    if warehouse.has(table):
+        time = F.unix_micros("created_at")
+        spans = lines.groupBy(BY_MONTH.value()).agg(F.min(time), F.max(time)).collect()
+    inside = "created_month = {} AND created_at BETWEEN timestamp_micros({}) AND timestamp_micros({})"
+    return warehouse.lookup(table, lines, model.ROW_KEY, " OR ".join(inside.format(*span) for span in spans) or "false")
+
+
+def _since_earliest(rows: DataFrame) -> str:
+    month, time = rows.agg(F.min(BY_MONTH.value()), F.min(F.unix_micros("created_at"))).first()
+    return "false" if time is None else f"created_month >= {month} AND created_at >= timestamp_micros({time})"
+
+
 def _line_revisions(warehouse: Warehouse, counted: Table, arrived: DataFrame) -> DataFrame:
     """What a batch changes about the counted lines, as weighted rows.
 
     A new line is added and a redelivered one changes nothing. If a line's earliest record turns up
     after a later one, the version that was counted is taken back and the earlier one is added.
     """
-    before = warehouse.lookup(counted, arrived, model.ROW_KEY)
+    before = _stored_already(warehouse, counted, arrived)
     after = first_arrivals(arrived.unionByName(before.drop("weight"))).withColumn("weight", F.lit(1))
     return materialize(_net_weights(after.unionByName(_taken_back(before))))
 

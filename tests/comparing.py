@@ -1,6 +1,7 @@
 """Compare Spark results with DuckDB's, or with rows worked out in Python."""
 
 import math
+import re
 from collections.abc import Iterable
 from pathlib import Path
 from urllib.parse import urlparse
@@ -35,6 +36,14 @@ def files_of(stored: DataFrame) -> list[tuple[str, list[dict]]]:
     return [(name, pq.ParquetFile(urlparse(name).path).read().to_pylist()) for name in stored.inputFiles()]
 
 
+def partition_filters(rows: DataFrame) -> list[str]:
+    """The partition filters of each file scan in a plan, of which there must be one."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    found = re.findall(r"PartitionFilters: \[(.*?)\]?, PushedFilters", plan)
+    assert found
+    return found
+
+
 def assert_matches_sql(spark: SparkSession, job: Job, data_dir: str, *arguments: object) -> list[tuple]:
     """Run a job, compare it with the SQL beside it, and return its rows."""
     result, expected = job(spark, data_dir, *arguments), run_sql(data_dir, equivalent_sql(job))

@@ -14,12 +14,13 @@ from counterfoil.operators.changes.topics import LINES, TOPICS, TRANSACTIONS
 from counterfoil.plans.migration.jobs import change_schema_drift, read_mixed_versions
 from counterfoil.plans.replication import jobs
 from counterfoil.sources.connectors import from_kafka, kafka_options, to_kafka
-from counterfoil.sources.extract import stream_table
+from counterfoil.sources.extract import read_table, stream_table
 from counterfoil.sources.warehouse import Warehouse
 from counterfoil.streaming.routing import routing_job
 from counterfoil.streaming.runner import run
 from tests.building import (
     NOON,
+    add_file,
     at,
     envelope,
     frame,
@@ -217,3 +218,27 @@ def test_routed_changes_reach_other_sinks_as_records_that_decode(spark, sample_d
     decoded = usable(decode(frame(spark, model.CHANGE_RECORD, records), LINES))
     assert expected
     assert_same_rows(decoded.select("lsn", *model.LINE), expected)
+
+
+def test_numbers_keep_their_text_and_a_forged_end_is_refused(spark):
+    value = envelope(line_fields(id="ID", amount="AMOUNT", account_id='a", "id": 1.50, "b'))
+    value = value.replace('"ID"', "1.50").replace('"AMOUNT"', "0.12344999999999999999")
+    # Deliberately corrupted records, made up for this test.
+    corrupted = [value + ',{"end_of_text":true}]} junk', value.replace(": 1.50,", ": 01.50,", 1)]
+    records = [record(LINES, offset, text) for offset, text in enumerate([value, *corrupted])]
+    found = decode(frame(spark, model.CHANGE_RECORD, records), LINES).select("id", "account_id", "amount", "reason")
+    refused = (None, None, None, "BAD_JSON")
+    assert rows_of(found) == [("1.50", 'a", "id": 1.50, "b', Decimal("0.1234"), None), refused, refused]
+
+
+def test_replication_reads_the_published_snapshot_and_each_later_change_once(spark, extract, tmp_path):
+    pending, topics = transaction("t", "PENDING"), str(tmp_path / "topics")
+    data_dir = extract(ledger_transactions=[pending], ledger_lines=[line("t", "a", 5)] * 2)
+    for change in (logged(1, "c", line("t", "b", -5), "ledger_lines"), logged(2, "u", pending | {"status": "SETTLED"})):
+        add_file(data_dir, "wal_changes", [change])
+        jobs.publish_snapshot_then_changes(spark, data_dir, records_dir=topics)
+    records = rows_of(read_table(spark, topics, "change_records").select("log_offset", "msg_value"))
+    assert [json.loads(value)["payload"]["op"] for _, value in sorted(dict(records).items())] == list("rrcu")
+    assert len(records) == 4
+    view = jobs.replicate_to_reporting_view(spark, topics)
+    assert_same_rows(view.select("account_id", "amount"), [("a", 5), ("b", -5)])

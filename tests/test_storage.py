@@ -4,7 +4,7 @@ from counterfoil.model import LINE
 from counterfoil.operators.archiving import archive_years
 from counterfoil.plans.storage import jobs
 from counterfoil.sources.warehouse import Transaction, Warehouse
-from tests.building import MICROSECOND, frame, line, transaction, utc
+from tests.building import MICROSECOND, add_file, frame, line, transaction, utc
 from tests.comparing import assert_matches_sql, rows_of
 
 BOUNDARIES = [utc(year, 1, 1) - back for year in range(2024, 2028) for back in (MICROSECOND, 0 * MICROSECOND)]
@@ -45,3 +45,12 @@ def test_archiving_survives_a_stop_and_takes_in_late_rows(spark, tmp_path, monke
         change.append(table, frame(spark, LINE, [line("late", "a", 1, utc(2024, 5, 1))]))
     archive_years(live, archive, [table], jobs.ARCHIVE_CUTOFF)
     assert amounts() == [[2025], [1, 2024]]
+
+
+def test_a_later_archiving_run_takes_in_the_rows_added_since(spark, extract, work_dir):
+    first = [line("t", "a", 1, utc(2024, 3, 1))]
+    data_dir = extract(ledger_lines=first)
+    jobs.archive_old_partitions(spark, data_dir, work_dir)
+    add_file(data_dir, "ledger_lines", [*first, line("t", "a", 1, utc(2024, 4, 1)), line("t", "a", 1, utc(2025, 1, 1))])
+    tiers = jobs.archive_old_partitions(spark, data_dir, work_dir)
+    assert dict(rows_of(tiers.select("tier", "row_count"))) == {"archive": 2, "live": 1}

@@ -33,7 +33,7 @@ from tests.building import (
     status_record,
     utc,
 )
-from tests.comparing import assert_matches_sql, assert_same_rows, files_of, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, files_of, partition_filters, rows_of
 
 JOBS = all_jobs()
 
@@ -148,7 +148,7 @@ def test_a_second_start_adds_nothing_and_other_sinks_get_each_batch(spark, extra
     version = replica.warehouse.version
     replica.replicate(stream, stream)
     assert replica.warehouse.version == version
-    assert rows_of(spark.sql("SELECT * FROM live_lines")) == [("t", "a", 1, "VND", NOON, "SETTLED")]
+    assert rows_of(spark.sql("SELECT * FROM live_lines")) == [("t", "a", 1, "VND", NOON, "SETTLED", 202610)]
     assert rows_of(replica.warehouse.read(quarantine_of(REPORTING_LINES)).select("reason")) == [("TOMBSTONE",)]
     assert spark.read.json(str(tmp_path / "ledger_lines")).count() == 4
     assert spark.read.json(str(tmp_path / "transactions_settled")).count() == 2
@@ -199,3 +199,39 @@ def test_a_file_that_is_copied_in_with_its_old_date_is_not_skipped(spark, extrac
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_table(spark, str(tmp_path), "ledger_lines")
+
+
+def test_a_month_of_the_view_opens_one_month_and_a_late_line_moves_only_its_key(spark, extract, work_dir):
+    job, old = JOBS["replicate_to_reporting_view"], "2025-01-05T00:00:00Z"
+    first = [line_record(10 + number, id=f"l{number}") for number in range(50)] + [line_record(99, created_at=old)]
+    data_dir = extract(change_records=[*first, status_record(1, "t", "SETTLED")])
+    job(spark, data_dir, work_dir)
+    add_file(data_dir, "change_records", [line_record(1, id="l0", amount="3"), line_record(100, created_at=old)])
+    assert job(spark, data_dir, work_dir).count() == 51
+
+    month = spark.sql("SELECT sum(amount) FROM v_reporting_settled WHERE created_month = 202610")
+    plan = month._jdf.queryExecution().executedPlan().toString()
+    scans = [scan for scan in plan.splitlines() if "FileScan" in scan]
+    assert all("= 202610" in pruned for scan, pruned in zip(scans, partition_filters(month)) if "created_at" in scan)
+    assert "LeftAnti, BuildRight" in plan
+    assert rows_of(month) == [(52,)]
+    since = spark.sql("SELECT * FROM v_reporting_settled WHERE ledger_created_at >= '2026-10-01'")
+    assert "GreaterThanOrEqual(created_at" in since._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_restart_takes_in_records_that_came_later_whatever_their_time(spark, extract, work_dir):
+    early = {"logged_at": utc(2026, 9, 1)}
+    data_dir = extract(change_records=[line_record(5) | early, line_record(5) | early, line_record(70)])
+    job = JOBS["resume_replication"]
+    assert_same_rows(job(spark, data_dir, work_dir), [(1, LINES.name, 0, 1, 5, 5), (2, LINES.name, 0, 1, 70, 70)])
+    add_file(data_dir, "change_records", [line_record(5) | early, record(LINES, 4, None) | early, line_record(127)])
+    assert_same_rows(job(spark, data_dir, work_dir), [(1, LINES.name, 0, 1, 5, 5), (2, LINES.name, 0, 3, 4, 127)])
+
+
+def test_a_later_compaction_counts_new_versions_and_no_repeated_one(spark, extract, work_dir):
+    job, first = JOBS["compact_settled_versions"], status_record(1, "t", "SETTLED")
+    data_dir = extract(change_records=[first, first])
+    assert rows_of(job(spark, data_dir, work_dir)) == [("t", 202610, NOON, at(1), 1)]
+    add_file(data_dir, "change_records", [first, status_record(2, "t", "SETTLED")])
+    for _ in range(2):
+        assert rows_of(job(spark, data_dir, work_dir)) == [("t", 202610, NOON, at(2), 2)]

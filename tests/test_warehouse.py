@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from counterfoil.operators.core.versions import combine
 from counterfoil.sources.inbox import Inbox
 from counterfoil.sources.layout import BY_YEAR, Table
-from counterfoil.sources.scratch import materialize, scratch_scope, shared_folder
+from counterfoil.sources.scratch import materialize, scratch_scope, shared_folder, successive_steps
 from counterfoil.sources.warehouse import ConflictError, Warehouse
 from tests.building import frame, utc
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, partition_filters
 
 COLUMNS = {"id": "string", "created_at": "timestamp", "count": "bigint"}
 PLAIN = Table("plain", COLUMNS)
@@ -57,14 +57,13 @@ def test_upserts_merge_on_read_and_compaction_changes_no_row(spark, warehouse, w
     assert_same_rows(warehouse.read(SUMMED), expected)
 
 
-def test_a_lookup_opens_only_the_partitions_of_its_probes(warehouse, rows):
+def test_a_lookup_merges_what_it_finds_and_leaves_pruning_to_spark(warehouse, rows):
     with warehouse.transaction() as change:
         change.append(SUMMED, rows)
-    probes = rows.where("id = 'new'")
-    found = warehouse.lookup(SUMMED, probes, ["id", "created_at"])
+    found = warehouse.lookup(SUMMED, rows, ["id", "created_at"], "created_year = 2025")
     assert_same_rows(found, [(*NEW, 3)])
-    assert all("created_year=2025" in name for name in found.inputFiles())
-    assert warehouse.lookup(SUMMED, probes.limit(0), ["id", "created_at"]).isEmpty()
+    assert all("= 2025" in condition for condition in partition_filters(found))
+    assert warehouse.lookup(SUMMED, rows.limit(0), ["id", "created_at"]).isEmpty()
 
 
 def test_writers_conflict_only_over_the_same_table(spark, warehouse, work_dir, rows):
@@ -94,7 +93,7 @@ def test_an_inbox_takes_each_delivery_once(spark, work_dir, rows):
     inbox = Inbox(spark, work_dir, COLUMNS)
     inbox.deliver("first", rows)
     inbox.deliver("first", rows)
-    assert spark.read.parquet(f"{work_dir}/first").count() == 3
+    assert inbox.read().count() == 3 and inbox.deliveries() == ["first"]
 
 
 def test_a_scope_frees_only_what_was_made_inside_it(spark, rows):
@@ -121,12 +120,19 @@ def test_a_new_reader_finds_the_newest_of_many_versions(spark, warehouse, work_d
     assert warehouse.last_batch("stream") == "12"
 
 
-def test_routine_compaction_spares_a_large_old_folder(spark, warehouse, rows):
-    many = [(f"id-{number}", NEW[1], number) for number in range(5000)]
-    for batch in (frame(spark, COLUMNS, [*many, (*NEW, 10)]), rows, rows):
+def test_routine_compaction_rewrites_a_row_only_once(warehouse, rows):
+    for batch in range(1, 5):
         with warehouse.transaction() as change:
-            change.upsert(SUMMED, batch)
-    large = warehouse.state(SUMMED).folders["2025"][0]
-    assert warehouse.compact(SUMMED, at_folders=3) == ["2025"]
-    assert warehouse.state(SUMMED).folders["2025"][:-1] == [large]
-    assert_same_rows(warehouse.read(SUMMED), [*many, (*OLD, 2), (*NEW, 16)])
+            change.upsert(SUMMED, rows)
+        assert warehouse.compact(SUMMED, at_folders=2) == ([] if batch % 2 else ["2024", "2025"])
+    assert len(warehouse.state(SUMMED).folders["2025"]) == 2
+    assert_same_rows(warehouse.read(SUMMED), [(*OLD, 4), (*NEW, 12)])
+
+
+def test_a_loop_keeps_only_its_latest_step(spark, rows):
+    with successive_steps(spark) as advance:
+        first = advance(rows)
+        second = advance(first.where("id = 'new'"))
+        files = [Path(urlparse(step.inputFiles()[0]).path) for step in (first, second)]
+        assert [file.exists() for file in files] == [False, True] and second.count() == 2
+    assert not files[1].exists()
