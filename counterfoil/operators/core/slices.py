@@ -6,13 +6,14 @@ a small table carries each slice's total or last value into the next. Other grou
 and if there is no oversized group the plan is a plain window.
 """
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterfoil.joins import barrier
+from counterfoil.joins import barrier, lookup
 from counterfoil.sources.scratch import cached
 
 SLICE = "_slice"
@@ -21,7 +22,7 @@ IS_SLICED = "_is_sliced"
 SLICE_ROWS_SETTING = "spark.counterfoil.sliceRows"
 _DEFAULT_SLICE_ROWS = 250_000
 
-# Slices grow rather than exceed this number, which bounds everything that is broadcast here.
+# Slices grow, with a warning, rather than exceed this number. It bounds everything that is broadcast here.
 _MAX_CUTS = 50_000
 _SAMPLES_PER_SLICE = 16
 
@@ -54,7 +55,7 @@ class Slices:
             return cls(keys, order)
         with cached(sample):
             cuts = (
-                sample.sample(min(1.0, step * _MAX_CUTS / max(1, sample.count())), seed=2)
+                _within_budget(sample, step)
                 .groupBy("_group")
                 .agg(F.expr(f"sort_array(collect_list({order})) AS seen"))
                 .where(f"size(seen) > {step}")
@@ -156,6 +157,19 @@ def sums_as_of(probes: DataFrame, events: DataFrame, slices: Slices, **sums: str
     return summed.where("_probe").select(*probes.columns, *sums)
 
 
+def _within_budget(sample: DataFrame, step: int) -> DataFrame:
+    """A sample that gives at most `_MAX_CUTS`. Only oversized groups count against that, however large the table."""
+    budget = step * _MAX_CUTS
+    if sample.count() <= budget:
+        return sample
+    oversized = sample.groupBy("_group").count().where(f"count > {step}").select("_group")
+    sample = lookup(sample, oversized, "_group", "left_semi")
+    if (excess := sample.count() / budget) <= 1:
+        return sample
+    warnings.warn(f"Oversized groups are so large that slices will be {excess:.1f} times {SLICE_ROWS_SETTING}")
+    return sample.sample(1 / excess, seed=2)
+
+
 def _group_hash(keys: Sequence[str]) -> Column:
     """Two groups with the same hash share their cut points, which is harmless."""
     return F.expr(f"xxhash64({', '.join(keys)}) AS _group")

@@ -4,10 +4,11 @@ A rejection ripples: it withholds another account's credit, leaves a key free an
 settle. Yet most outcomes are certain whatever happens to the commands before them, for instance when
 an account covers all its debits with no credit at all. So the work narrows down in three steps.
 
-1. Windows and joins decide every command whose outcome is certain, again while that halves the rest.
-2. What remains falls into groups that share no account, key or transaction. Those that fit a task are
-   replayed side by side, each in order.
-3. Larger groups are cut into an earlier and a later half, and each half starts again at step 1.
+1. Windows and joins decide every command whose outcome is certain.
+2. What remains falls into groups that share no account, key or transaction. They are replayed side by
+   side, each in order.
+3. A group too large for a task is cut once into ranges of `seq`. Its ranges take turns, and only the
+   balances, keys and holds that a later range names are carried forward.
 
 After each step the accepted commands are folded into the facts that the undecided ones carry:
 
@@ -17,6 +18,7 @@ After each step the accepted commands are folded into the facts that the undecid
 - `broken`: whether stored lines make its transaction's hold impossible to release.
 """
 
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,22 +27,24 @@ from pyspark.sql import functions as F
 from counterfoil.joins import lookup, restrict
 from counterfoil.model import LEDGER_CURRENCY, TOTAL
 from counterfoil.operators.core.components import linked_groups
-from counterfoil.operators.core.slices import Slices, slice_rows, sums_as_of
-from counterfoil.operators.posting.entries import CLOSES, OPENS, WELL_FORMED, as_entries, from_hold
+from counterfoil.operators.core.slices import SLICE, Slices, sums_as_of
+from counterfoil.operators.core.versions import combine
+from counterfoil.operators.posting.entries import CLOSES, FEE_FITS, OPENS, WELL_FORMED, as_entries, from_hold
 from counterfoil.operators.posting.holds import IS_INTACT
 from counterfoil.operators.posting.replay import replay_in_order
-from counterfoil.sources.scratch import materialize
+from counterfoil.sources.scratch import materialize, read_together, successive_steps
 
 # More than any line can hold; stands in for what a settle may bring while its hold is undecided.
 _ANY_AMOUNT = 10**15
 
+_HOLD = "if(kind = 'hold', struct(debit_id, credit_id, amount, currency), NULL)"
 _MAY_OPEN = f"{OPENS} AND NOT key_used AND tx_state IS NULL"
 _MAY_CLOSE = f"{CLOSES} AND NOT broken AND tx_state IS DISTINCT FROM 'CLOSED'"
 
 # Each rule in its order of precedence; an outcome stays null where an undecided command could change it.
 _CERTAIN_OUTCOME = f"""CASE WHEN {OPENS} THEN
-    CASE WHEN balance + best_change < amount THEN 'INSUFFICIENT_BALANCE'
-         WHEN balance + worst_change < amount THEN NULL
+    CASE WHEN balance + best_change < amount + fee THEN 'INSUFFICIENT_BALANCE'
+         WHEN balance + worst_change < amount + fee THEN NULL
          WHEN key_used THEN 'DUPLICATE_KEY'
          WHEN first_with_key < seq THEN NULL
          WHEN tx_state IS NOT NULL THEN 'DUPLICATE_TX_ID'
@@ -65,44 +69,80 @@ class Position(NamedTuple):
     movements: DataFrame  # as from holds.movements
 
 
-def judge_commands(commands: DataFrame, position: Position, exempt: tuple[str, ...]) -> DataFrame:
+def judge_commands(
+    commands: DataFrame, position: Position, exempt: tuple[str, ...], fee_account: str | None = None
+) -> DataFrame:
     """Every command as an entry with its `outcome`. Accepted entries say in full what they move.
 
+    With a `fee_account`, the source of a transfer must also cover its fee, which goes to that account.
     An entry that names a stored, pending transaction also gets that transaction's `stored_row`.
     """
-    entries = as_entries(commands.where(WELL_FORMED))
-    malformed = as_entries(commands.where(f"NOT {WELL_FORMED}")).withColumn("outcome", F.lit("INVALID_ARGUMENT"))
+    charges_fees = fee_account is not None
+    valid = f"{WELL_FORMED} AND {FEE_FITS}" if charges_fees else WELL_FORMED
+    entries = as_entries(commands.where(valid), charges_fees)
+    entries = entries.withColumn("fee_id", F.when(F.col("fee") > 0, F.lit(fee_account).cast("string")))
+    malformed = as_entries(commands.where(f"NOT ({valid})")).withColumn("outcome", F.lit("INVALID_ARGUMENT"))
     waiting = materialize(_with_facts(entries, position, exempt))
-    judged = _judge(waiting, Slices.plan(_changes(waiting), ["debit_id"], "seq"))
+    slices = Slices.plan(_changes(waiting), ["debit_id"], "seq")
+    first_look = materialize(_decide_certain(waiting, slices))
+    certain = first_look.where("outcome IS NOT NULL")
+    rest = materialize(_fold_in(certain, first_look.where("outcome IS NULL").drop("outcome"), slices))
+    judged = certain.unionByName(_replay_by_ranges(_with_groups(rest)))
     return judged.select(*malformed.columns, "stored_row").unionByName(malformed, allowMissingColumns=True)
 
 
-def _judge(waiting: DataFrame, slices: Slices) -> DataFrame:
-    """Give an outcome to entries whose facts include every earlier command that is not among them."""
-    step = materialize(_decide_certain(waiting, slices))
-    total, undecided = step.agg(F.expr("count(*)"), F.expr("count_if(outcome IS NULL)")).first()
-    if undecided == 0:
-        return step
-    decided = step.where("outcome IS NOT NULL")
-    rest = _fold_in(decided, step.where("outcome IS NULL").drop("outcome"), slices)
-    if undecided <= slice_rows(waiting.sparkSession):
-        # So few are left that one task replays them faster than their groups could be found.
-        return decided.unionByName(materialize(replay_in_order(rest.withColumn("group", F.lit(0)))))
-    judge_rest = _judge if undecided <= total / 2 else _judge_by_groups
-    return decided.unionByName(judge_rest(materialize(rest), slices))
-
-
-def _judge_by_groups(waiting: DataFrame, slices: Slices) -> DataFrame:
-    grouped = materialize(_with_groups(waiting))
-    fits = f"group_size <= {slice_rows(waiting.sparkSession)}"
-    replayed = materialize(replay_in_order(grouped.where(fits).drop("group_size")))
-    oversized = grouped.where(f"NOT {fits}").select(*waiting.columns)
-    (middle,) = oversized.agg(F.percentile_approx("seq", 0.5)).first()
-    if middle is None:
-        return replayed
-    earlier = materialize(_judge(oversized.where(F.col("seq") <= middle), slices))
-    later = _judge(materialize(_fold_in(earlier, oversized.where(F.col("seq") > middle), slices)), slices)
-    return replayed.unionByName(earlier).unionByName(later)
+def _replay_by_ranges(grouped: DataFrame) -> DataFrame:
+    """Replay the first range of every group side by side, then every second range, and so on.
+
+    Most groups are a single range. Each later range depends on the one before, so they cannot overlap.
+    """
+    slices = Slices.plan(grouped, ["group"], "seq")
+    turns = slices.most_cuts + 1
+    ranges = slices.assign(grouped).selectExpr(*grouped.columns, f"{SLICE} div 2 AS turn")
+    if turns > 1:
+        ranges = materialize(ranges.repartitionByRange("turn", "seq").sortWithinPartitions("turn"))
+        carried_until = materialize(_last_turns(ranges))
+    judged, effects = [], None
+    with successive_steps(grouped.sparkSession) as advance:
+        for turn in range(turns):
+            waiting = ranges.where(F.col("turn") == turn).drop("turn")
+            if turn:
+                effects = advance(_add_effects(effects, judged[-1], carried_until).where(F.col("last_turn") >= turn))
+                waiting = _after_effects(waiting, effects)
+            judged.append(materialize(replay_in_order(waiting)))
+    return read_together(judged)
+
+
+def _last_turns(ranges: DataFrame) -> DataFrame:
+    """The `last_turn` of each `name` of an account, key or transaction that is used in several turns."""
+    names = ranges.selectExpr("turn", "explode(array(debit_id, credit_id, fee_id, idempotency_key, tx_id)) AS name")
+    spans = names.dropna().groupBy("name").agg(F.expr("min(turn) AS first_turn"), F.expr("max(turn) AS last_turn"))
+    return spans.where("first_turn < last_turn").drop("first_turn")
+
+
+def _add_effects(effects: DataFrame | None, judged: DataFrame, carried_until: DataFrame) -> DataFrame:
+    """Per `name`, what accepted entries have `moved` on the account, and done to the key and to the transaction."""
+    accepted = judged.where("outcome = 'ACCEPTED'")
+    parts = [
+        _changes(accepted).selectExpr("debit_id AS name", "change AS moved"),
+        accepted.selectExpr("idempotency_key AS name", "true AS key_taken"),
+        accepted.selectExpr("tx_id AS name", "kind != 'hold' AS closed", f"{_HOLD} AS hold"),
+    ]
+    added = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).join(carried_until, "name")
+    so_far = added if effects is None else added.unionByName(effects)
+    return combine(so_far, moved="sum", key_taken="max", closed="max", hold="max")
+
+
+def _after_effects(waiting: DataFrame, effects: DataFrame) -> DataFrame:
+    informed = waiting
+    for name, facts in {"debit_id": ["moved"], "idempotency_key": ["key_taken"], "tx_id": ["closed", "hold"]}.items():
+        informed = informed.join(effects.selectExpr(f"name AS {name}", *facts), name, "left")
+    updates = {
+        "balance": F.expr("balance + coalesce(moved, 0)"),
+        "key_used": F.expr("key_used OR key_taken IS TRUE"),
+        "tx_state": F.expr("CASE closed WHEN true THEN 'CLOSED' WHEN false THEN 'PENDING' ELSE tx_state END"),
+    }
+    return from_hold(informed.withColumns(updates)).select(*waiting.columns)
 
 
 def _with_facts(entries: DataFrame, position: Position, exempt: tuple[str, ...]) -> DataFrame:
@@ -126,9 +166,10 @@ def _with_facts(entries: DataFrame, position: Position, exempt: tuple[str, ...])
 def _changes(entries: DataFrame) -> DataFrame:
     """What the entries would do to balances, keyed like the later commands that would feel it."""
     amount = f"cast(coalesce(amount, {_ANY_AMOUNT}) AS {TOTAL})"
+    legs = f"debit_id, -({amount} + fee), credit_id, {amount}, fee_id, cast(fee AS {TOTAL})"
     return (
         entries.where(f"coalesce(currency = '{LEDGER_CURRENCY}', true)")
-        .selectExpr("seq", f"stack(2, debit_id, -{amount}, credit_id, {amount}) AS (account_id, change)")
+        .selectExpr("seq", f"stack(3, {legs}) AS (account_id, change)")
         .selectExpr("account_id AS debit_id", "try_add(seq, 1) AS seq", "change")
         .dropna()
     )
@@ -161,7 +202,7 @@ def _fold_in(decided: DataFrame, waiting: DataFrame, slices: Slices) -> DataFram
     by_transaction = accepted.groupBy("tx_id").agg(
         F.expr("min(if(kind = 'hold', seq, NULL)) AS held_at"),
         F.expr("min(if(kind = 'hold', NULL, seq)) AS closed_at"),
-        F.expr("min(if(kind = 'hold', struct(debit_id, credit_id, amount, currency), NULL)) AS hold"),
+        F.expr(f"min({_HOLD}) AS hold"),
     )
     informed = _with_earlier_changes(waiting, accepted, slices, net_change="change")
     informed = lookup(informed.join(by_key, "idempotency_key", "left"), by_transaction, "tx_id", "left")
@@ -176,14 +217,10 @@ def _fold_in(decided: DataFrame, waiting: DataFrame, slices: Slices) -> DataFram
 
 
 def _with_groups(waiting: DataFrame) -> DataFrame:
-    """Add the `group` of entries that could affect one another, and its `group_size`."""
+    """Add the `group` of entries that could affect one another."""
     # An account ties commands together only if one of them still depends on its balance.
-    accounts = waiting.selectExpr("seq", "explode(array(debit_id, credit_id)) AS name")
+    accounts = waiting.selectExpr("seq", "explode(array(debit_id, credit_id, fee_id)) AS name")
     accounts = restrict(accounts, waiting.where("balance IS NOT NULL").selectExpr("debit_id AS name"))
     names = waiting.selectExpr("seq", "explode(array(tx_id, idempotency_key)) AS name").dropna()
     groups = linked_groups(names.unionByName(accounts).selectExpr("seq", "xxhash64(name) AS name"), "seq", "name")
-
-    sized = lookup(groups, groups.groupBy("component").agg(F.expr("count(*) AS members")), "component")
-    return waiting.join(sized, "seq", "left").selectExpr(
-        *waiting.columns, "coalesce(component, seq) AS group", "coalesce(members, 1) AS group_size"
-    )
+    return waiting.join(groups, "seq", "left").selectExpr(*waiting.columns, "coalesce(component, seq) AS group")

@@ -21,6 +21,10 @@ WELL_FORMED = """coalesce(tx_id IS NOT NULL AND CASE kind
     WHEN 'fail' THEN true
 END, false)"""
 
+# Only a transfer pays a fee. It must not be negative, and must fit the debit line together with the amount.
+_FEE = "if(kind = 'transfer', coalesce(fee, 0), 0)"
+FEE_FITS = f"({_FEE} = 0 OR {_FEE} > 0 AND try_cast(amount + fee AS {AMOUNT}) IS NOT NULL)"
+
 _KEY_STATUS_AFTER = {kind: KEY_STATUS[status] for kind, status in STATUS_AFTER.items()}
 
 
@@ -36,7 +40,7 @@ def as_entries(commands: DataFrame, charge_fees: bool = False) -> DataFrame:
         f"if({OPENS}, source_id, NULL) AS debit_id",
         "CASE kind WHEN 'hold' THEN suspense_id WHEN 'fail' THEN NULL ELSE dest_id END AS credit_id",
         f"if({OPENS}, amount, NULL) AS amount",
-        f"cast({'coalesce(fee, 0)' if charge_fees else 0} AS {AMOUNT}) AS fee",
+        f"cast({_FEE if charge_fees else 0} AS {AMOUNT}) AS fee",
         f"if({OPENS}, '{LEDGER_CURRENCY}', NULL) AS currency",
     )
 
@@ -62,7 +66,7 @@ def opening_entries(commands: DataFrame, kind: str, keys: DataFrame, charge_fees
     Funds are not checked. With `charge_fees`, a fee must not be negative and must fit the debit line.
     """
     entries = as_entries(commands.where(F.col("kind") == kind).where(WELL_FORMED), charge_fees)
-    entries = entries.where(f"fee >= 0 AND try_cast(amount + fee AS {AMOUNT}) IS NOT NULL")
+    entries = entries.where(FEE_FITS)
     used = restrict(keys.selectExpr("key_value AS idempotency_key"), entries.select("idempotency_key"))
     return keep_first(entries, ["idempotency_key"], ["seq"]).join(used, "idempotency_key", "anti")
 
@@ -92,15 +96,15 @@ def unbalanced_commands(lines: DataFrame) -> DataFrame:
     return lines.groupBy("seq", "currency").agg(total().alias("net_amount")).where("net_amount != 0")
 
 
-def transactions_of(opening: DataFrame) -> DataFrame:
+def transactions_of(opening: DataFrame, settlement_batch_id: str | None = None) -> DataFrame:
     """The transaction that each opening entry creates, with the entry's `seq` and `kind`."""
-    return opening.withColumn("status", translate("kind", STATUS_AFTER)).selectExpr(
-        "tx_id AS id",
+    return opening.select(
+        F.expr("tx_id AS id"),
         "idempotency_key",
         "description",
-        "status",
-        "ts AS created_at",
-        "cast(NULL AS string) AS settlement_batch_id",
+        translate("kind", STATUS_AFTER).alias("status"),
+        F.expr("ts AS created_at"),
+        F.lit(settlement_batch_id).cast("string").alias("settlement_batch_id"),
         "seq",
         "kind",
     )

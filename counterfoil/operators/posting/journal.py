@@ -56,13 +56,15 @@ UNRESOLVED_LINES = Table("unresolved_lines", model.LINE)
 class Journal:
     """Posts commands on top of an extracted ledger. Posting the same commands again changes nothing.
 
-    The `exempt` accounts may go negative, and fees are paid to the `fee_account`.
+    The `exempt` accounts may go negative, and fees are paid to the `fee_account`. New transactions get the
+    `settlement_batch_id`; a table that requires that column takes them only if one is given.
     """
 
     extract: Ledger
     warehouse: Warehouse
     exempt: tuple[str, ...] = (model.GATEWAY_ACCOUNT,)
     fee_account: str = model.FEE_ACCOUNT
+    settlement_batch_id: str | None = None
 
     def ledger(self) -> Ledger:
         """The ledger as it stands now."""
@@ -97,10 +99,12 @@ class Journal:
             closing = holds.closing_entries(resolutions, self._named_transactions(named), self._movements(named))
             self._post(change, closing=materialize(closing))
 
-    def apply(self, commands: DataFrame, change: Transaction) -> None:
+    def apply(self, commands: DataFrame, change: Transaction, charge_fees: bool = False) -> None:
         """Judge the commands that have no outcome yet, and add outcomes and postings to a transaction."""
         if self.warehouse.has(OUTCOMES):
-            commands = materialize(commands.join(self.warehouse.lookup(OUTCOMES, commands, ["seq"]), "seq", "anti"))
+            (first,) = commands.selectExpr("coalesce(min(seq), 0)").first()
+            answered = self.warehouse.lookup(OUTCOMES, commands, ["seq"], f"seq >= {first}")
+            commands = materialize(commands.join(answered, "seq", "anti"))
         requests = commands.where(entries.OPENS)
         used_keys = restrict(self._key_versions(), requests.selectExpr("idempotency_key AS key_value"))
         position = Position(
@@ -109,7 +113,7 @@ class Journal:
             transactions=self._named_transactions(commands),
             movements=self._movements(commands.where(entries.CLOSES)),
         )
-        judged = judge_commands(commands, position, self.exempt)
+        judged = judge_commands(commands, position, self.exempt, self.fee_account if charge_fees else None)
         accepted = judged.where("outcome = 'ACCEPTED'")
         change.append(OUTCOMES, judged)
         self._post(change, accepted.where(entries.OPENS), accepted.where(entries.CLOSES))
@@ -118,7 +122,7 @@ class Journal:
         """Add the lines, transactions and keys of accepted entries to a transaction."""
         opened = closed = new_keys = closed_keys = None
         if opening is not None:
-            opened, new_keys = entries.transactions_of(opening), entries.keys_of(opening)
+            opened, new_keys = entries.transactions_of(opening, self.settlement_batch_id), entries.keys_of(opening)
         if closing is not None:
             closed = _closed_transactions(closing, opened)
             closed_keys = _keys_of_closed(_union(self._key_versions().drop("posting_no"), new_keys), closed)

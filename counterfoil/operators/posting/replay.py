@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from counterfoil.model import LEDGER_CURRENCY
 
 _FILLED = ("debit_id", "credit_id", "amount", "currency", "outcome")
-_CONSULTED = ("group", "kind", "tx_id", "idempotency_key", "balance", "key_used", "tx_state", "broken")
+_FACTS = ("balance", "key_used", "tx_state", "broken")
+_CONSULTED = ("group", "kind", "tx_id", "idempotency_key", "fee", "fee_id", *_FACTS)
 
 
 def replay_in_order(waiting: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ class _Effects:
         tx_state = self.tx_states.get(entry["tx_id"], entry["tx_state"])
         if entry["kind"] in ("transfer", "hold"):
             checked = entry["balance"] is not None
-            if checked and entry["balance"] + self.moved[entry["debit_id"]] < entry["amount"]:
+            if checked and entry["balance"] + self.moved[entry["debit_id"]] < entry["amount"] + entry["fee"]:
                 return "INSUFFICIENT_BALANCE"
             if entry["key_used"] or entry["idempotency_key"] in self.keys:
                 return "DUPLICATE_KEY"
@@ -53,8 +54,9 @@ class _Effects:
             if entry["kind"] == "fail":
                 entry["credit_id"] = hold["debit_id"]
         if entry["currency"] == LEDGER_CURRENCY:
-            self.moved[entry["debit_id"]] -= entry["amount"]
+            self.moved[entry["debit_id"]] -= entry["amount"] + entry["fee"]
             self.moved[entry["credit_id"]] += entry["amount"]
+            self.moved[entry["fee_id"]] += entry["fee"]
 
 
 def _replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

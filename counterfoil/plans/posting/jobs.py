@@ -18,47 +18,67 @@ MERGED_KEYS = Table("merged_keys", model.IDEMPOTENCY_KEY)
 RESOLVED_TRANSACTIONS = Table("resolved_transactions", model.TRANSACTION, BY_YEAR)
 
 
-def apply_commands(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Post a mixed batch with the result of running it command by command, and return each outcome."""
-    journal = _journal(spark, data_dir, work_dir)
+def apply_commands(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    settlement_batch_id: str | None = None,
+    charge_fees: bool = False,
+) -> DataFrame:
+    """Post a mixed batch with the result of running it command by command, and return each outcome.
+
+    With `charge_fees`, the source of a transfer also pays its fee and must have the funds for both.
+    """
+    journal = _journal(spark, data_dir, work_dir, settlement_batch_id)
     with journal.warehouse.transaction() as change:
-        journal.apply(_commands(spark, data_dir), change)
+        journal.apply(_commands(spark, data_dir), change, charge_fees)
     return journal.warehouse.read(OUTCOMES)
 
 
 def stream_apply_commands(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    batches: int = 3,
+    settlement_batch_id: str | None = None,
 ) -> DataFrame:
     """Work off the commands as a stream of batches in rising order, and return the balances afterwards.
 
     The stream stops after each batch and resumes from its saved progress for the next.
     """
-    journal = _journal(spark, data_dir, work_dir)
+    journal = _journal(spark, data_dir, work_dir, settlement_batch_id)
     journal.keep_running_tables()
     inbox = Inbox(spark, journal.warehouse.folder.path("command_inbox"), model.COMMAND)
     for name, batch in split_backlog(_commands(spark, data_dir), batches).items():
         inbox.deliver(name, batch)
-        run(posting_job(inbox.stream(), journal))
+        # A delivery's files are in no order of seq, so it must stay one batch.
+        run(posting_job(inbox.stream(batch_bytes=None), journal))
     return journal.warehouse.read(BALANCES)
 
 
-def post_transfers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def post_transfers(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, settlement_batch_id: str | None = None
+) -> DataFrame:
     """Post funded direct transfers once per key, and return their lines."""
-    journal = _journal(spark, data_dir, work_dir)
+    journal = _journal(spark, data_dir, work_dir, settlement_batch_id)
     journal.open_transactions(_commands(spark, data_dir), "transfer")
     return _posted_lines(journal, "transfer")
 
 
-def post_transfers_with_fee(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def post_transfers_with_fee(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, settlement_batch_id: str | None = None
+) -> DataFrame:
     """Post funded transfers whose senders also pay any fee, and return their lines."""
-    journal = _journal(spark, data_dir, work_dir)
+    journal = _journal(spark, data_dir, work_dir, settlement_batch_id)
     journal.open_transactions(_commands(spark, data_dir), "transfer", charge_fees=True)
     return _posted_lines(journal, "transfer")
 
 
-def post_holds(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def post_holds(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, settlement_batch_id: str | None = None
+) -> DataFrame:
     """Move the money of funded holds into suspense once per key, and return their lines."""
-    journal = _journal(spark, data_dir, work_dir)
+    journal = _journal(spark, data_dir, work_dir, settlement_batch_id)
     journal.open_transactions(_commands(spark, data_dir), "hold")
     return _posted_lines(journal, "hold")
 
@@ -119,8 +139,8 @@ def _commands(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payment_commands")
 
 
-def _journal(spark: SparkSession, data_dir: str, work_dir: str | None) -> Journal:
-    return Journal(read_ledger(spark, data_dir), Warehouse(spark, work_dir))
+def _journal(spark: SparkSession, data_dir: str, work_dir: str | None, batch_id: str | None = None) -> Journal:
+    return Journal(read_ledger(spark, data_dir), Warehouse(spark, work_dir), settlement_batch_id=batch_id)
 
 
 def _posted_lines(journal: Journal, kind: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import timedelta
 
-from counterfoil.model import GATEWAY_ACCOUNT
+from counterfoil.model import FEE_ACCOUNT, GATEWAY_ACCOUNT
 from tests.building import read_rows
 
 NEEDED = {
@@ -24,7 +24,8 @@ def is_valid(command: dict) -> bool:
 class SerialLedger:
     """An extract's ledger in memory."""
 
-    def __init__(self, data_dir: str):
+    def __init__(self, data_dir: str, charge_fees: bool = False):
+        self.charge_fees = charge_fees
         self.commands = sorted(read_rows(data_dir, "payment_commands"), key=lambda command: command["seq"])
         self.keys = {row["key_value"]: row for row in read_rows(data_dir, "idempotency_keys")}
         stored = {(row["created_at"], row["id"]): row for row in read_rows(data_dir, "ledger_transactions")}
@@ -48,7 +49,10 @@ class SerialLedger:
 
     def _open(self, command: dict) -> str:
         tx_id, key, source, now = (command[name] for name in ("tx_id", "idempotency_key", "source_id", "ts"))
-        if source != GATEWAY_ACCOUNT and self.balances[source] < command["amount"]:
+        fee = command["fee"] or 0 if self.charge_fees and command["kind"] == "transfer" else 0
+        if fee < 0:
+            return "INVALID_ARGUMENT"
+        if source != GATEWAY_ACCOUNT and self.balances[source] < command["amount"] + fee:
             return "INSUFFICIENT_BALANCE"
         if key in self.keys:
             return "DUPLICATE_KEY"
@@ -71,7 +75,9 @@ class SerialLedger:
             "settlement_batch_id": None,
         }
         self.transactions.append(self.latest[tx_id])
-        self._add_line(tx_id, source, -command["amount"], "VND", now)
+        self._add_line(tx_id, source, -command["amount"] - fee, "VND", now)
+        if fee:
+            self._add_line(tx_id, FEE_ACCOUNT, fee, "VND", now)
         self._add_line(tx_id, command["suspense_id" if held else "dest_id"], command["amount"], "VND", now)
         return "ACCEPTED"
 

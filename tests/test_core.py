@@ -56,7 +56,8 @@ def test_only_oversized_groups_are_cut_and_their_slices_are_even(spark, events,
 def test_the_number_of_slices_is_bounded_and_plans_stay_small(spark, slice_at):
     slice_at(1)
     rows = spark.range(200_000).selectExpr("'hot' AS name", "id AS place")
-    slices = Slices.plan(rows, ["name"], "place")
+    with pytest.warns(UserWarning, match="slices will be 4.0 times"):
+        slices = Slices.plan(rows, ["name"], "place")
     assert 45_000 < slices.most_cuts < 55_000
     assert slices.assign(rows).where(f"{SLICE} = 1").count() == 1
     assert slices.running_sums(rows, rank="1").where("rank != place + 1").isEmpty()
@@ -139,3 +140,9 @@ def test_rows_are_prefiltered_only_by_keys_that_can_be_broadcast(spark, monkeypa
     monkeypatch.setattr(joins, "_MAX_BROADCAST_KEYS", 3)
     assert spark.range(10).transform(prefilter(spark.range(3).union(spark.range(3)))).count() == 3
     assert spark.range(10).transform(prefilter(spark.range(4))).count() == 10
+
+
+def test_small_groups_do_not_use_up_the_cuts_of_a_large_one(spark, slice_at):
+    slice_at(1)
+    rows = spark.range(200_000).selectExpr("if(id < 1000, 0, id) AS name", "id AS place")
+    assert Slices.plan(rows, ["name"], "place").most_cuts == 1000

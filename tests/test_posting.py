@@ -4,20 +4,23 @@ from decimal import Decimal
 from uuid import UUID
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from counterfoil.model import FEE_ACCOUNT, GATEWAY_ACCOUNT, IDEMPOTENCY_KEY, TRANSACTION
+from counterfoil.model import FEE_ACCOUNT, GATEWAY_ACCOUNT, IDEMPOTENCY_KEY, LINE, TRANSACTION
 from counterfoil.operators.posting import entries
 from counterfoil.operators.posting.journal import Journal
 from counterfoil.plans.end_to_end.jobs import post_replicate_report, roll_ledger_forward
 from counterfoil.plans.posting import jobs
-from counterfoil.sources.extract import read_ledger
+from counterfoil.sources.extract import read_ledger, read_table, write_tables
+from counterfoil.sources.layout import Table
 from counterfoil.sources.warehouse import CheckFailedError, Warehouse
 from tests.building import (
     account,
     add_file,
     at,
     fail,
+    frame,
     hold,
     in_order,
     key,
@@ -34,11 +37,11 @@ from tests.serial_ledger import SerialLedger, is_valid
 LARGEST_AMOUNT = "999999999999999.9999"
 
 
-def assert_like_serial_run(spark, data_dir, work_dir):
+def assert_like_serial_run(spark, data_dir, work_dir, charge_fees=False):
     """Apply the commands, and compare outcomes and all three tables with a run of one at a time."""
-    serial = SerialLedger(data_dir)
+    serial = SerialLedger(data_dir, charge_fees)
     outcomes = serial.run_all()
-    assert_same_rows(jobs.apply_commands(spark, data_dir, work_dir), outcomes)
+    assert_same_rows(jobs.apply_commands(spark, data_dir, work_dir, charge_fees=charge_fees), outcomes)
     ledger = Journal(read_ledger(spark, data_dir), Warehouse(spark, work_dir)).ledger()
     assert_same_rows(ledger.lines.distinct().drop("id"), serial.all_lines())
     assert_same_rows(ledger.transactions, [tuple(map(row.get, TRANSACTION)) for row in serial.transactions])
@@ -318,3 +321,51 @@ def test_keys_and_statuses_under_tangled_commands(spark, extract, slice_at, job)
     tables = tangled_tables(seed=5, size=800, families=40)
     tables["ledger_transactions"] += [transaction(f"{n}-2", "PENDING", idempotency_key=f"{n}-k9") for n in range(40)]
     assert assert_matches_sql(spark, job, extract(**tables))
+
+
+def test_fees_must_be_covered_and_can_be_spent_by_their_account(spark, extract, work_dir, slice_at):
+    slice_at(150)
+    chance, tables = random.Random(8), tangled_tables(seed=8, size=600, families=4)
+    for command in tables["payment_commands"]:
+        command["fee"] = chance.choice([None, *map(Decimal, (0, -1, 3, 20))])
+        if command["kind"] == "transfer" and chance.random() < 0.2:
+            command["source_id"] = FEE_ACCOUNT
+    assert_like_serial_run(spark, extract(**tables), work_dir, charge_fees=True)
+
+
+def test_a_busy_account_near_zero_takes_few_jobs_for_each_further_range(spark, extract, slice_at):
+    chance = random.Random(9)
+    ends = [chance.choice([(GATEWAY_ACCOUNT, "busy"), ("busy", "shop"), ("busy", "shop")]) for _ in range(4000)]
+    commands = [transfer(f"t{number}", *pair, chance.randint(1, 100)) for number, pair in enumerate(ends)]
+    data_dir, context, counts = extract(payment_commands=in_order(commands)), spark.sparkContext, []
+    for rows in (10_000, 500):
+        slice_at(rows)
+        context.setJobGroup(f"ranges of {rows}", "")
+        assert_same_rows(jobs.apply_commands(spark, data_dir), SerialLedger(data_dir).run_all())
+        counts.append(len(context.statusTracker().getJobIdsForGroup(f"ranges of {rows}")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert counts[1] - counts[0] < 30 + 10 * 8
+
+
+def test_posted_transactions_can_enter_a_table_that_requires_their_batch(spark, extract, work_dir):
+    data_dir = extract(payment_commands=in_order([hold("t", GATEWAY_ACCOUNT, 5), settle("t", "a")]))
+    jobs.apply_commands(spark, data_dir, work_dir, settlement_batch_id="batch-7")
+    warehouse, migrated = Warehouse(spark, work_dir), Table("migrated", TRANSACTION)
+    with warehouse.transaction() as change:
+        change.alter(migrated, required=["settlement_batch_id"])
+        change.append(migrated, Journal(read_ledger(spark, data_dir), warehouse).ledger().transactions)
+    assert rows_of(warehouse.read(migrated).select("status", "settlement_batch_id")) == [("SETTLED", "batch-7")]
+
+
+def test_a_new_extract_appears_whole_and_only_a_true_retry_is_accepted(spark, tmp_path):
+    lines, target = frame(spark, LINE, payment("t", "a", "b", 5)), tmp_path / "out" / "next"
+    tables = {"ledger_lines": lines, "ledger_transactions": frame(spark, TRANSACTION, [transaction("t", "SETTLED")])}
+    broken = lines.repartition(1).withColumn("id", F.raise_error("crash").cast("string"))
+    with pytest.raises(PySparkException):
+        write_tables(spark, str(target), tables | {"ledger_lines": broken})
+    assert list(target.parent.iterdir()) == []
+    for _ in range(2):
+        write_tables(spark, str(target), tables)
+    with pytest.raises(FileExistsError):
+        write_tables(spark, str(target), tables | {"ledger_lines": lines.limit(1)})
+    assert_same_rows(read_table(spark, str(target), "ledger_lines"), rows_of(lines))
