@@ -1,36 +1,36 @@
 """Where money goes between users."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterfoil.joins import barrier, lookup
+from counterfoil.operators.core.versions import keep_first
 from counterfoil.operators.fraud.graph import flagged_users, transfers
-from counterfoil.sources.scratch import materialize
+from counterfoil.sources.scratch import materialize, read_together, successive_steps
 
 
 def trace_transfers(users: DataFrame, links: DataFrame) -> DataFrame:
     """Everyone whom flagged users' money could reach by ever later transfers, how early, and from whom.
 
-    Only a user's earliest arrival matters for what they can pass on. Each pass follows the transfers
-    of those whose arrival just improved, until nobody's does.
+    Only a user's earliest arrival matters for what they can pass on. Each pass follows the transfers that the
+    latest arrivals have opened, and drops them, so that the next pass works only on what is left.
     """
-    sent = materialize(transfers(links).where("ts IS NOT NULL"))
+    unfollowed = transfers(links).where("ts IS NOT NULL")
     # Flagged users have no arrival time. Nulls sort first, so nothing ever improves on it.
-    arrivals = flagged_users(users).selectExpr(
-        "user_id", "cast(NULL AS timestamp) AS reached_at", "bigint(NULL) AS sender_id", "true AS improved"
-    )
-    while True:
-        onward = F.expr("sender = user_id AND (reached_at IS NULL OR ts > reached_at)")
-        offers = sent.join(arrivals.where("improved"), onward).selectExpr("receiver", "ts", "sender", "true")
-        best = (
-            arrivals.withColumn("improved", F.lit(False))
-            .union(offers)
-            .groupBy("user_id")
-            .agg(F.expr("min(struct(reached_at, sender_id, improved)) AS best"))
-        )
-        arrivals = materialize(best.select("user_id", "best.*"))
-        if arrivals.where("improved").isEmpty():
-            return arrivals.where("reached_at IS NOT NULL").drop("improved")
+    flagged = flagged_users(users).selectExpr("user_id", "timestamp(NULL) AS reached_at", "bigint(NULL) AS sender_id")
+    arrivals = [materialize(flagged)]
+    earliest = partial(keep_first, keys=["user_id"], order=["reached_at", "sender_id"])
+    with successive_steps(users.sparkSession) as advance:
+        while not arrivals[-1].isEmpty():
+            onward = F.expr("sender = user_id AND (reached_at IS NULL OR ts > reached_at)")
+            marked = unfollowed.join(arrivals[-1], onward, "left")
+            marked = advance(marked.selectExpr(*unfollowed.columns, "user_id IS NOT NULL AS followed"))
+            offers = marked.where("followed").select("receiver", "ts", "sender").toDF(*flagged.columns)
+            arrivals.append(materialize(earliest(offers)))
+            unfollowed = marked.where("NOT followed").drop("followed")
+    return earliest(read_together(arrivals)).where("reached_at IS NOT NULL")
 
 
 def transfer_cycles(users: DataFrame, links: DataFrame) -> DataFrame:

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterfoil.functions.codes import translate
 from counterfoil.joins import barrier, lookup
 from counterfoil.operators.core.slices import slice_rows
 from counterfoil.operators.fraud.graph import ENTITY_ID, ENTITY_TYPE, PERSONAL_ENTITIES, uses
 from counterfoil.sources.scratch import materialize
 
-# An entity with more flagged users than this may be treated as a hub. Each hub takes one bit of a mask.
+# An entity with more flagged users than this is a hub, whose flagged users are never listed one by one.
 _HUB_FLAGGED_USERS = 16
-_MAX_HUBS = 63
+
+_CROWD = ("entity", "users", "cleared")
 
 
 def fraud_neighbours(users: DataFrame, links: DataFrame) -> DataFrame:
@@ -45,11 +45,10 @@ def review_queue(users: DataFrame, links: DataFrame, size: int = 50) -> DataFram
     tainted = materialize(
         _shared_uses(users, links).where("flagged > 0 AND cleared > 0 AND is_fraud IS NOT NULL")
     )
-    hubs = _hub_bits(tainted)
-    tainted = tainted.withColumn("hub", F.coalesce(translate("entity", hubs), F.lit(0)).cast("bigint"))
+    is_hub = f"flagged > {_HUB_FLAGGED_USERS}"
     profiles = materialize(
         tainted.groupBy("user_id", "is_fraud").agg(
-            F.expr("bit_or(hub) AS hubs"),
+            F.expr(f"sort_array(collect_list(if({is_hub}, entity, NULL))) AS hubs"),
             F.expr("count(*) AS shared_entities"),
             F.expr("max(flagged) AS at_least"),
             F.expr("sum(flagged) AS at_most"),
@@ -59,9 +58,8 @@ def review_queue(users: DataFrame, links: DataFrame, size: int = 50) -> DataFram
     floors = candidates.select("at_least").orderBy(F.desc("at_least")).take(size)
     contenders = candidates.where(F.col("at_most") >= min((row.at_least for row in floors), default=0))
 
-    counts = _neighbours_off_hubs(contenders, flagged, tainted.where("hub = 0").select("user_id", "entity"))
-    if hubs:
-        counts = counts.unionByName(_neighbours_on_hubs(contenders, flagged, len(hubs)))
+    counts = _neighbours_off_hubs(contenders, flagged, tainted.where(f"NOT {is_hub}").select("user_id", "entity"))
+    counts = counts.unionByName(_neighbours_on_hubs(contenders, flagged))
     totals = counts.groupBy("user_id", "shared_entities").agg(F.expr("sum(neighbours) AS flagged_neighbours"))
     best = totals.orderBy(F.desc("flagged_neighbours"), F.desc("shared_entities"), "user_id").limit(size)
     # From here on there are at most `size` rows.
@@ -84,54 +82,51 @@ def _shared_uses(users: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _meetings(suspects: DataFrame, bridges: DataFrame) -> DataFrame:
-    """Join suspects to the other users of their entities who pass suspicion on.
-
-    A crowded entity yields far more rows than it takes in, which adaptive execution cannot foresee.
-    So its suspects are dealt into lanes, each of which gets a copy of its bridges.
-    """
-    spark = suspects.sparkSession
-    lanes = f"least(cleared, ceil(double(users) * cleared / {slice_rows(spark)}))"
-    dealt = suspects.selectExpr("entity", f"pmod(xxhash64(user_id), {lanes}) AS lane", "user_id", "email", "several")
-    copies = bridges.selectExpr(
-        "entity", f"explode(sequence(0, {lanes} - 1)) AS lane", "user_id AS middle_id", "several AS middle_several"
-    )
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt, copies = (side.repartition(tasks, "entity", "lane") for side in (dealt, copies))
+    """Join suspects to the other users of their entities who pass suspicion on."""
+    suspects = suspects.select(*_CROWD, "user_id", "email", "several")
+    bridges = bridges.selectExpr(*_CROWD, "user_id AS middle_id", "several AS middle_several")
     return (
-        dealt.join(copies, ["entity", "lane"])
+        _join_in_lanes(suspects, bridges)
         .where("user_id != middle_id")
         .selectExpr("user_id", "email", "'User'", "string(middle_id)", "several AND middle_several AS may_repeat")
     )
 
 
-def _hub_bits(tainted: DataFrame) -> dict[str, int]:
-    """A bit for each of the entities that would pair the most cleared with flagged users."""
-    crowds = tainted.where(f"is_fraud AND flagged > {_HUB_FLAGGED_USERS}").select("entity", "flagged", "cleared")
-    hubs = crowds.distinct().orderBy(F.expr("-double(flagged) * cleared"), "entity").take(_MAX_HUBS)
-    return {hub.entity: 1 << position for position, hub in enumerate(hubs)}
+def _join_in_lanes(cleared: DataFrame, others: DataFrame) -> DataFrame:
+    """Join on `entity`, where both sides say how many `users` it has and how many of those are `cleared`.
+
+    A crowded entity yields far more rows than it takes in, which adaptive execution cannot foresee.
+    So its cleared rows are dealt into lanes, each of which gets a copy of its other rows.
+    """
+    spark = cleared.sparkSession
+    lanes = f"least(cleared, ceil(double(users) * cleared / {slice_rows(spark)}))"
+    dealt = cleared.withColumn("lane", F.pmod(F.xxhash64(*cleared.columns), F.expr(lanes)))
+    copies = others.withColumn("lane", F.expr(f"explode(sequence(0, {lanes} - 1))"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt, copies = (side.drop("users", "cleared").repartition(tasks, "entity", "lane") for side in (dealt, copies))
+    return dealt.join(copies, ["entity", "lane"])
 
 
 def _neighbours_off_hubs(contenders: DataFrame, flagged: DataFrame, ordinary_uses: DataFrame) -> DataFrame:
     """How many flagged users each contender meets on an ordinary entity and on no hub."""
     others = ordinary_uses.join(flagged, "user_id").selectExpr("entity", "user_id AS other_id", "hubs AS other_hubs")
-    met = ordinary_uses.join(contenders, "user_id").join(others, "entity").where("hubs & other_hubs = 0")
+    met = ordinary_uses.join(contenders, "user_id").join(others, "entity").where("NOT arrays_overlap(hubs, other_hubs)")
     return met.groupBy("user_id", "shared_entities").agg(F.expr("count(DISTINCT other_id) AS neighbours"))
 
 
-def _neighbours_on_hubs(contenders: DataFrame, flagged: DataFrame, hub_count: int) -> DataFrame:
+def _neighbours_on_hubs(contenders: DataFrame, flagged: DataFrame) -> DataFrame:
     """How many flagged users share a hub with each contender.
 
-    Users with the same hubs form a cohort. Two cohorts are counted at the lowest hub they have in common.
+    Users with the same hubs form a cohort. Two cohorts are counted at the first hub they have in common.
     """
-    bits = f"transform(sequence(0, {hub_count - 1}), position -> shiftleft(1L, position))"
-    each_hub = f"explode(filter({bits}, bit -> hubs & bit != 0)) AS hub"
-    others = flagged.groupBy("hubs").count().selectExpr(each_hub, "hubs AS other_hubs", "count AS members")
+    cohorts = contenders.union(flagged).groupBy("is_fraud", "hubs").count().withColumn("entity", F.explode("hubs"))
+    cohorts = materialize(cohorts)
+    crowds = cohorts.groupBy("entity").agg(F.expr("count(*) AS users"), F.expr("count_if(NOT is_fraud) AS cleared"))
+    cohorts = lookup(cohorts, crowds.where("cleared > 0"), "entity")
+    others = cohorts.where("is_fraud").selectExpr(*_CROWD, "hubs AS other_hubs", "count AS members")
     reach = (
-        contenders.select("hubs")
-        .distinct()
-        .selectExpr("hubs", each_hub)
-        .join(others, "hub")
-        .where("hubs & other_hubs & (hub - 1) = 0")
+        _join_in_lanes(cohorts.where("NOT is_fraud").select(*_CROWD, "hubs"), others)
+        .where("entity = array_min(array_intersect(hubs, other_hubs))")
         .groupBy("hubs")
         .agg(F.expr("sum(members) AS neighbours"))
     )

@@ -1,44 +1,18 @@
 """Fraud rings: everyone and everything tied to a flagged user by any chain of shared use."""
 
-from functools import reduce
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from counterfoil.functions.codes import translate
 from counterfoil.joins import barrier, lookup, prefilter
 from counterfoil.operators.balances import balances
 from counterfoil.operators.core.components import linked_groups
 from counterfoil.operators.core.versions import combine, keep_last
-from counterfoil.operators.fraud.graph import (
-    ALL_ENTITIES,
-    ENTITY_ID,
-    ENTITY_TYPE,
-    PERSONAL_ENTITIES,
-    flagged_users,
-    uses,
-)
-from counterfoil.sources.scratch import materialize
-
-
-class Ties(NamedTuple):
-    """A standard of evidence: sharing an entity of these types that has at most `max_users` users.
-
-    If ties are not `chained`, a user belongs only with the one entity they share with the most others.
-    """
+from counterfoil.operators.fraud.graph import ENTITY_ID, ENTITY_TYPE, flagged_users, uses
+from counterfoil.sources.scratch import materialize, read_together, successive_steps
 
-    name: str
-    entity_types: tuple[str, ...]
-    max_users: int
-    chained: bool = True
-
-
-# Ever stricter standards. The first leaves out carrier addresses and kiosks; the last always gives small groups.
-CLOSER_TIES = (
-    Ties("uncrowded", ALL_ENTITIES, 10),
-    Ties("personal", PERSONAL_ENTITIES, 5),
-    Ties("single_entity", PERSONAL_ENTITIES, 5, chained=False),
-)
+# With this many users, sharing an entity is half as strong a tie as it can be. Beyond, it fades with the square.
+HALF_STRENGTH_USERS = {"Card": 12, "Device": 8, "IPAddress": 3}
 
 _GROUP = ("group_id", "group_users", "group_flagged")
 
@@ -56,56 +30,50 @@ def fraud_rings(users: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def ring_communities(
-    users: DataFrame, links: DataFrame, max_users: int, standards: tuple[Ties, ...] = CLOSER_TIES
+    users: DataFrame, links: DataFrame, max_users: int, min_strength: float = 0.01, passes: int = 2
 ) -> DataFrame:
-    """Every user of a ring in exactly one community of at most `max_users`, and the `ties` that hold it together.
+    """Every user of a ring in exactly one community, and the `tie_strength` that holds them there.
 
-    A small ring is one community. A larger one is regrouped by ever closer ties, and a part is left
-    alone as soon as it is small enough. Bystanders on a carrier's address end up in communities
-    without a flagged user.
+    A ring of up to `max_users` is one community, whose strengths are null. A larger one is split by label
+    propagation, in which every shared entity counts by its type and size. A user whose ties to a community add
+    up to less than `min_strength`, like a bystander on a carrier's address, stands alone. A tight group stays
+    whole even if it has more than `max_users`.
     """
     shared = materialize(_with_sharing(uses(links)))
     rings = _ring_members(users, shared)
-    groups = materialize(rings.selectExpr("*", "group_id AS ring_id", "group_users AS ring_users"))
-    finished, ties = [], "any"
-    for standard in standards:
-        oversized = groups.where(f"group_users > {max_users}").drop(*_GROUP)
-        if oversized.isEmpty():
-            break
-        finished.append(groups.where(f"group_users <= {max_users}").withColumn("ties", F.lit(ties)))
-        parts = _regroup(shared.join(oversized, "user_id", "left_semi"), standard, max_users)
-        groups, ties = materialize(_describe_groups(oversized.join(parts, "user_id", "left"))), standard.name
-    return reduce(DataFrame.unionByName, finished, groups.withColumn("ties", F.lit(ties))).selectExpr(
-        "user_id",
-        "flagged",
-        "ring_id",
-        "ring_users",
+    rings = materialize(rings.selectExpr("user_id", "flagged", "group_id AS ring_id", "group_users AS ring_users"))
+    is_small = F.col("ring_users") <= max_users
+    labels = _propagate_labels(shared.join(rings.where(~is_small), "user_id", "left_semi"), passes)
+    tied = F.when(F.col("strength") >= min_strength, F.col("label"))
+    members = rings.join(labels, "user_id", "left")
+    members = members.withColumn("component", F.when(is_small, F.col("ring_id").cast("string")).otherwise(tied))
+    return _describe_groups(members).selectExpr(
+        *rings.columns,
         "group_id AS community_id",
         "group_users AS community_users",
         "group_flagged AS community_flagged",
-        "ties",
+        "double(strength) AS tie_strength",
     )
 
 
 def fraud_distance(users: DataFrame, links: DataFrame) -> DataFrame:
     """How many shared entities separate each reachable user from the nearest flagged one, and who that is.
 
-    A breadth-first search from all flagged users at once. Each hop reduces the frontier to one row
-    per entity before it moves on to that entity's users, so users are never paired. Once the frontier
-    is small enough to broadcast, the graph is only scanned and no longer shuffled.
+    A breadth-first search from all flagged users at once. Each hop reduces the frontier to one row per entity
+    before it moves on to that entity's users, so users are never paired. A link is dropped once it has been
+    followed, so each hop works only on what is left of the graph.
     """
-    shared = materialize(_with_sharing(uses(links)).drop("users"))
-    levels = [flagged_users(users).selectExpr("user_id", "user_id AS nearest_flagged_id")]
-    while True:
-        entities = materialize(combine(shared.join(levels[-1], "user_id").drop("user_id"), nearest_flagged_id="min"))
-        reached = combine(shared.join(entities, "entity").drop("entity"), nearest_flagged_id="min")
-        # Ties run both ways, so anyone reached again belongs to one of the last two levels.
-        frontier = materialize(reached.join(reduce(DataFrame.union, levels[-2:]), "user_id", "anti"))
-        if frontier.isEmpty():
-            break
-        levels.append(frontier)
-    numbered = [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
-    return reduce(DataFrame.union, numbered).select("user_id", "hops", "nearest_flagged_id")
+    unfollowed = materialize(_with_sharing(uses(links)).drop("users"))
+    levels = [materialize(flagged_users(users).selectExpr("user_id", "0 AS hops", "user_id AS nearest_flagged_id"))]
+    with successive_steps(users.sparkSession) as advance:
+        while not levels[-1].isEmpty():
+            outward = unfollowed.join(levels[-1], "user_id").select("entity", "nearest_flagged_id")
+            others = unfollowed.join(levels[-1], "user_id", "anti")
+            marked = advance(lookup(others, combine(outward, nearest_flagged_id="min"), "entity", "left"))
+            reached = marked.dropna().selectExpr("user_id", f"{len(levels)} AS hops", "nearest_flagged_id")
+            levels.append(materialize(combine(reached, nearest_flagged_id="min")))
+            unfollowed = marked.where("nearest_flagged_id IS NULL").drop("nearest_flagged_id")
+    return read_together(levels)
 
 
 def exposure(users: DataFrame, distances: DataFrame, lines: DataFrame) -> DataFrame:
@@ -135,13 +103,23 @@ def _ring_members(users: DataFrame, used: DataFrame) -> DataFrame:
     return _describe_groups(members).where("group_flagged > 0")
 
 
-def _regroup(shared: DataFrame, ties: Ties, max_users: int) -> DataFrame:
-    """The `component` of each user who has a tie of this standard."""
-    close = shared.where(F.expr(ENTITY_TYPE).isin(*ties.entity_types))
-    close = close.where(f"users <= {min(ties.max_users, max_users)}")
-    if ties.chained:
-        return linked_groups(close, "user_id", "entity")
-    return keep_last(close, ["user_id"], ["users", "entity"]).selectExpr("user_id", "entity AS component")
+def _propagate_labels(shared: DataFrame, passes: int) -> DataFrame:
+    """Each user's `label`, and the summed `strength` of their entities on which that label leads.
+
+    Users start with the entity that ties them most to others. In each pass an entity offers the label that most
+    of its users have, and a user takes the label with the most support. So users are never paired.
+    """
+    crowding = F.col("users") / translate(ENTITY_TYPE, HALF_STRENGTH_USERS)
+    # Decimals add up the same in any order, so ties are broken the same way in every run.
+    weighted = materialize(shared.withColumn("strength", (1 / (1 + crowding**2)).cast("decimal(20, 18)")))
+    offers = weighted.selectExpr("user_id", "entity AS label", "strength", "double(strength) * (users - 1) AS support")
+    for _ in range(passes):
+        labels = keep_last(offers, ["user_id"], ["support", "label"]).select("user_id", "label")
+        votes = weighted.join(labels, "user_id").groupBy("entity", "label").count()
+        offers = lookup(weighted, keep_last(votes, ["entity"], ["count", "label"]), "entity")
+        offers = offers.selectExpr("user_id", "label", "strength", "strength * count AS support")
+        offers = materialize(combine(offers, strength="sum", support="sum"))
+    return keep_last(offers, ["user_id"], ["support", "label"]).drop("support")
 
 
 def _describe_groups(members: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from counterfoil.operators.fraud import money_trails, neighbours, rings, sharing
 from counterfoil.plans import EXTRACTED_AT
 from counterfoil.sources.extract import read_table, read_tables, stream_table
+from counterfoil.sources.scratch import frees_its_steps
 from counterfoil.sources.warehouse import Warehouse
 from counterfoil.streaming.monitors import SHARED_ADDRESSES, shared_addresses_job
 from counterfoil.streaming.runner import run
@@ -32,32 +33,38 @@ def fraud_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.fraud_neighbours(*read_tables(spark, data_dir, *_GRAPH))
 
 
+@frees_its_steps
 def fraud_review_queue(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
     """The cleared users who share cards and devices with the most flagged users."""
     return neighbours.review_queue(*read_tables(spark, data_dir, *_GRAPH), size)
 
 
+@frees_its_steps
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user, device, card and address that any chain of shared use ties to a flagged user."""
     return rings.fraud_rings(*read_tables(spark, data_dir, *_GRAPH))
 
 
+@frees_its_steps
 def ring_communities(spark: SparkSession, data_dir: str, max_users: int = 50) -> DataFrame:
     """Split rings that carrier addresses and kiosks glue together into groups an investigator can work on."""
     return rings.ring_communities(*read_tables(spark, data_dir, *_GRAPH), max_users)
 
 
+@frees_its_steps
 def fraud_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shared devices, cards or addresses separate each user from the nearest flagged one."""
     return rings.fraud_distance(*read_tables(spark, data_dir, *_GRAPH))
 
 
+@frees_its_steps
 def fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much money lies in the wallets at each distance from known fraud, to decide how far to freeze."""
     users, links, lines = read_tables(spark, data_dir, *_GRAPH, "ledger_lines")
     return rings.exposure(users, rings.fraud_distance(users, links), lines)
 
 
+@frees_its_steps
 def trace_fraud_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone whom flagged users' money could have reached through later transfers, and how early."""
     return money_trails.trace_transfers(*read_tables(spark, data_dir, *_GRAPH))

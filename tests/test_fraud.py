@@ -3,9 +3,8 @@ from collections import defaultdict
 
 import pytest
 
-from counterfoil.operators.fraud import neighbours
 from counterfoil.plans.fraud import jobs
-from tests.building import MICROSECOND, at, sent, use, user, utc
+from tests.building import MICROSECOND, at, line, sent, use, user, utc
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -41,9 +40,12 @@ def test_hubs_and_odd_links_match_the_pairwise_sql(spark, extract, slice_at, job
     assert assert_matches_sql(spark, job, extract(**graph_with_hubs()))
 
 
-def test_the_review_queue_stays_exact_with_more_hubs_than_bits(spark, extract, monkeypatch):
-    monkeypatch.setattr(neighbours, "_MAX_HUBS", 1)
-    assert len(assert_matches_sql(spark, jobs.fraud_review_queue, extract(**graph_with_hubs()))) == 50
+def test_the_review_queue_stays_exact_with_a_hundred_overlapping_hubs(spark, extract, slice_at):
+    slice_at(200)
+    chance = random.Random(2)
+    links = [use(number, f"hub{hub}") for hub in range(100) for number in chance.sample(range(600), 60)]
+    data_dir = extract(app_users=[user(number, number % 2 == 0) for number in range(600)], user_links=links)
+    assert len(assert_matches_sql(spark, jobs.fraud_review_queue, data_dir)) == 50
 
 
 def test_a_device_needs_a_fourth_user_since_monday(spark, extract):
@@ -60,28 +62,37 @@ def test_money_moves_only_forward_and_a_longer_way_can_be_earlier(spark, extract
     assert_same_rows(reached, [(number, at(number), number - 1) for number in (1, 2, 3, 4)])
 
 
-def test_communities_undo_the_glue_and_keep_every_ring_member(spark, extract):
-    gangs = [range(start, start + 4) for start in (0, 10, 20)]
-    links = [use(number, f"phone{gang[0]}") for gang in gangs for number in gang]
-    links += [use(number, "192.0.2.1", "IPAddress") for number in (0, 10, 20, *range(100, 112))]
-    links += [use(number, "192.0.2.2", "IPAddress") for number in (11, 21)]
-    links += [use(number, "192.0.2.3", "IPAddress") for number in (50, 51)] + [use(60, "tablet"), use(61, "tablet")]
-    users = [user(number, True) for number in (1, 2, 12, 50)]
-    found = rows_of(jobs.ring_communities(spark, extract(app_users=users, user_links=links), max_users=5))
-    members = defaultdict(set)
-    for user_id, _, *community in found:
-        members[tuple(community)].add(user_id)
-    assert len(found) == 26
-    assert members == {
-        (0, 24, 0, 4, 2, "uncrowded"): set(gangs[0]),
-        (0, 24, 10, 4, 1, "personal"): set(gangs[1]),
-        (0, 24, 20, 4, 0, "personal"): set(gangs[2]),
-        (50, 2, 50, 2, 1, "any"): {50, 51},
-    } | {(0, 24, number, 1, 0, "uncrowded"): {number} for number in range(100, 112)}
+def communities(spark, data_dir, **options):
+    members = defaultdict(list)
+    for row in jobs.ring_communities(spark, data_dir, **options).orderBy("user_id").collect():
+        members[row.community_id, row.community_users].append(row.user_id)
+    assert all(label == (group[0], len(group)) for label, group in members.items())
+    return sorted(members.values())
+
+
+def test_gangs_of_any_size_stay_whole_behind_a_carrier_and_a_kiosk(spark, extract):
+    gangs = [list(range(start, start + size)) for start, size in ((0, 6), (10, 12), (30, 40), (100, 70))]
+    bystanders = range(1000, 1200)
+    links = [use(number, f"own{gang[0]}", kind) for gang in gangs for number in gang for kind in ("Device", "Card")]
+    links += [use(number, "192.0.2.1", "IPAddress") for number in (0, 10, 11, *gangs[2], 100, *bystanders)]
+    links += [use(number, "kiosk") for number in (1, 12, *bystanders[:120])]
+    links += [use(number, "192.0.2.2", "IPAddress") for number in (2, 13)]
+    links += [use(number, "192.0.2.3", "IPAddress") for number in (500, 501)] + [use(600, "tablet"), use(601, "tablet")]
+    found = communities(spark, extract(app_users=[user(3, True), user(500, True)], user_links=links))
+    assert found == [*gangs, [500, 501], *([number] for number in bystanders)]
 
 
 def test_an_endless_chain_of_devices_falls_into_its_cells(spark, extract):
     links = [use(3 * cell + member, f"phone{cell}") for cell in range(10) for member in range(4)]
-    found = jobs.ring_communities(spark, extract(app_users=[user(0, True)], user_links=links), max_users=8)
-    expected = [(number, min(number - number % 3, 27), "single_entity") for number in range(31)]
-    assert_same_rows(found.select("user_id", "community_id", "ties"), expected)
+    found = communities(spark, extract(app_users=[user(0, True)], user_links=links), max_users=8)
+    assert found == [*(list(range(start, start + 3)) for start in range(0, 27, 3)), [27, 28, 29, 30]]
+
+
+def test_a_shared_wallet_is_exposed_once_at_its_nearest_owner(spark, extract):
+    wallets = {0: "a", 1: "shared", 2: "shared", 3: "overdrawn", 4: "far", 9: "unrelated"}
+    users = [user(number, number == 0) | {"account_id": wallet} for number, wallet in wallets.items()]
+    links = [use(step + side, f"phone{step}") for step in range(4) for side in (0, 1)]
+    amounts = {"a": 5, "shared": 7, "overdrawn": -1, "far": 2, "unrelated": 100}
+    lines = [line("t", wallet, amount) for wallet, amount in amounts.items()]
+    found = jobs.fraud_exposure(spark, extract(app_users=users, user_links=links, ledger_lines=lines * 2))
+    assert_same_rows(found, [(0, "VND", 1, 5), (1, "VND", 1, 7), (4, "VND", 1, 2)])
