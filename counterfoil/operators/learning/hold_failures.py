@@ -21,7 +21,8 @@ _TIME_OF_DAY = {f"{wave}_{n}": f"{wave}({n} * {_DAY_ANGLE})" for wave in ("sin",
 def placed_holds(accounts: DataFrame, transactions: DataFrame, lines: DataFrame) -> DataFrame:
     """Each stored transaction that paid into suspense, with its status and what its first lines held.
 
-    If the payment into suspense came only after other lines, the account and amount are null.
+    `credit` is the first payment into suspense. If it came only after other lines, it was not known when the hold
+    was placed, and the account and amount beside it are null.
     """
     first_lines = lines.groupBy("transaction_id").agg(F.expr("min(created_at) AS placed_at"))
     return (
@@ -30,14 +31,14 @@ def placed_holds(accounts: DataFrame, transactions: DataFrame, lines: DataFrame)
         .groupBy("transaction_id")
         .agg(F.expr("min(struct(created_at, id, account_id, amount, currency)) AS credit"))
         .join(first_lines, "transaction_id")
-        .withColumn("credit", F.expr("if(credit.created_at = placed_at, credit, NULL)"))
+        .withColumn("known", F.expr("if(credit.created_at = placed_at, credit, NULL)"))
         .join(latest_statuses(transactions), "transaction_id")
-        .selectExpr("* EXCEPT (credit)", "credit.account_id AS suspense_id", "credit.amount", "credit.currency")
+        .selectExpr("* EXCEPT (known)", "known.account_id AS suspense_id", "known.amount", "known.currency")
     )
 
 
 def failure_scores(holds: DataFrame, cutoff: datetime) -> DataFrame:
-    """Add a `score` to the `placed_holds` opened from `cutoff` on, learning from earlier resolved ones.
+    """Add a `score` to all `placed_holds`, learning from the resolved ones that were opened before `cutoff`.
 
     The model weighs the suspense account's record, the amount against what is usual in its currency,
     and the time of day.
@@ -58,14 +59,14 @@ def failure_scores(holds: DataFrame, cutoff: datetime) -> DataFrame:
         "*", *[f"{value} AS {name}" for name, value in features.items()]
     )
     probability = fit_probability(described.where(is_training), list(features))
-    scored = described.where(F.col("opened_at") >= cutoff)
-    return scored.select(*holds.drop("label").columns, probability.alias("score"))
+    return described.select(*holds.drop("label").columns, probability.alias("score"))
 
 
 def expected_refunds(scored: DataFrame) -> DataFrame:
     """Per suspense account and currency, the scored holds still pending and how much should flow back."""
     return (
-        scored.where("status = 'PENDING' AND amount IS NOT NULL")
+        scored.where("status = 'PENDING'")
+        .selectExpr("credit.account_id AS suspense_id", "credit.currency", "credit.amount", "score")
         .groupBy("suspense_id", "currency")
         .agg(
             F.expr("count(*) AS holds"),

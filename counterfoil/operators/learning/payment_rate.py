@@ -1,53 +1,66 @@
 """The number of payments to expect in each hour: a weekly rhythm on top of steady growth."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from counterfoil.functions.times import HOUR, micros, period_number, period_start, within
+from counterfoil.functions.times import HOUR, micros, period_number, period_start
 from counterfoil.operators.core.versions import combine
 from counterfoil.operators.ledger import distinct_rows
 from counterfoil.sources.scratch import materialize
 
 _HOURS_PER_WEEK = 7 * 24
-# Growth is capped, so that a launch or an outage in the last weeks is not carried on for ever.
-_MAX_WEEKLY_GROWTH = 0.1
 
 
 def hourly_baseline(
-    transactions: DataFrame, start: datetime, end: datetime, rhythm_weeks: int = 52, trend_weeks: int = 16
+    transactions: DataFrame,
+    start: datetime,
+    end: datetime,
+    rhythm_half_life: float = 52,
+    trend_half_life: float = 6,
+    damping: float = 0.9,
 ) -> DataFrame:
-    """The `expected` and `actual` transactions of each hour from `start` to `end`, learned before `start`.
+    """The `expected` and `actual` transactions of each hour from `start` to `end`, learned from all before `start`.
 
-    A week's total follows a log-linear trend through the last active weeks. It is shared out among
-    the week's hours as in the longer history.
+    A week's total follows a log-linear trend, and is shared out among the week's hours as in the past. A past week
+    counts half as much for every half-life, in weeks, of its age. Each week ahead grows by `damping` times the
+    growth of the week before, so a launch or an outage is not carried on for ever.
     """
     first, stop = micros(start) // micros(HOUR), micros(end) // micros(HOUR)
-    relevant = transactions.where(within("created_at", start - timedelta(weeks=rhythm_weeks), end))
-    counted = distinct_rows(relevant).select(period_number("created_at", HOUR).alias("hour"), F.expr("1L AS actual"))
+    relevant = distinct_rows(transactions.where(F.col("created_at") < end))
+    counted = relevant.select(period_number("created_at", HOUR).alias("hour"), F.expr("1L AS actual"))
     calendar = transactions.sparkSession.range(first, stop).selectExpr("id AS hour", "0L AS actual")
     hours = materialize(combine(counted.union(calendar), actual="sum"))
+    hours = hours.withColumn("week", (F.col("hour") - first) / _HOURS_PER_WEEK)
 
-    weeks = hours.where(f"hour < {first}").groupBy(F.expr(f"floor((hour - {first}) / {_HOURS_PER_WEEK}) AS week"))
-    recent = f"if(week >= {-trend_weeks}, {{}}, NULL)"
-    week, level = recent.format("week + 0.5"), recent.format("ln(payments)")
-    history = (
-        weeks.agg(F.expr("sum(actual) AS payments"))
-        .agg(
-            F.expr("coalesce(sum(payments), 0) AS payments"),
-            F.expr(f"coalesce(double(avg({week})), 0) AS middle"),
-            F.expr(f"coalesce(exp(avg({level})), 0) AS level"),
-            F.expr(f"coalesce(regr_slope({level}, {week}), 0) AS growth"),
-        )
-        .first()
-    )
-    growth = max(-_MAX_WEEKLY_GROWTH, min(_MAX_WEEKLY_GROWTH, history.growth))
-    weeks_on = f"(hour - {first}) / {_HOURS_PER_WEEK} - ({history.middle:e})"
-    same_hour = f"sum(if(hour < {first}, actual, 0)) OVER (PARTITION BY pmod(hour, {_HOURS_PER_WEEK}))"
-    share = f"({same_hour} + 1) / {history.payments + _HOURS_PER_WEEK}"
-    return (
-        hours.selectExpr("*", f"{history.level:e} * exp({growth:e} * ({weeks_on})) * {share} AS expected")
-        .where(f"hour >= {first}")
-        .select(period_start("hour", HOUR).alias("hour_start"), "expected", "actual")
-    )
+    # The calendar bounds the number of weeks, so they can be collected.
+    history = sorted(hours.where("week < 0").groupBy(F.floor("week") + 0.5).sum("actual").collect())
+    expected = F.lit(0.0)
+    if history:
+        weeks, payments = np.array(history, float).T
+        total = _weekly_total(weeks, payments, trend_half_life, damping)
+        expected = total * _share_of_hour(weeks, payments, rhythm_half_life)
+    forecast = hours.withColumn("expected", expected).where("week >= 0")
+    return forecast.select(period_start("hour", HOUR).alias("hour_start"), "expected", "actual")
+
+
+def _weekly_total(weeks: np.ndarray, payments: np.ndarray, half_life: float, damping: float) -> Column:
+    """Weighted least squares. A busy week also weighs more, because its logarithm is less noisy."""
+    ages, levels = weeks[-1] - weeks, np.log(payments)
+    weights = payments * 0.5 ** (ages / half_life)
+    mean_age, mean_level = (np.average(values, weights=weights) for values in (ages, levels))
+    # The added 1 pulls growth to zero where the weeks that count lie too close together to show any.
+    growth = weights @ ((mean_age - ages) * (levels - mean_level)) / (weights @ (mean_age - ages) ** 2 + 1)
+    weeks_ahead = damping * (1 - F.pow(damping, F.col("week") - float(weeks[-1]))) / (1 - damping)
+    return F.exp(float(mean_level) + float(growth) * (float(mean_age) + weeks_ahead))
+
+
+def _share_of_hour(weeks: np.ndarray, payments: np.ndarray, half_life: float) -> Column:
+    """Each hour of the week starts with one payment, so that none is ever thought impossible."""
+    age = float(weeks[-1]) - (F.floor("week") + 0.5)
+    # Decimals add up the same in any order, so the forecast is the same in every run.
+    weighted = F.when(F.col("week") < 0, F.col("actual") * F.pow(0.5, age / half_life)).cast("decimal(28, 9)")
+    same_hour = F.sum(F.coalesce(weighted, F.lit(0))).over(Window.partitionBy(F.pmod("hour", F.lit(_HOURS_PER_WEEK))))
+    return (same_hour + 1) / float(payments @ 0.5 ** ((weeks[-1] - weeks) / half_life) + _HOURS_PER_WEEK)

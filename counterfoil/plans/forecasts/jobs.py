@@ -3,17 +3,20 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from counterfoil.operators.learning import hold_failures
 from counterfoil.operators.learning.fraud_scores import fraud_scores
 from counterfoil.operators.learning.payment_rate import hourly_baseline
 from counterfoil.plans import EXTRACTED_AT
 from counterfoil.sources.extract import read_table, read_tables
+from counterfoil.sources.scratch import frees_its_steps
 
 HOLD_TRAINING_END = datetime(2026, 5, 1, tzinfo=UTC)
 FORECAST_START = datetime(2026, 10, 1, tzinfo=UTC)
 
 
+@frees_its_steps
 def fraud_user_scores(spark: SparkSession, data_dir: str, holdout: int = 5) -> DataFrame:
     """How likely each unreviewed or held-out user is to be fraudulent.
 
@@ -24,16 +27,19 @@ def fraud_user_scores(spark: SparkSession, data_dir: str, holdout: int = 5) -> D
     return fraud_scores(users.selectExpr("user_id", f"if(user_id % {holdout} != 0, is_fraud, NULL) AS label"), links)
 
 
+@frees_its_steps
 def hold_failure_scores(spark: SparkSession, data_dir: str, cutoff: datetime = HOLD_TRAINING_END) -> DataFrame:
     """How likely each hold placed since the cutoff was to fail, learned from earlier resolved holds."""
-    return _scored_holds(spark, data_dir, cutoff).select("transaction_id", "score")
+    return _scored_holds(spark, data_dir, cutoff).where(F.col("opened_at") >= cutoff).select("transaction_id", "score")
 
 
+@frees_its_steps
 def expected_refunds(spark: SparkSession, data_dir: str, cutoff: datetime = HOLD_TRAINING_END) -> DataFrame:
-    """How much of the money that recent holds still have in suspense is likely to flow back."""
+    """How much of the money that pending holds have in suspense is likely to flow back."""
     return hold_failures.expected_refunds(_scored_holds(spark, data_dir, cutoff))
 
 
+@frees_its_steps
 def payment_rate_baseline(
     spark: SparkSession, data_dir: str, start: datetime = FORECAST_START, end: datetime = EXTRACTED_AT
 ) -> DataFrame:

@@ -113,3 +113,30 @@ def test_the_baseline_finds_a_weekly_rush_in_a_short_history(spark, extract):
     rows = [transaction(f"t{number}", "", time) for time in [*rushes, utc(1999, 1, 1)] for number in range(300)]
     for _, expected, actual in rows_of(jobs.payment_rate_baseline(spark, extract(ledger_transactions=rows * 2))):
         assert expected == pytest.approx(actual, rel=0.1, abs=0.2)
+
+
+def test_the_baseline_learns_from_history_of_any_age_and_follows_fast_growth(spark, extract):
+    def first_friday_noon(counts):
+        rows = [transaction(f"t{number}", "", time) for time, count in counts.items() for number in range(count)]
+        forecast = rows_of(jobs.payment_rate_baseline(spark, extract(ledger_transactions=rows)))
+        return next(expected for hour, expected, _ in forecast if hour == friday)
+
+    friday = utc(2026, 10, 2, 12)
+    long_ago = {friday - timedelta(weeks=60 + week): 1000 for week in range(4)}
+    assert first_friday_noon(long_ago) == pytest.approx(1000, rel=0.1)
+    doubling = {friday - timedelta(weeks=1 + week): 4000 // 2**week for week in range(5)}
+    assert 5500 < first_friday_noon(doubling) < 8000
+
+
+def test_refunds_cover_pending_holds_from_before_the_training_cutoff(spark, extract):
+    old = utc(2024, 1, 1)
+    data_dir = extract(
+        accounts=[account("suspense", "SUSPENSE")],
+        ledger_transactions=[transaction("old", "PENDING", old), transaction("credited late", "PENDING", old)],
+        ledger_lines=[
+            *payment("old", "a", "suspense", 8, old),
+            *(line("credited late", "a", -2, old), line("credited late", "suspense", 2, NOON)),
+        ],
+    )
+    assert rows_of(jobs.expected_refunds(spark, data_dir)) == [("suspense", "VND", 2, 10, 1, 5)]
+    assert rows_of(jobs.hold_failure_scores(spark, data_dir)) == []
