@@ -1,13 +1,15 @@
-"""The command line: one subcommand per job, and `follow` to replicate from Kafka without end."""
+"""The command line: one subcommand per job, `follow` to replicate from Kafka, and `query` to read the replica."""
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
+from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from counterfoil.operators.changes.topics import LINES, TRANSACTIONS
+from counterfoil.operators.reporting import SETTLED_VIEW
 from counterfoil.plans.catalog import Job, all_jobs
 from counterfoil.session import build_session
 from counterfoil.sources.connectors import console_sink, format_sink, read_kafka
@@ -16,30 +18,57 @@ from counterfoil.streaming.monitors import pending_gauge_job
 from counterfoil.streaming.replication import Replica
 from counterfoil.streaming.runner import run
 
+_OUTPUT_HELP = "write the result to this new Parquet folder instead of showing it"
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(_parser().parse_args(arguments))
-    command = options.pop("command")
-    spark = SparkSession.getActiveSession() or build_session(f"counterfoil {command}")
-    if command == "follow":
-        _follow(spark, **options)
-        return
-    output = options.pop("output")
-    result = all_jobs()[command](spark, **options)
+    """Run the ledger command that the arguments name."""
+    parser, commands = job_parser("counterfoil", "Jobs for a double-entry payment ledger.", all_jobs())
+    _add_follow_arguments(commands.add_parser("follow", help="Keep the replica and its gauge current from Kafka."))
+    _add_query_arguments(commands.add_parser("query", help=f"Run SQL on a replica's {SETTLED_VIEW} as it stands."))
+    run_command(parser, arguments)
+
+
+def job_parser(program: str, about: str, jobs: Mapping[str, Job]) -> tuple[argparse.ArgumentParser, argparse.Action]:
+    """A parser with a subcommand for each job, and its group of subcommands."""
+    parser = argparse.ArgumentParser(
+        prog=program,
+        description=about,
+        epilog="@FILE reads arguments from a file, one per line, which keeps passwords off the command line.",
+        fromfile_prefix_chars="@",
+    )
+    commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
+    for name, job in jobs.items():
+        description = inspect.getdoc(job)
+        summary = description.splitlines()[0].replace("%", "%%")
+        _add_job_arguments(commands.add_parser(name, help=summary, description=description), job)
+    return parser, commands
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None = None) -> None:
+    """Run the subcommand that the arguments name, and show or write its result."""
+    options = vars(parser.parse_args(arguments))
+    command, action, output = options.pop("command"), options.pop("action"), options.pop("output", None)
+    result = action(SparkSession.getActiveSession() or build_session(f"{parser.prog} {command}"), **options)
     if output:
         result.write.parquet(output)
-    else:
+    elif result is not None:
         result.show(truncate=False)
 
 
+def _query(spark: SparkSession, work_dir: str, sql: str) -> DataFrame:
+    Replica(Warehouse(spark, work_dir)).publish_view()
+    return spark.sql(sql)
+
+
 def _follow(
     spark: SparkSession, brokers: str, work_dir: str, every: float, show: bool, forward: str | None, option: list
 ) -> None:
     sinks = [console_sink] if show else []
     if forward:
         sinks.append(format_sink(forward, dict(option)))
-    replica = Replica(Warehouse(spark, work_dir), sinks)
+    replica = Replica(Warehouse(spark, work_dir), sinks, live_view=SETTLED_VIEW)
+    replica.publish_view()
     run(
         replica.lines_job(read_kafka(spark, brokers, LINES.name)),
         replica.settled_job(read_kafka(spark, brokers, TRANSACTIONS.name)),
@@ -48,26 +77,18 @@ def _follow(
     )
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="counterfoil",
-        description="Jobs for a double-entry payment ledger.",
-        epilog="@FILE reads arguments from a file, one per line, which keeps passwords off the command line.",
-        fromfile_prefix_chars="@",
-    )
-    commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-    _add_follow_arguments(commands.add_parser("follow", help="Keep the replica and its gauge current from Kafka."))
-    for name, job in all_jobs().items():
-        about = inspect.getdoc(job)
-        summary = about.splitlines()[0].replace("%", "%%")
-        _add_job_arguments(commands.add_parser(name, help=summary, description=about), job)
-    return parser
+def _add_query_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(action=_query)
+    parser.add_argument("work_dir", help="the replica's folder")
+    parser.add_argument("sql", help="the query; a filter on created_month opens only those months")
+    parser.add_argument("--output", help=_OUTPUT_HELP)
 
 
 def _add_follow_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(action=_follow)
     parser.add_argument("brokers", help="Kafka bootstrap servers")
     parser.add_argument("work_dir", help="folder for the tables and the saved progress")
-    parser.add_argument("--every", type=float, default=15, help="seconds between batches (default: 15)")
+    parser.add_argument("--every", type=float, default=0.25, help="seconds between batches (default: 0.25)")
     parser.add_argument("--show", action="store_true", help="print the first rows of each batch")
     parser.add_argument("--forward", metavar="FORMAT", help="also append each batch through this Spark data source")
     parser.add_argument(
@@ -82,13 +103,17 @@ def _add_follow_arguments(parser: argparse.ArgumentParser) -> None:
 
 def _add_job_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
     """Offer each of the job's optional parameters as an option of the same type."""
+    parser.set_defaults(action=job)
     parser.add_argument("data_dir", help="folder with one <table>.parquet per input table")
-    parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
+    parser.add_argument("--output", help=_OUTPUT_HELP)
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.default is not parameter.empty:
-            convert = {datetime: _instant, int: int, float: float}.get(type(parameter.default), str)
+            kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+            reading = {"type": {datetime: _instant, int: int, float: float}.get(kind, str)}
+            if kind is bool:
+                reading = {"action": argparse.BooleanOptionalAction}
             option = f"--{name.replace('_', '-')}"
-            parser.add_argument(option, type=convert, default=parameter.default, help="default: %(default)s")
+            parser.add_argument(option, default=parameter.default, help="default: %(default)s", **reading)
 
 
 def _instant(text: str) -> datetime:

@@ -5,6 +5,8 @@ import pkgutil
 import re
 from collections.abc import Callable
 from importlib import import_module, resources
+from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,9 +19,13 @@ def all_jobs() -> dict[str, Job]:
     """Every job by name, area by area."""
     areas = [area.name for area in pkgutil.iter_modules(plans.__path__) if area.ispkg]
     modules = [import_module(f"{plans.__name__}.{area}.jobs") for area in areas]
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines, by name."""
     return {
         name: job
-        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -30,7 +36,7 @@ def equivalent_sql(job: Job) -> str | None:
 
     `${name}` in a file stands for the common table expressions in `shared_sql/name.sql`.
     """
-    file = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    file = Path(inspect.getmodule(job).__file__).with_name(f"{job.__name__}.sql")
     if not file.is_file():
         return None
     shared = resources.files(plans) / "shared_sql"

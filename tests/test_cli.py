@@ -5,7 +5,6 @@ from counterfoil.plans.catalog import all_jobs
 from counterfoil.sources.extract import stream_table
 from counterfoil.sources.warehouse import Warehouse
 from counterfoil.streaming.monitors import PENDING_GAUGE
-from counterfoil.streaming.replication import Replica
 from counterfoil.streaming.runner import run
 from tests.building import NOON, at, line, line_record, status_record
 from tests.comparing import rows_of
@@ -32,8 +31,17 @@ def test_following_the_broker_feeds_the_replica_and_the_gauge(spark, extract, wo
     monkeypatch.setattr(cli, "read_kafka", lambda *_: stream_table(spark, data_dir, "change_records"))
     monkeypatch.setattr(cli, "run", lambda *jobs, every: run(*jobs))
     forwarding = ["--forward", "orc", "--option", "path", str(tmp_path / "{table}")]
+    spark.catalog.dropTempView("v_reporting_settled")
     cli.main(["follow", "broker.example:9092", work_dir, *forwarding])
     assert rows_of(spark.read.orc(str(tmp_path / "ledger_lines"))) == [("l", "t", "a", 1, "VND", NOON)]
     warehouse = Warehouse(spark, work_dir)
-    assert Replica(warehouse).publish_view().count() == 1
+    assert rows_of(spark.table("v_reporting_settled").select("transaction_id")) == [("t",)]
     assert rows_of(warehouse.read(PENDING_GAUGE).select("pending_count")) == [(1,)]
+
+
+def test_a_replica_can_be_queried_without_starting_its_streams(spark, extract, work_dir, tmp_path):
+    data_dir = extract(change_records=[line_record(1), status_record(1, "t", "SETTLED")])
+    all_jobs()["replicate_to_reporting_view"](spark, data_dir, work_dir)
+    spark.catalog.dropTempView("v_reporting_settled")
+    cli.main(["query", work_dir, "SELECT created_month FROM v_reporting_settled", "--output", str(tmp_path / "result")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(202610,)]
