@@ -17,6 +17,10 @@ class Folder:
         """The full path of a name."""
         return f"{self.root}/{name}"
 
+    def uri(self) -> str:
+        """The root as Spark understands it, with its file system named, for other libraries to open."""
+        return self._system.makeQualified(self._hadoop_path(self.root)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._system.exists(self._locate(name))

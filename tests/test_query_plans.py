@@ -24,7 +24,7 @@ def plan_of(capsys):
     ("name", "pushed", "unread"),
     [
         ("settled_report", ["EqualTo(status,SETTLED)", "GreaterThanOrEqual(created_at"], "description"),
-        ("balances_as_of", ["LessThanOrEqual(created_at"], "transaction_id"),
+        ("balances_as_of", ["LessThan(created_at"], "transaction_id"),
         ("pending_hold_aging", ["In(account_id"], "description"),
         ("stuck_pending_gauge", ["EqualTo(status,PENDING)"], "description"),
         ("shared_devices", ["EqualTo(entity_type,Device)", "GreaterThanOrEqual(ts"], "to_user_id"),
