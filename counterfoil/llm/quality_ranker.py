@@ -111,15 +111,13 @@ def fit_ranker(pairs: DataFrame, max_pairs: int = 10_000, penalty: float = 1e-3)
     At most `max_pairs` pairs are used, chosen by their hash. Without any, all texts are equally strong.
     """
     features = [from_texts(_feature_lists, "array<float>", side) for side in ("preferred", "other")]
-    chosen = pairs.select("preferred", "other").orderBy(F.xxhash64("preferred", "other")).limit(max_pairs)
-    chosen = chosen.repartition(pairs.sparkSession.sparkContext.defaultParallelism)
-    collected = chosen.select(
-        F.xxhash64("preferred", "other").alias("order"), F.zip_with(*features, lambda a, b: a - b).alias("difference")
-    ).toArrow()
+    difference = F.zip_with(*features, lambda preferred, other: preferred - other).alias("difference")
+    drawn = pairs.select(F.xxhash64("preferred", "other").alias("draw"), difference)
+    collected = drawn.orderBy("draw").limit(max_pairs).toArrow()
     width = text_features(pa.array([""])).shape[1]
     if not collected.num_rows:
         return Ranker(np.zeros(width))
-    differences = pc.list_flatten(collected.sort_by("order")["difference"]).to_numpy().reshape(-1, width).astype(float)
+    differences = pc.list_flatten(collected["difference"]).to_numpy().reshape(-1, width).astype(float)
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
         margins = differences @ weights

@@ -27,6 +27,7 @@ from counterfoil.llm.columns import slices_by_size
 from counterfoil.llm.ragged import Ragged, offsets_of
 from counterfoil.llm.simple8b import decode, encode
 from counterfoil.llm.tokenizing import Tokenization, map_ids
+from counterfoil.sources.folders import Folder
 
 MAGIC = int.from_bytes(b"S8BTOK01", "little")
 
@@ -53,8 +54,8 @@ def write_token_files(
     Null ids are stored as no ids, and a null or repeated `doc_id` as it is. No rows give no shards. Fails if the
     folder has a manifest already.
     """
-    shards = map_ids(rows, tokenization, partial(_write_shard, folder=folder, block_ids=block_ids), _MANIFEST)
-    shards.write.parquet(f"{folder}/manifest")
+    write = partial(_write_shard, folder=Folder(rows.sparkSession, folder).uri(), block_ids=block_ids)
+    map_ids(rows, tokenization, write, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
@@ -67,7 +68,7 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     starts = offsets_of(manifest["n_tokens"].to_numpy())[:-1]
     listed = pa.table({"file": manifest["file"], "start": starts, "task": np.arange(len(starts), dtype=np.int32)})
     shards = spark.createDataFrame(listed).repartitionById(max(1, len(starts)), "task")
-    read = partial(_read_shards, folder=folder, with_ids=with_ids)
+    read = partial(_read_shards, folder=Folder(spark, folder).uri(), with_ids=with_ids)
     return shards.mapInArrow(read, f"{_DOCUMENTS}, ids array<bigint>" if with_ids else _DOCUMENTS)
 
 
