@@ -57,14 +57,17 @@ class Tokenization:
         """Turn batches of `doc_id` and `text` into batches of `doc_id` and `ids`."""
         tokenizer = _load(self.definition)
         for docs in (batch[part] for batch in batches for part in text_slices(batch["text"], _BATCH_BYTES)):
+            parts = [docs[part] for part in text_slices(docs["text"])]
+            texts = [part["text"] for part in parts]
             if self.token_bytes is None:
-                ids = _encode(tokenizer, docs["text"])
+                encoded = (_encode(tokenizer, some) for some in texts)
             else:
-                ids = _encode_by_piece(tokenizer, docs["text"], self.token_bytes)
-            if self.end_id is not None:
-                ids = Ragged.of_sizes(np.insert(ids.values, ids.offsets[1:], self.end_id), ids.sizes + 1)
+                encoded = _encode_by_piece(tokenizer, texts, self.token_bytes)
+            for ids, part in zip(encoded, parts):
+                if self.end_id is not None:
+                    ids = Ragged.of_sizes(np.insert(ids.values, ids.offsets[1:], self.end_id), ids.sizes + 1)
+                yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids.to_arrow()})
             pa.default_memory_pool().release_unused()
-            yield pa.record_batch({"doc_id": docs["doc_id"], "ids": ids.to_arrow()})
 
 
 def tokenize(docs: DataFrame, tokenization: Tokenization) -> DataFrame:
@@ -122,19 +125,26 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
     return Ragged.of_sizes(np.concatenate(values), sizes)
 
 
-def _encode_by_piece(tokenizer: Tokenizer, texts: pa.Array, token_bytes: np.ndarray) -> Ragged:
+def _encode_by_piece(tokenizer: Tokenizer, parts: list[pa.Array], token_bytes: np.ndarray) -> Iterator[Ragged]:
+    """The ids of each part's texts. The parts share one dictionary of pieces, but are expanded one at a time."""
+    pieces, first_pieces = zip(*map(_cut_into_pieces, parts))
+    coded = pa.concat_arrays(pieces).dictionary_encode()
+    distinct = _encode_pieces(tokenizer, utf8_bytes(coded.dictionary), token_bytes).to_arrow()
+    for start, firsts in zip(offsets_of([len(some) for some in pieces]), first_pieces):
+        per_piece = Ragged.of_lists(distinct.take(coded.indices.slice(start, firsts[-1])))
+        yield Ragged(per_piece.values, per_piece.offsets[firsts])
+
+
+def _cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all texts, and the offsets at which each text's pieces start."""
     utf8 = utf8_bytes(texts)
     pairs = utf8.values[:-1].astype(np.uint16) << 8 | utf8.values[1:]
     is_cut = np.zeros(len(utf8.values) + 1, bool)
-    is_cut[: len(pairs)] = _STARTS_WORD.ravel()[pairs]
-    is_cut[1 : len(pairs) + 1] |= _ENDS_WORD.ravel()[pairs]
+    is_cut[: len(pairs)] = _STARTS_WORD.take(pairs)
+    is_cut[1 : len(pairs) + 1] |= _ENDS_WORD.take(pairs)
     is_cut[utf8.offsets] = True
     cuts = np.flatnonzero(is_cut)
-
-    pieces = strings_of(Ragged(utf8.values, cuts)).dictionary_encode()
-    distinct = _encode_pieces(tokenizer, utf8_bytes(pieces.dictionary), token_bytes)
-    per_piece = Ragged.of_lists(distinct.to_arrow().take(pieces.indices))
-    return Ragged(per_piece.values, per_piece.offsets[np.searchsorted(cuts, utf8.offsets)])
+    return strings_of(Ragged(utf8.values, cuts)).cast(pa.string()), np.searchsorted(cuts, utf8.offsets)
 
 
 def _encode_pieces(tokenizer: Tokenizer, pieces: Ragged, token_bytes: np.ndarray) -> Ragged:
