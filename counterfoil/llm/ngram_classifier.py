@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from counterfoil.llm.columns import from_texts, struct_of
@@ -75,26 +76,24 @@ def fit_ngram_classifier(
     texts = labelled_texts(docs, labels, rows_per_label)
     texts = texts.withColumn("features", from_texts(sparse_rows, "columns array<int>, values array<float>"))
     sample = texts.select("label", "place", "label_rows", "features.*").toArrow()
-    sample = sample.sort_by([("label", "ascending"), ("place", "ascending")])
-    label = sample["label"].to_numpy()
+    order = pc.sort_indices(sample, [("label", "ascending"), ("place", "ascending")]).to_numpy()
+    label, place, label_rows, columns, values = (column.to_numpy()[order] for column in sample.columns)
     if len(set(label)) < 2:
         odds = (label.sum() + 1) / (len(label) - label.sum() + 1)
         return NgramClassifier(ngrams, np.zeros(2**ngrams.bits, np.float32), float(np.log(odds)))
 
-    kept_back = sample["place"].to_numpy() % _CALIBRATE_EVERY == _CALIBRATE_EVERY - 1
-    weights = _fit_weights(_SparseRows(sample.filter(~kept_back)), label[~kept_back], 2**ngrams.bits, penalty)
-    calibration = sample.filter(kept_back) if len(set(label[kept_back])) == 2 else sample
-    slope, intercept = _calibrate(
-        _SparseRows(calibration).times(weights), calibration["label"].to_numpy(), calibration["label_rows"].to_numpy()
-    )
+    fitted = place % _CALIBRATE_EVERY != _CALIBRATE_EVERY - 1
+    weights = _fit_weights(_SparseRows(columns[fitted], values[fitted]), label[fitted], 2**ngrams.bits, penalty)
+    tested = ~fitted if len(set(label[~fitted])) == 2 else fitted
+    margins = _SparseRows(columns[tested], values[tested]).times(weights)
+    slope, intercept = _calibrate(margins, label[tested], label_rows[tested])
     return NgramClassifier(ngrams, (slope * weights).astype(np.float32), intercept)
 
 
 class _SparseRows:
     """The sample's features, a row at a time, which keeps the working arrays small."""
 
-    def __init__(self, sample: pa.Table):
-        columns, values = (Ragged.of_lists(sample[name].combine_chunks()).rows() for name in ("columns", "values"))
+    def __init__(self, columns: np.ndarray, values: np.ndarray):
         self._rows = list(zip(columns, values))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
