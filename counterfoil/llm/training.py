@@ -7,7 +7,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from counterfoil.joins import lookup
+from counterfoil.functions.codes import translate
+
+MAX_LABELS = 1000
 
 Loss = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
@@ -21,11 +23,15 @@ def sample_per_label(rows: DataFrame, limit: int) -> DataFrame:
     """At most `limit` distinct rows for each non-null `label`, drawn by a hash of `doc_id`.
 
     Adds `place`, which numbers a label's rows from 0 in random order, and `label_rows`, how many rows had
-    the label. Rows are thinned before they are ranked, so no task sees much more than the limit.
+    the label. Rows are thinned as they are read, so little more than the sample is ever shuffled. More than
+    `MAX_LABELS` labels raise a ValueError.
     """
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
-    counts = rows.groupBy("label").agg(F.count("*").alias("label_rows"))
-    thinned = lookup(rows, counts, "label").where(draw * F.col("label_rows") < 1.25 * limit).distinct()
+    counts = dict(rows.where("label IS NOT NULL").groupBy("label").count().limit(MAX_LABELS + 1).collect())
+    if len(counts) > MAX_LABELS:
+        raise ValueError(f"There are more than {MAX_LABELS} different labels")
+    counted = rows.withColumn("label_rows", translate("label", counts).cast("bigint"))
+    thinned = counted.where(draw * F.col("label_rows") < 1.25 * limit).distinct()
     order = Window.partitionBy("label").orderBy(draw, F.xxhash64(*rows.columns))
     return thinned.withColumn("place", F.row_number().over(order) - 1).where(F.col("place") < limit)
 
