@@ -24,7 +24,10 @@ _CUES = {
 _FORMATS = {
     "tel": "###-###-####|(###) ###-####|###.###.####|###-####|0## #######|0###/######|0# ## ## ## ##|### ### ###",
     "id": "###-##-####|#########|?########|??#######|########?|###########|??####################",
-    None: "#|##|###|####|#.#|##.##|#.#.#|####-##-##|##.##.####|######|#########|?##|??-####|############|################",
+    None: (
+        "#|##|###|####|#.#|##.##|#.#.#|####-##-##|##.##.####|######|#########|?##|??-####|"
+        "############|################"
+    ),
 }
 _INTERNATIONAL = "+# (###) ###-####|+## ### #######|+## # ## ## ## ##|+#-###-###-####"
 # Frequent words of the four languages, among them the harmless parts of cues.

@@ -1,7 +1,6 @@
 from hashlib import sha256
 
 import numpy as np
-import pytest
 import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
