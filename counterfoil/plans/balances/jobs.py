@@ -3,7 +3,6 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from counterfoil.functions.times import MICROSECOND
 from counterfoil.model import TOTAL

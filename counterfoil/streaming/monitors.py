@@ -121,8 +121,8 @@ def shared_addresses_job(links: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep the table of addresses with too many users in a week, recounting only those that a batch names."""
 
     def store(batch: DataFrame, change: Transaction) -> None:
-        weeks = [f"DATE '{week}'" for (week,) in batch.select("week_start").distinct().collect()]
-        earlier = warehouse.lookup(FIRST_VISITS, batch, list(_WEEKLY_ADDRESS), f"week IN ({', '.join(weeks) or 'NULL'})")
+        weeks = ", ".join(f"DATE '{week}'" for (week,) in batch.select("week_start").distinct().collect())
+        earlier = warehouse.lookup(FIRST_VISITS, batch, list(_WEEKLY_ADDRESS), f"week IN ({weeks or 'NULL'})")
         change.upsert(FIRST_VISITS, batch)
         change.upsert(SHARED_ADDRESSES, crowded_addresses(FIRST_VISITS.merge(batch.unionByName(earlier))))
 

@@ -90,7 +90,8 @@ def test_the_report_from_changes_goes_by_the_transactions_year(spark, extract):
 
 def test_reconciliation_counts_each_kind_of_break_and_stores_their_keys(spark, extract, work_dir):
     source = [line("t", "a", 1) | {"id": name} for name in ("same", "altered", "lost")]
-    records = [line_record(1, id="same"), line_record(2, id="same", amount="2"), line_record(3, id="altered", amount="2")]
+    records = [line_record(1, id="same"), line_record(2, id="same", amount="2")]
+    records.append(line_record(3, id="altered", amount="2"))
     records.append(line_record(4, id="lost", created_at=(NOON + MICROSECOND).isoformat()))
     found = JOBS["replica_reconciliation"](spark, extract(ledger_lines=source * 2, change_records=records), work_dir)
     assert rows_of(found) == [(202610, 1, 1, 1, 1)]
@@ -101,7 +102,8 @@ def test_reconciliation_counts_each_kind_of_break_and_stores_their_keys(spark, e
 def test_a_settlement_is_incomplete_until_its_last_new_line(spark, extract):
     records = [line_record(1), status_record(2, "t", "SETTLED"), line_record(5, id="late"), line_record(9)]
     records += [line_record(3, id="timely", transaction_id="whole"), status_record(3, "whole", "SETTLED")]
-    assert rows_of(JOBS["incomplete_settlements"](spark, extract(change_records=records))) == [("t", at(2), at(5), 3000)]
+    found = JOBS["incomplete_settlements"](spark, extract(change_records=records))
+    assert rows_of(found) == [("t", at(2), at(5), 3000)]
 
 
 def test_a_migration_fills_only_nulls_and_a_rollback_drops_the_column(spark, extract, work_dir):
