@@ -41,7 +41,7 @@ def missed_links(
     """
     labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     undecided = materialize(_in_mixed_buckets(labelled))
-    nodes = sets.join(undecided.select("node", "component").distinct(), "node")
+    nodes = materialize(sets.join(undecided.select("node", "component").distinct(), "node"))
     hopeful = materialize(_with_enough_foreign_shingles(nodes, threshold))
     remaining = materialize(_in_mixed_buckets(undecided.join(hopeful.select("node"), "node")))
     families = linked_groups(remaining.select("node", "bucket"), "node", "bucket").toDF("node", "family")
