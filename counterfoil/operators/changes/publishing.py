@@ -66,13 +66,16 @@ def encode(changes: DataFrame) -> DataFrame:
 
 
 def deliver(topics: Inbox, name: str, changes: DataFrame) -> None:
-    """Add changes once to topics that are kept in files. Offsets have gaps, and rise above all earlier ones."""
+    """Add changes once to topics that are kept in files. Offsets have gaps, and rise above all earlier ones.
+
+    The id alone picks the partition, so changes also stay in order when a replica cuts their times to the same one.
+    """
     if name in topics.deliveries():
         return
     (first_offset,) = topics.read().selectExpr("coalesce(max(log_offset) + 1, 0)").first()
     records = encode(changes).selectExpr(
         "topic",
-        "partition_no",
+        f"int(pmod(xxhash64(row_data.id), {TOPIC_PARTITIONS})) AS partition_no",
         f"{first_offset} + monotonically_increasing_id() AS log_offset",
         "current_timestamp() AS logged_at",
         "binary(msg_key) AS msg_key",

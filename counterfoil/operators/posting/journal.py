@@ -57,7 +57,7 @@ class Journal:
     """Posts commands on top of an extracted ledger. Posting the same commands again changes nothing.
 
     The `exempt` accounts may go negative, and fees are paid to the `fee_account`. New transactions get the
-    `settlement_batch_id`; a table that requires that column takes them only if one is given.
+    `settlement_batch_id`; if their table, `transactions`, requires that column, one must be given.
     """
 
     extract: Ledger
@@ -65,12 +65,13 @@ class Journal:
     exempt: tuple[str, ...] = (model.GATEWAY_ACCOUNT,)
     fee_account: str = model.FEE_ACCOUNT
     settlement_batch_id: str | None = None
+    transactions: Table = POSTED_TRANSACTIONS
 
     def ledger(self) -> Ledger:
         """The ledger as it stands now."""
         return Ledger(
             POSTED_KEYS.merge(self._key_versions()).select(*model.IDEMPOTENCY_KEY),
-            POSTED_TRANSACTIONS.merge(self._transaction_versions()).select(*model.TRANSACTION),
+            self.transactions.merge(self._transaction_versions()).select(*model.TRANSACTION),
             self._with_posted(self.extract.lines),
         )
 
@@ -131,7 +132,7 @@ class Journal:
         change.append(POSTED_LINES, lines)
         # These two tables keep the last version of each key, so appending a version upserts it.
         posting_no = F.lit(self.warehouse.version)
-        change.append(POSTED_TRANSACTIONS, _union(opened, closed).withColumn("posting_no", posting_no))
+        change.append(self.transactions, _union(opened, closed).withColumn("posting_no", posting_no))
         change.append(POSTED_KEYS, _union(new_keys, closed_keys).withColumn("posting_no", posting_no))
         if self.warehouse.has(BALANCES):
             change.append(BALANCES, sum_lines(lines.where(_SPENDABLE)))
@@ -155,7 +156,7 @@ class Journal:
         return lines.unionByName(self.warehouse.read(POSTED_LINES).select(*model.LINE))
 
     def _transaction_versions(self) -> DataFrame:
-        return self.warehouse.read(POSTED_TRANSACTIONS).unionByName(self.extract.transactions, allowMissingColumns=True)
+        return self.warehouse.read(self.transactions).unionByName(self.extract.transactions, allowMissingColumns=True)
 
     def _key_versions(self) -> DataFrame:
         return self.warehouse.read(POSTED_KEYS).unionByName(self.extract.keys, allowMissingColumns=True)

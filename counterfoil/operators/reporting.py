@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterfoil.functions.money import total
-from counterfoil.functions.times import utc_date, within
+from counterfoil.functions.times import utc_date, utc_month, within
 from counterfoil.joins import barrier, lookup, restrict
 from counterfoil.operators.ledger import distinct_rows, flag_account_type, flag_suspense, settled_ids
 
@@ -47,6 +47,28 @@ def settled_report(lines: DataFrame, transactions: DataFrame, start: datetime, e
     return net_by_account(distinct_rows(reported, "account_id", "currency", "amount"))
 
 
+def monthly_totals(view: DataFrame, *also_by: str) -> DataFrame:
+    """The number, the sum and the credits of the reporting view's lines, per month and currency."""
+    return view.groupBy(*also_by, utc_month("ledger_created_at").alias("created_month"), "currency").agg(
+        F.expr("count(*) AS line_count"), total().alias("net_amount"), total(where="amount > 0").alias("credit_amount")
+    )
+
+
+def year_closing(openings: DataFrame, lines: DataFrame, transactions: DataFrame) -> DataFrame:
+    """From each account's `opening` to its `closing`, by a year's distinct lines: settled ones and all others."""
+    settled = settled_ids(transactions).distinct().withColumn("settled", F.lit(True))
+    moved = lookup(lines, settled, "transaction_id", "left").groupBy("account_id", "currency").agg(
+        total(where="settled").alias("settled_net"),
+        total(where="settled IS NULL").alias("other_net"),
+        F.expr("count(*) AS line_count"),
+    )
+    both = openings.join(moved, ["account_id", "currency"], "full")
+    sums = ("opening", "settled_net", "other_net")
+    return both.withColumns({name: F.expr(f"coalesce({name}, 0)") for name in (*sums, "line_count")}).selectExpr(
+        "account_id", "currency", *sums, "opening + settled_net + other_net AS closing", "line_count"
+    )
+
+
 def daily_volume(accounts: DataFrame, transactions: DataFrame, lines: DataFrame) -> DataFrame:
     """Settled payouts and fee income per day and currency.
 

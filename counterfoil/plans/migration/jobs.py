@@ -1,5 +1,8 @@
 """Jobs that introduce the column `settlement_batch_id` on transactions, or take it back."""
 
+from dataclasses import replace
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,16 +10,21 @@ from counterfoil import model
 from counterfoil.functions.codes import translate
 from counterfoil.operators.changes import inspection
 from counterfoil.operators.migration import ColumnMigration, daily_coverage
-from counterfoil.sources.extract import read_table
+from counterfoil.operators.posting.journal import POSTED_TRANSACTIONS, Journal
+from counterfoil.sources.extract import read_ledger, read_table
 from counterfoil.sources.layout import BY_YEAR, Table
 from counterfoil.sources.scratch import materialize
 from counterfoil.sources.warehouse import Warehouse
+from counterfoil.streaming.commands import split_backlog
 
 NEW_COLUMN = "settlement_batch_id"
 # The all-zero UUID marks transactions from before settlement batches.
 NO_BATCH = "00000000-0000-0000-0000-000000000000"
+FIRST_BATCH = "ba7c0000-0000-4000-8000-000000000001"
+DUAL_WRITE_START = datetime(2026, 11, 1, 12, tzinfo=UTC)
 
 TRANSACTIONS = Table("migrated_transactions", model.ORIGINAL_TRANSACTION, BY_YEAR)
+LIVE_TRANSACTIONS = replace(POSTED_TRANSACTIONS, name="live_transactions", partitioning=BY_YEAR, key=model.ROW_KEY)
 TRANSACTION_RECORDS = Table(
     "transaction_records",
     {"partition_no": "int", "log_offset": "bigint", "id": "string", "status": "string", "has_column": "boolean"},
@@ -30,6 +38,42 @@ def migrate_settlement_batch(spark: SparkSession, data_dir: str, work_dir: str |
     return migration.warehouse.read(TRANSACTIONS)
 
 
+def migrate_while_posting(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    window_opens: datetime = DUAL_WRITE_START,
+    settlement_batch_id: str = FIRST_BATCH,
+) -> DataFrame:
+    """Make the column required while commands go on being posted into the same table, and return that table.
+
+    Posting fills the column from the first command, by `seq`, whose time reaches `window_opens`. Commands that have
+    an outcome are skipped and finished steps do nothing, so the job can be started again after a stop.
+    """
+    warehouse, ledger = Warehouse(spark, work_dir), read_ledger(spark, data_dir)
+    unposted = {name: F.lit(None) for name in LIVE_TRANSACTIONS.columns if name not in model.TRANSACTION}
+    warehouse.create((LIVE_TRANSACTIONS, ledger.transactions.distinct().withColumns(unposted)))
+    ledger = ledger._replace(transactions=ledger.transactions.limit(0))
+    migration = ColumnMigration(warehouse, LIVE_TRANSACTIONS, NEW_COLUMN, "string", NO_BATCH)
+
+    def post(batches: list[DataFrame], batch_id: str | None) -> None:
+        journal = Journal(ledger, warehouse, settlement_batch_id=batch_id, transactions=LIVE_TRANSACTIONS)
+        for batch in batches:
+            with warehouse.transaction() as change:
+                journal.apply(batch, change)
+
+    commands = read_table(spark, data_dir, "payment_commands")
+    (first_in_window,) = commands.where(F.col("ts") >= window_opens).agg(F.min("seq")).first()
+    in_window = F.lit(False) if first_in_window is None else F.col("seq") >= first_in_window
+    dual_written = list(split_backlog(commands.where(in_window), 2).values())
+    post([commands.where(~in_window)], None)
+    migration.backfill(max_partitions=1)
+    post(dual_written[:-1], settlement_batch_id)
+    migration.migrate()
+    post(dual_written[-1:], settlement_batch_id)
+    return warehouse.read(LIVE_TRANSACTIONS).select(*model.ROW_KEY, "status", NEW_COLUMN)
+
+
 def dual_write_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily share of transactions whose writers filled the new column, to see when to require it."""
     return daily_coverage(read_table(spark, data_dir, "ledger_transactions"), NEW_COLUMN, NO_BATCH)

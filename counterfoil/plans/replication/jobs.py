@@ -1,7 +1,7 @@
 """Jobs that publish the ledger's changes, replicate them for reporting, and check the result."""
 
 import dataclasses
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from counterfoil.operators.changes import inspection, publishing
 from counterfoil.operators.changes.decoding import decode
 from counterfoil.operators.changes.loading import load_topics
 from counterfoil.operators.changes.offsets import as_intake, intake_table, not_taken, summarize_intake
+from counterfoil.operators.changes.repair import repair_months
 from counterfoil.operators.changes.replica import (
     REPORTING_LINES,
     SETTLED_TRANSACTIONS,
@@ -18,6 +19,7 @@ from counterfoil.operators.changes.replica import (
     settled_versions,
 )
 from counterfoil.operators.changes.topics import ARRIVAL, LINES, TRANSACTIONS
+from counterfoil.operators.reporting import SETTLED_VIEW, monthly_totals
 from counterfoil.sources.connectors import console_sink, kafka_sink
 from counterfoil.sources.extract import read_table, read_tables, stream_table
 from counterfoil.sources.inbox import Inbox
@@ -26,9 +28,10 @@ from counterfoil.sources.scratch import materialize
 from counterfoil.sources.warehouse import Warehouse
 from counterfoil.streaming.replication import MIRRORED_TRANSACTIONS, Replica, mirror_job
 from counterfoil.streaming.routing import ROUTED_CHANGES, routing_job
-from counterfoil.streaming.runner import run
+from counterfoil.streaming.runner import run, running
 
 STOPPED_AT = datetime(2026, 9, 15, tzinfo=UTC)
+SECOND_CUT = datetime(2026, 10, 15, tzinfo=UTC)
 
 PUBLISHED_RECORDS = Table(
     "published_records",
@@ -48,6 +51,18 @@ PUBLISHED_RECORDS = Table(
 )
 MERGED_TRANSACTIONS = Table("merged_transactions", model.TRANSACTION | {"last_lsn": "bigint"}, BY_YEAR)
 REPLICA_BREAKS = Table("replica_breaks", {"id": "string", "created_at": "timestamp", "verdict": "string"})
+VIEW_TOTALS = Table(
+    "view_totals",
+    {
+        "delivery_no": "int",
+        "created_month": "int",
+        "currency": "string",
+        "line_count": "bigint",
+        "net_amount": model.TOTAL,
+        "credit_amount": model.TOTAL,
+    },
+    Partitioning("delivery", "delivery_no", few=True),
+)
 
 
 def replicate_to_reporting_view(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -91,6 +106,74 @@ def resume_replication(
     return summarize_intake(resumed.intake())
 
 
+def bootstrap_replica(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Start reporting on an existing ledger: replicate its snapshot, then restart on the changes logged since."""
+    replica = Replica(Warehouse(spark, work_dir))
+    topics = Inbox(spark, replica.warehouse.folder.path("change_inbox"), model.CHANGE_RECORD)
+    snapshot, logged = _snapshot_and_log(spark, data_dir)
+    publishing.deliver(topics, "snapshot", snapshot)
+    replica.replicate(lines=topics.stream(), transactions=topics.stream())
+    publishing.deliver_log(topics, logged)
+    replica.replicate(lines=topics.stream(), transactions=topics.stream())
+    return replica.publish_view().drop(BY_MONTH.name)
+
+
+def follow_reporting_view(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    first_cut: datetime = STOPPED_AT,
+    second_cut: datetime = SECOND_CUT,
+) -> DataFrame:
+    """Feed the running streams three deliveries, and record the monthly totals that the live view shows after each.
+
+    The third delivery is all that was not taken yet, so a later start adds new records to it.
+    """
+    replica = Replica(Warehouse(spark, work_dir), live_view=SETTLED_VIEW, run_no=1)
+    records = read_table(spark, data_dir, "change_records").where(F.col("topic").isin(LINES.name, TRANSACTIONS.name))
+    inbox = Inbox(spark, replica.warehouse.folder.path("change_inbox"), model.CHANGE_RECORD)
+    logged_at = F.col("logged_at")
+    inbox.deliver("first", records.where(logged_at < first_cut))
+    replica.publish_view()
+    jobs = replica.lines_job(inbox.stream()), replica.settled_job(inbox.stream())
+    with running(*jobs, every=timedelta(milliseconds=100)) as queries:
+
+        def record_view(delivery_no: int) -> None:
+            for query in queries:
+                query.processAllAvailable()
+            totals = monthly_totals(spark.table(SETTLED_VIEW)).withColumn("delivery_no", F.lit(delivery_no))
+            with replica.warehouse.transaction() as change:
+                change.replace(VIEW_TOTALS, totals, [delivery_no])
+
+        if len(inbox.deliveries()) == 1:
+            record_view(1)
+            inbox.deliver("second", records.where((logged_at >= first_cut) & (logged_at < second_cut)))
+        if len(inbox.deliveries()) == 2:
+            record_view(2)
+        inbox.deliver(f"rest-{len(inbox.deliveries())}", not_taken(records, replica.intake()))
+        record_view(3)
+    return replica.warehouse.read(VIEW_TOTALS)
+
+
+def repair_replica(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Replicate, repair the reporting tables from the ledger, and show the settled totals before and after."""
+    replica = Replica(Warehouse(spark, work_dir))
+    records = stream_table(spark, data_dir, "change_records")
+    replica.replicate(lines=records, transactions=records)
+    key = ["account_id", "currency", BY_MONTH.name]
+
+    def totals(when: str) -> DataFrame:
+        shown = monthly_totals(replica.publish_view(), "account_id")
+        return shown.selectExpr(*key, f"line_count AS lines_{when}", f"net_amount AS net_{when}")
+
+    # Stored files never change, so this goes on showing the tables as they are now.
+    before = totals("before")
+    ledger = read_tables(spark, data_dir, "ledger_transactions", "ledger_lines")
+    repair_months(replica.warehouse, *ledger, now=replica.clock())
+    measures = [f"coalesce({name}, 0) AS {name}" for name in ("lines_before", "lines_after", "net_before", "net_after")]
+    return before.join(totals("after"), key, "full").selectExpr(*key, *measures)
+
+
 def stream_transaction_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Mirror every transaction's current state by upserting its change stream into a table."""
     warehouse = Warehouse(spark, work_dir)
@@ -119,9 +202,7 @@ def publish_snapshot_then_changes(
 
     With a `records_dir`, what is new is also added to the `change_records` there, for the replication jobs to read.
     """
-    transactions, lines, log = read_tables(spark, data_dir, "ledger_transactions", "ledger_lines", "wal_changes")
-    snapshot = publishing.snapshot(transactions, TRANSACTIONS).union(publishing.snapshot(lines, LINES))
-    logged = publishing.route_log(log).distinct()
+    snapshot, logged = _snapshot_and_log(spark, data_dir)
     if records_dir:
         topics = Inbox(spark, f"{records_dir}/change_records.parquet", model.CHANGE_RECORD)
         publishing.deliver(topics, "snapshot", snapshot)
@@ -189,3 +270,9 @@ def status_transition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def incomplete_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that the reporting view showed only in part for a while, because one topic ran ahead."""
     return inspection.incomplete_settlements(read_table(spark, data_dir, "change_records"))
+
+
+def _snapshot_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    transactions, lines, log = read_tables(spark, data_dir, "ledger_transactions", "ledger_lines", "wal_changes")
+    snapshot = publishing.snapshot(transactions, TRANSACTIONS).union(publishing.snapshot(lines, LINES))
+    return snapshot, publishing.route_log(log).distinct()

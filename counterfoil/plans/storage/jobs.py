@@ -11,9 +11,11 @@ from counterfoil.functions.money import total
 from counterfoil.functions.times import MILLISECOND, truncate, within, year_bounds
 from counterfoil.operators.archiving import archive_years
 from counterfoil.operators.changes.replica import LINE_ORDER
+from counterfoil.operators.reporting import net_by_account, year_closing
 from counterfoil.plans import EXTRACTED_AT
 from counterfoil.sources.extract import read_table
-from counterfoil.sources.layout import BY_MONTH, BY_YEAR, Table, by_tier
+from counterfoil.sources.layout import BY_MONTH, BY_YEAR, Partitioning, Table, by_tier
+from counterfoil.sources.scratch import materialize
 from counterfoil.sources.warehouse import Warehouse
 
 ARCHIVE_CUTOFF = datetime(2025, 7, 1, tzinfo=UTC)
@@ -24,6 +26,11 @@ YEARLY_TABLES = {
     "ledger_lines": Table("yearly_lines", model.LINE, BY_YEAR),
 }
 MONTHLY_LINES = Table("monthly_lines", model.LINE, BY_MONTH, sort_by=LINE_ORDER)
+OPENINGS = Table(
+    "opening_balances",
+    {"account_id": "string", "currency": "string", "opening": model.TOTAL, "opening_year": "int"},
+    Partitioning("year", "opening_year", few=True),
+)
 
 
 def write_yearly_partitions(
@@ -89,6 +96,29 @@ def archive_old_partitions(
     return written.groupBy("table_name", "tier").agg(partitions, *_extent("row_count"))
 
 
+def close_ledger_year(spark: SparkSession, data_dir: str, work_dir: str | None = None, year: int = 2025) -> DataFrame:
+    """Store the ledger by year, report one year from its openings, and store its closings as the next openings."""
+    warehouse = Warehouse(spark, work_dir)
+    transactions, lines = YEARLY_TABLES.values()
+
+    def before(table: Table, end_year: int) -> DataFrame:
+        return warehouse.read(table, [name for name in warehouse.state(table).folders if int(name) < end_year])
+
+    def store_openings(of_year: int, balances: DataFrame, amount: str) -> None:
+        openings = balances.selectExpr("account_id", "currency", f"{amount} AS opening", f"{of_year} AS opening_year")
+        with warehouse.transaction() as change:
+            change.replace(OPENINGS, openings, [of_year])
+
+    with warehouse.transaction() as change:
+        for source, table in YEARLY_TABLES.items():
+            change.replace(table, read_table(spark, data_dir, source).distinct())
+    store_openings(year, net_by_account(before(lines, year)), "net_amount")
+    books = warehouse.read(OPENINGS, [year]), warehouse.read(lines, [year]), before(transactions, year + 1)
+    report = materialize(year_closing(*books))
+    store_openings(year + 1, report, "closing")
+    return report
+
+
 def _times(warehouse: Warehouse, tables: dict[str, Table], **labels: object) -> DataFrame:
     """The `created_at` of every stored row, with the `table_name` it came from and constant labels."""
     parts = [

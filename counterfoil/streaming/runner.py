@@ -81,13 +81,20 @@ class StreamJob:
 
 def run(*jobs: StreamJob, every: timedelta | None = None) -> None:
     """Run jobs side by side until all have stopped. If one fails, the others are stopped too."""
+    with running(*jobs, every=every) as queries:
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(1)]
+
+
+@contextmanager
+def running(*jobs: StreamJob, every: timedelta | None = None) -> Iterator[list[StreamingQuery]]:
+    """Start jobs side by side, and stop them all when the block ends."""
     with ExitStack() as started:
         queries = []
         for job in jobs:
             queries.append(job.start(every))
             started.callback(queries[-1].stop)
-        while queries:
-            queries = [query for query in queries if not query.awaitTermination(1)]
+        yield queries
 
 
 @contextmanager

@@ -12,7 +12,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from counterfoil.plans.catalog import Job, equivalent_sql
-from counterfoil.sources.extract import TABLES
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -25,9 +24,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over an extract's tables."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
