@@ -47,7 +47,8 @@ def found_in(text, model):
     return [(kind, text[start:end]) for kind, start, end in model.spans(pa.array([text]))[0]]
 
 
-PIECES = ["a", "_", "@", "b.c", ".", "1", "255", "256", "007", "1.2", " ", "-", "+1 ", "(555)", "4111111111111111", "é"]
+PIECES = ["a", "_", "@", "b.c", ".", "1", "255", "256", "007", "1.2", " ", "-", "+1 ", "(555)", "é"]
+PIECES += ["4111111111111111"]
 
 
 @given(st.lists(st.sampled_from(PIECES), min_size=10, max_size=80).map("".join))
