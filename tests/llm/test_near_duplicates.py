@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from counterfoil.llm import jobs
 from counterfoil.llm.minhash import shingle_sets, sketches
@@ -61,14 +62,15 @@ def test_groups_equal_brute_force(spark, sample_dir):
     assert bag(kept.select("doc_id", "kept")) == bag({(row[0], "mine") for row in expected if row[3]})
 
 
-def test_links_that_avoid_the_centre_are_found_in_tiles(spark):
+@pytest.mark.parametrize("tile_weight", [4000, 700])
+def test_links_that_avoid_the_centre_are_found_in_tiles(spark, tile_weight):
     base = set(range(100))
     sets = [base - set(range(node // 2 * 15, node // 2 * 15 + 15)) | {1000 + node} for node in range(12)]
     sets.append(set(range(50)) | set(range(2000, 2050)))
     members = spark.createDataFrame([(7, node) for node in range(13)], "bucket bigint, node bigint")
     stored = spark.createDataFrame(list(enumerate(map(list, sets))), "node bigint, shingles array<bigint>")
     linked = spark.createDataFrame([(0, 0), (1, 0)], "node bigint, component bigint")
-    found = missed_links(members, linked, stored, Fraction(3, 4), tile_weight=4000)
+    found = missed_links(members, linked, stored, Fraction(3, 4), tile_weight)
     assert bag(found) == bag((node, node + 1) for node in range(2, 12, 2))
 
 
