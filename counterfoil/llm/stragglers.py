@@ -1,10 +1,11 @@
 """Find, exactly, the links that stars leave out of buckets that still span several components.
 
 Most such buckets only share a passage. So each node is first stripped to the shingles that another component
-has too; if too few are left it can be linked with nothing new, however large its buckets are. What remains
-are families of texts just short of the threshold. There the nodes outside the family's largest component,
-the stragglers, are held against the family in tiles of bounded size. Pairs never become rows: a tile is a
-matrix product and returns only links between components.
+has too; if too few are left it can be linked with nothing new, however large its buckets are. What was
+stripped also counts against every partner, which rules out pages of one template that each add a text of their own.
+What remains are families of texts that overlap in many ways, just short of the threshold. There the nodes outside
+the family's largest component, the stragglers, are held against the family in tiles of bounded size. Pairs never
+become rows: a tile is a matrix product and returns only links between components.
 """
 
 from fractions import Fraction
@@ -43,7 +44,7 @@ def missed_links(
     undecided = materialize(_in_mixed_buckets(labelled))
     nodes = materialize(sets.join(undecided.select("node", "component").distinct(), "node"))
     hopeful = materialize(_with_enough_foreign_shingles(nodes, threshold))
-    remaining = materialize(_in_mixed_buckets(undecided.join(hopeful.select("node"), "node")))
+    remaining = materialize(_in_mixed_buckets(_within_reach(undecided, hopeful, threshold)))
     families = linked_groups(remaining.select("node", "bucket"), "node", "bucket").toDF("node", "family")
 
     def link_tile(tile: pa.Table) -> pa.Table:
@@ -71,6 +72,18 @@ def _with_enough_foreign_shingles(nodes: DataFrame, threshold: Fraction) -> Data
     return sized.where(is_similar(most_common, most_common + F.col("size"), threshold))
 
 
+def _within_reach(members: DataFrame, stripped: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members that would be similar to the best partner that their bucket could hold.
+
+    That partner has all of the member's foreign shingles, and only as many of its own as the least in the bucket.
+    """
+    counts = stripped.select("node", "size", F.size("shingles").cast("bigint").alias("n_foreign"))
+    counted = materialize(members.join(counts, "node"))
+    size, foreign = F.col("size"), F.col("n_foreign")
+    bounded = lookup(counted, counted.groupBy("bucket").agg(F.min(size - foreign).alias("least_own")), "bucket")
+    return bounded.where(is_similar(foreign, size + foreign + F.col("least_own"), threshold)).select(*members.columns)
+
+
 def _tiles(nodes: DataFrame, tile_weight: int) -> DataFrame:
     """Deal each family's stragglers to the rows of a grid, and all its nodes to the columns."""
     weights = nodes.groupBy("family", "component").agg(F.sum(F.greatest("size", F.lit(_NODE_WEIGHT))).alias("weight"))

@@ -2,12 +2,13 @@ import re
 from fractions import Fraction
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from counterfoil.llm import jobs
+from counterfoil.llm import jobs, stragglers
 from counterfoil.llm.minhash import shingle_sets, sketches
 from counterfoil.llm.near_duplicates import keep_one_per_group, near_duplicate_groups
 from counterfoil.llm.stragglers import missed_links
@@ -74,6 +75,18 @@ def test_links_that_avoid_the_centre_are_found_in_tiles(spark, tile_weight):
     assert bag(found) == bag((node, node + 1) for node in range(2, 12, 2))
 
 
+def test_pages_of_one_template_are_compared_only_if_they_can_reach_the_threshold(spark):
+    # 90 shingles in common and 15 of their own each make exactly 75%. One more on either side is too many.
+    own = [15, 15, *[16] * 500]
+    sets = [(node, [*range(90), *range(100 * node + 100, 100 * node + 100 + size)]) for node, size in enumerate(own)]
+    stored = spark.createDataFrame(sets, "node bigint, shingles array<bigint>")
+    unlinked = spark.createDataFrame([], "node bigint, component bigint")
+    with patch.object(stragglers, "_tiles", wraps=stragglers._tiles) as tiles:
+        found = missed_links(stored.selectExpr("7L AS bucket", "node"), unlinked, stored, Fraction(3, 4))
+    assert bag(found) == bag([(0, 1)])
+    assert bag(tiles.call_args.args[0].select("node")) == bag([(0,), (1,)])
+
+
 def test_sketches_estimate_similarity_even_when_most_bins_are_empty():
     for size in (4, 40, 4000):
         starts = range(0, 10**6, 10**4)
