@@ -97,7 +97,8 @@ def pack(pieces: DataFrame, fit: BestFit = BestFit(), group_pieces: int = 20_000
 
     dealt = numbered.select("number", "length", F.pmod(F.xxhash64("number"), F.lit(groups)).cast("int").alias("group"))
     # The rows are tiny but slow to pack, so Spark must not merge partitions by their bytes.
-    dealt = dealt.repartitionById(groups, "group")
+    tasks = min(groups, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = dealt.repartitionById(tasks, "group")
     places = dealt.groupBy("group").applyInArrow(pack_group, "number bigint, sequence_id bigint, offset bigint")
     return numbered.join(places, "number").select("row.*", "sequence_id", "offset")
 

@@ -58,11 +58,12 @@ def test_the_job_places_every_token_once_in_few_sequences(spark, corpus, sample_
     assert jobs.pack_documents(spark, corpus()).collect() == []
 
 
-def test_groups_are_packed_apart_and_sequences_can_be_assembled(spark):
+@pytest.mark.parametrize("group_pieces", [100, 10], ids=["a task for each group", "more groups than tasks"])
+def test_groups_are_packed_apart_and_sequences_can_be_assembled(spark, group_pieces):
     rows = [(number, [number] * (1 + number % 23)) for number in range(200)] + [(5, [5, 5])] * 100
     tokens = spark.createDataFrame([*rows, (900, None), (901, [])], "doc_id bigint, ids array<int>")
     pieces = with_clashes(cut_pieces(tokens, max_tokens=16), "offset", "number", "group")
-    packed = pack(pieces, BestFit(16), group_pieces=100)
+    packed = pack(pieces, BestFit(16), group_pieces)
     assert max(sequence_lengths(packed.where("number = 'mine'").collect())) == 16
     sequences = assemble_sequences(packed).collect()
     assert sorted(token for row in sequences for token in row.ids) == sorted(token for _, ids in rows for token in ids)
