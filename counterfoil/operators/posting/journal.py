@@ -4,7 +4,7 @@ The extract is never copied or changed. New lines, and new versions of transacti
 warehouse in one transaction, and the present ledger is the extract read together with them.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from counterfoil.operators.ledger import latest_status_is
 from counterfoil.operators.posting import entries, holds
 from counterfoil.operators.posting.admission import Position, judge_commands
 from counterfoil.sources.layout import Table
-from counterfoil.sources.scratch import materialize
+from counterfoil.sources.scratch import materialize, scratch_scope
 from counterfoil.sources.warehouse import Transaction, Warehouse
 
 _TRANSACTION_ROW = f"struct({', '.join(model.TRANSACTION)})"
@@ -30,17 +30,20 @@ _SPENDABLE = f"currency = '{model.LEDGER_CURRENCY}'"
 # later posting wins, and within a posting that of the later command.
 _COMMAND = {"seq": "bigint", "kind": "string"}
 _VERSION = {"posting_no": "bigint", "seq": "bigint"}
+# The stream that posted a row, if any, and the `seq` of a command in which it met the row's transaction id or key.
+_ORIGIN = {"stream_id": "string", "named_at": "bigint"}
+_LEAST_SEQ = -(2**63)
 
 OUTCOMES = Table("outcomes", {"seq": "bigint", "outcome": "string"})
-POSTED_LINES = Table("posted_lines", model.LINE | _COMMAND | {"leg": "string", "status": "string"})
+POSTED_LINES = Table("posted_lines", model.LINE | _COMMAND | _ORIGIN | {"leg": "string", "status": "string"})
 POSTED_TRANSACTIONS = Table(
     "posted_transactions",
-    model.TRANSACTION | _COMMAND | _VERSION,
+    model.TRANSACTION | _COMMAND | _VERSION | _ORIGIN,
     merge=partial(keep_last, keys=model.ROW_KEY, order=list(_VERSION)),
 )
 POSTED_KEYS = Table(
     "posted_keys",
-    model.IDEMPOTENCY_KEY | _VERSION,
+    model.IDEMPOTENCY_KEY | _VERSION | _ORIGIN,
     merge=partial(keep_last, keys=["key_value"], order=list(_VERSION)),
 )
 
@@ -49,6 +52,9 @@ BALANCES = Table(
     {"account_id": "string", "balance": model.TOTAL, "line_count": "bigint"},
     merge=partial(combine, balance="sum", line_count="sum"),
 )
+# The part of the extract that a settle or fail can still ask for or change.
+UNRESOLVED_KEYS = Table("unresolved_keys", model.IDEMPOTENCY_KEY)
+UNRESOLVED_TRANSACTIONS = Table("unresolved_transactions", model.TRANSACTION)
 UNRESOLVED_LINES = Table("unresolved_lines", model.LINE)
 
 
@@ -58,6 +64,7 @@ class Journal:
 
     The `exempt` accounts may go negative, and fees are paid to the `fee_account`. New transactions get the
     `settlement_batch_id`; if their table, `transactions`, requires that column, one must be given.
+    `stream_id` and `named_from` are set by `for_batch`.
     """
 
     extract: Ledger
@@ -66,6 +73,8 @@ class Journal:
     fee_account: str = model.FEE_ACCOUNT
     settlement_batch_id: str | None = None
     transactions: Table = POSTED_TRANSACTIONS
+    stream_id: str | None = None
+    named_from: int | None = None
 
     def ledger(self) -> Ledger:
         """The ledger as it stands now."""
@@ -76,15 +85,54 @@ class Journal:
         )
 
     def keep_running_tables(self) -> None:
-        """Prepare for many small batches, so that none of them has to read the extract's lines.
+        """Prepare for many small batches, so that none of them has to read the extract.
 
-        The lines are read once, into a table of balances that every posting keeps current from then on,
-        and a table of the few lines that a settle or fail could still ask for.
+        It is read into a table of balances that every posting keeps current from then on, and into tables
+        of the few keys, transactions and lines that a settle or fail could still ask for.
         """
-        resolved = latest_status_is(self.extract.transactions, "PENDING").where("NOT matches")
-        unresolved = lookup(self.extract.lines, resolved.select("transaction_id"), "transaction_id", "anti")
-        opening = spendable_balances(self._with_posted(self.extract.lines))
-        self.warehouse.create((BALANCES, opening), (UNRESOLVED_LINES, unresolved))
+        if self.warehouse.has(UNRESOLVED_TRANSACTIONS):
+            return
+        keys, transactions, lines = self.extract
+        with scratch_scope(self.warehouse.spark):
+            statuses = materialize(latest_status_is(transactions, "PENDING").drop("opened_at"))
+            pending = materialize(restrict(transactions, statuses.where("matches").selectExpr("transaction_id AS id")))
+            self.warehouse.create(
+                (BALANCES, spendable_balances(self._with_posted(lines))),
+                (UNRESOLVED_KEYS, restrict(keys, pending.selectExpr("idempotency_key AS key_value"))),
+                (UNRESOLVED_TRANSACTIONS, pending),
+                (UNRESOLVED_LINES, lookup(lines, statuses.where("NOT matches"), "transaction_id", "anti")),
+            )
+
+    def extracted_names(self) -> DataFrame:
+        """What a stream must remember of the extract beside the running tables.
+
+        Of a key or transaction that can no longer change, that is its `name` and that it `is_used_key` or `is_closed`.
+        """
+        keys, pending = map(self.warehouse.read, (UNRESOLVED_KEYS, UNRESOLVED_TRANSACTIONS))
+        used = self.extract.keys.join(keys, "key_value", "anti")
+        closed = self.extract.transactions.join(pending, "id", "anti")
+        # If a hold's key is missing, any command may take it, so closing the hold must search all postings.
+        keyless = pending.selectExpr("id", "idempotency_key AS key_value").dropna().join(keys, "key_value", "anti")
+        return _union(
+            used.selectExpr("key_value AS name", "true AS is_used_key"),
+            closed.selectExpr("id AS name", "true AS is_closed"),
+            keyless.selectExpr("id AS name", f"{_LEAST_SEQ}L AS named_at"),
+        )
+
+    def for_batch(self, stream_id: str, names: DataFrame) -> "Journal":
+        """A journal that judges one batch of a stream just like this one, but reads only what can concern it.
+
+        `names` has each key and transaction id of the batch, with its `extracted_names` facts and the least `seq`
+        that the stream has ever `named_at` it. What the stream posted before that is passed over. What anything
+        else has posted is always searched.
+        """
+        tables = (UNRESOLVED_KEYS, UNRESOLVED_TRANSACTIONS, UNRESOLVED_LINES)
+        keys, pending, lines = map(self.warehouse.read, tables)
+        used = names.where("is_used_key").selectExpr("name AS key_value")
+        closed = names.where("is_closed").selectExpr("name AS id", "'CLOSED' AS status")
+        (named_from,) = names.agg(F.min("named_at")).first()
+        concerned = Ledger(_union(keys, used), _union(pending, closed), lines)
+        return replace(self, extract=concerned, stream_id=stream_id, named_from=named_from)
 
     def open_transactions(self, commands: DataFrame, kind: str, charge_fees: bool = False) -> None:
         """Post the transfers or the holds among commands that are known to be funded, once per key."""
@@ -121,19 +169,21 @@ class Journal:
 
     def _post(self, change: Transaction, opening: DataFrame | None = None, closing: DataFrame | None = None) -> None:
         """Add the lines, transactions and keys of accepted entries to a transaction."""
+        origin = {"stream_id": F.lit(self.stream_id).cast("string"), "named_at": F.col("seq")}
         opened = closed = new_keys = closed_keys = None
         if opening is not None:
-            opened, new_keys = entries.transactions_of(opening, self.settlement_batch_id), entries.keys_of(opening)
+            opened = entries.transactions_of(opening, self.settlement_batch_id)
+            new_keys = entries.keys_of(opening).withColumns(origin)
         if closing is not None:
             closed = _closed_transactions(closing, opened)
             closed_keys = _keys_of_closed(_union(self._key_versions().drop("posting_no"), new_keys), closed)
         lines = entries.lines_of(_union(opening, closing), self.fee_account)
         change.require_none(entries.unbalanced_commands(lines), "Each command's lines must sum to zero")
-        change.append(POSTED_LINES, lines)
+        change.append(POSTED_LINES, lines.withColumns(origin))
         # These two tables keep the last version of each key, so appending a version upserts it.
-        posting_no = F.lit(self.warehouse.version)
-        change.append(self.transactions, _union(opened, closed).withColumn("posting_no", posting_no))
-        change.append(POSTED_KEYS, _union(new_keys, closed_keys).withColumn("posting_no", posting_no))
+        posting = {"posting_no": F.lit(self.warehouse.version)}
+        change.append(self.transactions, _union(opened, closed).withColumns(posting | origin))
+        change.append(POSTED_KEYS, _union(new_keys, closed_keys).withColumns(posting))
         if self.warehouse.has(BALANCES):
             change.append(BALANCES, sum_lines(lines.where(_SPENDABLE)))
 
@@ -153,13 +203,20 @@ class Journal:
         return holds.movements(restrict(self._with_posted(lines), commands.selectExpr("tx_id AS transaction_id")))
 
     def _with_posted(self, lines: DataFrame) -> DataFrame:
-        return lines.unionByName(self.warehouse.read(POSTED_LINES).select(*model.LINE))
+        return lines.unionByName(self._posted(POSTED_LINES).select(*model.LINE))
 
     def _transaction_versions(self) -> DataFrame:
-        return self.warehouse.read(self.transactions).unionByName(self.extract.transactions, allowMissingColumns=True)
+        return _union(self._posted(self.transactions), self.extract.transactions)
 
     def _key_versions(self) -> DataFrame:
-        return self.warehouse.read(POSTED_KEYS).unionByName(self.extract.keys, allowMissingColumns=True)
+        return _union(self._posted(POSTED_KEYS), self.extract.keys)
+
+    def _posted(self, table: Table) -> DataFrame:
+        """The table's versions, unmerged. Parquet's statistics skip the files that a stream passes over."""
+        versions = self.warehouse.versions(table)
+        if self.stream_id is None:
+            return versions
+        return versions.where(~F.col("stream_id").eqNullSafe(self.stream_id) | (F.col("named_at") >= self.named_from))
 
 
 def spendable_balances(lines: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
@@ -177,11 +234,12 @@ def _closed_transactions(closing: DataFrame, opened: DataFrame | None) -> DataFr
 
 
 def _keys_of_closed(versions: DataFrame, closed: DataFrame) -> DataFrame:
-    """Each closed transaction's own key with its new status, whichever key the command carried."""
+    """Each closed transaction's own key with its new status and its old origin, whichever key the command carried."""
     status = translate("status", model.KEY_STATUS).alias("status")
     verdicts = keep_last(closed.select(F.expr("idempotency_key AS key_value"), status, "seq"), ["key_value"], ["seq"])
-    return versions.drop("status", "seq").join(verdicts, "key_value")
+    return versions.drop("status", "seq").join(verdicts, "key_value").distinct()
 
 
 def _union(*parts: DataFrame | None) -> DataFrame:
-    return reduce(DataFrame.unionByName, [part for part in parts if part is not None])
+    given = [part for part in parts if part is not None]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), given)

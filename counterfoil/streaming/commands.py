@@ -5,9 +5,13 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from counterfoil.operators.core.versions import combine
 from counterfoil.operators.posting.journal import Journal
+from counterfoil.sources.inbox import Inbox
 from counterfoil.sources.warehouse import Transaction
-from counterfoil.streaming.runner import StreamJob
+from counterfoil.streaming.runner import StreamJob, stream_id
+
+_NAME = {"name": "string", "is_used_key": "boolean", "is_closed": "boolean", "named_at": "bigint"}
 
 
 def posting_job(commands: DataFrame, journal: Journal) -> StreamJob:
@@ -15,12 +19,20 @@ def posting_job(commands: DataFrame, journal: Journal) -> StreamJob:
 
     A payment cannot be taken back once it is answered, so batches must come in rising `seq`; a
     straggler is judged when it arrives. A command that is delivered again is skipped.
+
+    Spark's state store remembers of each key and transaction id whether the extract has it, and the first command
+    that named it. So no batch reads the extract, and each searches postings only as far back as its own names reach.
     """
 
     def store(batch: DataFrame, change: Transaction) -> None:
-        journal.apply(batch.distinct(), change)
+        arrived = batch.where("name IS NULL").drop(*_NAME).distinct()
+        journal.for_batch(stream_id(batch), batch.where("name IS NOT NULL")).apply(arrived, change)
 
-    return StreamJob("commands", journal.warehouse, commands, store)
+    named = commands.selectExpr("explode(array_compact(array(idempotency_key, tx_id))) AS name", "seq AS named_at")
+    news = _extracted_names(journal).unionByName(named, allowMissingColumns=True)
+    names = combine(news, is_used_key="bool_or", is_closed="bool_or", named_at="min").where("named_at IS NOT NULL")
+    # Beside its commands, a batch has a row for each name that they use.
+    return StreamJob("commands", journal.warehouse, commands.unionByName(names, allowMissingColumns=True), store)
 
 
 def split_backlog(commands: DataFrame, parts: int) -> dict[str, DataFrame]:
@@ -34,3 +46,12 @@ def split_backlog(commands: DataFrame, parts: int) -> dict[str, DataFrame]:
         f"{start}-to-{stop - 1}": commands.where(F.col("seq").between(start, stop - 1))
         for start, stop in pairwise(starts)
     }
+
+
+def _extracted_names(journal: Journal) -> DataFrame:
+    """A stream that brings all of the extract's names with the first batch, and nothing later."""
+    journal.keep_running_tables()
+    inbox = Inbox(journal.warehouse.spark, journal.warehouse.folder.path("extracted_names"), _NAME)
+    if not inbox.deliveries():
+        inbox.deliver("extract", journal.extracted_names())
+    return inbox.stream(batch_bytes=None)

@@ -31,6 +31,11 @@ def wall_clock() -> datetime:
     return datetime.now(UTC)
 
 
+def stream_id(batch: DataFrame) -> str:
+    """The id of the query that is delivering a batch. It survives restarts, but not the loss of the progress."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of `rows`, and how to `store` one batch of them.
@@ -51,7 +56,7 @@ class StreamJob:
 
         The label includes the query's id, because a stream whose progress was lost counts from 0 again.
         """
-        label = f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
+        label = f"{stream_id(batch)}/{batch_id}"
         with cached(batch):
             # Even a repeated batch is read in full, because that is what commits Spark's own state.
             batch.count()
