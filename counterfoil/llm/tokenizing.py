@@ -127,14 +127,27 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
 
 def _encode_by_piece(tokenizer: Tokenizer, parts: list[pa.Array], token_bytes: np.ndarray) -> Iterator[Ragged]:
     """The ids of each part's texts. The parts share one dictionary of pieces, but are expanded one at a time."""
-    pieces, first_pieces = zip(*map(_cut_into_pieces, parts))
-    coded = pa.concat_arrays(pieces).dictionary_encode()
-    distinct = _encode_pieces(tokenizer, utf8_bytes(coded.dictionary), token_bytes).to_arrow()
-    for start, firsts in zip(offsets_of([len(some) for some in pieces]), first_pieces):
-        per_piece = Ragged.of_lists(distinct.take(coded.indices.slice(start, firsts[-1])))
+    distinct, entries, first_pieces = _distinct_pieces(parts)
+    pa.default_memory_pool().release_unused()
+    ids = _encode_pieces(tokenizer, utf8_bytes(distinct), token_bytes).to_arrow()
+    for some, firsts in zip(entries, first_pieces):
+        per_piece = Ragged.of_lists(ids.take(some))
         yield Ragged(per_piece.values, per_piece.offsets[firsts])
 
 
+def _distinct_pieces(parts: list[pa.Array]) -> tuple[pa.Array, list[pa.Array], list[np.ndarray]]:
+    """The distinct pieces, and for each part: which one each of its pieces is, and where each text's pieces start.
+
+    Each part is reduced to its own distinct pieces first, so the pieces of all parts are never held at once.
+    """
+    coded, first_pieces = [], []
+    for pieces, firsts in map(_cut_into_pieces, parts):
+        coded.append(pieces.dictionary_encode())
+        first_pieces.append(firsts)
+    shared = pa.chunked_array(coded).unify_dictionaries().chunks
+    return shared[0].dictionary, [part.indices for part in shared], first_pieces
+
+
 def _cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and the offsets at which each text's pieces start."""
     utf8 = utf8_bytes(texts)
