@@ -12,7 +12,7 @@ from counterfoil.llm import jobs, simple8b
 from counterfoil.llm.tables import tokenizer_file
 from counterfoil.llm.token_files import Shard, read_token_files, write_token_files
 from counterfoil.llm.tokenizing import Tokenization, tokenize
-from tests.llm.texts import ODD_ROWS, as_bytes, bag, documents, library_ids, sample_rows, with_clashes
+from tests.llm.texts import ODD_ROWS, as_bytes, bag, documents, library_ids, prose, sample_rows, with_clashes
 
 RUNS = st.tuples(st.integers(0, 63), st.integers(1, 130), st.sampled_from([1, 1, -1]))
 
@@ -41,6 +41,14 @@ def test_ids_equal_those_of_the_library_on_whole_texts(spark, name):
     assert [row.ids for row in found] == [library_ids(text, name) for _, text in rows]
 
 
+@pytest.mark.parametrize("filled", [(), (0, 2), (1,)], ids=["all empty", "empty between", "empty around"])
+def test_long_runs_of_empty_texts_do_not_shift_their_neighbours_ids(spark, filled):
+    texts = [prose(seed, 5) if seed // 2100 in filled else "" for seed in range(6300)]
+    docs = documents(spark, enumerate(texts)).coalesce(1)
+    found = tokenize(docs, Tokenization.load(tokenizer_file("byte_bpe_50k.json"))).collect()
+    assert [row.ids for row in found] == [library_ids(text) for text in texts]
+
+
 def test_the_job_stores_documents_in_id_order_across_shards(spark, corpus, sample_dir, settings, work_dir):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     samples = sample_rows(sample_dir("sf0.001"), "documents", "doc_id", "text")
