@@ -11,6 +11,9 @@ FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _MAX_LISTED = 256
 # Up to this many ids, some tens of megabytes, are broadcast.
 _MAX_BROADCAST_KEYS = 500_000
+# A sieve has at most this many words of 64 bits. At eight keys to a word, it lets about 3% of other keys through.
+_SIEVE_WORDS = 2**19
+_MAX_SIEVED_KEYS = 8 * _SIEVE_WORDS
 
 
 def barrier(rows: DataFrame) -> DataFrame:
@@ -52,6 +55,26 @@ def prefilter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that `restrict` keeps and those of some other keys, found without shuffling the rows.
+
+    The wanted keys, which must have the rows' types, are broadcast as a Bloom filter of bounded size. The more
+    there are, the more other keys pass. The rows of one key pass together or not at all.
+    """
+    hashed = f"xxhash64({', '.join(wanted.columns)}) AS _hash"
+    word = f"_hash & {_SIEVE_WORDS - 1} AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (32, 38, 44, 50))
+    marks = wanted.dropna().selectExpr(hashed).selectExpr(word, f"{bits} AS _bits")
+    words = marks.groupBy("_word").agg(F.expr("bit_or(_bits) AS _bits"))
+    probed = rows.selectExpr("*", hashed).selectExpr("*", word).join(F.broadcast(words), "_word")
+    return probed.where(f"(_bits | {bits}) = _bits").select(*rows.columns)
+
+
+def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Like `sieve`, but few other keys pass however many are wanted: too many for a sieve are joined."""
+    return sieve(rows, wanted) if wanted.count() <= _MAX_SIEVED_KEYS else restrict(rows, wanted)
+
+
 def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     """Add whether each row's value is among the distinct `members`, which have one column of the rows.
 

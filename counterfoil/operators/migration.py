@@ -4,7 +4,9 @@ The steps are add, backfill and require; their inverses are relax, undo_backfill
 publishes atomically and does nothing if it has been done, so a migration can be rerun from the start.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +73,7 @@ class ColumnMigration:
         Each partition is published as soon as it is done, and one without nulls is never rewritten.
         So a run that stops, by `max_partitions` or by accident, is continued by the next.
         """
-        filled = dict(self._partitions_with(F.isnull(self.column))[:max_partitions])
+        filled = dict(islice(self._partitions_with(F.isnull(self.column)), max_partitions))
         for partition in filled:
             self._rewrite([partition], F.coalesce(self.column, F.lit(self.placeholder)))
         return filled
@@ -120,10 +122,17 @@ class ColumnMigration:
     def _is_placeholder(self) -> Column:
         return F.col(self.column) == F.lit(self.placeholder)
 
-    def _partitions_with(self, condition: Column) -> list[tuple[object, int]]:
-        """The partitions that have such rows, oldest first, and how many each has."""
-        rows = self.warehouse.read(self.table).where(condition)
-        return sorted(map(tuple, rows.groupBy(self.table.partitioning.value()).count().collect()))
+    def _partitions_with(self, condition: Column) -> Iterator[tuple[object, int]]:
+        """The partitions that have such rows, oldest first, and how many each has.
+
+        A keyed table's versions are merged only in partitions where one of them qualifies, and only as far as asked.
+        """
+        versions = self.warehouse.versions(self.table).where(condition)
+        unmerged = self.warehouse.state(self.table).unmerged
+        for partition, stored in sorted(versions.groupBy(self.table.partitioning.value()).count().collect()):
+            rows = self.warehouse.read(self.table, [partition]).where(condition).count() if unmerged else stored
+            if rows:
+                yield partition, rows
 
     def _rewrite(self, partitions: list, value: Column) -> None:
         with self.warehouse.transaction() as change:

@@ -12,7 +12,8 @@ an account covers all its debits with no credit at all. So the work narrows down
 
 After each step the accepted commands are folded into the facts that the undecided ones carry:
 
-- `balance`: what the debited account holds just before the command; null if funds are not checked.
+- `balance`: what the debited account holds just before the command; null if funds are not checked, or if the
+  account covers all that the batch could take from it.
 - `key_used`: whether its key is taken.
 - `tx_state`: null while its transaction does not exist, then PENDING or CLOSED.
 - `broken`: whether stored lines make its transaction's hold impossible to release.
@@ -24,7 +25,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterfoil.joins import lookup, restrict
+from counterfoil.joins import barrier, lookup, restrict, sieve
 from counterfoil.model import LEDGER_CURRENCY, TOTAL
 from counterfoil.operators.core.components import linked_groups
 from counterfoil.operators.core.slices import SLICE, Slices, sums_as_of
@@ -83,7 +84,7 @@ def judge_commands(
     entries = entries.withColumn("fee_id", F.when(F.col("fee") > 0, F.lit(fee_account).cast("string")))
     malformed = as_entries(commands.where(f"NOT ({valid})")).withColumn("outcome", F.lit("INVALID_ARGUMENT"))
     waiting = materialize(_with_facts(entries, position, exempt))
-    slices = Slices.plan(_changes(waiting), ["debit_id"], "seq")
+    slices = Slices.plan(_changes_felt(waiting, waiting), ["debit_id"], "seq")
     first_look = materialize(_decide_certain(waiting, slices))
     certain = first_look.where("outcome IS NOT NULL")
     rest = materialize(_fold_in(certain, first_look.where("outcome IS NULL").drop("outcome"), slices))
@@ -154,15 +155,30 @@ def _with_facts(entries: DataFrame, position: Position, exempt: tuple[str, ...])
         "if(status = 'PENDING', hold, NULL) AS hold",
         "if(status = 'PENDING', stored_row, NULL) AS stored_row",
     )
+    stored = barrier(stored)
     keys = position.used_keys.selectExpr("key_value AS idempotency_key", "true AS key_used")
     known = from_hold(lookup(entries, stored, "tx_id", "left"))
     known = lookup(known, keys, "idempotency_key", "left")
-    known = lookup(known, position.balances.selectExpr("account_id AS debit_id", "balance"), "debit_id", "left")
+    known = lookup(known, _balances_at_risk(entries, stored, position.balances), "debit_id", "left")
     needs_funds = F.expr(OPENS) & ~F.col("debit_id").isin(*exempt)
-    known = known.withColumn("balance", F.when(needs_funds, F.expr("coalesce(balance, 0)")))
+    known = known.withColumn("balance", F.when(needs_funds, F.col("balance")))
     return known.fillna(False, ["key_used", "broken"])
 
 
+def _balances_at_risk(entries: DataFrame, stored: DataFrame, balances: DataFrame) -> DataFrame:
+    """The `balance` of each `debit_id` that holds less than the entries and the stored holds could take from it.
+
+    A hold that is opened in the batch does not count against suspense: it takes out no more than it has paid in.
+    """
+    parts = [
+        balances.selectExpr("account_id AS debit_id", "balance", f"cast(0 AS {TOTAL}) AS claimed"),
+        entries.where(OPENS).selectExpr("debit_id", "0", "amount + fee"),
+        stored.where("hold.amount IS NOT NULL").selectExpr("hold.credit_id", "0", "hold.amount"),
+    ]
+    totals = combine(reduce(DataFrame.union, parts), balance="sum", claimed="sum")
+    return totals.where("balance < claimed").drop("claimed")
+
+
 def _changes(entries: DataFrame) -> DataFrame:
     """What the entries would do to balances, keyed like the later commands that would feel it."""
     amount = f"cast(coalesce(amount, {_ANY_AMOUNT}) AS {TOTAL})"
@@ -175,18 +191,22 @@ def _changes(entries: DataFrame) -> DataFrame:
     )
 
 
+def _changes_felt(waiting: DataFrame, movers: DataFrame) -> DataFrame:
+    """The changes that `movers` make at least to those accounts whose funds a waiting entry depends on."""
+    return sieve(_changes(movers), waiting.where("balance IS NOT NULL").select("debit_id"))
+
+
 def _with_earlier_changes(waiting: DataFrame, movers: DataFrame, slices: Slices, **sums: str) -> DataFrame:
     """Add sums over what earlier `movers` do to the debited account, where its funds are checked."""
-    checked = sums_as_of(waiting.where("balance IS NOT NULL"), _changes(movers), slices, **sums)
+    checked = sums_as_of(waiting.where("balance IS NOT NULL"), _changes_felt(waiting, movers), slices, **sums)
     return checked.unionByName(waiting.where("balance IS NULL"), allowMissingColumns=True)
 
 
 def _decide_certain(waiting: DataFrame, slices: Slices) -> DataFrame:
     contenders = waiting.where(f"({_MAY_OPEN}) OR ({_MAY_CLOSE})")
-    by_key = contenders.where(OPENS).groupBy("idempotency_key").agg(F.expr("min(seq) AS first_with_key"))
-    by_transaction = contenders.groupBy("tx_id").agg(
-        F.expr(f"min(if({OPENS}, seq, NULL)) AS first_to_open"),
-        F.expr(f"min(if({CLOSES} AND tx_state = 'PENDING', seq, NULL)) AS first_to_close"),
+    by_key = _firsts(waiting.where(OPENS), "idempotency_key", first_with_key=_MAY_OPEN)
+    by_transaction = _firsts(
+        waiting, "tx_id", first_to_open=_MAY_OPEN, first_to_close=f"{_MAY_CLOSE} AND tx_state = 'PENDING'"
     )
     bounded = _with_earlier_changes(
         waiting, contenders, slices, best_change="greatest(change, 0)", worst_change="least(change, 0)"
@@ -195,11 +215,20 @@ def _decide_certain(waiting: DataFrame, slices: Slices) -> DataFrame:
     return bounded.selectExpr(*waiting.columns, _CERTAIN_OUTCOME)
 
 
+def _firsts(waiting: DataFrame, key: str, **conditions: str) -> DataFrame:
+    """For each `name=condition`, the least `seq` of a key that meets it. Keys that nothing follows are left out."""
+    firsts = [F.expr(f"min(if({condition}, seq, NULL)) AS {name}") for name, condition in conditions.items()]
+    followed = " OR ".join(f"{name} < last_seq" for name in conditions)
+    return waiting.groupBy(key).agg(*firsts, F.expr("max(seq) AS last_seq")).where(followed).drop("last_seq")
+
+
 def _fold_in(decided: DataFrame, waiting: DataFrame, slices: Slices) -> DataFrame:
     """Bring the facts of waiting entries up to date with the earlier ones among those just decided."""
     accepted = decided.where("outcome = 'ACCEPTED'")
-    by_key = accepted.where(OPENS).selectExpr("idempotency_key", "seq AS key_taken_at")
-    by_transaction = accepted.groupBy("tx_id").agg(
+    same_key = sieve(accepted.where(OPENS), waiting.select("idempotency_key"))
+    same_transaction = sieve(accepted, waiting.select("tx_id"))
+    by_key = same_key.selectExpr("idempotency_key", "seq AS key_taken_at")
+    by_transaction = same_transaction.groupBy("tx_id").agg(
         F.expr("min(if(kind = 'hold', seq, NULL)) AS held_at"),
         F.expr("min(if(kind = 'hold', NULL, seq)) AS closed_at"),
         F.expr(f"min({_HOLD}) AS hold"),

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterfoil import model
+from counterfoil.concurrency import side_by_side
 from counterfoil.functions.codes import translate
-from counterfoil.joins import lookup, prefilter, restrict
+from counterfoil.joins import lookup, narrow, prefilter, restrict, sieve
 from counterfoil.model import Ledger
 from counterfoil.operators.balances import balances, sum_lines
 from counterfoil.operators.core.versions import combine, keep_last
@@ -134,6 +135,24 @@ class Journal:
         concerned = Ledger(_union(keys, used), _union(pending, closed), lines)
         return replace(self, extract=concerned, stream_id=stream_id, named_from=named_from)
 
+    def for_backlog(self, commands: DataFrame) -> "Journal":
+        """A journal that judges any batch of these commands just like this one, but need not sum the ledger again.
+
+        The extract's lines are summed once, into balances that every posting keeps current from then on. Of its
+        keys and lines, those that the commands can ask for are set aside, so that no batch reads the others.
+        """
+        keys, transactions, lines = self.extract
+        closed = commands.where(entries.CLOSES).select("tx_id")
+        stored = sieve(self._transaction_versions(), closed.toDF("id"))
+        named_keys = commands.select("idempotency_key").union(stored.select("idempotency_key"))
+        steps = [
+            partial(materialize, sieve(keys, named_keys.toDF("key_value"))),
+            partial(materialize, sieve(lines, closed.toDF("transaction_id"))),
+            partial(self.warehouse.create, (BALANCES, spendable_balances(self._with_posted(lines)))),
+        ]
+        keys, lines, _ = side_by_side(self.warehouse.spark, steps)
+        return replace(self, extract=Ledger(keys, transactions, lines))
+
     def open_transactions(self, commands: DataFrame, kind: str, charge_fees: bool = False) -> None:
         """Post the transfers or the holds among commands that are known to be funded, once per key."""
         with self.warehouse.transaction() as change:
@@ -155,7 +174,7 @@ class Journal:
             answered = self.warehouse.lookup(OUTCOMES, commands, ["seq"], f"seq >= {first}")
             commands = materialize(commands.join(answered, "seq", "anti"))
         requests = commands.where(entries.OPENS)
-        used_keys = restrict(self._key_versions(), requests.selectExpr("idempotency_key AS key_value"))
+        used_keys = narrow(self._key_versions(), requests.selectExpr("idempotency_key AS key_value"))
         position = Position(
             balances=self._balances(requests.selectExpr("source_id AS account_id")),
             used_keys=used_keys.select("key_value").distinct(),
@@ -176,7 +195,9 @@ class Journal:
             new_keys = entries.keys_of(opening).withColumns(origin)
         if closing is not None:
             closed = _closed_transactions(closing, opened)
-            closed_keys = _keys_of_closed(_union(self._key_versions().drop("posting_no"), new_keys), closed)
+            # A transaction that has just been opened has a new key, so only stored ones need theirs looked up.
+            stored_keys = sieve(self._key_versions(), closing.selectExpr("stored_row.idempotency_key AS key_value"))
+            closed_keys = _keys_of_closed(_union(stored_keys.drop("posting_no"), new_keys), closed)
         lines = entries.lines_of(_union(opening, closing), self.fee_account)
         change.require_none(entries.unbalanced_commands(lines), "Each command's lines must sum to zero")
         change.append(POSTED_LINES, lines.withColumns(origin))
@@ -193,14 +214,14 @@ class Journal:
         return spendable_balances(self._with_posted(self.extract.lines), accounts)
 
     def _named_transactions(self, commands: DataFrame) -> DataFrame:
-        """The `status` and whole `stored_row` of the latest row of each transaction that a command names."""
-        versions = restrict(self._transaction_versions(), commands.selectExpr("tx_id AS id"))
+        """The `status` and whole `stored_row` of the latest row of at least each transaction that a command names."""
+        versions = narrow(self._transaction_versions(), commands.selectExpr("tx_id AS id"))
         latest = keep_last(versions, ["id"], ["created_at", *_VERSION])
         return latest.selectExpr("id AS transaction_id", "status", f"{_TRANSACTION_ROW} AS stored_row")
 
     def _movements(self, commands: DataFrame) -> DataFrame:
         lines = self.warehouse.read(UNRESOLVED_LINES) if self.warehouse.has(UNRESOLVED_LINES) else self.extract.lines
-        return holds.movements(restrict(self._with_posted(lines), commands.selectExpr("tx_id AS transaction_id")))
+        return holds.movements(narrow(self._with_posted(lines), commands.selectExpr("tx_id AS transaction_id")))
 
     def _with_posted(self, lines: DataFrame) -> DataFrame:
         return lines.unionByName(self._posted(POSTED_LINES).select(*model.LINE))

@@ -13,7 +13,7 @@ from counterfoil.operators.migration import ColumnMigration, daily_coverage
 from counterfoil.operators.posting.journal import POSTED_TRANSACTIONS, Journal
 from counterfoil.sources.extract import read_ledger, read_table
 from counterfoil.sources.layout import BY_YEAR, Table
-from counterfoil.sources.scratch import materialize
+from counterfoil.sources.scratch import materialize, scratch_scope
 from counterfoil.sources.warehouse import Warehouse
 from counterfoil.streaming.commands import split_backlog
 
@@ -56,8 +56,7 @@ def migrate_while_posting(
     ledger = ledger._replace(transactions=ledger.transactions.limit(0))
     migration = ColumnMigration(warehouse, LIVE_TRANSACTIONS, NEW_COLUMN, "string", NO_BATCH)
 
-    def post(batches: list[DataFrame], batch_id: str | None) -> None:
-        journal = Journal(ledger, warehouse, settlement_batch_id=batch_id, transactions=LIVE_TRANSACTIONS)
+    def post(batches: list[DataFrame], journal: Journal) -> None:
         for batch in batches:
             with warehouse.transaction() as change:
                 journal.apply(batch, change)
@@ -66,11 +65,14 @@ def migrate_while_posting(
     (first_in_window,) = commands.where(F.col("ts") >= window_opens).agg(F.min("seq")).first()
     in_window = F.lit(False) if first_in_window is None else F.col("seq") >= first_in_window
     dual_written = list(split_backlog(commands.where(in_window), 2).values())
-    post([commands.where(~in_window)], None)
-    migration.backfill(max_partitions=1)
-    post(dual_written[:-1], settlement_batch_id)
-    migration.migrate()
-    post(dual_written[-1:], settlement_batch_id)
+    with scratch_scope(spark):
+        old_writer = Journal(ledger, warehouse, transactions=LIVE_TRANSACTIONS).for_backlog(commands)
+        dual_writer = replace(old_writer, settlement_batch_id=settlement_batch_id)
+        post([commands.where(~in_window)], old_writer)
+        migration.backfill(max_partitions=1)
+        post(dual_written[:-1], dual_writer)
+        migration.migrate()
+        post(dual_written[-1:], dual_writer)
     return warehouse.read(LIVE_TRANSACTIONS).select(*model.ROW_KEY, "status", NEW_COLUMN)
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from counterfoil import joins
-from counterfoil.joins import FORCE_SKEW_SPLIT, flag_members, lookup, prefilter
+from counterfoil.joins import FORCE_SKEW_SPLIT, flag_members, lookup, narrow, prefilter, sieve
 from counterfoil.operators.core.components import connected_components, linked_groups
 from counterfoil.operators.core.percentiles import count_values, percentiles
 from counterfoil.operators.core.slices import SLICE, Slices, sums_as_of
@@ -146,3 +146,19 @@ def test_small_groups_do_not_use_up_the_cuts_of_a_large_one(spark, slice_at):
     slice_at(1)
     rows = spark.range(200_000).selectExpr("if(id < 1000, 0, id) AS name", "id AS place")
     assert Slices.plan(rows, ["name"], "place").most_cuts == 1000
+
+
+def test_a_sieve_finds_the_wanted_keys_without_shuffling_the_rows(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(6000).selectExpr("string(nullif(id % 2000, 7)) AS name", "id")
+    found = sieve(rows, rows.where("id < 10").select("name"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert_same_rows(found, rows_of(rows.where("int(name) < 10")))
+
+
+def test_a_full_sieve_loses_no_key_and_gives_way_to_a_join(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", 4)
+    monkeypatch.setattr(joins, "_MAX_SIEVED_KEYS", 32)
+    rows, wanted = spark.range(1000), spark.range(100)
+    assert set(rows_of(sieve(rows, wanted))) > set(rows_of(wanted))
+    assert_same_rows(narrow(rows, wanted), rows_of(wanted))

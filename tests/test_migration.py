@@ -3,7 +3,13 @@ from pyspark.errors import PySparkException
 
 from counterfoil.model import ORIGINAL_TRANSACTION, TRANSACTION
 from counterfoil.operators.migration import ColumnMigration
-from counterfoil.plans.migration.jobs import NEW_COLUMN, NO_BATCH, TRANSACTIONS, validate_required_column
+from counterfoil.plans.migration.jobs import (
+    LIVE_TRANSACTIONS,
+    NEW_COLUMN,
+    NO_BATCH,
+    TRANSACTIONS,
+    validate_required_column,
+)
 from counterfoil.sources.warehouse import Warehouse
 from tests.building import frame, transaction, utc
 from tests.comparing import assert_matches_sql, rows_of
@@ -82,3 +88,15 @@ def test_a_column_without_nulls_is_promoted(spark, extract, work_dir):
     data_dir = extract(ledger_transactions=[transaction("t", "SETTLED", settlement_batch_id="")] * 2)
     assert assert_matches_sql(spark, validate_required_column, data_dir, work_dir) == [(2026, 1, 0, True, True)]
     assert Warehouse(spark, work_dir).state(TRANSACTIONS).required == [NEW_COLUMN]
+
+
+def test_a_backfill_counts_only_the_last_version_of_a_key(spark, work_dir):
+    warehouse = Warehouse(spark, work_dir)
+    for posting_no, batch_id in enumerate([None, "filled"]):
+        rows = [transaction(str(year), "SETTLED", utc(year, 1, 1), posting_no=posting_no) for year in range(2024, 2027)]
+        rows[0][NEW_COLUMN] = batch_id
+        with warehouse.transaction() as change:
+            change.upsert(LIVE_TRANSACTIONS, frame(spark, LIVE_TRANSACTIONS.columns, rows))
+    migration = ColumnMigration(warehouse, LIVE_TRANSACTIONS, NEW_COLUMN, "string", NO_BATCH)
+    assert migration.backfill(max_partitions=1) == {2025: 1}
+    assert migration.backfill() == {2026: 1}

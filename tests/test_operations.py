@@ -1,11 +1,14 @@
 """Jobs that take a live ledger or its replica through several steps, each started again on the same folder."""
 
+from counterfoil.model import IDEMPOTENCY_KEY
 from counterfoil.operators.changes.replica import REPORTING_LINES
+from counterfoil.operators.posting.journal import OUTCOMES, Journal
 from counterfoil.plans.migration import jobs as migration
 from counterfoil.plans.replication import jobs as replication
 from counterfoil.plans.storage import jobs as storage
+from counterfoil.sources.extract import read_ledger
 from counterfoil.sources.warehouse import Warehouse
-from tests.building import MICROSECOND, NOON, add_file, at, line, line_record, status_record, transaction, utc
+from tests.building import MICROSECOND, NOON, add_file, at, key, line, line_record, status_record, transaction, utc
 from tests.comparing import assert_same_rows
 from tests.serial_ledger import SerialLedger
 from tests.test_changes import logged
@@ -84,3 +87,25 @@ def test_posting_through_a_migration_loses_no_write(spark, extract, work_dir):
     for _ in range(2):
         assert_same_rows(migration.migrate_while_posting(spark, data_dir, work_dir, opens), expected)
     assert Warehouse(spark, work_dir).state(migration.LIVE_TRANSACTIONS).required == [migration.NEW_COLUMN]
+
+
+def test_no_batch_of_a_migration_reads_history_that_no_command_names(spark, extract, work_dir, monkeypatch):
+    tables = tangled_tables(seed=5, size=300, families=20)
+    tables["ledger_lines"] += [line(f"past-{number}", f"{number % 20}-b", 9) for number in range(200)]
+    tables["idempotency_keys"] += [key(f"past-{number}") for number in range(200)]
+    data_dir, searched, apply = extract(**tables), [], Journal.apply
+
+    def watched(journal, *arguments):
+        keys, _, lines = journal.extract
+        names = keys.select("key_value").union(lines.select("transaction_id"))
+        searched.append(names.where("key_value LIKE 'past-%'").count())
+        apply(journal, *arguments)
+
+    monkeypatch.setattr(Journal, "apply", watched)
+    migration.migrate_while_posting(spark, data_dir, work_dir, at(60 * 100))
+    assert searched == [0, 0, 0]
+
+    serial, warehouse = SerialLedger(data_dir), Warehouse(spark, work_dir)
+    assert_same_rows(warehouse.read(OUTCOMES), serial.run_all())
+    keys = Journal(read_ledger(spark, data_dir), warehouse).ledger().keys
+    assert_same_rows(keys, [tuple(row[name] for name in IDEMPOTENCY_KEY) for row in serial.keys.values()])

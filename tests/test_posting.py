@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from counterfoil.model import FEE_ACCOUNT, GATEWAY_ACCOUNT, IDEMPOTENCY_KEY, LINE, TRANSACTION
-from counterfoil.operators.posting import entries
+from counterfoil.operators.posting import admission, entries
 from counterfoil.operators.posting.journal import Journal
 from counterfoil.plans.end_to_end.jobs import post_replicate_report, roll_ledger_forward
 from counterfoil.plans.posting import jobs
@@ -369,3 +369,24 @@ def test_a_new_extract_appears_whole_and_only_a_true_retry_is_accepted(spark, tm
     with pytest.raises(FileExistsError):
         write_tables(spark, str(target), tables | {"ledger_lines": lines.limit(1)})
     assert_same_rows(read_table(spark, str(target), "ledger_lines"), rows_of(lines))
+
+
+def test_only_a_source_that_could_run_dry_ties_commands_together(spark, extract, work_dir, monkeypatch):
+    commands = [transfer(f"t{number // 2}", "rich", "shop", 5) for number in range(40)]
+    # Suspense covers this debit at first, but no longer once the stored hold has been released.
+    commands += [settle("held", "shop"), transfer("late", "suspense", "shop", 10)]
+    data_dir = extract(
+        payment_commands=in_order(commands),
+        ledger_transactions=[transaction("held", "PENDING")],
+        ledger_lines=payment("deposit", GATEWAY_ACCOUNT, "rich", 200) + payment("held", "a", "suspense", 10),
+    )
+    sizes, replay = [], admission.replay_in_order
+
+    def watched(waiting):
+        sizes.extend(size for _, size in rows_of(waiting.groupBy("group").count()))
+        return replay(waiting)
+
+    monkeypatch.setattr(admission, "replay_in_order", watched)
+    assert_like_serial_run(spark, data_dir, work_dir)
+    # The twenty retries and the debit of suspense are undecided, and none depends on another.
+    assert sizes == [1] * 21
